@@ -7,13 +7,13 @@ from itertools import product
 from statistics import fmean
 from typing import Any
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions import measures
-from atrium.models.features import bins_for, encoder, in_fixed_layout
+from atrium.models.features import encoder, fit_trees, in_fixed_layout
 from atrium.models.runs import TrainingRun
 from atrium.session import run_concurrently
 from atrium.sources.tables import small_table
@@ -38,6 +38,12 @@ MODEL_SETTINGS: dict[str, dict[str, Any]] = {
     },
 }
 
+_ESTIMATORS = {
+    "linear": LinearRegression,
+    "random_forest": RandomForestRegressor,
+    "boosted_trees": GBTRegressor,
+}
+_NO_FOLD = -1
 _UNDEFINED = {"rmse": None, "mae": None, "r2": None}
 
 
@@ -61,31 +67,7 @@ def compare_models(samples: DataFrame, run: TrainingRun) -> DataFrame:
     spark = samples.sparkSession
     samples, n_samples = _training_table(samples)
     fold_sizes = dict(sorted(samples.groupBy("fold").count().collect()))
-    results: dict[tuple[str, int | None], dict] = {}
-    if n_samples:
-        indexed, one_hot = run_concurrently(
-            spark, lambda flags: encoder(NUMBERS, LABELS, flags).fit(samples), [False, True]
-        )
-        encoders = {name: one_hot if name == "linear" else indexed for name in MODEL_SETTINGS}
-        encoded = {name: fitted.transform(samples) for name, fitted in encoders.items()}
-        max_bins = bins_for(indexed)
-
-        def attempt(task: tuple[str, int | None]) -> dict:
-            name, fold = task
-            if fold is None:
-                model = _estimator(name, max_bins).fit(encoded[name])
-                return {"path": run.save_model(name, PipelineModel([*encoders[name].stages, model]))}
-            if fold_sizes[fold] == n_samples:
-                return _UNDEFINED
-            rows = encoded.get(name, samples)
-            train, test = rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")
-            if name == "mean":
-                return scores(test.withColumn("prediction", train.agg(F.avg(TARGET)).scalar()))
-            return scores(_estimator(name, max_bins).fit(train).transform(test))
-
-        learned = product(reversed(MODEL_SETTINGS), [None, *fold_sizes])
-        tasks = [*learned, *product(["mean"], fold_sizes)]
-        results = dict(zip(tasks, run_concurrently(spark, attempt, tasks)))
+    results = _cross_validate(samples, fold_sizes, run) if n_samples else {}
 
     rows = []
     for name in ("mean", *MODEL_SETTINGS):
@@ -120,7 +102,7 @@ def tune_forest(
     sizes = sorted(set(tree_counts))
     settings = list(product(sizes, sorted(set(depths))))
     if n_train and n_test:
-        found = _score_nested_forests(samples, sizes, settings)
+        found = _score_nested_forests(samples, n_train, sizes, settings)
     else:
         found = dict.fromkeys(settings, _UNDEFINED)
 
@@ -136,26 +118,58 @@ def tune_forest(
     return small_table(spark, rows, schema)
 
 
+def _cross_validate(
+    samples: DataFrame, fold_sizes: dict[int, int], run: TrainingRun
+) -> dict[tuple[str, int], dict]:
+    """Scores per model and held-out fold. The fits that hold out nothing are saved instead."""
+    spark = samples.sparkSession
+    indexed, one_hot = run_concurrently(
+        spark, lambda flags: encoder(NUMBERS, LABELS, flags).fit(samples), [False, True]
+    )
+    encoders = {name: one_hot if name == "linear" else indexed for name in MODEL_SETTINGS}
+    encoded = {name: fitted.transform(samples) for name, fitted in encoders.items()}
+
+    def attempt(task: tuple[str, int]) -> dict:
+        name, fold = task
+        rows = encoded.get(name, samples)
+        train, test = rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")
+        n_train = sum(size for other, size in fold_sizes.items() if other != fold)
+        if n_train == 0:
+            return _UNDEFINED
+        if name == "mean":
+            return scores(test.withColumn("prediction", train.agg(F.avg(TARGET)).scalar()))
+        estimator = _ESTIMATORS[name](labelCol=TARGET, **MODEL_SETTINGS[name])
+        is_linear = name == "linear"
+        model = estimator.fit(train) if is_linear else fit_trees(estimator, indexed, train, n_train)
+        if fold != _NO_FOLD:
+            return scores(model.transform(test))
+        run.save_model(name, PipelineModel([*encoders[name].stages, model]))
+        return _UNDEFINED
+
+    slowest_first = product(reversed(MODEL_SETTINGS), [_NO_FOLD, *fold_sizes])
+    tasks = [*slowest_first, *product(["mean"], fold_sizes)]
+    return dict(zip(tasks, run_concurrently(spark, attempt, tasks)))
+
+
 def _score_nested_forests(
-    samples: DataFrame, sizes: list[int], settings: list[tuple[int, int]]
+    samples: DataFrame, n_train: int, sizes: list[int], settings: list[tuple[int, int]]
 ) -> dict[tuple[int, int], dict]:
     spark = samples.sparkSession
     fitted = encoder(NUMBERS, LABELS, one_hot=False).fit(samples.where("fold <> 0"))
-    encoded, max_bins = fitted.transform(samples), bins_for(fitted)
+    encoded = fitted.transform(samples)
     added = {size: size - smaller for size, smaller in zip(sizes, [0, *sizes])}
 
-    def grow(setting: tuple[int, int]):
+    def grow(setting: tuple[int, int]) -> Model:
         size, depth = setting
         forest = RandomForestRegressor(
             labelCol=TARGET,
             predictionCol=f"trees_{size}",
             numTrees=added[size],
             maxDepth=depth,
-            maxBins=max_bins,
             seed=SEED + size,
             **FOREST_SETTINGS,
         )
-        return forest.fit(encoded.where("fold <> 0"))
+        return fit_trees(forest, fitted, encoded.where("fold <> 0"), n_train)
 
     largest_first = settings[::-1]
     groves = dict(zip(largest_first, run_concurrently(spark, grow, largest_first)))
@@ -178,10 +192,3 @@ def _training_table(samples: DataFrame) -> tuple[DataFrame, int]:
 
 def _counts(n_samples: int) -> dict[str, int]:
     return {"n_samples": n_samples, "n_features": len(NUMBERS) + len(LABELS)}
-
-
-def _estimator(name: str, max_bins: int) -> Estimator:
-    if name == "linear":
-        return LinearRegression(labelCol=TARGET, **MODEL_SETTINGS[name])
-    trees = RandomForestRegressor if name == "random_forest" else GBTRegressor
-    return trees(labelCol=TARGET, maxBins=max_bins, **MODEL_SETTINGS[name])

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from atrium.models.evaluation import FOREST_SETTINGS, LABELS, SEED, TARGET, scores
-from atrium.models.features import bins_for, encoder, in_fixed_layout
+from atrium.models.features import encoder, fit_trees, in_fixed_layout
 from atrium.models.runs import TrainingRun
 from atrium.operators.relational import drop_missing
 from atrium.sources.tables import small_table
@@ -34,12 +40,13 @@ def performance_drivers(samples: DataFrame, run: TrainingRun, target: str = TARG
     )
     coefficients, metrics = {}, {}
     if n_samples:
-        _, *contrasted = StringIndexer(inputCol="bl1_label").fit(samples).labels
+        by_frequency = StringIndexer(inputCol="bl1_label").fit(samples).labels
+        contrasted = [f"bl1={label}" for label in by_frequency[1:]]
         regression = LinearRegression(labelCol=target, **LEAST_SQUARES)
         model = Pipeline(stages=[*_design_matrix(contrasted), regression]).fit(samples)
         run.save_model("model", model)
         fit = model.stages[-1]
-        terms = ["intercept", *LINEAR_NUMBERS, *(f"bl1={label}" for label in contrasted)]
+        terms = ["intercept", *LINEAR_NUMBERS, *contrasted]
         coefficients = dict(zip(terms, [fit.intercept, *fit.coefficients.toArray().tolist()]))
         metrics = scores(model.transform(samples), target)
     counts = {"n_samples": n_samples, "n_features": max(len(coefficients) - 1, 0)}
@@ -58,9 +65,8 @@ def feature_importance(samples: DataFrame, run: TrainingRun, target: str = TARGE
     if n_samples:
         fitted = encoder(FOREST_NUMBERS, LABELS, one_hot=False).fit(samples)
         encoded = fitted.transform(samples)
-        forest = RandomForestRegressor(
-            labelCol=target, maxBins=bins_for(fitted), **IMPORTANCE_FOREST
-        ).fit(encoded)
+        trees = RandomForestRegressor(labelCol=target, **IMPORTANCE_FOREST)
+        forest = fit_trees(trees, fitted, encoded, n_samples)
         run.save_model("model", PipelineModel([*fitted.stages, forest]))
         importances = forest.featureImportances.toArray().tolist()
         metrics = {"train": scores(forest.transform(encoded), target)}
@@ -73,11 +79,12 @@ def feature_importance(samples: DataFrame, run: TrainingRun, target: str = TARGE
 
 
 def _design_matrix(contrasted: list[str]) -> list:
-    """Stages for the numbers and one 0/1 column per contrasted label; other labels get all 0."""
+    """Stages for the numbers and one 0/1 column per contrasted term; other labels get all 0."""
     if not contrasted:
         return [VectorAssembler(inputCols=list(LINEAR_NUMBERS), outputCol="features")]
     return [
-        StringIndexerModel.from_labels(contrasted, "bl1_label", "bl1_index", handleInvalid="keep"),
+        SQLTransformer(statement="SELECT *, 'bl1=' || bl1_label AS bl1_term FROM __THIS__"),
+        StringIndexerModel.from_labels(contrasted, "bl1_term", "bl1_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="bl1_index", outputCol="bl1_flags"),
         VectorAssembler(inputCols=[*LINEAR_NUMBERS, "bl1_flags"], outputCol="features"),
     ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +118,14 @@ def encoder(numbers: Sequence[str], labels: Sequence[str], one_hot: bool) -> Pip
     return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
-def bins_for(fitted_encoder: PipelineModel) -> int:
-    """A ``maxBins`` for tree models that leaves room for every label, unseen ones included."""
-    vocabularies = fitted_encoder.stages[1].labelsArray
-    return max(32, *(len(labels) + 1 for labels in vocabularies))
+def fit_trees(trees: Estimator, fitted_encoder: PipelineModel, rows: DataFrame, n_rows: int) -> Model:
+    """Fit a tree ensemble on ``n_rows`` encoded rows, with a bin for every label.
+
+    Spark refuses to fit fewer rows than a feature has labels, so a sample that small is repeated
+    whole, which changes no mean.
+    """
+    n_labels = 1 + max(map(len, fitted_encoder.stages[1].labelsArray))
+    if n_rows < n_labels:
+        repeats = F.array_repeat(F.lit(0), math.ceil(n_labels / n_rows))
+        rows = rows.withColumn("repeat", F.explode(repeats))
+    return trees.setMaxBins(max(n_labels, trees.getMaxBins())).fit(rows)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -72,6 +74,24 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_at(owner: object, name: str, call: int = 1, after: bool = False):
+    """A context in which the given call of a function raises ``Stopped``, or does so ``after``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, name, interrupted)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
