@@ -34,14 +34,16 @@ def is_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
 
 def typed_field(column: str, data_type: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """A field as ``string``, ``double`` or ``bigint``; null if it is missing or does not fit."""
-    field = quoted(column)
-    if data_type == "string":
-        return F.expr(f"IF({_is_missing(field, tokens)}, NULL, {field})")
-    if data_type == "double":
-        return F.expr(_as_double(field))
-    if data_type == "bigint":
-        return F.expr(_as_bigint(field))
-    raise ValueError(f"Fields are string, double or bigint, not {data_type}")
+    return F.expr(_typed(quoted(column), data_type, tokens))
+
+
+def typed_fields(columns: Sequence[str], data_type: str) -> Column:
+    """Several fields of one type as an array of their ``typed_field`` values.
+
+    The conversion is spelled out once, which keeps a wide table's code small enough for the JIT.
+    """
+    conversion = _typed("field", data_type, MISSING_TOKENS)
+    return F.expr(f"transform(array({', '.join(map(quoted, columns))}), field -> {conversion})")
 
 
 def narrowest_type(column: str) -> Column:
@@ -77,6 +79,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _typed(field: str, data_type: str, tokens: Sequence[str]) -> str:
+    if data_type == "string":
+        return f"IF({_is_missing(field, tokens)}, NULL, {field})"
+    if data_type == "double":
+        return _as_double(field)
+    if data_type == "bigint":
+        return _as_bigint(field)
+    raise ValueError(f"Fields are string, double or bigint, not {data_type}")
+
+
 def _is_missing(field: str, tokens: Sequence[str]) -> str:
     escaped = (token.replace("\\", "\\\\").replace("'", "\\'") for token in tokens)
     literals = ", ".join(f"'{token}'" for token in escaped)

@@ -62,7 +62,7 @@ def betweenness_approx(edges: DataFrame, stores: DataFrame, error: float = 0.05)
 
 def communities(edges: DataFrame, stores: DataFrame, sweeps: int = 5) -> DataFrame:
     """Each store's ``community`` and its size; a store without edges is a community of one."""
-    labels = _for_every_store(label_propagation(edges, [], sweeps), stores)
+    labels = _for_every_store(label_propagation(edges, MALL, sweeps), stores)
     members = materialize(
         labels.selectExpr("store_code", "mall_id", "coalesce(label, store_code) AS community")
     )

@@ -2,41 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.relational import drop_missing
 
-_LAGGED_PRODUCTS = """
-    transform(sequence(0, max_lag), k ->
-        aggregate(sequence(k, n - 1), 0D, (total, t) -> total + centred[t] * centred[t - k]))"""
-
-# The Durbin-Levinson recursion (Durbin, 1960). `fit.phi` holds the autoregression of the order
-# reached so far and `fit.error` its unexplained variance; the one-element array names `last`,
-# the final coefficient of the next order.
-_PARTIAL_CORRELATIONS = """
-    aggregate(
-        slice(acf, 2, max_lag),
-        named_struct('phi', array_repeat(0D, 0), 'error', 1D, 'pacf', array(acf[0])),
-        (fit, r) -> transform(
-            array(try_divide(
-                aggregate(transform(fit.phi, (p, j) -> p * acf[size(fit.phi) - j]),
-                          r, (rest, explained) -> rest - explained),
-                fit.error)),
-            last -> named_struct(
-                'phi', concat(zip_with(fit.phi, reverse(fit.phi), (p, q) -> p - last * q),
-                              array(last)),
-                'error', fit.error * (1 - last * last),
-                'pacf', concat(fit.pacf, array(last))))[0],
-        fit -> fit.pacf)"""
-
-# Bartlett's standard error of each autocorrelation, given the ones at smaller lags.
-_STANDARD_ERRORS = """
-    transform(acf, (r, k) -> IF(k = 0, 0 * r,
-        sqrt(aggregate(slice(acf, 2, k - 1), acf[0], (total, s) -> total + 2 * s * s) / n)))"""
+# Tasks receive the NumPy helpers with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MEASURES = ("acf", "acf_band", "pacf", "pacf_band")
 
 
 def autocorrelation(
@@ -51,8 +32,8 @@ def autocorrelation(
 
     The input has one row per series and day, so a series is bounded by the calendar and is
     handled as one array. Lags count rows with a value, not days, and run up to ``nlags``, by
-    default ``min(ceil(10 log10 n), n / 2)``. All lags share the series' mean and variance. A
-    constant series has null measures.
+    default ``min(ceil(10 log10 n), n / 2)``. All lags share the series' mean and variance, and
+    the ``acf`` band is Bartlett's. A constant series has null measures.
     """
     z = round(NormalDist().inv_cdf(1 - alpha / 2), 6)
     limit = "ceil(10 * log10(n)), n DIV 2" if nlags is None else f"{int(nlags)}, n - 1"
@@ -60,31 +41,27 @@ def autocorrelation(
     series = (
         drop_missing(df, value)
         .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(points))["y"].alias("ys"),
-            F.count("*").cast("int").alias("n"),
-            F.avg(value).alias("mean"),
-            (F.max(value) > F.min(value)).alias("varies"),
-        )
+        .agg(F.sort_array(F.collect_list(points))["y"].alias("ys"), F.count("*").alias("n"))
         .where("n > 0")
+        .withColumn("max_lag", F.expr(f"least({limit})"))
     )
-    correlations = (
-        series.withColumn("max_lag", F.expr(f"int(least({limit}))"))
-        .withColumn("centred", F.expr("transform(ys, y -> y - mean)"))
-        .withColumn("sums", F.expr(_LAGGED_PRODUCTS))
-        .withColumn("acf", F.expr("transform(sums, s -> IF(varies, try_divide(s, sums[0]), NULL))"))
-    )
-    by_lag = F.arrays_zip(
-        "acf", F.expr(_PARTIAL_CORRELATIONS).alias("pacf"), F.expr(_STANDARD_ERRORS).alias("error")
-    )
-    return correlations.select(*keys, "n", F.posexplode(by_lag).alias("lag_no", "at")).select(
-        *keys,
-        "lag_no",
-        "at.acf",
-        F.expr(f"{z}D * at.error AS acf_band"),
-        "at.pacf",
-        F.expr(f"IF(at.acf IS NULL, NULL, sign(lag_no) * {z}D / sqrt(n)) AS pacf_band"),
-    )
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, max_lag = batch["n"].to_numpy(), batch["max_lag"].to_numpy()
+            plain = _correlations(batch["ys"].flatten().to_numpy(), n, max_lag.max())
+            earlier = 2 * (np.cumsum(plain**2, axis=1) - plain**2) - 1
+            band = plain[:, :1] * (np.arange(plain.shape[1]) > 0) * z / np.sqrt(n)[:, None]
+            grids = (plain, band * np.sqrt(abs(earlier)), _partial_correlations(plain), band)
+            row, lag = np.nonzero(np.arange(plain.shape[1]) <= max_lag[:, None])
+            measures = (pa.array(grid[row, lag], from_pandas=True) for grid in grids)
+            columns = [*(batch[key].take(row) for key in keys), lag.astype(np.int32), *measures]
+            yield pa.record_batch(columns, names=[*keys, "lag_no", *MEASURES])
+
+    schema = series.select(*keys).schema.add("lag_no", "integer")
+    for name in MEASURES:
+        schema = schema.add(name, "double")
+    return series.mapInArrow(correlate, schema)
 
 
 def acf(df: DataFrame, value: str, order_by: str, keys: Sequence[str] = (), **options) -> DataFrame:
@@ -99,3 +76,27 @@ def pacf(
     """The ``pacf`` of ``autocorrelation`` alone, with its ``band``."""
     both = autocorrelation(df, value, order_by, keys, **options)
     return both.select(*keys, "lag_no", "pacf", F.col("pacf_band").alias("band"))
+
+
+def _correlations(values: np.ndarray, lengths: np.ndarray, max_lag: int) -> np.ndarray:
+    """A series-by-lag grid from series laid end to end; NaN throughout for a constant one."""
+    starts = np.cumsum(lengths) - lengths
+    age = np.arange(len(values)) - np.repeat(starts, lengths)
+    centred = values - np.repeat(np.add.reduceat(values, starts) / lengths, lengths)
+    products = (centred * np.roll(centred, lag) * (age >= lag) for lag in range(max_lag + 1))
+    sums = np.column_stack([np.add.reduceat(lagged, starts) for lagged in products])
+    varies = np.maximum.reduceat(values, starts) > np.minimum.reduceat(values, starts)
+    return sums / np.where(varies, sums[:, 0], np.nan)[:, None]
+
+
+def _partial_correlations(plain: np.ndarray) -> np.ndarray:
+    """The last Yule-Walker coefficient of each order, by the recursion of Durbin (1960)."""
+    partial = plain.copy()
+    coefficients = plain[:, :0]
+    unexplained = plain[:, 0]
+    for lag in range(1, plain.shape[1]):
+        explained = (coefficients * plain[:, lag - 1 : 0 : -1]).sum(axis=1)
+        last = partial[:, lag] = (plain[:, lag] - explained) / unexplained
+        coefficients = np.column_stack([coefficients - last[:, None] * coefficients[:, ::-1], last])
+        unexplained = unexplained * (1 - last**2)
+    return partial

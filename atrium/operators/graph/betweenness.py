@@ -32,8 +32,9 @@ def betweenness(
     edges: DataFrame, keys: Sequence[str], max_edges: int = MAX_EDGES_IN_TASK
 ) -> DataFrame:
     """Exact, unnormalised ``betweenness`` of each ``node`` with an edge; weights play no part."""
-    sources = both_ways(edges).selectExpr(*keys, "src AS node", "1D AS scale").distinct()
-    return credit_from_sources(edges, keys, sources, max_edges)
+    members = materialize(connected_components(edges, keys, max_edges))
+    sources = members.withColumn("scale", F.lit(1.0))
+    return _credit_by_component(edges, keys, members, sources, max_edges)
 
 
 def estimated_betweenness(
@@ -53,16 +54,16 @@ def estimated_betweenness(
     group = [*keys, "component"]
     members = materialize(connected_components(edges, keys, max_edges))
     sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
-    members = lookup_join(members, sizes, group, "inner")
+    sized = lookup_join(members, sizes, group, "inner")
 
     needed = F.log(2 * F.col("group_size") / risk) / (2 * error**2)
     draw = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32
-    chosen = members.where(draw * F.col("group_size") < needed)
+    chosen = sized.where(draw * F.col("group_size") < needed)
     scales = chosen.groupBy(group).agg(F.expr("max(group_size) / count(*) AS scale"))
-    sources = materialize(lookup_join(chosen, scales, group).select(*keys, "node", "scale"))
+    sources = materialize(lookup_join(chosen, scales, group).select(*group, "node", "scale"))
 
-    estimates = credit_from_sources(edges, keys, sources, max_edges)
-    return members.join(estimates, [*keys, "node"], "left").selectExpr(
+    estimates = _credit_by_component(edges, keys, members, sources, max_edges)
+    return sized.join(estimates, [*keys, "node"], "left").selectExpr(
         *keys, "node", "group_size", "coalesce(betweenness, 0) AS betweenness"
     )
 
@@ -87,6 +88,16 @@ def credit_from_sources(
     return credits.groupBy(*keys, "node").agg(total.alias("betweenness"))
 
 
+def _credit_by_component(
+    edges: DataFrame, keys: Sequence[str], members: DataFrame, sources: DataFrame, max_edges: int
+) -> DataFrame:
+    """Paths never leave a component, so each is searched as a graph of its own."""
+    group = [*keys, "component"]
+    placed = lookup_join(edges, members.withColumnRenamed("node", "src"), [*keys, "src"], "inner")
+    parts = materialize(placed.select(*group, "src", "dst"))
+    return credit_from_sources(parts, group, sources, max_edges).drop("component")
+
+
 def _search_in_tasks(edges: DataFrame, keys: Sequence[str], sources: DataFrame) -> DataFrame:
     """Deal each graph's sources out to tasks, so a large graph keeps many of them busy."""
     task = [*keys, "task"]
@@ -95,7 +106,6 @@ def _search_in_tasks(edges: DataFrame, keys: Sequence[str], sources: DataFrame)
         .agg(F.ceil(F.count("*") / SOURCES_PER_TASK).alias("n_tasks"))
         .join(edges.select(*keys).distinct(), list(keys))
     )
-    counts = materialize(counts)
     dealt = lookup_join(sources, counts, keys, "inner").selectExpr(
         *(f"{key} AS {key}" for key in keys), "pmod(hash(node), n_tasks) AS task", "node", "scale"
     )

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.operators.graph.edges import both_ways
+from atrium.operators.graph import kernels
+from atrium.operators.graph.edges import (
+    MAX_EDGES_IN_TASK,
+    apply_per_graph,
+    both_ways,
+    solve_by_size,
+)
 from atrium.operators.relational import lookup_join
 from atrium.sources.workspace import materialize
 
@@ -15,7 +22,9 @@ from atrium.sources.workspace import materialize
 _SWEEPS_PER_PLAN = 5
 
 
-def label_propagation(edges: DataFrame, keys: Sequence[str], sweeps: int = 5) -> DataFrame:
+def label_propagation(
+    edges: DataFrame, keys: Sequence[str], sweeps: int = 5, max_edges: int = MAX_EDGES_IN_TASK
+) -> DataFrame:
     """The ``label`` of each ``node`` with an edge, after a fixed number of sweeps.
 
     Every node starts with its own id. In a sweep, all nodes at once take the label with the most
@@ -24,6 +33,17 @@ def label_propagation(edges: DataFrame, keys: Sequence[str], sweeps: int = 5) ->
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
+    kernel = partial(kernels.labels, sweeps=sweeps)
+    return solve_by_size(
+        edges.select(*keys, "src", "dst", "weight"),
+        keys,
+        lambda graphs: apply_per_graph(graphs, keys, kernel, "label bigint"),
+        lambda graphs: _vote_with_joins(graphs, keys, sweeps),
+        max_edges,
+    )
+
+
+def _vote_with_joins(edges: DataFrame, keys: Sequence[str], sweeps: int) -> DataFrame:
     arcs = both_ways(edges).selectExpr(*keys, "src AS voter", "dst AS node", "weight")
     own_votes = arcs.groupBy(*keys, "node").agg(F.max("weight").alias("weight"))
     ballots = materialize(arcs.unionByName(own_votes.withColumn("voter", F.col("node"))))

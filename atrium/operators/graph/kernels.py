@@ -52,6 +52,23 @@ def pagerank(edges: pa.Table, damping: float, steps: Sequence[float]) -> dict[st
     return {"node": nodes, "pagerank": rank}
 
 
+def labels(edges: pa.Table, sweeps: int) -> dict[str, np.ndarray]:
+    """Labels after some sweeps of voting, in which a node backs its own with its heaviest edge."""
+    nodes, tails, heads = index_arcs(edges)
+    n_nodes, weights = len(nodes), np.tile(edges["weight"].to_numpy(), 2)
+    label = everyone = np.arange(n_nodes)
+    heaviest = np.zeros(n_nodes, weights.dtype)
+    np.maximum.at(heaviest, heads, weights)
+    voters, seats, weights = np.r_[tails, everyone], np.r_[heads, everyone], np.r_[weights, heaviest]
+    for _ in range(sweeps):
+        options, choice = np.unique(seats * n_nodes + label[voters], return_inverse=True)
+        votes = np.zeros(len(options), weights.dtype)
+        np.add.at(votes, choice, weights)
+        ranked = options[np.lexsort((-votes, options // n_nodes))]
+        label = ranked[np.searchsorted(ranked // n_nodes, everyone)] % n_nodes
+    return {"node": nodes, "label": nodes[label]}
+
+
 def path_shares(edges: pa.Table, sources: pa.Table) -> dict[str, np.ndarray]:
     """Each node's credit for the shortest paths that start at the given, scaled sources."""
     nodes, tails, heads = index_arcs(edges)

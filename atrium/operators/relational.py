@@ -19,6 +19,14 @@ def drop_missing(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
+def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row, even if a filter on it follows.
+
+    The optimizer copies an expression into every filter it pushes down, but not past a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(costly)))
+
+
 def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace all column names by position; a different number of columns is an error."""
     if len(df.columns) != len(names):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.functions.dates import parse_date
 from atrium.functions.measures import sum_or_zero
 from atrium.operators import fingerprint, relational
 from atrium.plans import updates
@@ -15,7 +14,7 @@ from atrium.session import run_concurrently
 from atrium.sources.raw import read_records
 from atrium.sources.tables import load_tables, pick, write_table
 from atrium.sources.versioned import VersionedTable
-from atrium.sources.workspace import Outputs
+from atrium.sources.workspace import Outputs, materialize
 
 
 def raw_to_intermediate(
@@ -100,16 +99,21 @@ def parse_dates(
     outputs = Outputs(spark, data_dir, out_dir)
     tables = pick(load_tables(spark, data_dir), ["fact_stores", "fact_malls"])
     spellings = {name: date_spellings(df) for name, df in tables.items()}
-    report = relational.stack(spellings, "table_name")
+    report = materialize(relational.stack(spellings, "table_name"))
     if strict and (invalid := report.where("NOT is_valid").first()):
         raise ValueError(f"Invalid date in {invalid.table_name}: {invalid.date_text!r}")
 
-    usable = F.isnull("date") | parse_date().isNotNull()
     writes = []
     for name, df in tables.items():
-        dated = df.where(usable).withColumn("date", parse_date())
-        writes.append((dated, outputs.path("processed", f"dated_{name}.parquet")))
-        writes.append((df.where(~usable), outputs.path("quarantine", f"undated_{name}.parquet")))
+        # Each distinct text was parsed once, for the report; the rows only look it up.
+        days = report.where(F.col("table_name") == name).withColumnRenamed("date_text", "date")
+        rows = relational.lookup_join(df, days, ["date"])
+        dated = rows.where("is_valid IS NOT FALSE").withColumn("date", F.col("parsed_date"))
+        undated = relational.lookup_join(df, days.where("NOT is_valid"), ["date"], "left_semi")
+        writes += [
+            (dated.select(df.columns), outputs.path("processed", f"dated_{name}.parquet")),
+            (undated, outputs.path("quarantine", f"undated_{name}.parquet")),
+        ]
     run_concurrently(spark, lambda write: write_table(*write), writes)
     return report
 

@@ -29,8 +29,8 @@ MEASURES = {
     "cross_visits": ("total_cross_visits",),
 }
 
-# Sketch sizes: ranks are off by at most 1 in 500, distinct counts typically by 1.6%.
-QUANTILE_ACCURACY = 500
+# Sketch sizes: ranks are rarely off by more than 0.3%, distinct counts typically by 1.6%.
+QUANTILE_SKETCH_SIZE = 1000
 DISTINCT_SKETCH_BITS = 12
 
 
@@ -118,10 +118,12 @@ def profile_columns_approx(df: DataFrame, columns: Sequence[str], by: Sequence[s
     def sketches(name: str) -> Column:
         value = F.col(quoted(name)).cast("double")
         hashed = F.when(value.isNotNull(), F.xxhash64(quoted(name)))
+        ranks = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+        quartiles = F.kll_sketch_get_quantile_double(ranks, F.lit(list(QUARTILES.values())))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("n_filled"),
-            F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY).alias("at"),
+            F.when(F.count(value) > 0, quartiles).alias("at"),
             F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)).alias("n"),
         )
 

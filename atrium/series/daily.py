@@ -8,28 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.dates import iso_weekday, parse_date
 from atrium.malls.profiles import label_malls
-from atrium.operators.relational import drop_missing
+from atrium.operators.relational import drop_missing, with_column_once
 
 
-def parse_dates(
-    df: DataFrame, column: str = "date", strict: bool = True, into: str | None = None
-) -> DataFrame:
-    """Turn day-first text into dates, in place or ``into`` a new column.
-
-    Invalid text is an error when ``strict``, else null. Real dates pass through.
-    """
-    is_date = dict(df.dtypes)[column] == "date"
-    return df.withColumn(into or column, F.col(column) if is_date else parse_date(column, strict))
+def parse_dates(df: DataFrame, column: str = "date", strict: bool = True) -> DataFrame:
+    """Turn day-first text into dates. Invalid text is an error when ``strict``, else null."""
+    return df.withColumn(column, _day(df, column, strict))
 
 
 def dated(readings: DataFrame, strict: bool = False) -> DataFrame:
-    """The readings that have a valid date, with it as ``visit_date``."""
-    return drop_missing(parse_dates(readings, "date", strict, "visit_date"), "visit_date")
+    """The readings that have a valid date, as text or already parsed, with it as ``visit_date``."""
+    days = with_column_once(readings, "visit_date", _day(readings, "date", strict))
+    return drop_missing(days, "visit_date")
 
 
 def daily_avg_footfall(fact_malls: DataFrame, strict: bool = False) -> DataFrame:
@@ -115,6 +110,10 @@ def rolling_average(daily: DataFrame, value: str, keys: Sequence[str], days: int
     )
 
 
+def _day(df: DataFrame, column: str, strict: bool) -> Column:
+    return F.col(column) if dict(df.dtypes)[column] == "date" else parse_date(column, strict)
+
+
 def _with_label_and_default(rows: DataFrame, dim_malls: DataFrame) -> DataFrame:
     first_mall = rows.select(F.min("mall_id")).scalar()
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES, column_names
-from atrium.functions.fields import count_fields, is_missing, typed_field
+from atrium.functions.fields import count_fields, typed_fields
 from atrium.operators.relational import lookup_join, union_all
 from atrium.sources.csv import QUOTING, RAW_ENCODING, RECORDS_PER_FILE, VERBATIM
 from atrium.sources.files import (
@@ -41,6 +41,8 @@ SPLIT_BYTES = 128 * 1024 * 1024
 # Up to this many files, their one-row-per-file header table is broadcast.
 MAX_BROADCAST_FILES = 100_000
 
+_MIN_PIECE_RECORDS = 20_000
+
 # Landed in place of a missing or blank header: a single empty field, which fits no table.
 _NO_HEADER = b'""'
 
@@ -96,7 +98,12 @@ def header_records(raw_csv_records: DataFrame) -> DataFrame:
 
 def data_records(raw_csv_records: DataFrame) -> DataFrame:
     """The decoded stored records that are neither a header nor a blank line."""
-    return decoded_records(raw_csv_records.where("record_no <> 0 AND length(record_bytes) > 0"))
+    records = raw_csv_records.where("record_no <> 0 AND length(record_bytes) > 0")
+    # Records compress so well that a table of few splits can hold minutes of parsing.
+    n_cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < n_cores:
+        records = records.repartition(n_cores, "file_name", "record_no")
+    return decoded_records(records)
 
 
 def header_widths(raw_csv_records: DataFrame) -> DataFrame:
@@ -151,14 +158,16 @@ def find_raw_files(spark: SparkSession, raw_dir: str) -> dict[str, list[FileInfo
 
 
 def land_records(
-    raw_csv_records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE
+    raw_csv_records: DataFrame, folder: str, records_per_file: int | None = None
 ) -> None:
     """Write stored records, byte for byte, as Latin-1 CSV files into a new folder.
 
     A long file is cut into pieces that each repeat its header, so however large it is, no task
-    writes or later reads more than ``records_per_file`` of it. The folder appears when complete.
+    writes or later reads more than ``records_per_file`` of it. By default that is a size which
+    keeps all cores busy. The folder appears only when it is complete.
     """
     log.info("Landing delivered files in %s", folder)
+    records_per_file = records_per_file or _piece_size(raw_csv_records)
     piece_key = ["table_name", "file_name", "piece"]
     records = raw_csv_records.where(F.col("table_name").isin(*SOURCE_TABLES)).withColumn(
         "piece", F.expr(f"record_no DIV {records_per_file}")
@@ -181,6 +190,11 @@ def land_records(
     promote_draft(raw_csv_records.sparkSession, draft, folder)
 
 
+def _piece_size(records: DataFrame) -> int:
+    even_share = records.count() // (2 * records.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, _MIN_PIECE_RECORDS), RECORDS_PER_FILE)
+
+
 def _text_schema(table: str) -> str:
     return ", ".join(f"{name} string" for name in [*column_names(table), _UNEVEN])
 
@@ -228,12 +242,13 @@ def _typed(texts: DataFrame, table: str) -> DataFrame:
     """Type the text fields, noting ``n_fields`` and ``mistyped``. Other columns pass through."""
     types = SOURCE_TABLES[table]
     carried = [name for name in texts.columns if name not in types and name != _UNEVEN]
-    values = texts.withColumns({f"_{name}": typed_field(name, types[name]) for name in types})
-    misfits = (F.isnull(f"_{name}") & ~is_missing(name) for name in types)
-    checked = values.withColumn("mistyped", F.greatest(*misfits))
-    return checked.select(
+    by_type = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
+    values = texts.withColumns({f"_{kind}s": typed_fields(by_type[kind], kind) for kind in by_type})
+    n_present = F.size(F.array_compact(typed_fields(list(types), "string")))
+    n_typed = F.expr(" + ".join(f"size(array_compact(_{kind}s))" for kind in by_type))
+    return values.withColumn("mistyped", n_typed < n_present).select(
         *carried,
-        *(F.expr(f"_{name} AS {name}") for name in types),
+        *(F.expr(f"_{kind}s[{by_type[kind].index(c)}] AS {c}") for c, kind in types.items()),
         "mistyped",
         F.coalesce(count_fields(_UNEVEN), F.lit(len(types))).alias("n_fields"),
         F.coalesce(_UNEVEN, F.when(F.col("mistyped"), _as_record(table))).alias("record"),

@@ -55,16 +55,17 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows of a version, by default the current one, optionally of some partitions."""
         entry = self._entry(version)
-        folders = [
-            literal_path(f"{self.path}/{folder}")
-            for partition, stored in entry["folders"].items()
-            if partitions is None or partition in partitions
-            for folder in stored
-        ]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+        return self._scan(entry, _folders(entry, partitions))
+
+    def added_since(self, version: int) -> DataFrame:
+        """The rows written after a version and still current: the new rows, if only appended."""
+        current = self._entry(None)
+        return self._scan(current, _folders(current) - _folders(self._entry(version)))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which the given rows belong."""
+        if self.partition_by == UNPARTITIONED:
+            return {"all"}
         names = rows.select(F.expr(self.partition_by).cast("string")).distinct()
         return {name for (name,) in names.collect()}
 
@@ -77,6 +78,21 @@ class VersionedTable:
         current = self.current()
         return self._commit("append", current, rows, current["folders"] if current else {}, notes)
 
+    def append_unseen(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> int:
+        """Append each of the rows once, unless the table has it. ``rows`` is read several times.
+
+        Only partitions that the rows belong in are scanned, and only the stored rows whose hash
+        matches one of theirs are compared in full.
+        """
+        if self.current() is None:
+            return self.publish(rows.distinct(), notes)
+        digest = F.xxhash64(*rows.columns).alias("_digest")
+        stored = self.read(partitions=self.partitions_of(rows)).select("*", digest)
+        alike = stored.join(rows.select(digest).distinct(), "_digest", "left_semi")
+        copies = alike.unionByName(rows, allowMissingColumns=True).groupBy(rows.columns)
+        unseen = copies.agg(F.count("_digest").alias("_n_stored")).where("_n_stored = 0")
+        return self.append(unseen.drop("_n_stored"), notes)
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], notes: dict[str, Any] | None = None
     ) -> int:
@@ -120,6 +136,10 @@ class VersionedTable:
                 return entry
         raise LookupError(f"{self.path} has no version {version}")
 
+    def _scan(self, entry: dict[str, Any], folders: Collection[str]) -> DataFrame:
+        paths = (literal_path(f"{self.path}/{folder}") for folder in sorted(folders))
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
     def _commit(
         self,
         action: str,
@@ -151,3 +171,12 @@ class VersionedTable:
         }
         self._journal.append(entry, after=base["entry_no"] if base else 0)
         return version
+
+
+def _folders(entry: dict[str, Any], partitions: Collection[str] | None = None) -> set[str]:
+    return {
+        folder
+        for partition, held in entry["folders"].items()
+        if partitions is None or partition in partitions
+        for folder in held
+    }

@@ -11,6 +11,7 @@ from atrium.sources.files import draft_path, exists, list_files, literal_path, p
 from atrium.sources.tables import DataFolder
 
 FILES_PER_BATCH = 10_000
+_FILES_PER_COPIED_BATCH = 4
 
 # Spark ignores files much older than the newest one unless told otherwise.
 _ANY_AGE = "36500d"
@@ -42,8 +43,8 @@ def replay(tables: DataFolder, table: str, staging: str, min_batches: int = 3) -
         folder = staging
         if not exists(spark, staging):
             draft = draft_path(staging)
-            n_files = min_batches * spark.sparkContext.defaultParallelism
-            tables[table].repartition(n_files).write.parquet(draft)
+            per_file = max(1, tables[table].count() // (min_batches * _FILES_PER_COPIED_BATCH))
+            tables[table].write.option("maxRecordsPerFile", per_file).parquet(draft)
             promote_draft(spark, draft, staging)
     per_batch = math.ceil(_n_files(spark, folder) / min_batches)
     return table_feed(spark, folder, table, min(per_batch, FILES_PER_BATCH))

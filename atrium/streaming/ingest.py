@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from atrium.dictionary import table_schema
 from atrium.operators.ordering import positions
 from atrium.operators.relational import lookup_join
-from atrium.plans.layers import clean_table
 from atrium.sources.files import FileInfo, exists, require_apart
 from atrium.sources.raw import land_records, read_files, table_of
 from atrium.sources.tables import small_table, write_table
@@ -44,11 +43,7 @@ def incremental_clean(
             return
         delivery = read_files(spark, table_name, files)
         write_table(delivery.rejected(), f"{quarantine_dir}/batch={batch_id}")
-        rows = clean_table(delivery.accepted(), table_name)
-        if table.current():
-            stored = table.read(partitions=table.partitions_of(delivery.accepted()))
-            rows = lookup_join(rows, stored, rows.columns, "left_anti", match_nulls=True)
-        table.append(rows, {"batch_id": batch_id, "n_files": len(files)})
+        table.append_unseen(delivery.accepted(), {"batch_id": batch_id, "n_files": len(files)})
 
     drain(file_feed(spark, raw_dir, files_per_batch), clean_batch, progress_dir)
     if table.current() is None:

@@ -15,7 +15,10 @@ from atrium.sources.workspace import Outputs
 from atrium.streaming import totals
 from atrium.streaming.feeds import replay
 from atrium.streaming.ingest import incremental_clean, land_in_deliveries
-from atrium.streaming.sinks import keep_current
+from atrium.streaming.sinks import keep_current, tally_distinct
+
+# The daily totals keep one state row per day, so a few state partitions serve any cluster.
+DAILY_STATE_PARTITIONS = 2
 
 
 def stream_ingest_files(
@@ -45,7 +48,10 @@ def stream_daily_footfall(
 ) -> DataFrame:
     """Keep the portfolio's footfall per day up to date from mall readings, however late."""
     outputs = Outputs(spark, data_dir, out_dir)
-    days = totals.daily_footfall(_feed(outputs, "fact_malls"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", DAILY_STATE_PARTITIONS)
+    feed = replay(load_tables(session, data_dir), "fact_malls", outputs.path("feeds", "fact_malls"))
+    days = totals.daily_footfall(feed)
     table = VersionedTable(spark, outputs.path("processed", "daily_footfall"))
     return keep_current(days, table, ["visit_date"], outputs.path("progress", "daily_footfall"))
 
@@ -55,10 +61,9 @@ def stream_store_kpis(
 ) -> DataFrame:
     """Keep each store's traffic KPIs up to date, counting a resent reading only once."""
     outputs = Outputs(spark, data_dir, out_dir)
-    stores = totals.store_kpis(_feed(outputs, "fact_stores"))
     buckets = hash_buckets("store_code", n_buckets)
-    table = VersionedTable(spark, outputs.path("processed", "store_kpis"), buckets)
-    return keep_current(stores, table, ["store_code"], outputs.path("progress", "store_kpis"))
+    stores = _tally_store_readings(outputs, "store_kpis", totals.store_kpis(), buckets)
+    return stores.select("store_code", "n_rows", "visits", "capture_rate", "dwell_minutes")
 
 
 def stream_category_traffic(
@@ -66,14 +71,19 @@ def stream_category_traffic(
 ) -> DataFrame:
     """Keep the weekly entries of each mall's categories up to date from store readings."""
     outputs = Outputs(spark, data_dir, out_dir)
-    dim_blocks = load_tables(spark, data_dir)["dim_blocks"]
-    weeks = totals.category_traffic(_feed(outputs, "fact_stores"), dim_blocks)
-    by_month = "trunc(week_start, 'MM')"
-    table = VersionedTable(spark, outputs.path("processed", "category_traffic"), by_month)
-    key = ["mall_id", "bl1_label", "week_start"]
-    return keep_current(weeks, table, key, outputs.path("progress", "category_traffic"))
+    weeks = totals.category_traffic(load_tables(spark, data_dir)["dim_blocks"])
+    return _tally_store_readings(outputs, "category_traffic", weeks, "trunc(week_start, 'MM')")
 
 
-def _feed(outputs: Outputs, table: str) -> DataFrame:
-    tables = load_tables(outputs.spark, outputs.data_dir)
-    return replay(tables, table, outputs.path("feeds", table))
+def _tally_store_readings(
+    outputs: Outputs, name: str, tally: totals.Tally, partition_by: str
+) -> DataFrame:
+    spark = outputs.spark
+    tables = load_tables(spark, outputs.data_dir)
+    return tally_distinct(
+        replay(tables, "fact_stores", outputs.path("feeds", "fact_stores")),
+        traffic_table(spark, outputs.path("intermediate", f"{name}_readings")),
+        tally,
+        VersionedTable(spark, outputs.path("processed", name), partition_by),
+        outputs.path("progress", name),
+    )

@@ -1,24 +1,16 @@
-"""Running a stream into a stored table, so that a stop at any moment loses and doubles nothing."""
+"""Running a stream into stored tables, so that a stop at any moment loses and doubles nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from atrium.session import session_settings
 from atrium.sources.tables import small_table
 from atrium.sources.versioned import VersionedTable
 from atrium.sources.workspace import short_lived_tables
-
-# State lives on executor disks rather than heaps, and only its changes are uploaded per batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from atrium.streaming.totals import Tally
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str) -> None:
@@ -27,8 +19,7 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_
     A batch that was interrupted is handed over again, so ``handle`` must be idempotent.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    with session_settings(stream.sparkSession, STATE_SETTINGS):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
     try:
         query.awaitTermination()
     finally:
@@ -51,3 +42,40 @@ def keep_current(
     if table.current() is None:
         table.publish(small_table(table.spark, [], totals.schema.toDDL()))
     return table.read()
+
+
+def tally_distinct(
+    stream: DataFrame, seen: VersionedTable, tally: Tally, table: VersionedTable, progress_dir: str
+) -> DataFrame:
+    """Keep a tally of a stream's distinct rows in ``table``, and return the table.
+
+    A copy may come any time later, so every row has to be remembered. That memory is the table
+    ``seen`` rather than a state store: it costs executors nothing between batches, and the copies
+    in a batch collapse before the shuffle. The tally notes the version of ``seen`` that it has
+    caught up with, which makes both steps safe to repeat.
+    """
+
+    def absorb(rows: DataFrame, batch_id: int) -> None:
+        version = seen.append_unseen(rows, {"batch_id": batch_id})
+        current = table.current()
+        added = seen.added_since(current["notes"]["seen_version"]) if current else seen.read()
+        _add_to_tally(table, tally, added, {"batch_id": batch_id, "seen_version": version})
+
+    drain(stream, absorb, progress_dir)
+    if table.current() is None:
+        absorb(small_table(table.spark, [], stream.schema.toDDL()), batch_id=-1)
+    return table.read()
+
+
+def _add_to_tally(table: VersionedTable, tally: Tally, rows: DataFrame, notes: dict) -> None:
+    ratios = {name: F.expr(sql) for name, sql in tally.ratios.items()}
+    if table.current() is None:
+        table.publish(tally.sums(rows).withColumns(ratios), notes)
+        return
+    with short_lived_tables(table.spark) as store:
+        increments = store(tally.sums(rows))
+        touched = table.partitions_of(increments)
+        parts = increments.unionByName(table.read(partitions=touched).drop(*ratios))
+        sums = (F.sum(name).alias(name) for name in increments.columns if name not in tally.keys)
+        updated = parts.groupBy(*tally.keys).agg(*sums).withColumns(ratios)
+        table.replace_partitions(updated, touched, notes)

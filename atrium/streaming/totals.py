@@ -1,28 +1,35 @@
-"""Running totals over counter readings. Each function takes a stream or an ordinary DataFrame.
-
-Where resent rows count once, the rows seen so far are kept in the state store, hashed over all
-partitions. A batch then costs one lookup per row, however long the history is.
-"""
+"""The running totals that the streams maintain."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.operators.relational import drop_missing
+from atrium.functions.measures import paired_sum, used_weight
+from atrium.operators.relational import drop_missing, lookup_join
 from atrium.series.daily import dated
 from atrium.sources.workspace import materialize
-from atrium.stores.master import distinct_readings, store_attributes, traffic_measures
+from atrium.stores.master import store_attributes
+
 
-# Up to this many stores, their labels are broadcast to the stream's tasks.
-MAX_BROADCAST_STORES = 2_000_000
+@dataclass(frozen=True)
+class Tally:
+    """Totals that can be brought up to date from new rows alone.
 
-# Beyond that, the readings of one store are spread over this many join partitions.
-JOIN_SALTS = 32
+    ``sums`` reduces rows to one row per ``keys`` whose other columns add up across batches.
+    ``ratios`` are SQL expressions over those sums, stored beside them.
+    """
+
+    keys: Sequence[str]
+    sums: Callable[[DataFrame], DataFrame]
+    ratios: Mapping[str, str] = field(default_factory=dict)
 
 
 def daily_footfall(fact_malls: DataFrame) -> DataFrame:
-    """Count, sum and mean of the entries reported for each day; repeated rows all count."""
+    """Count, sum and mean of each day's entries, for a stream or a table. Repeats all count."""
     return (
         dated(fact_malls)
         .groupBy("visit_date")
@@ -34,33 +41,45 @@ def daily_footfall(fact_malls: DataFrame) -> DataFrame:
     )
 
 
-def store_kpis(fact_stores: DataFrame) -> DataFrame:
-    """Each store's distinct readings, visits, capture rate and dwell time."""
-    stores = distinct_readings(fact_stores).groupBy("store_code")
-    return stores.agg(F.count("*").alias("n_rows"), *traffic_measures())
+def store_kpis() -> Tally:
+    """Each store's readings, visits, capture rate and dwell time."""
 
+    def sums(readings: DataFrame) -> DataFrame:
+        timed = used_weight("store_average_dwell_time", "people_in")
+        return (
+            drop_missing(readings, "store_code")
+            .groupBy("store_code")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.sum("people_in").alias("visits"),
+                paired_sum("people_in", "people_window_flow").alias("entered"),
+                paired_sum("people_window_flow", "people_in").alias("passed"),
+                F.sum(timed).alias("timed_visits"),
+                F.sum(timed * F.col("store_average_dwell_time")).alias("minutes"),
+            )
+        )
 
-def category_traffic(
-    fact_stores: DataFrame, dim_blocks: DataFrame, max_broadcast: int = MAX_BROADCAST_STORES
-) -> DataFrame:
-    """Distinct readings and entries per mall, top-level category and week.
+    ratios = {
+        "capture_rate": "try_divide(entered, passed)",
+        "dwell_minutes": "try_divide(minutes, timed_visits)",
+    }
+    return Tally(["store_code"], sums, ratios)
+
+
+def category_traffic(dim_blocks: DataFrame) -> Tally:
+    """Readings and entries per mall, top-level category and week.
 
     Readings of unknown or unlabelled stores form a group with a null category.
     """
-    readings = dated(drop_missing(fact_stores, "mall_id").distinct())
-    labels = drop_missing(store_attributes(dim_blocks), "bl1_label")
-    return (
-        _join_stores(readings, labels.select("store_code", "bl1_label"), max_broadcast)
-        .groupBy("mall_id", "bl1_label", F.trunc("visit_date", "week").alias("week_start"))
-        .agg(F.count("*").alias("n_rows"), F.sum("people_in").alias("visits"))
-    )
+    keys = ["mall_id", "bl1_label", "week_start"]
+    labels = materialize(store_attributes(dim_blocks).select("store_code", "bl1_label"))
 
+    def sums(readings: DataFrame) -> DataFrame:
+        return (
+            lookup_join(dated(drop_missing(readings, "mall_id")), labels, ["store_code"])
+            .withColumn("week_start", F.trunc("visit_date", "week"))
+            .groupBy(keys)
+            .agg(F.count("*").alias("n_rows"), F.sum("people_in").alias("visits"))
+        )
 
-def _join_stores(readings: DataFrame, stores: DataFrame, max_broadcast: int) -> DataFrame:
-    """Stateful streams run without adaptive execution, so size and skew are handled here."""
-    stores = materialize(stores)
-    if stores.count() <= max_broadcast:
-        return readings.join(F.broadcast(stores), "store_code", "left")
-    salted = readings.withColumn("salt", F.pmod(F.hash(*readings.columns), F.lit(JOIN_SALTS)))
-    copies = stores.withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
-    return salted.join(copies.hint("merge"), ["store_code", "salt"], "left")
+    return Tally(keys, sums)

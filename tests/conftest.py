@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from atrium.dictionary import table_schema
-from atrium.session import build_session, session_settings
+from atrium.session import build_session
 from tests import messy
-from tests.support import arrow_table, write_folder
+from tests.support import arrow_table, session_settings, write_folder
 
 
 @pytest.fixture(scope="session")

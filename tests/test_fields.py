@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from atrium.functions import fields
 from atrium.functions.dates import parse_date
 from atrium.series.daily import parse_dates
-from atrium.session import session_settings
 from atrium.sources.tables import small_table
 from tests.messy import BAD_DATES, ODD_NUMBERS
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def evaluate(spark, texts, expression) -> dict:

@@ -159,6 +159,11 @@ def test_label_propagation_separates_two_cliques_joined_by_a_weak_edge(spark):
     assert by_key(labels, "node", "label") == {node: node // 4 * 4 for node in range(8)}
 
 
+def test_label_propagation_with_joins_equals_that_in_tasks(spark):
+    edges = edge_table(spark, {**GRAPHS, 5: random_edges(80, 120, seed=7)})
+    assert_same_rows(*(label_propagation(edges, ["graph"], 6, bound) for bound in (0, 1000)))
+
+
 @pytest.fixture(params=["messy_dir", "sample_dir"])
 def portfolio(request):
     """A data folder, its edges by mall, and whether each store of each mall is an anchor."""

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from atrium.operators import ordering, relational
 from atrium.operators.dominance import count_dominators
 from atrium.operators.fingerprint import fingerprints, table_fingerprint
-from atrium.session import session_settings
 from atrium.sources.tables import small_table
-from tests.support import assert_same_rows, by_key, final_plan, rows_of
+from tests.support import assert_same_rows, by_key, final_plan, rows_of, session_settings
 
 few_examples = settings(
     max_examples=8,

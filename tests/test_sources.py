@@ -19,7 +19,7 @@ from atrium.sources.tables import load_tables, small_table, write_table
 from atrium.sources.workspace import Outputs, materialize, shared_root, short_lived_tables
 from atrium.stores import jobs as stores
 from tests.raw_files import FILES, deliver, deliver_all
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, session_settings
 
 
 def read_with_pandas(path: Path) -> list[tuple]:
@@ -76,11 +76,8 @@ def test_large_files_are_split_among_tasks_without_changing_the_result(spark, tm
     broken = header + "".join(f'{n},ES,"upper\n""{n}""\n\nlevel",9,20\n' for n in range(3000))
     deliver(tmp_path / "plain [1]", "dim_malls", plain)
     deliver(tmp_path / "with breaks", "dim_malls", broken)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         delivery = raw.read_files(spark, "dim_malls", list_files(spark, tmp_path), split_bytes=1000)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(n, "FR", f"Côté, {n}", "9", "20") for n in range(3000)]
     expected += [(n, "ES", f'upper\n"{n}"\n\nlevel', "9", "20") for n in range(3000)]
     assert_same_rows(delivery.accepted(), expected)

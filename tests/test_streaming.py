@@ -9,50 +9,52 @@ from pyspark.errors import StreamingQueryException
 
 from atrium.definitions import sql_definition
 from atrium.sources.files import Journal
-from atrium.sources.tables import load_tables
 from atrium.sources.versioned import VersionedTable
 from atrium.streaming import jobs, totals
 from atrium.streaming.feeds import table_feed
-from atrium.streaming.sinks import keep_current
+from atrium.streaming.sinks import tally_distinct
 from tests.raw_files import FILES, deliver
 from tests.support import assert_same_rows, by_key, run_sql, stop_at
 
 
 @pytest.mark.parametrize(
-    ("job", "after_commit"),
+    ("job", "commit", "after"),
     [
-        (jobs.stream_daily_footfall, True),
-        (jobs.stream_store_kpis, False),
-        (jobs.stream_category_traffic, True),
-        (jobs.stream_ingest_files, True),
-        (jobs.stream_ingest_files, False),
+        (jobs.stream_daily_footfall, 2, True),
+        (jobs.stream_store_kpis, 3, False),
+        (jobs.stream_store_kpis, 4, False),
+        (jobs.stream_category_traffic, 4, True),
+        (jobs.stream_ingest_files, 2, False),
+        (jobs.stream_ingest_files, 2, True),
     ],
 )
 def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(
-    spark, messy_dir, tmp_path, job, after_commit
+    spark, messy_dir, tmp_path, job, commit, after
 ):
-    with stop_at(Journal, "append", call=2, after=after_commit):
+    with stop_at(Journal, "append", commit, after):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, messy_dir, str(tmp_path))
     resumed = job(spark, messy_dir, str(tmp_path))
     assert_same_rows(resumed, run_sql(messy_dir, sql_definition(job))[1])
 
-    stored = VersionedTable(spark, next(tmp_path.glob("*/*/journal")).parent)
-    batches = [entry["notes"]["batch_id"] for entry in stored.history()]
-    assert batches.count(0) == 1 and len(set(batches)) >= 2
+    for journal in tmp_path.glob("*/*/journal"):
+        history = VersionedTable(spark, journal.parent).history()
+        batches = [entry["notes"]["batch_id"] for entry in history]
+        assert batches.count(0) == 1 and len(set(batches)) >= 2
 
 
-def test_a_reading_resent_in_a_later_run_counts_once(spark, table, tmp_path):
-    def run(*readings: tuple) -> dict:
+def test_a_resent_reading_counts_once_even_if_the_saved_progress_is_lost(spark, table, tmp_path):
+    def run(*readings: tuple, progress: str = "progress") -> dict:
         rows = [{"store_code": store, "people_in": entries} for store, entries in readings]
         table("fact_stores", rows).write.parquet(f"{tmp_path}/feed", mode="append")
-        kpis = totals.store_kpis(table_feed(spark, f"{tmp_path}/feed", "fact_stores"))
-        stored = VersionedTable(spark, tmp_path / "kpis")
-        current = keep_current(kpis, stored, ["store_code"], f"{tmp_path}/progress")
+        feed = table_feed(spark, f"{tmp_path}/feed", "fact_stores")
+        seen, kpis = (VersionedTable(spark, tmp_path / name) for name in ("seen", "kpis"))
+        current = tally_distinct(feed, seen, totals.store_kpis(), kpis, f"{tmp_path}/{progress}")
         return by_key(current, "store_code", "visits")
 
     assert run((1, 10), (1, 10), (2, 5), (3, None)) == {1: 10, 2: 5, 3: None}
     assert run((1, 10), (1, 7)) == {1: 17, 2: 5, 3: None}
+    assert run((3, 1), progress="afresh") == {1: 17, 2: 5, 3: 1}
 
 
 def test_each_run_reads_only_new_files_however_old_they_are(spark, tmp_path):
@@ -72,9 +74,3 @@ def test_each_run_reads_only_new_files_however_old_they_are(spark, tmp_path):
     assert [entry["notes"]["n_files"] for entry in history] == [1, 1]
     quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine/fact_stores_stream")
     assert by_key(quarantined, "record", "reason") == {"1/1/2020,seven": "mistyped_field"}
-
-
-def test_labels_too_many_to_broadcast_are_joined_with_salt(spark, messy_dir):
-    tables = load_tables(spark, messy_dir)
-    weeks = totals.category_traffic(tables["fact_stores"], tables["dim_blocks"], max_broadcast=0)
-    assert_same_rows(weeks, run_sql(messy_dir, sql_definition(jobs.stream_category_traffic))[1])
