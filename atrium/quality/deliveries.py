@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES, SRI_RANGE
 from atrium.functions import fields
-from atrium.operators.relational import lookup_join
+from atrium.operators.relational import lookup_join, with_column_once
 from atrium.sources.raw import data_records, header_records, header_widths
 from atrium.sources.tables import dictionary_table
 from atrium.sources.workspace import materialize
@@ -42,7 +42,7 @@ def infer_column_types(raw_csv_records: DataFrame) -> DataFrame:
         .groupBy("file_name", "column_no")
         .agg(F.max("type").alias("type"), F.expr("sum(IF(type IS NULL, 0, count)) AS n_filled"))
     )
-    columns = _fields(header_records(raw_csv_records))
+    columns = _fields(_split(header_records(raw_csv_records)))
     return columns.join(found, ["file_name", "column_no"], "left").selectExpr(
         "file_name",
         "column_no",
@@ -126,16 +126,21 @@ def _expected_names() -> Column:
     return F.expr(f"CASE table_name {' '.join(cases)} END")
 
 
+def _split(records: DataFrame) -> DataFrame:
+    """Records as an array of still quoted ``texts``, and their number ``n_fields``."""
+    split = with_column_once(records, "texts", fields.split_record("record"))
+    return split.withColumn("n_fields", F.size("texts"))
+
+
 def _with_header_width(raw_csv_records: DataFrame) -> DataFrame:
-    """The data records of files that have a header, with ``n_fields`` and its ``n_columns``."""
-    records = data_records(raw_csv_records).withColumn("n_fields", fields.count_fields("record"))
+    """The split data records of the files that have a header, with its ``n_columns``."""
+    records = _split(data_records(raw_csv_records))
     return lookup_join(records, header_widths(raw_csv_records), ["file_name"], "inner")
 
 
-def _fields(records: DataFrame) -> DataFrame:
-    """One row per unquoted ``field`` of each record, with its ``column_no`` from 1."""
-    split = records.select("*", F.posexplode(fields.split_record("record")).alias("index", "text"))
-    return split.withColumns(
+def _fields(split: DataFrame) -> DataFrame:
+    """One row per unquoted ``field`` of each split record, with its ``column_no`` from 1."""
+    return split.select("*", F.posexplode("texts").alias("index", "text")).withColumns(
         {"column_no": F.col("index") + 1, "field": fields.unquote(F.col("text"))}
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -41,6 +42,7 @@ SPLIT_BYTES = 128 * 1024 * 1024
 # Up to this many files, their one-row-per-file header table is broadcast.
 MAX_BROADCAST_FILES = 100_000
 
+_TINY_BYTES = 1024 * 1024
 _MIN_PIECE_RECORDS = 20_000
 
 # Landed in place of a missing or blank header: a single empty field, which fits no table.
@@ -128,11 +130,12 @@ def read_files(
     """Type and judge raw CSV files of one source table. A file's first record is its header."""
     log.info("Reading %d raw file(s) of %s", len(files), table)
     by_line = _without_quoted_breaks(spark, [f.path for f in files if f.size > split_bytes])
-    whole = [file.path for file in files if file.path not in by_line]
-    scans = [_scan(spark, table, whole, multiline=True)]
-    if by_line:
-        scans.append(_scan(spark, table, sorted(by_line), multiline=False))
-    typed = materialize(_typed(union_all(scans), table))
+    scans = defaultdict(list)
+    for file in files:
+        # Scanned together with many tiny files, the sizeable ones would be packed into one task.
+        scans[file.path not in by_line, file.size > _TINY_BYTES].append(file.path)
+    texts = [_scan(spark, table, paths, multiline) for (multiline, _), paths in scans.items()]
+    typed = materialize(_typed(union_all(texts or [_scan(spark, table, [], True)]), table))
 
     first = F.min(F.struct("position", "n_fields"))
     headers = typed.groupBy("path").agg(
