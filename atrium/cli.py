@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from atrium.session import build_session
-from atrium.sources.files import require_apart
+from atrium.sources.files import exists, require_apart
 from atrium.sources.tables import write_table
 
 SUBJECTS = ("plans", "quality", "malls", "stores", "series", "network", "mix", "models", "streaming")
@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder of Parquet tables, cleaned CSV or raw CSV files")
-    common.add_argument("--save", help="write the result here: CSV for a .csv path, else Parquet")
+    common.add_argument("--save", help="new path for the result: CSV if .csv, else Parquet")
     common.add_argument("--show", type=int, default=50, help="rows of the result to print")
     common.add_argument("--master", help="Spark master, if not set by spark-submit")
 
@@ -61,6 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(master)
     if save:
         require_apart(spark, save, options["data_dir"])
+        if exists(spark, save):
+            raise SystemExit(f"{save} already exists")
     result = job(spark, **options)
     if save:
         result = write_table(result, save)

@@ -27,7 +27,8 @@ def category_mix_gap(stores: DataFrame, leader_share: float = 0.25) -> DataFrame
             paired_sum("gla", "sales_r12m").alias("trading_gla"),
         )
     )
-    malls = positions(_densities(cells), ["cur_code"], [F.desc("density"), "mall_id"])
+    densities = materialize(_densities(cells))
+    malls = positions(densities, ["cur_code"], [F.desc("density"), "mall_id"])
     malls = malls.withColumn("n_leaders", F.ceil(F.col("group_size") * leader_share))
 
     # The window sees one row per category, not per store.

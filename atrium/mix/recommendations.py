@@ -57,7 +57,8 @@ def recommend_additions(stores: DataFrame, affinity: DataFrame, k: int = 5) -> D
 
     # One list per category, best factor first; and a null-named list of everyone by code, which
     # is the order among retailers that score 0.
-    entries = _retailers(stores).withColumn("list", F.expr("explode(array(bl2_label, NULL))"))
+    retailers = materialize(_retailers(stores))
+    entries = retailers.withColumn("list", F.expr("explode(array(bl2_label, NULL))"))
     by_factor = F.expr("IF(list IS NULL, 0, sri_factor)").desc()
     lists = materialize(positions(entries, ["list"], [by_factor, "retailer_code"]))
 

@@ -15,7 +15,7 @@ from atrium.network.covisits import mall_edges
 from atrium.operators.relational import drop_missing
 from atrium.series.daily import dated
 from atrium.sources.tables import Tables
-from atrium.sources.workspace import materialize
+from atrium.sources.workspace import checkpoint, materialize
 from atrium.stores import master
 from atrium.stores.kpis import stores_with_financials
 
@@ -93,7 +93,7 @@ def in_fixed_layout(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     n_rows = stored.count()
     few = min(math.ceil(n_rows / _FEW_ROWS), _FEW_PARTITIONS)
     n_partitions = max(1, few, math.ceil(n_rows / _MANY_ROWS))
-    return stored.repartition(n_partitions, key).sortWithinPartitions(key).checkpoint(), n_rows
+    return checkpoint(stored.repartition(n_partitions, key).sortWithinPartitions(key)), n_rows
 
 
 def encoder(numbers: Sequence[str], labels: Sequence[str], one_hot: bool) -> Pipeline:

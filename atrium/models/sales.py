@@ -22,8 +22,8 @@ NUMBERS = (
 )
 LABELS = (*CATEGORY_LEVELS, "cur_code")
 
-# A light ridge penalty keeps rare and nested categories from being overfitted.
-RIDGE = {"regParam": 0.01}
+# A ridge penalty that weighs as much as this many stores keeps rare categories from overfitting.
+RIDGE_STORES = 10
 
 
 def predict_store_sales(samples: DataFrame, run: TrainingRun) -> DataFrame:
@@ -34,10 +34,11 @@ def predict_store_sales(samples: DataFrame, run: TrainingRun) -> DataFrame:
     """
     samples, _ = in_fixed_layout(samples.withColumn("log_sales", F.ln("sales_r12m")), "store_code")
     train = samples.where("data_split = 'train'")
-    parameters = {"n_samples": train.count(), "numbers": NUMBERS, "labels": LABELS, **RIDGE}
-    if parameters["n_samples"]:
+    n_train = train.count()
+    parameters = {"n_samples": n_train, "numbers": NUMBERS, "labels": LABELS, "ridge": RIDGE_STORES}
+    if n_train:
         stages = encoder(NUMBERS, LABELS, one_hot=True).getStages()
-        regression = LinearRegression(labelCol="log_sales", **RIDGE)
+        regression = LinearRegression(labelCol="log_sales", regParam=RIDGE_STORES / n_train)
         model = Pipeline(stages=[*stages, regression]).fit(train)
         predicted = predict_sales(samples, run.save_model("model", model))
         labelled = predicted.where("data_split <> 'unlabelled'")

@@ -34,7 +34,8 @@ def running_totals(
     """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``.
 
     Weights must not be null. Null keys form a group. Rows that tie in ``order`` share a slice,
-    so the order should tell rows apart. The input is computed once, when this is called.
+    so the order should tell rows apart; and it should come out the same if a lost task is redone,
+    so sums of doubles are best stored first. The sorting runs when this is called.
     """
     ranged = df.repartitionByRange(*keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -142,7 +142,7 @@ def refresh_changed_malls(
     If nothing is stored yet, the old block list is published first.
     """
     tables = load_tables(spark, data_dir)
-    path = Outputs(spark, data_dir, out_dir).path("intermediate", "dim_blocks_by_mall")
+    path = Outputs(spark, data_dir, out_dir).path("intermediate", "dim_blocks")
     stored = updates.block_table(spark, path)
     if stored.current() is None:
         updates.publish_blocks(stored, tables["dim_blocks"])

@@ -138,8 +138,7 @@ class Layers:
                 delivery.require_layout()
             write_table(delivery.rejected(), quarantine)
             write_table(clean_table(delivery.accepted(), table), target)
-            counts = ("count(*) AS rows_read", "count(reason) AS rows_rejected")
-            return delivery.records.selectExpr(*counts).first().asDict()
+            return delivery.counts()
 
         settings = {"strict": strict, "schema": table_schema(table)}
         return Stage(f"clean_{table}", {table: files}, [target, quarantine], work, settings)

@@ -39,9 +39,6 @@ MISTYPED_FIELD = "mistyped_field"
 # Files above this size are split among tasks, provided no field in them spans lines.
 SPLIT_BYTES = 128 * 1024 * 1024
 
-# Up to this many files, their one-row-per-file header table is broadcast.
-MAX_BROADCAST_FILES = 100_000
-
 _TINY_BYTES = 1024 * 1024
 _MIN_PIECE_RECORDS = 20_000
 
@@ -62,13 +59,13 @@ class Delivery:
     """The data records delivered for one table.
 
     ``records`` has the table's typed columns, ``file_name``, a ``reason`` that is null for an
-    accepted record, and the ``record`` text of the others. ``headers`` has each file's
-    ``file_name`` and ``n_columns``.
+    accepted record, and the ``record`` text of the others. ``files`` has each file's header width
+    ``n_columns``, and counts its ``n_records``, those too long, and those faulty in any way.
     """
 
     table: str
     records: DataFrame
-    headers: DataFrame
+    files: DataFrame
 
     def accepted(self) -> DataFrame:
         """The typed rows that fit the dictionary, repeats included."""
@@ -78,13 +75,18 @@ class Delivery:
         """The other records with their file and the reason, ready for quarantine."""
         return self.records.where("reason IS NOT NULL").select("file_name", "reason", "record")
 
+    def counts(self) -> dict[str, int]:
+        """The numbers of data records, ``rows_read`` and ``rows_rejected``."""
+        rejected = f"IF(n_columns <=> {len(column_names(self.table))}, n_faulty, n_records)"
+        sums = ("sum(n_records) AS rows_read", f"sum({rejected}) AS rows_rejected")
+        return self.files.selectExpr(*sums).fillna(0).first().asDict()
+
     def require_layout(self) -> None:
         """Raise ``LayoutError`` for a wrong column count or a record with too many fields."""
-        wrong_headers = self.headers.where(F.col("n_columns") != len(column_names(self.table)))
-        faults = self.rejected().where(F.col("reason") != MISTYPED_FIELD).drop("record")
-        fault = faults.union(wrong_headers.select("file_name", F.lit(WRONG_COLUMN_COUNT))).first()
-        if fault:
-            raise LayoutError(f"{fault.file_name} does not fit {self.table}: {fault.reason}")
+        width = len(column_names(self.table))
+        if file := self.files.where(f"n_columns IS DISTINCT FROM {width} OR n_long > 0").first():
+            fault = TOO_MANY_FIELDS if file.n_columns == width else WRONG_COLUMN_COUNT
+            raise LayoutError(f"{file.file_name} does not fit {self.table}: {fault}")
 
 
 def decoded_records(raw_csv_records: DataFrame) -> DataFrame:
@@ -119,9 +121,11 @@ def read_records(raw_csv_records: DataFrame, table: str) -> Delivery:
     stored = raw_csv_records.where(F.col("table_name") == table)
     fields = F.from_csv("record", _text_schema(table), _PARSER_OPTIONS)
     texts = data_records(stored).select("file_name", F.inline(F.array(fields)))
+    typed = materialize(_typed(texts, table))
     headers = header_widths(stored)
-    records = lookup_join(materialize(_typed(texts, table)), headers, ["file_name"])
-    return Delivery(table, _judged(records, table), headers)
+    files = typed.groupBy("file_name").agg(*_record_counts(table))
+    records = lookup_join(typed, headers, ["file_name"])
+    return Delivery(table, _judged(records, table), files.join(headers, "file_name", "full"))
 
 
 def read_files(
@@ -137,15 +141,15 @@ def read_files(
     texts = [_scan(spark, table, paths, multiline) for (multiline, _), paths in scans.items()]
     typed = materialize(_typed(union_all(texts or [_scan(spark, table, [], True)]), table))
 
-    first = F.min(F.struct("position", "n_fields"))
-    headers = typed.groupBy("path").agg(
+    summary = typed.groupBy("path").agg(
         _delivered_name(F.col("path")).alias("file_name"),
-        first["position"].alias("header_position"),
-        first["n_fields"].alias("n_columns"),
+        F.min("line").alias("header_line"),
+        F.min_by("n_fields", "line").alias("n_columns"),
+        *_record_counts(table, header_by="line"),
     )
-    lookup = F.broadcast(headers) if len(files) <= MAX_BROADCAST_FILES else headers
-    records = lookup_join(typed, lookup, ["path"], "inner").where("position <> header_position")
-    return Delivery(table, _judged(records, table), headers)
+    summary = materialize(summary)
+    records = lookup_join(typed, summary, ["path"]).where("line IS DISTINCT FROM header_line")
+    return Delivery(table, _judged(records, table), summary)
 
 
 def table_of(path: str) -> str | None:
@@ -187,7 +191,8 @@ def land_records(
         lines.repartition(*piece_key)
         .sortWithinPartitions(*piece_key, F.asc_nulls_first("record_no"))
         .select(*piece_key, F.col("record_bytes").cast("string"))
-        .write.partitionBy(*piece_key)
+        .write.options(maxRecordsPerFile=0, compression="none")
+        .partitionBy(*piece_key)
         .text(draft)
     )
     promote_draft(raw_csv_records.sparkSession, draft, folder)
@@ -203,14 +208,13 @@ def _text_schema(table: str) -> str:
 
 
 def _scan(spark: SparkSession, table: str, paths: Sequence[str], multiline: bool) -> DataFrame:
-    """Every record of the files as text fields, with its ``path`` and ``position`` in it."""
+    """Every record as text fields, with its ``path``; ``line`` rises in a file's first split."""
     reader = spark.read.schema(_text_schema(table)).options(**_PARSER_OPTIONS)
     texts = reader.csv(list(map(literal_path, paths)), encoding=RAW_ENCODING, multiLine=multiline)
     return texts.selectExpr(
         "*",
         "_metadata.file_path AS path",
-        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line)"
-        " AS position",
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS line",
     )
 
 
@@ -258,6 +262,14 @@ def _typed(texts: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _record_counts(table: str, header_by: str | None = None) -> list[Column]:
+    """Aggregates of a file's typed records, less the first by ``header_by`` if that is given."""
+    too_long = f"n_fields > {len(column_names(table))}"
+    flags = {"n_records": "1", "n_long": f"int({too_long})", "n_faulty": f"int({too_long} OR mistyped)"}
+    header = f"min_by({{0}}, {header_by})" if header_by else "0"
+    return [F.expr(f"sum({flag}) - {header.format(flag)} AS {name}") for name, flag in flags.items()]
+
+
 def _judged(records: DataFrame, table: str) -> DataFrame:
     """Give typed records that know their file's ``n_columns`` a reason for rejection, if any."""
     names = column_names(table)

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from atrium.dictionary import SOURCE_TABLES, TABLES, table_schema
 from atrium.sources.csv import csv_sink, read_exported_csv
-from atrium.sources.files import FileInfo, exists, literal_path
+from atrium.sources.files import FileInfo, exists, list_names, literal_path
 from atrium.sources.raw import find_raw_files, read_files
+from atrium.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +25,9 @@ Tables = Mapping[str, DataFrame]
 class DataFolder(Tables):
     """A folder's tables by name, each opened on first use with its declared schema.
 
-    A table is ``<name>.parquet``, or else ``<name>.csv`` as the intermediate layer writes it, or
-    else the accepted records of its raw files. Repeated rows are kept in every case.
+    A table is the first of these that exists: ``<name>.parquet``; ``<name>.csv``, as the
+    intermediate layer writes it; the current version of a versioned table ``<name>``; the accepted
+    records of its raw files. Repeated rows are kept in every case.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -39,7 +41,12 @@ class DataFolder(Tables):
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in TABLES if self.stored_at(name) or self._raw_files.get(name))
+        return (name for name in TABLES if name in self)
+
+    def __contains__(self, name: object) -> bool:
+        return name in TABLES and bool(
+            self.stored_at(name) or self._versioned(name).current() or self._raw_files.get(name)
+        )
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
@@ -65,9 +72,14 @@ class DataFolder(Tables):
     def _raw_files(self) -> dict[str, list[FileInfo]]:
         return find_raw_files(self.spark, self.data_dir)
 
+    def _versioned(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.data_dir}/{name}")
+
     def _open(self, name: str) -> DataFrame:
         if path := self.stored_at(name):
             return read_table(self.spark, path, table_schema(name))
+        if (versioned := self._versioned(name)).current():
+            return versioned.read()
         if files := self._raw_files.get(name):
             delivery = read_files(self.spark, name, files)
             if n_rejected := delivery.rejected().count():
@@ -95,7 +107,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table and return what it now holds: CSV if the path says so, else Parquet."""
+    """Overwrite a table and return what it now holds: CSV if the path says so, else Parquet.
+
+    Only an earlier output of Spark is overwritten; a path that holds anything else is refused.
+    """
+    if any(not name.startswith(("part-", "_", ".")) for name in list_names(df.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than a table written by Spark")
     log.info("Writing %s", path)
     if path.endswith(".csv"):
         csv_sink(df, path)

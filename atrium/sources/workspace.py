@@ -45,6 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession))
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order of rows within them."""
+    context = df.sparkSession.sparkContext
+    root = shared_root(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize`` whose tables are removed at the end of the block, for long loops."""
