@@ -1,4 +1,4 @@
-"""Entry point for ``python -m atrium`` and for spark-submit."""
+"""Entry point for ``python -m atrium``."""
 
 from atrium.cli import main
 

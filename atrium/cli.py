@@ -18,7 +18,17 @@ from atrium.session import build_session
 from atrium.sources.files import exists, require_apart
 from atrium.sources.tables import write_table
 
-SUBJECTS = ("plans", "quality", "malls", "stores", "series", "network", "mix", "models", "streaming")
+SUBJECTS = (
+    "plans",
+    "quality",
+    "malls",
+    "stores",
+    "series",
+    "network",
+    "mix",
+    "models",
+    "streaming",
+)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -1,4 +1,4 @@
-"""How a mall's area should divide among its top-level categories."""
+"""How a mall's area should divide among its categories."""
 
 from __future__ import annotations
 
@@ -11,15 +11,17 @@ from atrium.operators.relational import drop_missing, lookup_join
 from atrium.sources.workspace import materialize
 
 
-def category_mix_gap(stores: DataFrame, leader_share: float = 0.25) -> DataFrame:
+def category_mix_gap(
+    stores: DataFrame, level: str = "bl1_label", leader_share: float = 0.25
+) -> DataFrame:
     """Each category's share of a mall's area, against its mean share in the leading malls.
 
     Malls are compared within their commonest currency. The leaders are the ``leader_share`` of
     them with the highest sales per square metre. A positive ``gap`` means too little area.
     """
     cells = materialize(
-        _let_area(stores)
-        .groupBy("mall_id", "cur_code", "bl1_label")
+        _let_area(stores, level)
+        .groupBy("mall_id", "cur_code", level)
         .agg(
             F.count("*").alias("n_stores"),
             F.sum("gla").alias("gla"),
@@ -32,15 +34,15 @@ def category_mix_gap(stores: DataFrame, leader_share: float = 0.25) -> DataFrame
     malls = malls.withColumn("n_leaders", F.ceil(F.col("group_size") * leader_share))
 
     # The window sees one row per category, not per store.
-    areas = cells.groupBy("mall_id", "bl1_label").agg(F.sum("gla").alias("gla"))
+    areas = cells.groupBy("mall_id", level).agg(F.sum("gla").alias("gla"))
     share = F.col("gla") / F.sum("gla").over(Window.partitionBy("mall_id"))
     shares = areas.withColumn("gla_share", share).join(malls, "mall_id")
     targets = (
         shares.where("position < n_leaders")
-        .groupBy("cur_code", "bl1_label")
+        .groupBy("cur_code", level)
         .agg(F.expr("sum(gla_share) / max(n_leaders) AS target_share"))
     )
-    row = ["mall_id", "bl1_label", "cur_code"]
+    row = ["mall_id", level, "cur_code"]
     return (
         lookup_join(malls.select("mall_id", "cur_code"), targets, ["cur_code"], "inner")
         .join(shares.select(*row, "gla_share"), row, "full")
@@ -49,7 +51,9 @@ def category_mix_gap(stores: DataFrame, leader_share: float = 0.25) -> DataFrame
     )
 
 
-def optimize_gla_allocation(stores: DataFrame, max_change: float = 0.2) -> DataFrame:
+def optimize_gla_allocation(
+    stores: DataFrame, level: str = "bl1_label", max_change: float = 0.2
+) -> DataFrame:
     """Move area between a mall's categories for the most sales at their present sales density.
 
     Per mall and currency, the total area stays and no category changes by more than
@@ -59,13 +63,13 @@ def optimize_gla_allocation(stores: DataFrame, max_change: float = 0.2) -> DataF
     if not 0 <= max_change <= 1:
         raise ValueError("max_change must lie between 0 and 1")
     categories = (
-        drop_missing(_let_area(stores), "cur_code", "sales_r12m")
-        .groupBy("mall_id", "cur_code", "bl1_label")
+        drop_missing(_let_area(stores, level), "cur_code", "sales_r12m")
+        .groupBy("mall_id", "cur_code", level)
         .agg(F.sum("gla").alias("gla"), F.expr("sum(sales_r12m) / sum(gla) AS sales_per_sqm"))
     )
     # The windows see one row per category, not per store.
     market = Window.partitionBy("mall_id", "cur_code")
-    by_density = market.orderBy(F.desc("sales_per_sqm"), "bl1_label")
+    by_density = market.orderBy(F.desc("sales_per_sqm"), level)
     gla = F.col("gla")
     denser_area = F.sum("gla").over(by_density) - gla
     unclaimed = F.sum("gla").over(market) - 2 * denser_area
@@ -74,8 +78,8 @@ def optimize_gla_allocation(stores: DataFrame, max_change: float = 0.2) -> DataF
     return categories.withColumn("planned_gla", gla + growth).withColumn("best_sales", best_sales)
 
 
-def _let_area(stores: DataFrame) -> DataFrame:
-    return drop_missing(stores, "mall_id", "bl1_label").where("gla > 0")
+def _let_area(stores: DataFrame, level: str) -> DataFrame:
+    return drop_missing(stores, "mall_id", level).where("gla > 0")
 
 
 def _densities(cells: DataFrame) -> DataFrame:

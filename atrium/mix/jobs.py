@@ -38,17 +38,18 @@ def pareto_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.pareto_mixes(kpis.store_table(tables), tables["mix_changes"])
 
 
-def category_mix_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_mix_gap(spark: SparkSession, data_dir: str, level: str = "bl1_label") -> DataFrame:
     """Which categories have more or less area in a mall than in the best-selling malls."""
-    return allocation.category_mix_gap(kpis.stores_with_financials(load_tables(spark, data_dir)))
+    stores = kpis.stores_with_financials(load_tables(spark, data_dir))
+    return allocation.category_mix_gap(stores, level)
 
 
 def optimize_gla_allocation(
-    spark: SparkSession, data_dir: str, max_change: float = 0.2
+    spark: SparkSession, data_dir: str, level: str = "bl1_label", max_change: float = 0.2
 ) -> DataFrame:
     """The area per category that would bring each mall the most sales, within a limited change."""
     stores = kpis.stores_with_financials(load_tables(spark, data_dir))
-    return allocation.optimize_gla_allocation(stores, max_change)
+    return allocation.optimize_gla_allocation(stores, level, max_change)
 
 
 def recommend_additions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from atrium.functions.measures import RANKING_DECIMALS, for_ranking
 from atrium.operators.graph.edges import node_degrees
 from atrium.operators.ordering import positions, quantiles, top_k
-from atrium.operators.relational import drop_missing, expand_range, lookup_join, union_all
+from atrium.operators.relational import (
+    distinct_keys,
+    drop_missing,
+    expand_range,
+    lookup_join,
+    union_all,
+)
 from atrium.sources.workspace import materialize
 from atrium.stores.benchmarks import store_score
 
@@ -111,8 +117,7 @@ def absent_retailers(stretches: DataFrame, lists: DataFrame, stores: DataFrame)
 
 
 def _presence(stores: DataFrame) -> DataFrame:
-    present = drop_missing(stores, "mall_id", "retailer_code")
-    return present.select("mall_id", "retailer_code").distinct()
+    return distinct_keys(stores, "mall_id", "retailer_code")
 
 
 def _retailers(stores: DataFrame) -> DataFrame:

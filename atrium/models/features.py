@@ -118,7 +118,9 @@ def encoder(numbers: Sequence[str], labels: Sequence[str], one_hot: bool) -> Pip
     return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
-def fit_trees(trees: Estimator, fitted_encoder: PipelineModel, rows: DataFrame, n_rows: int) -> Model:
+def fit_trees(
+    trees: Estimator, fitted_encoder: PipelineModel, rows: DataFrame, n_rows: int
+) -> Model:
     """Fit a tree ensemble on ``n_rows`` encoded rows, with a bin for every label.
 
     Spark refuses to fit fewer rows than a feature has labels, so a sample that small is repeated

@@ -59,7 +59,8 @@ def labels(edges: pa.Table, sweeps: int) -> dict[str, np.ndarray]:
     label = everyone = np.arange(n_nodes)
     heaviest = np.zeros(n_nodes, weights.dtype)
     np.maximum.at(heaviest, heads, weights)
-    voters, seats, weights = np.r_[tails, everyone], np.r_[heads, everyone], np.r_[weights, heaviest]
+    voters, seats = np.append(tails, everyone), np.append(heads, everyone)
+    weights = np.append(weights, heaviest)
     for _ in range(sweeps):
         options, choice = np.unique(seats * n_nodes + label[voters], return_inverse=True)
         votes = np.zeros(len(options), weights.dtype)

@@ -34,6 +34,17 @@ def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+def sort_rows(df: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
+    """Sort with nulls last in either direction; Spark puts them first when ascending."""
+    direction = F.desc_nulls_last if descending else F.asc_nulls_last
+    return df.orderBy(*(direction(quoted(name)) for name in by))
+
+
+def distinct_keys(df: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of some columns in which none is null."""
+    return drop_missing(df, *columns).select(*map(quoted, columns)).distinct()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.dictionary import SOURCE_TABLES, column_names, table_schema
 from atrium.malls.profiles import mall_summary
 from atrium.operators.relational import rename_positional
-from atrium.plans.stages import Stage, StageResult, describe_files, run_stage
+from atrium.plans.stages import Stage, StageResult, run_stage
 from atrium.quality.profiles import column_cardinality
 from atrium.session import run_concurrently
-from atrium.sources.files import FileInfo, exists, list_files, require_apart
-from atrium.sources.raw import find_raw_files, land_records, read_files
+from atrium.sources.files import (
+    FileInfo,
+    describe_files,
+    describe_output,
+    exists,
+    list_files,
+    literal_path,
+)
+from atrium.sources.landing import find_raw_files, land_records
+from atrium.sources.raw import read_files
 from atrium.sources.tables import (
     dictionary_table,
     load_tables,
@@ -80,12 +89,9 @@ class Layers:
         """
         names = list(tables)
         raw_dir = self.land(names)
-        if not exists(self.spark, raw_dir):
-            raise FileNotFoundError(f"There is no raw folder at {raw_dir}")
         files = find_raw_files(self.spark, raw_dir)
-        if raw_dir == self.data_dir and not any(files.values()):
-            raise FileNotFoundError(f"{raw_dir} holds no files named <table>_v<number>.csv")
-        require_apart(self.spark, self.outputs.path("intermediate"), raw_dir)
+        if raw_dir == self.data_dir and (absent := [name for name in names if not files[name]]):
+            raise FileNotFoundError(f"{raw_dir} holds no <table>_v<number>.csv for {absent}")
 
         def clean_one(name: str) -> StageResult:
             return self._run(self._cleaning_stage(name, files[name], strict))
@@ -95,7 +101,7 @@ class Layers:
     def summarize(self) -> StageResult:
         """Bring the processed mall summary up to date with the intermediate tables."""
         sources = ("dim_blocks", "fact_malls")
-        inputs = {path: list_files(self.spark, path) for path in map(self._path_of, sources)}
+        inputs = {path: describe_output(self.spark, path) for path in map(self._path_of, sources)}
 
         def work() -> dict:
             summary = mall_summary(*map(self.intermediate, sources))
@@ -109,13 +115,14 @@ class Layers:
 
     def summary(self) -> DataFrame:
         """The processed mall summary as stored."""
-        return self.spark.read.parquet(self._summary_path())
+        return self.spark.read.parquet(literal_path(self._summary_path()))
 
     def cleaning_report(self, results: dict[str, StageResult]) -> DataFrame:
         """Per column of the cleaned tables: records read and rejected, and what was written."""
+        counts = itemgetter("rows_read", "rows_rejected")
         records = small_table(
             self.spark,
-            [(name, r.figures["rows_read"], r.figures["rows_rejected"]) for name, r in results.items()],
+            [(name, *counts(result.figures)) for name, result in results.items()],
             "table_name string, rows_read bigint, rows_rejected bigint",
         )
         written = column_cardinality({name: self.intermediate(name) for name in results})
@@ -141,7 +148,8 @@ class Layers:
             return delivery.counts()
 
         settings = {"strict": strict, "schema": table_schema(table)}
-        return Stage(f"clean_{table}", {table: files}, [target, quarantine], work, settings)
+        inputs = {f"raw files of {table}": describe_files(files)}
+        return Stage(f"clean_{table}", inputs, [target, quarantine], work, settings)
 
     def _run(self, stage: Stage) -> StageResult:
         return run_stage(self.spark, stage, self.outputs.path("stages"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,20 +9,20 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from atrium.sources.files import FileInfo, Journal, list_files
+from atrium.sources.files import Journal, describe_output
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step with the files it reads, by name, and the paths it overwrites.
+    """A step with a description of each input, by name, and the paths it overwrites.
 
     ``work`` returns figures worth keeping. ``settings`` holds whatever else shapes the result.
     """
 
     name: str
-    inputs: Mapping[str, Sequence[FileInfo]]
+    inputs: Mapping[str, Any]
     outputs: Sequence[str]
     work: Callable[[], dict[str, Any]]
     settings: Mapping[str, Any] | None = None
@@ -46,9 +45,9 @@ def run_stage(spark: SparkSession, stage: Stage, record_dir: str) -> StageResult
 
     def state() -> dict[str, Any]:
         return {
-            "inputs": {name: describe_files(files) for name, files in stage.inputs.items()},
+            "inputs": dict(stage.inputs),
             "settings": dict(stage.settings or {}),
-            "outputs": {path: describe_files(list_files(spark, path)) for path in stage.outputs},
+            "outputs": {path: describe_output(spark, path) for path in stage.outputs},
         }
 
     last = journal.last()
@@ -58,13 +57,3 @@ def run_stage(spark: SparkSession, stage: Stage, record_dir: str) -> StageResult
     figures = stage.work()
     journal.append({"state": state(), "figures": figures})
     return StageResult(True, figures)
-
-
-def describe_files(files: Sequence[FileInfo]) -> dict[str, Any]:
-    """Count, size and a digest that changes with any file's name, size or modification time."""
-    listing = repr(sorted(map(tuple, files))).encode()
-    return {
-        "n_files": len(files),
-        "n_bytes": sum(file.size for file in files),
-        "digest": hashlib.sha256(listing).hexdigest()[:32],
-    }

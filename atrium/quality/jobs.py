@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES
 from atrium.operators import relational
@@ -26,6 +25,20 @@ def table_overview(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return relational.stack(overviews, "table_name")
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of each source table."""
+    tables = pick(load_tables(spark, data_dir))
+    shapes = {name: profiles.table_shape(df) for name, df in tables.items()}
+    return relational.stack(shapes, "table_name")
+
+
+def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and filled values of every column. Unlike the overview, this shuffles no rows."""
+    tables = pick(load_tables(spark, data_dir))
+    columns = {name: profiles.table_info(df) for name, df in tables.items()}
+    return relational.stack(columns, "table_name")
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the copies that cleaning will drop, and return those of the block list.
 
@@ -45,7 +58,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def blocks_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many blocks each store is counted, most first."""
     counts = integrity.blocks_per_store(load_tables(spark, data_dir)["fact_stores"])
-    return counts.orderBy(F.desc("n_blocks"), "store_code")
+    return relational.sort_rows(counts, ["n_blocks", "store_code"], descending=True)
 
 
 def multi_block_store_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
 from atrium.operators.ordering import QUARTILES, quantile, quantiles, running_totals
-from atrium.operators.relational import count_copies, drop_missing, lookup_join, stack
+from atrium.operators.relational import count_copies, drop_missing, lookup_join, sort_rows, stack
 from atrium.sources.tables import Tables, small_table
 from atrium.sources.workspace import materialize
 
@@ -40,7 +40,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def table_info(df: DataFrame) -> DataFrame:
-    """Per column: its position from 1, name, type and number of non-null values. No shuffle."""
+    """Per column: its position from 1, name, type and number of non-null values."""
     filled = ", ".join(f"count({quoted(name)})" for name in df.columns)
     return _by_column(df.agg(F.expr(f"array({filled}) AS filled")), df)
 
@@ -62,8 +62,7 @@ def table_overview(df: DataFrame) -> DataFrame:
 
 def head(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
     """Any ``n`` rows, or with ``order_by`` the first ``n`` in that order, nulls last."""
-    order = [F.asc_nulls_last(quoted(name)) for name in order_by]
-    return (df.orderBy(order) if order else df).limit(n)
+    return (sort_rows(df, order_by) if order_by else df).limit(n)
 
 
 def preview(tables: Tables, n: int = 5) -> DataFrame:

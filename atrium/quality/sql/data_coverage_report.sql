@@ -1,7 +1,8 @@
 -- uses: stores
 WITH flags AS (
     SELECT mall_id, gla IS NOT NULL AS area,
-           store_code IN (SELECT store_code FROM fact_stores WHERE people_in IS NOT NULL) AS counted,
+           store_code IN (SELECT store_code FROM fact_stores WHERE people_in IS NOT NULL)
+               AS counted,
            store_code IN (SELECT codstr FROM store_financials WHERE sales_r12m IS NOT NULL) AS sold,
            store_code IN (SELECT store_code FROM fact_sri_scores WHERE sri_score BETWEEN 0 AND 100)
                AS rated,

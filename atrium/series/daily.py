@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.dates import iso_weekday, parse_date
 from atrium.malls.profiles import label_malls
-from atrium.operators.relational import drop_missing, with_column_once
+from atrium.operators.relational import distinct_keys, drop_missing, with_column_once
 
 
 def parse_dates(df: DataFrame, column: str = "date", strict: bool = True) -> DataFrame:
@@ -64,13 +64,13 @@ def mall_footfall_series(
 
 def mall_choices(fact_malls: DataFrame, dim_malls: DataFrame) -> DataFrame:
     """The sorted ids of the malls that have a series, labelled, with the first as default."""
-    malls = drop_missing(dated(fact_malls), "mall_id").select("mall_id").distinct()
+    malls = distinct_keys(dated(fact_malls), "mall_id")
     return _with_label_and_default(malls, dim_malls).orderBy("mall_id")
 
 
 def coverage_gaps(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The runs of days without any reading, between two days that have one."""
-    days = dated(drop_missing(readings, *keys)).select(*keys, "visit_date").distinct()
+    days = distinct_keys(dated(readings), *keys, "visit_date")
     previous = F.lag("visit_date").over(Window.partitionBy(*keys).orderBy("visit_date"))
     return (
         days.withColumn("previous", previous)

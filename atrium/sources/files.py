@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileInfo(NamedTuple):
@@ -51,22 +53,42 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The data files at or below a path, leaving out the names that Spark treats as hidden."""
+    """The non-empty data files at or below a path. Spark lists them in parallel, opening none."""
+    if not exists(spark, path):
+        return []
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return collect_listing(reader.load(literal_path(str(path))))
+
+
+def collect_listing(files: DataFrame) -> list[FileInfo]:
+    """The rows of a ``binaryFile`` scan, one per file, sorted by path."""
+    listing = files.selectExpr("path", "length", "unix_millis(modificationTime)")
+    return sorted(FileInfo(*row) for row in listing.collect())
+
+
+def describe_files(files: Sequence[FileInfo]) -> dict[str, Any]:
+    """Count, size and a digest that changes with any file's name, size or modification time."""
+    listing = repr(sorted(map(tuple, files))).encode()
+    return {
+        "n_files": len(files),
+        "n_bytes": sum(file.size for file in files),
+        "digest": hashlib.sha256(listing).hexdigest()[:32],
+    }
+
+
+def describe_output(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """Count and size of a written table's files, and when it was finished; None if it is absent."""
     file_system, location = locate(spark, path)
-    pending = [location] if file_system.exists(location) else []
-    found = []
-    while pending:
-        for status in file_system.listStatus(pending.pop()):
-            child = status.getPath()
-            if child.getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                pending.append(child)
-            else:
-                found.append(
-                    FileInfo(child.toString(), status.getLen(), status.getModificationTime())
-                )
-    return sorted(found)
+    if not file_system.exists(location):
+        return None
+    content = file_system.getContentSummary(location)
+    marker = location.suffix("/_SUCCESS")
+    stamped = file_system.getFileStatus(marker if file_system.exists(marker) else location)
+    return {
+        "n_files": content.getFileCount(),
+        "n_bytes": content.getLength(),
+        "finished": stamped.getModificationTime(),
+    }
 
 
 def require_apart(spark: SparkSession, target: str, source: str) -> None:
@@ -100,16 +122,19 @@ class Journal:
 
     def entries(self) -> list[dict[str, Any]]:
         """All entries, oldest first."""
-        return [self._read(number) for number in self._numbers()]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[dict[str, Any]]:
+        """The entries from the newest back, each read only when it is reached."""
+        return map(self._read, range(self._count(), 0, -1))
 
     def last(self) -> dict[str, Any] | None:
         """The newest entry, if there is one."""
-        numbers = self._numbers()
-        return self._read(numbers[-1]) if numbers else None
+        return next(self.newest_first(), None)
 
     def append(self, entry: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With ``after``, fail unless that ``entry_no`` is still the newest."""
-        number = 1 + (max(self._numbers(), default=0) if after is None else after)
+        number = 1 + (self._count() if after is None else after)
         draft = draft_path(self._path(number))
         file_system, location = locate(self.spark, draft)
         stream = file_system.create(location, False)
@@ -122,9 +147,9 @@ class Journal:
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 
-    def _numbers(self) -> list[int]:
-        names = list_names(self.spark, self.folder)
-        return [int(name[:10]) for name in names if re.fullmatch(r"\d{10}\.json", name)]
+    def _count(self) -> int:
+        file_system, pattern = locate(self.spark, f"{literal_path(self.folder)}/[0-9]*.json")
+        return len(file_system.globStatus(pattern) or ())
 
     def _read(self, number: int) -> dict[str, Any]:
         file_system, location = locate(self.spark, self._path(number))

@@ -7,7 +7,6 @@ such files one record per row. Both give a ``Delivery``.
 from __future__ import annotations
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,15 +18,9 @@ from pyspark.sql import functions as F
 from atrium.dictionary import SOURCE_TABLES, column_names
 from atrium.functions.fields import count_fields, typed_fields
 from atrium.operators.relational import lookup_join, union_all
-from atrium.sources.csv import QUOTING, RAW_ENCODING, RECORDS_PER_FILE, VERBATIM
-from atrium.sources.files import (
-    FileInfo,
-    draft_path,
-    list_files,
-    literal_path,
-    promote_draft,
-    qualified,
-)
+from atrium.sources.csv import QUOTING, RAW_ENCODING, VERBATIM
+from atrium.sources.files import FileInfo, literal_path, qualified
+from atrium.sources.landing import delivered_name
 from atrium.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -40,10 +33,6 @@ MISTYPED_FIELD = "mistyped_field"
 SPLIT_BYTES = 128 * 1024 * 1024
 
 _TINY_BYTES = 1024 * 1024
-_MIN_PIECE_RECORDS = 20_000
-
-# Landed in place of a missing or blank header: a single empty field, which fits no table.
-_NO_HEADER = b'""'
 
 # Spark's CSV parser puts the text of a record with too few or too many fields in this column.
 _UNEVEN = "_uneven_record"
@@ -142,7 +131,7 @@ def read_files(
     typed = materialize(_typed(union_all(texts or [_scan(spark, table, [], True)]), table))
 
     summary = typed.groupBy("path").agg(
-        _delivered_name(F.col("path")).alias("file_name"),
+        delivered_name(F.col("path")).alias("file_name"),
         F.min("line").alias("header_line"),
         F.min_by("n_fields", "line").alias("n_columns"),
         *_record_counts(table, header_by="line"),
@@ -152,57 +141,6 @@ def read_files(
     return Delivery(table, _judged(records, table), summary)
 
 
-def table_of(path: str) -> str | None:
-    """The table that a raw file was landed for, or is named after as ``<table>_v<number>.csv``."""
-    named = re.search(r"/table_name=(\w+)/file_name=|/(\w+)_v\d+\.csv$", path)
-    return named and (named[1] or named[2])
-
-
-def find_raw_files(spark: SparkSession, raw_dir: str) -> dict[str, list[FileInfo]]:
-    """The files of each source table below a raw folder."""
-    files = list_files(spark, raw_dir)
-    return {table: [f for f in files if table_of(f.path) == table] for table in SOURCE_TABLES}
-
-
-def land_records(
-    raw_csv_records: DataFrame, folder: str, records_per_file: int | None = None
-) -> None:
-    """Write stored records, byte for byte, as Latin-1 CSV files into a new folder.
-
-    A long file is cut into pieces that each repeat its header, so however large it is, no task
-    writes or later reads more than ``records_per_file`` of it. By default that is a size which
-    keeps all cores busy. The folder appears only when it is complete.
-    """
-    log.info("Landing delivered files in %s", folder)
-    records_per_file = records_per_file or _piece_size(raw_csv_records)
-    piece_key = ["table_name", "file_name", "piece"]
-    records = raw_csv_records.where(F.col("table_name").isin(*SOURCE_TABLES)).withColumn(
-        "piece", F.expr(f"record_no DIV {records_per_file}")
-    )
-    headers = records.where("record_no = 0 AND length(record_bytes) > 0")
-    pieces = records.select(piece_key).distinct()
-    piece_headers = lookup_join(pieces, headers.select("file_name", "record_bytes"), ["file_name"])
-    lines = records.where("record_no <> 0").unionByName(
-        piece_headers.withColumn("record_bytes", F.coalesce("record_bytes", F.lit(_NO_HEADER))),
-        allowMissingColumns=True,
-    )
-    draft = draft_path(folder)
-    (
-        lines.repartition(*piece_key)
-        .sortWithinPartitions(*piece_key, F.asc_nulls_first("record_no"))
-        .select(*piece_key, F.col("record_bytes").cast("string"))
-        .write.options(maxRecordsPerFile=0, compression="none")
-        .partitionBy(*piece_key)
-        .text(draft)
-    )
-    promote_draft(raw_csv_records.sparkSession, draft, folder)
-
-
-def _piece_size(records: DataFrame) -> int:
-    even_share = records.count() // (2 * records.sparkSession.sparkContext.defaultParallelism)
-    return min(max(even_share, _MIN_PIECE_RECORDS), RECORDS_PER_FILE)
-
-
 def _text_schema(table: str) -> str:
     return ", ".join(f"{name} string" for name in [*column_names(table), _UNEVEN])
 
@@ -230,17 +168,6 @@ def _without_quoted_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str
     return {path for path in paths if qualified(spark, path) not in excluded}
 
 
-def _delivered_name(uri: Column) -> Column:
-    """The name under which a landed piece was delivered; the path for any other file."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = unescape(uri)
-    landed_as = F.regexp_extract(path, r"/file_name=([^/]+)/piece=", 1)
-    return F.when(landed_as == "", path).otherwise(unescape(landed_as))
-
-
 def _as_record(table: str) -> Column:
     return F.to_csv(F.struct(*column_names(table)), {**QUOTING, **VERBATIM})
 
@@ -265,9 +192,12 @@ def _typed(texts: DataFrame, table: str) -> DataFrame:
 def _record_counts(table: str, header_by: str | None = None) -> list[Column]:
     """Aggregates of a file's typed records, less the first by ``header_by`` if that is given."""
     too_long = f"n_fields > {len(column_names(table))}"
-    flags = {"n_records": "1", "n_long": f"int({too_long})", "n_faulty": f"int({too_long} OR mistyped)"}
-    header = f"min_by({{0}}, {header_by})" if header_by else "0"
-    return [F.expr(f"sum({flag}) - {header.format(flag)} AS {name}") for name, flag in flags.items()]
+    tests = {"n_records": "true", "n_long": too_long, "n_faulty": f"{too_long} OR mistyped"}
+    counts = []
+    for name, test in tests.items():
+        in_header = f"min_by(int({test}), {header_by})" if header_by else "0"
+        counts.append(F.expr(f"count_if({test}) - {in_header} AS {name}"))
+    return counts
 
 
 def _judged(records: DataFrame, table: str) -> DataFrame:

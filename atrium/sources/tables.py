@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from atrium.dictionary import SOURCE_TABLES, TABLES, table_schema
 from atrium.sources.csv import csv_sink, read_exported_csv
 from atrium.sources.files import FileInfo, exists, list_names, literal_path
-from atrium.sources.raw import find_raw_files, read_files
+from atrium.sources.landing import find_raw_files
+from atrium.sources.raw import read_files
 from atrium.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)

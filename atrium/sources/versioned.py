@@ -131,7 +131,7 @@ class VersionedTable:
             raise LookupError(f"Nothing has been published at {self.path}")
         if version in (None, current["version"]):
             return current
-        for entry in self.history():
+        for entry in self._journal.newest_first():
             if entry["version"] == version:
                 return entry
         raise LookupError(f"{self.path} has no version {version}")

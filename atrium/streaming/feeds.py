@@ -26,10 +26,12 @@ def table_feed(
     return _file_stream(spark, folder, "parquet", table_schema(table), files_per_batch)
 
 
-def file_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``path`` and ``length`` of each file that arrives below a folder; no file is opened."""
+def file_feed(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The path, size and time of each file that arrives below a folder; no file is opened."""
     files = _file_stream(spark, folder, "binaryFile", _LISTING_SCHEMA, files_per_batch)
-    return files.select("path", "length")
+    return files.drop("content")
 
 
 def replay(tables: DataFolder, table: str, staging: str, min_batches: int = 3) -> DataFrame:
@@ -38,20 +40,22 @@ def replay(tables: DataFolder, table: str, staging: str, min_batches: int = 3) -
     A Parquet table of enough files is streamed where it lies. Any other is first copied to
     ``staging``, once, with its rows unchanged.
     """
-    spark, folder = tables.spark, tables.stored_at(table)
-    if not (folder and folder.endswith(".parquet") and _n_files(spark, folder) >= min_batches):
+    spark, folder = tables.spark, tables.stored_at(table) or ""
+    in_place = folder.endswith(".parquet") and not exists(spark, staging)
+    files = list_files(spark, folder) if in_place else []
+    if len(files) < min_batches:
         folder = staging
-        if not exists(spark, staging):
-            draft = draft_path(staging)
-            per_file = max(1, tables[table].count() // (min_batches * _FILES_PER_COPIED_BATCH))
-            tables[table].write.option("maxRecordsPerFile", per_file).parquet(draft)
-            promote_draft(spark, draft, staging)
-    per_batch = math.ceil(_n_files(spark, folder) / min_batches)
+        _copy_once(tables[table], staging, min_batches * _FILES_PER_COPIED_BATCH)
+        files = list_files(spark, staging)
+    per_batch = max(1, math.ceil(len(files) / min_batches))
     return table_feed(spark, folder, table, min(per_batch, FILES_PER_BATCH))
 
 
-def _n_files(spark: SparkSession, folder: str) -> int:
-    return len(list_files(spark, folder))
+def _copy_once(table: DataFrame, folder: str, n_files: int) -> None:
+    if not exists(table.sparkSession, folder):
+        draft = draft_path(folder)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(draft)
+        promote_draft(table.sparkSession, draft, folder)
 
 
 def _file_stream(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from atrium.dictionary import table_schema
 from atrium.operators.ordering import positions
 from atrium.operators.relational import lookup_join
-from atrium.sources.files import FileInfo, exists, require_apart
-from atrium.sources.raw import land_records, read_files, table_of
+from atrium.sources.files import collect_listing, exists, require_apart
+from atrium.sources.landing import land_records, table_of
+from atrium.sources.raw import read_files
 from atrium.sources.tables import small_table, write_table
 from atrium.sources.versioned import VersionedTable
 from atrium.streaming.feeds import FILES_PER_BATCH, file_feed
@@ -37,8 +38,7 @@ def incremental_clean(
 
     def clean_batch(listing: DataFrame, batch_id: int) -> None:
         # At most `files_per_batch` names.
-        arrived = (FileInfo(row.path, row.length, 0) for row in listing.collect())
-        files = [file for file in arrived if table_of(file.path) == table_name]
+        files = [file for file in collect_listing(listing) if table_of(file.path) == table_name]
         if not files:
             return
         delivery = read_files(spark, table_name, files)

@@ -10,7 +10,8 @@ from atrium.functions.fields import MISSING_TOKENS
 
 MALLS = [-3, 1, 2, 3, 4, 5, 6, 7, 2**40]
 STORES = [*range(-4, 76), 2**53 + 1]
-NAMES = ["Côté", 'Chez "Léo"', "a,b", " padded ", "back\\slash\\", "two\nlines", "NA", "", "#1", "\r"]
+NAMES = ["Côté", 'Chez "Léo"', "a,b", " padded ", "back\\slash\\", "a\nb", "NA", "", "#1", "\r"]
+SCORES = [-1.0, 0.0, 37.5, 50.0, 50.0, 81.25, 100.0, 101.0]
 LABELS = ["Food", "food", "Food ", "Mode", "Éco", ""]
 BAD_DATES = ["31/02/2024", "01/02/24", "2024-02-01", " 1/2/2024", "1/2/2024\n", "1/1/0000", "", "x"]
 ODD_NUMBERS = [
@@ -33,18 +34,17 @@ def portfolio(seed: int) -> dict[str, list[tuple]]:
         "dim_blocks": [*blocks, (8, 1, "CELL", None, None, None, None, None, None, None, None)],
         "fact_stores": [_store_reading(rng, home) for _ in range(1500)],
         "fact_malls": [_mall_reading(rng) for _ in range(700)],
-        "fact_sri_scores": [
-            (rng.choice([*STORES, 999]), rng.choice([-1.0, 0.0, 37.5, 50.0, 50.0, 81.25, 100.0, 101.0]))
-            for _ in range(110)
-        ],
+        "fact_sri_scores": [(rng.choice([*STORES, 999]), rng.choice(SCORES)) for _ in range(110)],
         "store_financials": [_statement(rng) for _ in range(130)],
         "cross_visits": [_visit_pair(rng, home) for _ in range(320)],
         "fact_stores_updates": [_store_reading(rng, home) for _ in range(300)],
         "mix_changes": [_change(rng, home) for _ in range(170)],
     }
     tables = {name: _soiled(rng, rows) for name, rows in tables.items()}
+    # Mall 7 leaves, mall 1 loses blocks, mall 2 lists one again, and mall 50 joins.
+    remaining = [row for row in tables["dim_blocks"] if row[0] != 7]
     tables["dim_blocks_v2"] = [
-        *(row for row in tables["dim_blocks"] if row[0] != 7 and (row[0] != 1 or rng.random() < 0.9)),
+        *(row for row in remaining if row[0] != 1 or rng.random() < 0.9),
         next(row for row in tables["dim_blocks"] if row[0] == 2),
         (50, *blocks[0][1:]),
     ]
@@ -91,7 +91,8 @@ def _store_reading(rng: random.Random, home: dict) -> tuple:
 def _mall_reading(rng: random.Random) -> tuple:
     mall = rng.choices([*MALLS, 77], weights=[1, 30, 20, 20, 10, 10, 3, 0, 5, 5])[0]
     entries = 500 if mall == 3 else rng.choice([0, -1, rng.randrange(1000)])
-    return (_date(rng, 80), mall, entries, rng.choice([30.0, 45.5]), rng.choice([-1, 0, 7, 20]), 1.0)
+    day = _date(rng, 80)
+    return (day, mall, entries, rng.choice([30.0, 45.5]), rng.choice([-1, 0, 7, 20]), 1.0)
 
 
 def _statement(rng: random.Random) -> tuple:

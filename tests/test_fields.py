@@ -70,7 +70,8 @@ def test_records_split_back_into_the_fields_they_were_written_from(spark):
     rng = random.Random(0)
     records = {}
     for _ in range(500):
-        row = ["".join(rng.choices('a,"\n\\ é', k=rng.randint(0, 4))) for _ in range(rng.randint(1, 5))]
+        lengths = rng.choices(range(5), k=rng.randint(1, 5))
+        row = ["".join(rng.choices('a,"\n\\ é', k=length)) for length in lengths]
         line = io.StringIO()
         csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row)
         records[line.getvalue().removesuffix("\r\n")] = row

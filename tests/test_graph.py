@@ -61,7 +61,7 @@ def shortest_paths(edges) -> dict[int, dict[int, tuple[int, int]]]:
         seen, level = {}, Counter({source: 1})
         for distance in range(len(around)):
             seen.update({node: (distance, count) for node, count in level.items()})
-            steps = [(far, n) for near, n in level.items() for far in around[near] if far not in seen]
+            steps = [(far, n) for near, n in level.items() for far in around[near].keys() - seen]
             level = Counter()
             for far, count in steps:
                 level[far] += count
@@ -81,7 +81,8 @@ def true_betweenness(edges) -> dict[int, float]:
 
 def true_pagerank(edges, damping: float = 0.85) -> dict[int, float]:
     around = neighbours(edges)
-    walk = np.array([[around[b].get(a, 0) / sum(around[b].values()) for b in around] for a in around])
+    weights = np.array([[around[a].get(b, 0) for b in around] for a in around])
+    walk = weights / weights.sum(axis=0)
     jump = np.full(len(around), (1 - damping) / len(around))
     return dict(zip(around, np.linalg.solve(np.eye(len(around)) - damping * walk, jump).tolist()))
 
@@ -104,7 +105,8 @@ def test_betweenness_with_joins_adds_up_over_waves_of_sources(spark):
     graphs = {3: GRAPHS[3]}
     starts = [(3, node, 1.0) for node in neighbours(GRAPHS[3])]
     sources = small_table(spark, starts, "graph bigint, node bigint, scale double")
-    found = credit_from_sources(edge_table(spark, graphs), ["graph"], sources, 0, visits_per_wave=15)
+    edges = edge_table(spark, graphs)
+    found = credit_from_sources(edges, ["graph"], sources, max_edges=0, visits_per_wave=15)
     assert_same_rows(found, per_node(true_betweenness, graphs))
 
 

@@ -70,7 +70,7 @@ def test_score_weights_decide_which_measures_matter(tables):
         (quality_jobs.data_coverage_report, "reports/data_coverage.parquet"),
     ],
 )
-def test_publishing_replaces_the_table_and_leaves_the_input(spark, messy_dir, tmp_path, job, target):
+def test_publishing_replaces_only_the_target(spark, messy_dir, tmp_path, job, target):
     spark.range(3).write.parquet(f"{tmp_path}/{target}")
     delivered = list_files(spark, messy_dir)
     result = job(spark, messy_dir, str(tmp_path))

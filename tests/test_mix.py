@@ -45,8 +45,10 @@ def shop(code: int, mall: int, label: str, sales: float, **figures) -> dict:
 
 def test_removed_stores_cancel_exactly_and_returning_ones_change_nothing(spark, table):
     sales = {1: 0.1, 2: 0.2, 3: 1e9 + 0.7, 4: 0.0}
-    stores = store_table(spark, [shop(c, 1, "A", s, total_costs_r12m=1.0) for c, s in sales.items()])
-    changes = [(1, 1, "remove", code) for code in (1, 2, 3)] + [(2, 1, "remove", 3), (2, 1, "add", 3)]
+    shops = [shop(code, 1, "A", amount, total_costs_r12m=1.0) for code, amount in sales.items()]
+    stores = store_table(spark, shops)
+    changes = [(1, 1, "remove", code) for code in (1, 2, 3)]
+    changes += [(2, 1, "remove", 3), (2, 1, "add", 3)]
     compared = scenarios.compare_mixes(stores, table("mix_changes", changes)).collect()
     emptied = {row.metric: row.value_after for row in compared if row.scenario_id == 1}
     assert emptied == {**dict.fromkeys(scenarios.METRICS), "sales": 0.0, "diversity": 0.0}
@@ -70,11 +72,13 @@ def test_planned_areas_are_feasible_and_no_swap_improves_them(spark, request, fo
     assert markets
     for rows in markets.values():
         assert sum(r.planned_gla for r in rows) == pytest.approx(sum(r.gla for r in rows))
+        planned_sales = sum(r.planned_gla * r.sales_per_sqm for r in rows)
         for row in rows:
             assert 0.8 - 1e-9 <= row.planned_gla / row.gla <= 1.2 + 1e-9
-            assert row.best_sales == pytest.approx(sum(r.planned_gla * r.sales_per_sqm for r in rows))
+            assert row.best_sales == pytest.approx(planned_sales)
         for giver, taker in permutations(rows, 2):
-            if giver.planned_gla > 0.8 * giver.gla + 1e-6 and taker.planned_gla < 1.2 * taker.gla - 1e-6:
+            can_give = giver.planned_gla > 0.8 * giver.gla + 1e-6
+            if can_give and taker.planned_gla < 1.2 * taker.gla - 1e-6:
                 assert giver.sales_per_sqm >= taker.sales_per_sqm
 
 
@@ -91,7 +95,7 @@ def test_additions_equal_scoring_every_retailer_even_when_scores_nearly_tie(spar
         for code in range(120)
     ]
     tenants = {1: "A", 2: "B", 3: "C", 4: "A"}
-    stores += [{"mall_id": mall, "bl2_label": label, "gla": 10.0} for mall, label in tenants.items()]
+    stores += [{"mall_id": mall, "bl2_label": tenants[mall], "gla": 10.0} for mall in tenants]
     affinity = small_table(
         spark,
         [("bl2_label", *pair, lift) for pair, lift in lifts.items()],
@@ -100,11 +104,12 @@ def test_additions_equal_scoring_every_retailer_even_when_scores_nearly_tie(spar
 
     expected = []
     for mall, label in tenants.items():
-        ranked = sorted(
-            (-round(lifts.get((label, s["bl2_label"]), 0) * s["sri_score"] / 100, 9), s["retailer_code"])
+        scores = {
+            s["retailer_code"]: lifts.get((label, s["bl2_label"]), 0) * s["sri_score"] / 100
             for s in stores[:120]
             if s["mall_id"] != mall
-        )
+        }
+        ranked = sorted((-round(score, 9), code) for code, score in scores.items())
         expected += [(mall, rank, code) for rank, (_, code) in enumerate(ranked[:3], start=1)]
     found = recommendations.recommend_additions(store_table(spark, stores), affinity, k=3)
     assert_same_rows(found.select("mall_id", "rank_no", "retailer_code"), expected)

@@ -39,19 +39,22 @@ def test_linear_effects_equal_least_squares(spark, sample_dir, tmp_path):
     design = stores[list(explanation.LINEAR_NUMBERS)].assign(intercept=1)
     for label in set(stores.bl1_label) - {stores.bl1_label.mode()[0]}:
         design[f"bl1={label}"] = stores.bl1_label == label
-    solution, residual, *_ = np.linalg.lstsq(design.to_numpy(float), stores.capture_rate, rcond=None)
+    matrix = design.to_numpy(float)
+    solution, residual, *_ = np.linalg.lstsq(matrix, stores.capture_rate, rcond=None)
     assert_same_rows(found, [(*fit, len(stores)) for fit in zip(design, solution.tolist())])
 
     (record,) = run_history(spark, f"{tmp_path}/models/performance_drivers")
     assert record["metrics"]["rmse"] == pytest.approx(math.sqrt(residual[0] / len(stores)))
     assert record["parameters"]["n_features"] == len(solution) - 1
-    assert PipelineModel.load(record["artifacts"]["model"]).stages[-1].numFeatures == len(solution) - 1
+    saved = PipelineModel.load(record["artifacts"]["model"])
+    assert saved.stages[-1].numFeatures == len(solution) - 1
 
 
 def test_collinear_features_still_give_a_least_squares_fit(spark, run):
     # Degree merely repeats the category, and no store has an anchor.
-    rows = [(n, math.e**n, n % 2, 0.0, "AB"[n % 2], None, 0.1 * n + 0.3 * (n % 2)) for n in range(9)]
-    fit = by_key(explanation.performance_drivers(samples_of(spark, rows), run), "term", "coefficient")
+    rows = [(n, math.e**n, n % 2, 0.0, "AB"[n % 2], None, n / 10 + n % 2 * 0.3) for n in range(9)]
+    terms = explanation.performance_drivers(samples_of(spark, rows), run)
+    fit = by_key(terms, "term", "coefficient")
     effects = (fit["intercept"], fit["log_gla"], fit["degree"] + fit["bl1=B"])
     assert effects == pytest.approx((0, 0.1, 0.3), abs=1e-6)
 
@@ -75,7 +78,7 @@ def test_importance_finds_a_non_linear_effect_and_repeats(spark, run):
     assert [set(record["artifacts"]) for record in history] == [{"model", "importance"}] * 2
 
 
-def test_sales_of_held_out_stores_are_predicted_better_than_by_currency(spark, sample_dir, tmp_path):
+def test_sales_predictions_beat_the_currency_mean_on_held_out_stores(spark, sample_dir, tmp_path):
     stores = jobs.predict_store_sales(spark, sample_dir, str(tmp_path)).toPandas()
     assert ((stores.predicted_sales > 0) == stores.cur_code.notna()).all()
     test = stores[stores.data_split == "test"].assign(actual=lambda df: np.log(df.sales_r12m))
@@ -151,5 +154,7 @@ def test_segments_are_tight_and_repeat(spark, sample_dir, job, k, unexplained):
 
 
 def test_fewer_distinct_points_than_segments(spark):
-    rows = small_table(spark, [(1, 0.1, 5.0), (2, 0.1, 5.0), (3, 0.1, 1.0)], "id int, a double, b double")
-    assert by_key(cluster_segments(rows, "id", ["a", "b"], 4), "id", "segment") == {1: 1, 2: 1, 3: 0}
+    points = [(1, 0.1, 5.0), (2, 0.1, 5.0), (3, 0.1, 1.0)]
+    rows = small_table(spark, points, "id int, a double, b double")
+    segments = cluster_segments(rows, "id", ["a", "b"], 4)
+    assert by_key(segments, "id", "segment") == {1: 1, 2: 1, 3: 0}

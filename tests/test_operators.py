@@ -114,7 +114,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, as_if_large):
 def test_quantiles_equal_those_of_numpy(spark, as_if_large):
     rows = skewed_values()
     levels = {"low": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "high": 1.0}
-    found = ordering.quantiles(small_table(spark, rows, "key string, v double"), ["key"], "v", levels)
+    df = small_table(spark, rows, "key string, v double")
+    found = ordering.quantiles(df, ["key"], "v", levels)
     expected = [
         (key, *np.quantile(values, list(levels.values())).tolist())
         for key, values in values_by_key(rows).items()

@@ -25,12 +25,13 @@ def stages_that_ran(flow: Layers) -> set[str]:
     return {name for name, result in results.items() if result.ran}
 
 
-def test_the_command_line_cleans_all_seven_tables_and_logs_its_work(spark, tmp_path, caplog, capsys):
+def test_the_command_line_cleans_all_tables_and_logs_its_work(spark, tmp_path, caplog, capsys):
     raw_dir = deliver_all(tmp_path / "raw")
     delivered = list_files(spark, raw_dir)
     report = f"{tmp_path}/report.parquet"
+    options = ["--out-dir", str(tmp_path), "--strict", "--save", report]
     with caplog.at_level(logging.INFO, "atrium"):
-        main(["raw_to_intermediate", raw_dir, "--out-dir", str(tmp_path), "--strict", "--save", report])
+        main(["raw_to_intermediate", raw_dir, *options])
 
     written = by_key(spark.read.parquet(report), "table_name", "rows_written")
     assert written == dict(zip(FILES, [4, 9, 6, 5, 4, 4, 3]))
@@ -89,7 +90,8 @@ def test_rejected_records_are_quarantined_with_file_and_reason(spark, tmp_path):
     flow.clean(["fact_sri_scores"])
     quarantined = rows_of(spark.read.parquet(f"{tmp_path}/quarantine/fact_sri_scores.parquet"))
     assert all(file.endswith(str(path)) for file, *_ in quarantined)
-    assert {row[1:] for row in quarantined} == {("mistyped_field", "1,B+"), ("too_many_fields", "2,3,4")}
+    reasons = {record: reason for _, reason, record in quarantined}
+    assert reasons == {"1,B+": "mistyped_field", "2,3,4": "too_many_fields"}
     assert rows_of(flow.intermediate("fact_sri_scores")) == [(5, None)]
 
 

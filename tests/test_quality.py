@@ -17,16 +17,17 @@ from tests.support import assert_same_rows, rows_of, write_folder
 def test_shape_info_and_head_of_a_small_table(spark):
     df = small_table(spark, [(2, None), (None, ""), (1, None)], "id bigint, `mall name` string")
     assert rows_of(profiles.table_shape(df)) == [(3, 2)]
-    assert rows_of(profiles.table_info(df)) == [("id", 1, "bigint", 2), ("mall name", 2, "string", 1)]
+    columns = rows_of(profiles.table_info(df))
+    assert columns == [("id", 1, "bigint", 2), ("mall name", 2, "string", 1)]
     assert [row.id for row in profiles.head(df, 2, ["id"]).collect()] == [1, 2]
 
 
 def test_grouped_profiles_stay_exact_far_from_zero(spark, as_if_large):
     rows = [("a", 1e12 + step) for step in (1, 2, 2, 7)] + [("a", None), ("b", None), ("c", 5.0)]
     profile = profiles.profile_columns(small_table(spark, rows, "g string, v double"), ["v"], ["g"])
-    statistics = [1e12 + 1, 1e12 + 7, 1e12 + 3, math.sqrt(22 / 3), 1e12 + 1.75, 1e12 + 2, 1e12 + 3.25]
+    low, high, mean, *quartiles = (1e12 + step for step in (1, 7, 3, 1.75, 2, 3.25))
     expected = [
-        ("a", "v", 5, 0.2, *statistics),
+        ("a", "v", 5, 0.2, low, high, mean, math.sqrt(22 / 3), *quartiles),
         ("b", "v", 1, 1.0, *[None] * 7),
         ("c", "v", 1, 0.0, 5.0, 5.0, 5.0, None, 5.0, 5.0, 5.0),
     ]

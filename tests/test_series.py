@@ -15,7 +15,7 @@ from atrium.definitions import sql_definition
 from atrium.operators.autocorrelation import acf, autocorrelation, pacf
 from atrium.series import forecast, jobs
 from atrium.sources.tables import small_table
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, final_plan, rows_of, run_sql
 
 Z = 1.959964
 START = date(2024, 1, 1)
@@ -68,10 +68,9 @@ def test_autocorrelation_of_short_constant_and_long_series(spark):
 def test_acf_and_pacf_of_a_known_fortnight(spark):
     days = daily(spark, {1: [10, 12, 11, 15, 20, 30, 8, 11, 13, 12, 16, 21, 32, 9]})
     plain, partial = (f(days, "y", "visit_date", nlags=2) for f in (acf, pacf))
-    close = {"abs": 1e-6}
-    assert by_key(plain, "lag_no", "acf") == pytest.approx({0: 1, 1: 0.036146, 2: -0.155583}, **close)
-    assert by_key(plain, "lag_no", "band") == pytest.approx({0: 0, 1: 0.523822, 2: 0.524506}, **close)
-    assert by_key(partial, "lag_no", "pacf")[2] == pytest.approx(-0.157095, **close)
+    expected = [(1, 0.036146, 0.523822), (2, -0.155583, 0.524506)]
+    assert np.allclose(sorted(rows_of(plain)), [(0, 1, 0), *expected], atol=1e-6)
+    assert by_key(partial, "lag_no", "pacf")[2] == pytest.approx(-0.157095, abs=1e-6)
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
@@ -116,7 +115,7 @@ def test_series_come_in_order(spark, messy_dir):
 def test_one_mall_can_be_picked_and_is_filtered_in_the_scan(spark, messy_dir):
     series = jobs.mall_footfall_series(spark, messy_dir, mall_id=77)
     assert set(rows_of(series.select("mall_label", "is_default"))) == {("Mall 77", True)}
-    assert "mall_id" in series._jdf.queryExecution().sparkPlan().toString().split("PushedFilters")[1]
+    assert "EqualTo(mall_id,77)" in final_plan(series)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ import pytest
 
 from atrium.dictionary import SOURCE_TABLES
 from atrium.malls import jobs as malls
-from atrium.sources import raw
+from atrium.sources import landing, raw
 from atrium.sources.csv import csv_scan, infer_types, normalize_nulls
 from atrium.sources.files import Journal, list_files
 from atrium.sources.tables import load_tables, small_table, write_table
@@ -86,14 +86,17 @@ def test_large_files_are_split_among_tasks_without_changing_the_result(spark, tm
 
 def test_files_landed_in_pieces_read_like_the_stored_records(spark, messy_dir, tmp_path):
     records = load_tables(spark, messy_dir)["raw_csv_records"].where("table_name = 'dim_blocks'")
-    raw.land_records(records, f"{tmp_path}/raw", records_per_file=20)
-    files = raw.find_raw_files(spark, f"{tmp_path}/raw")["dim_blocks"]
-    landed, stored = raw.read_files(spark, "dim_blocks", files), raw.read_records(records, "dim_blocks")
+    landing.land_records(records, f"{tmp_path}/raw", records_per_file=20)
+    files = landing.find_raw_files(spark, f"{tmp_path}/raw")["dim_blocks"]
+    landed = raw.read_files(spark, "dim_blocks", files)
+    stored = raw.read_records(records, "dim_blocks")
 
     assert len(files) > records.select("file_name").distinct().count()
     assert any("Côté".encode("latin-1") in p.read_bytes() for p in tmp_path.rglob("part-*"))
     assert_same_rows(landed.accepted(), stored.accepted())
     assert_same_rows(landed.rejected(), stored.rejected())
+    totals = {"rows_read": landed.records.count(), "rows_rejected": landed.rejected().count()}
+    assert landed.counts() == stored.counts() == totals
     reasons = {row.reason for row in landed.rejected().collect()}
     assert reasons == {raw.WRONG_COLUMN_COUNT, raw.TOO_MANY_FIELDS, raw.MISTYPED_FIELD}
 
@@ -131,6 +134,13 @@ def test_outputs_may_lie_beside_the_input_but_not_in_it(spark, tmp_path):
         outputs.path("processed", "..", "intermediate", "x")
 
 
+def test_only_tables_that_spark_wrote_are_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_journal_refuses_a_writer_that_has_fallen_behind(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.append({"step": "é"}, after=0)

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from atrium.definitions import sql_definition
 from atrium.sources.files import Journal
+from atrium.sources.tables import load_tables
 from atrium.sources.versioned import VersionedTable
 from atrium.streaming import jobs, totals
 from atrium.streaming.feeds import table_feed
 from atrium.streaming.sinks import tally_distinct
 from tests.raw_files import FILES, deliver
-from tests.support import assert_same_rows, by_key, run_sql, stop_at
+from tests.support import assert_same_rows, by_key, rows_of, run_sql, stop_at
 
 
 @pytest.mark.parametrize(
@@ -70,7 +71,21 @@ def test_each_run_reads_only_new_files_however_old_they_are(spark, tmp_path):
     late = f"{header}\n{respelled}\n1/1/2020,7,1,101\n1/1/2020,seven\n"
     os.utime(deliver(tmp_path / "raw" / "day 2", "fact_stores", late), (1e9, 1e9))
     assert run().count() == run().count() == 6
+    assert load_tables(spark, tmp_path / "out" / "intermediate")["fact_stores"].count() == 6
     history = VersionedTable(spark, tmp_path / "out" / "intermediate" / "fact_stores").history()
     assert [entry["notes"]["n_files"] for entry in history] == [1, 1]
     quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine/fact_stores_stream")
     assert by_key(quarantined, "record", "reason") == {"1/1/2020,seven": "mistyped_field"}
+
+
+def test_a_table_of_several_files_is_followed_where_it_lies(spark, table, tmp_path):
+    def run(*entries: int) -> list[tuple]:
+        for count in entries:
+            reading = table("fact_malls", [{"date": "1/2/2024", "people_in": count}])
+            reading.write.parquet(f"{tmp_path}/data/fact_malls.parquet", mode="append")
+        days = jobs.stream_daily_footfall(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+        return rows_of(days.drop("visit_date"))
+
+    assert run(10, 10, 40) == [(3, 60, 20)]
+    assert run(100) == [(4, 160, 40)]
+    assert not (tmp_path / "out" / "feeds").exists()
