@@ -23,9 +23,10 @@ def cluster_segments(
     and the same rows always get the same segments.
     """
     rows, n_rows = in_fixed_layout(df, key)
-    if n_rows == 0:
+    varying = _standardised(rows, features)
+    if not varying:
         return rows.withColumn("segment", F.lit(0))
-    points = rows.withColumn("features", _standardised(rows, features))
+    points = rows.withColumn("features", array_to_vector(F.array(*varying)))
 
     def fit(start: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3).fit(points)
@@ -37,12 +38,12 @@ def cluster_segments(
     return best.transform(points).select(*df.columns, numbers[F.col("prediction")].alias("segment"))
 
 
-def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
-    """A vector of the features at mean 0 and variance 1; a constant feature is 0."""
+def _standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
+    """The features at mean 0 and variance 1. Constant ones are left out: they add no distance."""
     described = "struct(avg({0}), IF(max({0}) > min({0}), stddev_pop({0}), 0))"
     moments = rows.selectExpr(*map(described.format, features)).first()
-    scaled = (
-        for_ranking((F.col(name) - mean) / spread) if spread else F.lit(0.0)
+    return [
+        for_ranking((F.col(name) - mean) / spread)
         for name, (mean, spread) in zip(features, moments)
-    )
-    return array_to_vector(F.array(*scaled))
+        if spread
+    ]

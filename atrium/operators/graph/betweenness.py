@@ -33,8 +33,7 @@ def betweenness(
 ) -> DataFrame:
     """Exact, unnormalised ``betweenness`` of each ``node`` with an edge; weights play no part."""
     members = materialize(connected_components(edges, keys, max_edges))
-    sources = members.withColumn("scale", F.lit(1.0))
-    return _credit_by_component(edges, keys, members, sources, max_edges)
+    return _credit_by_component(edges, keys, members, members, max_edges)
 
 
 def estimated_betweenness(
@@ -54,17 +53,18 @@ def estimated_betweenness(
     group = [*keys, "component"]
     members = materialize(connected_components(edges, keys, max_edges))
     sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
-    sized = lookup_join(members, sizes, group, "inner")
-
     needed = F.log(2 * F.col("group_size") / risk) / (2 * error**2)
     draw = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32
-    chosen = sized.where(draw * F.col("group_size") < needed)
-    scales = chosen.groupBy(group).agg(F.expr("max(group_size) / count(*) AS scale"))
-    sources = materialize(lookup_join(chosen, scales, group).select(*group, "node", "scale"))
-
-    estimates = _credit_by_component(edges, keys, members, sources, max_edges)
-    return sized.join(estimates, [*keys, "node"], "left").selectExpr(
-        *keys, "node", "group_size", "coalesce(betweenness, 0) AS betweenness"
+    sized = lookup_join(members, sizes, group, "inner")
+    sources = materialize(sized.where(draw * F.col("group_size") < needed))
+
+    samples = sizes.join(sources.groupBy(group).agg(F.count("*").alias("n_sources")), group, "left")
+    credits = _credit_by_component(edges, keys, members, sources, max_edges)
+    return lookup_join(members.join(credits, [*keys, "node"], "left"), samples, group).selectExpr(
+        *keys,
+        "node",
+        "group_size",
+        "coalesce(betweenness * (group_size / n_sources), 0) AS betweenness",
     )
 
 
@@ -75,7 +75,7 @@ def credit_from_sources(
     max_edges: int = MAX_EDGES_IN_TASK,
     visits_per_wave: int = EDGE_VISITS_PER_WAVE,
 ) -> DataFrame:
-    """Sum, per ``node``, the credit from each row of ``sources`` times that row's ``scale``."""
+    """Sum, per ``node``, the credit for the paths that start at the nodes in ``sources``."""
     credits = solve_by_size(
         edges.select(*keys, "src", "dst"),
         keys,
@@ -107,7 +107,7 @@ def _search_in_tasks(edges: DataFrame, keys: Sequence[str], sources: DataFrame)
         .join(edges.select(*keys).distinct(), list(keys))
     )
     dealt = lookup_join(sources, counts, keys, "inner").selectExpr(
-        *(f"{key} AS {key}" for key in keys), "pmod(hash(node), n_tasks) AS task", "node", "scale"
+        *(f"{key} AS {key}" for key in keys), "pmod(hash(node), n_tasks) AS task", "node"
     )
     copies = expand_range(lookup_join(edges, counts, keys), F.lit(0), F.col("n_tasks"), "task")
 
@@ -138,14 +138,14 @@ def _add_wave(
     credit: DataFrame, arcs: DataFrame, keys: Sequence[str], starts: DataFrame
 ) -> DataFrame:
     """Search level by level from all ``starts`` together, and add their credit to the total."""
-    visit = [*keys, "source", "scale", "node"]
+    visit = [*keys, "source", "node"]
 
     def sum_over_neighbours(level: DataFrame, value: str) -> DataFrame:
         sent = level.select(*visit, value).join(arcs, [*keys, "node"])
         return sent.withColumn("node", F.col("dst")).groupBy(visit).agg(F.sum(value).alias(value))
 
     with short_lived_tables(arcs.sparkSession) as store:
-        levels = [starts.selectExpr(*keys, "node AS source", "scale", "node", "1D AS paths")]
+        levels = [starts.selectExpr(*keys, "node AS source", "node", "1D AS paths")]
         while True:
             # In an undirected graph, a neighbour is either new or in one of the last two levels.
             reached = sum_over_neighbours(levels[-1], "paths")
@@ -159,7 +159,7 @@ def _add_wave(
         for distance in range(len(levels) - 1, 0, -1):
             returned = sum_over_neighbours(beyond, "per_path")
             level = store(levels[distance].join(returned, visit, "left").fillna({"per_path": 0.0}))
-            share = F.expr(f"{distance} * scale * paths * per_path AS betweenness")
+            share = F.expr(f"{distance} * paths * per_path AS betweenness")
             credits.append(level.select(*keys, "node", share))
             beyond = level.withColumn("per_path", F.expr(f"per_path + 1 / ({distance} * paths)"))
         total = union_all(credits).groupBy(*keys, "node")

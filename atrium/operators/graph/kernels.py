@@ -71,17 +71,15 @@ def labels(edges: pa.Table, sweeps: int) -> dict[str, np.ndarray]:
 
 
 def path_shares(edges: pa.Table, sources: pa.Table) -> dict[str, np.ndarray]:
-    """Each node's credit for the shortest paths that start at the given, scaled sources."""
+    """Each node's credit for the shortest paths that start at the given sources."""
     nodes, tails, heads = index_arcs(edges)
     hops = (heads - tails)[np.argsort(tails, kind="stable")]
     degrees = np.bincount(tails)
     starts = np.searchsorted(nodes, sources["node"].to_numpy())
-    scales = sources["scale"].to_numpy()
     batch = max(1, _ARC_VISITS_PER_BATCH // len(hops))
     credit = np.zeros(len(nodes))
     for first in range(0, len(starts), batch):
-        chosen = slice(first, first + batch)
-        credit += (scales[chosen, None] * _search(degrees, hops, starts[chosen])).sum(axis=0)
+        credit += _search(degrees, hops, starts[first : first + batch]).sum(axis=0)
     return {"node": nodes, "betweenness": credit}
 
 

@@ -103,8 +103,8 @@ def test_betweenness(spark, max_edges):
 
 def test_betweenness_with_joins_adds_up_over_waves_of_sources(spark):
     graphs = {3: GRAPHS[3]}
-    starts = [(3, node, 1.0) for node in neighbours(GRAPHS[3])]
-    sources = small_table(spark, starts, "graph bigint, node bigint, scale double")
+    starts = [(3, node) for node in neighbours(GRAPHS[3])]
+    sources = small_table(spark, starts, "graph bigint, node bigint")
     edges = edge_table(spark, graphs)
     found = credit_from_sources(edges, ["graph"], sources, max_edges=0, visits_per_wave=15)
     assert_same_rows(found, per_node(true_betweenness, graphs))

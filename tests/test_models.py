@@ -158,3 +158,4 @@ def test_fewer_distinct_points_than_segments(spark):
     rows = small_table(spark, points, "id int, a double, b double")
     segments = cluster_segments(rows, "id", ["a", "b"], 4)
     assert by_key(segments, "id", "segment") == {1: 1, 2: 1, 3: 0}
+    assert {row.segment for row in cluster_segments(rows, "id", ["a"], 4).collect()} == {0}
