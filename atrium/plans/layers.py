@@ -125,7 +125,7 @@ class Layers:
             [(name, *counts(result.figures)) for name, result in results.items()],
             "table_name string, rows_read bigint, rows_rejected bigint",
         )
-        written = column_cardinality({name: self.intermediate(name) for name in results})
+        written = column_cardinality({name: self._as_written(name) for name in results})
         return (
             dictionary_table(self.spark)
             .join(records, "table_name")
@@ -151,6 +151,13 @@ class Layers:
         inputs = {f"raw files of {table}": describe_files(files)}
         return Stage(f"clean_{table}", inputs, [target, quarantine], work, settings)
 
+    def _as_written(self, table: str) -> DataFrame:
+        """A cleaned table for counting. In CSV each value has one spelling, so text will do."""
+        if self.fmt != "csv":
+            return self.intermediate(table)
+        texts = ", ".join(f"{name} string" for name in column_names(table))
+        return read_table(self.spark, self._path_of(table), texts)
+
     def _run(self, stage: Stage) -> StageResult:
         return run_stage(self.spark, stage, self.outputs.path("stages"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES, column_names
-from atrium.functions.fields import count_fields, typed_fields
+from atrium.functions.fields import count_fields, is_missing, typed_fields
 from atrium.operators.relational import lookup_join, union_all
 from atrium.sources.csv import QUOTING, RAW_ENCODING, VERBATIM
 from atrium.sources.files import FileInfo, literal_path, qualified
@@ -29,10 +29,9 @@ WRONG_COLUMN_COUNT = "wrong_column_count"
 TOO_MANY_FIELDS = "too_many_fields"
 MISTYPED_FIELD = "mistyped_field"
 
-# Files above this size are split among tasks, provided no field in them spans lines.
-SPLIT_BYTES = 128 * 1024 * 1024
-
-_TINY_BYTES = 1024 * 1024
+# A file is split among tasks if it exceeds one core's share of the delivery, within these bounds.
+MIN_SPLIT_BYTES = 2 * 1024 * 1024
+MAX_SPLIT_BYTES = 128 * 1024 * 1024
 
 # Spark's CSV parser puts the text of a record with too few or too many fields in this column.
 _UNEVEN = "_uneven_record"
@@ -118,15 +117,17 @@ def read_records(raw_csv_records: DataFrame, table: str) -> Delivery:
 
 
 def read_files(
-    spark: SparkSession, table: str, files: Sequence[FileInfo], split_bytes: int = SPLIT_BYTES
+    spark: SparkSession, table: str, files: Sequence[FileInfo], split_bytes: int | None = None
 ) -> Delivery:
     """Type and judge raw CSV files of one source table. A file's first record is its header."""
     log.info("Reading %d raw file(s) of %s", len(files), table)
+    share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     by_line = _without_quoted_breaks(spark, [f.path for f in files if f.size > split_bytes])
     scans = defaultdict(list)
     for file in files:
         # Scanned together with many tiny files, the sizeable ones would be packed into one task.
-        scans[file.path not in by_line, file.size > _TINY_BYTES].append(file.path)
+        scans[file.path not in by_line, file.size > MIN_SPLIT_BYTES].append(file.path)
     texts = [_scan(spark, table, paths, multiline) for (multiline, _), paths in scans.items()]
     typed = materialize(_typed(union_all(texts or [_scan(spark, table, [], True)]), table))
 
@@ -178,11 +179,11 @@ def _typed(texts: DataFrame, table: str) -> DataFrame:
     carried = [name for name in texts.columns if name not in types and name != _UNEVEN]
     by_type = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
     values = texts.withColumns({f"_{kind}s": typed_fields(by_type[kind], kind) for kind in by_type})
-    n_present = F.size(F.array_compact(typed_fields(list(types), "string")))
-    n_typed = F.expr(" + ".join(f"size(array_compact(_{kind}s))" for kind in by_type))
-    return values.withColumn("mistyped", n_typed < n_present).select(
+    value = {name: f"_{kind}s[{by_type[kind].index(name)}]" for name, kind in types.items()}
+    misfits = (F.expr(f"{value[name]} IS NULL") & ~is_missing(name) for name in types)
+    return values.withColumn("mistyped", F.greatest(*misfits)).select(
         *carried,
-        *(F.expr(f"_{kind}s[{by_type[kind].index(c)}] AS {c}") for c, kind in types.items()),
+        *(F.expr(f"{value[name]} AS {name}") for name in types),
         "mistyped",
         F.coalesce(count_fields(_UNEVEN), F.lit(len(types))).alias("n_fields"),
         F.coalesce(_UNEVEN, F.when(F.col("mistyped"), _as_record(table))).alias("record"),
