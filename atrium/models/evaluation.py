@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions import measures
-from atrium.models.features import encoder, fit_trees, in_fixed_layout
+from atrium.models.features import FOREST_ROWS, encoder, fit_trees, in_fixed_layout
 from atrium.models.runs import TrainingRun
 from atrium.session import run_concurrently
 from atrium.sources.tables import small_table
@@ -43,6 +43,7 @@ _ESTIMATORS = {
     "random_forest": RandomForestRegressor,
     "boosted_trees": GBTRegressor,
 }
+_COLUMNS = ["store_code", "fold", TARGET, *NUMBERS, *LABELS]
 _NO_FOLD = -1
 _UNDEFINED = {"rmse": None, "mae": None, "r2": None}
 
@@ -65,7 +66,7 @@ def compare_models(samples: DataFrame, run: TrainingRun) -> DataFrame:
     Folds are fitted side by side. Each learned kind is also fitted on all samples and saved.
     """
     spark = samples.sparkSession
-    samples, n_samples = _training_table(samples)
+    samples, n_samples = in_fixed_layout(samples.select(_COLUMNS), "store_code")
     fold_sizes = dict(sorted(samples.groupBy("fold").count().collect()))
     results = _cross_validate(samples, fold_sizes, run) if n_samples else {}
 
@@ -96,7 +97,7 @@ def tune_forest(
     Each depth therefore grows only as many trees as its largest forest has.
     """
     spark = samples.sparkSession
-    samples, n_samples = _training_table(samples)
+    samples, n_samples = in_fixed_layout(samples.select(_COLUMNS), "store_code", FOREST_ROWS)
     n_test = samples.where("fold = 0").count()
     n_train = n_samples - n_test
     sizes = sorted(set(tree_counts))
@@ -185,10 +186,5 @@ def _score_nested_forests(
     return dict(zip(settings, run_concurrently(spark, score, settings)))
 
 
-def _training_table(samples: DataFrame) -> tuple[DataFrame, int]:
-    columns = ["store_code", "fold", TARGET, *NUMBERS, *LABELS]
-    return in_fixed_layout(samples.select(columns), "store_code")
-
-
 def _counts(n_samples: int) -> dict[str, int]:
     return {"n_samples": n_samples, "n_features": len(NUMBERS) + len(LABELS)}

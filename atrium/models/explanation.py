@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from atrium.models.evaluation import FOREST_SETTINGS, LABELS, SEED, TARGET, scores
-from atrium.models.features import encoder, fit_trees, in_fixed_layout
+from atrium.models.features import FOREST_ROWS, encoder, fit_trees, in_fixed_layout
 from atrium.models.runs import TrainingRun
 from atrium.operators.relational import drop_missing
 from atrium.sources.tables import small_table
@@ -58,9 +58,8 @@ def performance_drivers(samples: DataFrame, run: TrainingRun, target: str = TARG
 def feature_importance(samples: DataFrame, run: TrainingRun, target: str = TARGET) -> DataFrame:
     """Each feature's share of the error that a random forest removes, non-linear effects too."""
     features = [*FOREST_NUMBERS, *LABELS]
-    samples, n_samples = in_fixed_layout(
-        drop_missing(samples, target).select("store_code", target, *features), "store_code"
-    )
+    labelled = drop_missing(samples, target).select("store_code", target, *features)
+    samples, n_samples = in_fixed_layout(labelled, "store_code", FOREST_ROWS)
     importances, metrics = [0.0] * len(features), {}
     if n_samples:
         fitted = encoder(FOREST_NUMBERS, LABELS, one_hot=False).fit(samples)

@@ -21,8 +21,12 @@ from atrium.stores.kpis import stores_with_financials
 
 N_FOLDS = 5
 
-# Training tables get a partition per 1,000 rows up to eight, then one per 200,000 rows.
-_FEW_ROWS, _FEW_PARTITIONS, _MANY_ROWS = 1_000, 8, 200_000
+# Rows that are worth a task of their own, for a light model and for a large forest.
+LIGHT_MODEL_ROWS = 10_000
+FOREST_ROWS = 1_500
+
+# Once a training table has this many partitions, they grow by this factor before it gets more.
+_FEW_PARTITIONS, _PARTITION_GROWTH = 8, 20
 
 
 def capture_samples(tables: Tables) -> DataFrame:
@@ -83,7 +87,9 @@ def mall_profiles(fact_malls: DataFrame) -> DataFrame:
     )
 
 
-def in_fixed_layout(df: DataFrame, key: str) -> tuple[DataFrame, int]:
+def in_fixed_layout(
+    df: DataFrame, key: str, rows_per_task: int = LIGHT_MODEL_ROWS
+) -> tuple[DataFrame, int]:
     """The rows, checkpointed in a layout that depends on nothing but them; and their number.
 
     Spark ML draws its random numbers per partition, so a seed alone does not make a fit
@@ -91,8 +97,8 @@ def in_fixed_layout(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     """
     stored = materialize(df)
     n_rows = stored.count()
-    few = min(math.ceil(n_rows / _FEW_ROWS), _FEW_PARTITIONS)
-    n_partitions = max(1, few, math.ceil(n_rows / _MANY_ROWS))
+    n_tasks = max(1, math.ceil(n_rows / rows_per_task))
+    n_partitions = max(min(n_tasks, _FEW_PARTITIONS), n_tasks // _PARTITION_GROWTH)
     return checkpoint(stored.repartition(n_partitions, key).sortWithinPartitions(key)), n_rows
 
 

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Capturing a Python call site for each expression costs several JVM calls.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages: keep their generated code, under one class loader for all sessions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
