@@ -106,6 +106,7 @@ def _search_in_tasks(edges: DataFrame, keys: Sequence[str], sources: DataFrame)
         .agg(F.ceil(F.count("*") / SOURCES_PER_TASK).alias("n_tasks"))
         .join(edges.select(*keys).distinct(), list(keys))
     )
+    # Cogrouping needs the two sides to have columns of their own, hence the aliases.
     dealt = lookup_join(sources, counts, keys, "inner").selectExpr(
         *(f"{key} AS {key}" for key in keys), "pmod(hash(node), n_tasks) AS task", "node"
     )
@@ -137,7 +138,11 @@ def _search_with_joins(
 def _add_wave(
     credit: DataFrame, arcs: DataFrame, keys: Sequence[str], starts: DataFrame
 ) -> DataFrame:
-    """Search level by level from all ``starts`` together, and add their credit to the total."""
+    """Search level by level from all ``starts`` together, and add their credit to the total.
+
+    Going out, a visit counts the shortest ``paths`` that reach it. Coming back, ``per_path`` is
+    what each of those paths earns from all the nodes that lie beyond it.
+    """
     visit = [*keys, "source", "node"]
 
     def sum_over_neighbours(level: DataFrame, value: str) -> DataFrame:

@@ -4,44 +4,50 @@ from __future__ import annotations
 
 import pytest
 
-from atrium.cli import available_jobs
+from atrium.cli import SUBJECTS, available_jobs
 from atrium.definitions import sql_definition
 from atrium.session import run_concurrently
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, final_plan, run_sql
 
-JOBS = available_jobs()
-DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def assert_matches_definition(spark, name: str, data_dir: str) -> None:
-    result = JOBS[name](spark, data_dir)
-    columns, expected = run_sql(data_dir, sql_definition(JOBS[name]))
-    assert result.columns == columns
-    assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+def jobs_of(subject: str) -> list:
+    return [job for job in available_jobs().values() if job.__module__.split(".")[1] == subject]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_a_realistic_portfolio(spark, sample_dir, name):
-    assert_matches_definition(spark, name, sample_dir)
+def defined_jobs_of(subject: str) -> list:
+    return list(filter(sql_definition, jobs_of(subject)))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_tables_planned_as_large_ones(spark, as_if_large, messy_dir, name):
-    assert_matches_definition(spark, name, messy_dir)
+def failures(spark, jobs: list, data_dir: str) -> list[str]:
+    """Run the jobs side by side, and describe each that fails or differs from its definition."""
 
-
-def test_every_job_copes_with_empty_tables(spark, empty_dir):
-    def failure_of(name: str) -> str | None:
+    def failure_of(job) -> str | None:
         try:
-            if name in DEFINED:
-                assert_matches_definition(spark, name, empty_dir)
-            else:
-                JOBS[name](spark, empty_dir).collect()
+            result = job(spark, data_dir)
+            plan = final_plan(result)
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+            if sql := sql_definition(job):
+                columns, expected = run_sql(data_dir, sql)
+                assert result.columns == columns
+                assert_same_rows(result, expected)
         except Exception as error:
-            return f"{name}: {error!s:.300}"
+            return f"{job.__name__}: {error!s:.500}"
         return None
 
-    assert [failure for failure in run_concurrently(spark, failure_of, JOBS) if failure] == []
+    return list(filter(None, run_concurrently(spark, failure_of, jobs)))
+
+
+@pytest.mark.parametrize("subject", list(filter(defined_jobs_of, SUBJECTS)))
+def test_on_a_realistic_portfolio(spark, sample_dir, subject):
+    assert failures(spark, defined_jobs_of(subject), sample_dir) == []
+
+
+@pytest.mark.parametrize("subject", list(filter(defined_jobs_of, SUBJECTS)))
+def test_on_messy_tables_planned_as_large_ones(spark, as_if_large, messy_dir, subject):
+    assert failures(spark, defined_jobs_of(subject), messy_dir) == []
+
+
+def test_every_job_copes_with_empty_tables(spark, empty_dir):
+    assert failures(spark, list(available_jobs().values()), empty_dir) == []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from atrium.mix import jobs, optimizer, recommendations, rules, scenarios
 from atrium.sources.tables import load_tables, small_table
-from atrium.stores.kpis import stores_with_ratings
+from atrium.stores import kpis
 from tests.support import assert_same_rows, by_key, rows_of
 
 STORE_COLUMNS = {
@@ -153,7 +153,7 @@ def test_the_optimiser_mends_each_kind_of_rule_and_leaves_a_good_mall_alone(spar
 def test_optimised_mixes_are_never_worse_and_violate_what_they_report(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     tables = load_tables(spark, data_dir)
-    stores = stores_with_ratings(tables)
+    stores = kpis.stores_with_ratings(tables)
     plan = jobs.optimize_tenant_mix(spark, data_dir).checkpoint()
     rows = plan.collect()
 
@@ -170,3 +170,11 @@ def test_optimised_mixes_are_never_worse_and_violate_what_they_report(spark, req
     recount = rules.mix_constraints(mix, tables["mix_rules"]).groupBy("mall_id")
     violated = by_key(recount.agg(F.count_if("violated").alias("n")), "mall_id", "n")
     assert all(r.n_violated_after == violated.get(r.mall_id, 0) for r in rows)
+
+
+def test_optimised_mixes_do_better_on_the_goals_in_the_typical_mall(spark, sample_dir):
+    changes = optimizer.as_mix_changes(jobs.optimize_tenant_mix(spark, sample_dir))
+    stores = kpis.store_table(load_tables(spark, sample_dir))
+    effects = scenarios.compare_mixes(stores, changes.checkpoint()).toPandas()
+    gains = (effects.value_after - effects.value_before).groupby(effects.metric).median()
+    assert (gains[["sales", "visits", "sri", "diversity"]] > 0).all() and gains["ocr"] < 0, gains
