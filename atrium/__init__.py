@@ -4,5 +4,3 @@ Each subject package (``plans``, ``quality``, ``stores``, ``malls``, ``series``,
 ``mix``, ``models``, ``streaming``) holds functions from DataFrames to DataFrames, and a ``jobs``
 module that runs them on a data folder as ``job(spark, data_dir)``.
 """
-
-__version__ = "0.1.0"

@@ -30,6 +30,21 @@ SUBJECTS = (
     "streaming",
 )
 
+OPTION_HELP = {
+    "error": "tolerated error, as a share of the pairs of connected stores",
+    "fmt": "format of the intermediate tables: csv or parquet",
+    "horizon": "days to forecast",
+    "k": "rows per mall, number of segments, or width of the outlier fences",
+    "level": "category column: bl1_label, bl2_label or bl3_label",
+    "mall_id": "the one mall to show",
+    "max_change": "share by which a category's area may grow or shrink",
+    "max_turnover": "new leases per category, as a share of its stores",
+    "n_buckets": "partitions of the stored table, fixed when it is first written",
+    "n_deliveries": "parts in which stored files are landed",
+    "out_dir": "root of everything the job writes, instead of a new shared folder",
+    "strict": "fail on malformed input instead of setting it aside",
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
@@ -86,9 +101,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             continue
         flag = "--" + name.replace("_", "-")
         kind = next(iter(typing.get_args(hints[name])), hints[name])
+        text = OPTION_HELP[name] + (" (default: %(default)s)" if parameter.default else "")
         if kind is bool:
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=text)
         else:
-            command.add_argument(
-                flag, type=kind, default=parameter.default, help="default: %(default)s"
-            )
+            command.add_argument(flag, type=kind, default=parameter.default, help=text)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.measures import sum_or_zero
 from atrium.operators.relational import drop_missing, lookup_join
+from atrium.sources.workspace import materialize
 
 # Variety metrics, and the block column whose distinct values each one counts.
 VARIETY = {
@@ -131,6 +132,7 @@ def _by_metric(per_mall: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def _beside_average(figures: DataFrame) -> DataFrame:
+    figures = materialize(figures)
     averages = figures.groupBy("metric").agg(F.avg("metric_value").alias("cross_mall_average"))
     # One row per metric, however many malls there are.
     return figures.join(F.broadcast(averages), "metric", "left")

@@ -43,6 +43,7 @@ def running_totals(
     local_sums = _sums(Window.partitionBy(*part).orderBy(*order), weights)
     local = sliced.withColumns(local_sums)
     if len(sliced.inputFiles()) <= 1:
+        # Everything fitted into one slice, so there is nothing to carry over.
         return local.drop("_slice")
 
     # Each boundary between slices cuts at most one group: under two rows per shuffle partition.

@@ -20,7 +20,7 @@ def table_overview(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables = pick(load_tables(spark, data_dir))
     previews = Outputs(spark, data_dir, out_dir).path("reports", "previews.parquet")
-    write_table(profiles.preview(tables), previews)
+    write_table(profiles.preview(spark, tables), previews)
     overviews = {name: profiles.table_overview(df) for name, df in tables.items()}
     return relational.stack(overviews, "table_name")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
@@ -65,10 +65,11 @@ def head(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
     return (sort_rows(df, order_by) if order_by else df).limit(n)
 
 
-def preview(tables: Tables, n: int = 5) -> DataFrame:
-    """A few rows of each table, as JSON text in ``row``."""
-    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
-    return stack({name: head(df, n).select(row) for name, df in tables.items()}, "table_name")
+def preview(spark: SparkSession, tables: Tables, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each table as JSON text. Reading stops once they are found."""
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    rows = [(name, *row) for name, df in tables.items() for row in df.select(as_json).take(n)]
+    return small_table(spark, rows, "table_name string, row string").coalesce(1)
 
 
 def column_cardinality(tables: Tables) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atrium.functions.dates import iso_weekday, parse_date
 from atrium.malls.profiles import label_malls
 from atrium.operators.relational import distinct_keys, drop_missing, with_column_once
+from atrium.sources.workspace import materialize
 
 
 def parse_dates(df: DataFrame, column: str = "date", strict: bool = True) -> DataFrame:
@@ -28,9 +29,15 @@ def dated(readings: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def daily_avg_footfall(fact_malls: DataFrame, strict: bool = False) -> DataFrame:
-    """Mean entries per day over the readings as given; days without readings are not filled."""
-    days = dated(fact_malls, strict).groupBy("visit_date")
-    return days.agg(F.avg("people_in").alias("avg_people_in"))
+    """Mean entries per day over the readings as given; days without readings are not filled.
+
+    Readings are summed per date text first, so each text is parsed once rather than per row.
+    """
+    spellings = fact_malls.groupBy("date").agg(
+        F.expr("sum(double(people_in)) AS total"), F.expr("count(people_in) AS n")
+    )
+    days = dated(spellings, strict).groupBy("visit_date")
+    return days.agg(F.expr("try_divide(sum(total), sum(n)) AS avg_people_in"))
 
 
 def mall_days(fact_malls: DataFrame) -> DataFrame:
@@ -52,11 +59,12 @@ def mall_footfall_series(
 
     ``is_default`` marks the rows of the smallest mall id, the one to show first.
     """
-    readings = drop_missing(dated(fact_malls, strict), "mall_id")
     if mall_id is not None:
-        readings = readings.where(F.col("mall_id") == mall_id)
+        fact_malls = fact_malls.where(F.col("mall_id") == mall_id)
+    readings = drop_missing(dated(fact_malls, strict), "mall_id")
+    lowest_ids = dated(fact_malls.groupBy("date").agg(F.min("mall_id").alias("mall_id")), strict)
     return (
-        _with_label_and_default(readings, dim_malls)
+        _with_label_and_default(readings, dim_malls, lowest_ids)
         .select("mall_id", "mall_label", "visit_date", "people_in", "is_default")
         .orderBy("mall_id", "visit_date")
     )
@@ -64,8 +72,8 @@ def mall_footfall_series(
 
 def mall_choices(fact_malls: DataFrame, dim_malls: DataFrame) -> DataFrame:
     """The sorted ids of the malls that have a series, labelled, with the first as default."""
-    malls = distinct_keys(dated(fact_malls), "mall_id")
-    return _with_label_and_default(malls, dim_malls).orderBy("mall_id")
+    malls = materialize(distinct_keys(dated(fact_malls), "mall_id"))
+    return _with_label_and_default(malls, dim_malls, malls).orderBy("mall_id")
 
 
 def coverage_gaps(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,8 +122,8 @@ def _day(df: DataFrame, column: str, strict: bool) -> Column:
     return F.col(column) if dict(df.dtypes)[column] == "date" else parse_date(column, strict)
 
 
-def _with_label_and_default(rows: DataFrame, dim_malls: DataFrame) -> DataFrame:
-    first_mall = rows.select(F.min("mall_id")).scalar()
+def _with_label_and_default(rows: DataFrame, dim_malls: DataFrame, among: DataFrame) -> DataFrame:
+    first_mall = among.select(F.min("mall_id")).scalar()
     return (
         label_malls(rows, dim_malls, fallback=True)
         .withColumnRenamed("mall_name", "mall_label")
