@@ -112,7 +112,7 @@ def profile_tables(tables: Tables, measures: Mapping[str, Sequence[str]] = MEASU
 def profile_columns_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Approximate quartiles and distinct counts per column and group, from mergeable sketches.
 
-    It takes one scan, and shuffles only a few kilobytes per group and task.
+    It takes one scan, and shuffles only sketches, whose size is bounded whatever the group's.
     """
 
     def sketches(name: str) -> Column:

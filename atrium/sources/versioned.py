@@ -32,7 +32,8 @@ class VersionedTable:
     partitions that a change did not touch. One writer at a time: a second one fails.
 
     ``partition_by`` is a SQL expression with few, non-null values, such as a week or a hash
-    bucket. It is recorded with the table and binds later partial changes.
+    bucket. It is recorded with the table and binds later partial changes. After many appends,
+    ``publish(read())`` gathers the small files.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str = UNPARTITIONED):
