@@ -152,8 +152,10 @@ class VersionedTable:
         version = base["n_versions"] + 1 if base else 1
         log.info("Writing version %d of %s", version, self.path)
         batch = f"data/{uuid.uuid4().hex}"
-        # Rebalancing splits a large partition among tasks and gives a small one a single file.
-        placed = rows.withColumn("part", F.expr(self.partition_by)).hint("rebalance", "part")
+        placed = rows.withColumn("part", F.expr(self.partition_by))
+        if self.partition_by != UNPARTITIONED:
+            # This splits a large partition among tasks and gives a small one a single file.
+            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{batch}")
 
         folders = dict(kept)
