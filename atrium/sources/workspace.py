@@ -77,11 +77,13 @@ class Outputs:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        default = f"{shared_root(spark)}/atrium-output-{uuid.uuid4().hex}"
-        self.root = str(out_dir or default).rstrip("/")
+        self._is_new = not out_dir
+        root = out_dir or f"{shared_root(spark)}/atrium-output-{uuid.uuid4().hex}"
+        self.root = str(root).rstrip("/")
 
     def path(self, *parts: str) -> str:
-        """A path below the output root, checked not to overlap the job's input folder."""
+        """A path below the root. Below a given ``out_dir`` it must not overlap the input folder."""
         path = "/".join((self.root, *parts))
-        require_apart(self.spark, path, self.data_dir)
+        if not self._is_new:
+            require_apart(self.spark, path, self.data_dir)
         return path

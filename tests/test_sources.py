@@ -134,6 +134,11 @@ def test_outputs_may_lie_beside_the_input_but_not_in_it(spark, tmp_path):
         outputs.path("processed", "..", "intermediate", "x")
 
 
+def test_the_default_output_folder_is_new_and_therefore_safe_anywhere(spark):
+    first, second = (Outputs(spark, shared_root(spark)).path("x") for _ in range(2))
+    assert first != second and first.startswith(shared_root(spark))
+
+
 def test_only_tables_that_spark_wrote_are_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
