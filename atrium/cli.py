@@ -38,18 +38,20 @@ OPTION_HELP = {
     "level": "category column: bl1_label, bl2_label or bl3_label",
     "mall_id": "the one mall to show",
     "max_change": "share by which a category's area may grow or shrink",
+    "max_tokens": "tokens above which a document is flagged",
     "max_turnover": "new leases per category, as a share of its stores",
     "n_buckets": "partitions of the stored table, fixed when it is first written",
     "n_deliveries": "parts in which stored files are landed",
     "out_dir": "root of everything the job writes, instead of a new shared folder",
     "strict": "fail on malformed input instead of setting it aside",
+    "tokenizer_dir": "folder of the vocabulary files, instead of TOKENIZER_DIR",
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def available_jobs(subjects: Sequence[str] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some subject packages, by name."""
     jobs = {}
-    for subject in SUBJECTS:
+    for subject in subjects:
         module = importlib.import_module(f"atrium.{subject}.jobs")
         for name, job in vars(module).items():
             if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_":
@@ -57,7 +59,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Sequence[str] = SUBJECTS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder of Parquet tables, cleaned CSV or raw CSV files")
@@ -67,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("atrium", description="Shopping-centre analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(subjects).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=text)
@@ -76,9 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, subjects: Sequence[str] = SUBJECTS) -> None:
     """Run one job, logging each read and write, and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(subjects).parse_args(arguments))
     job, save, show, master = (options.pop(name) for name in ("job", "save", "show", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("atrium").setLevel(logging.INFO)

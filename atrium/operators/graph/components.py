@@ -26,13 +26,13 @@ def connected_components(
         edges.select(*keys, "src", "dst"),
         keys,
         lambda graphs: apply_per_graph(graphs, keys, kernels.components, "component bigint"),
-        lambda graphs: _contract_to_stars(graphs, keys),
+        lambda graphs: components_by_joins(graphs, keys),
         max_edges,
     )
 
 
-def _contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014).
+def components_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same at any size, by alternate large-star and small-star steps (Kiveris et al., 2014).
 
     Links always point from a larger ``src`` to a smaller ``dst``. Each step keeps components
     connected and shortens paths, so the number of steps grows with the logarithm of the size and
