@@ -1,0 +1,47 @@
+WITH split AS (
+    SELECT doc_id, source, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), windows AS (
+    SELECT doc_id, first_word, word || ' ' || lead(word, 1) OVER own || ' ' || lead(word, 2) OVER own
+           || ' ' || lead(word, 3) OVER own || ' ' || lead(word, 4) OVER own AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS first_word FROM split)
+    WINDOW own AS (PARTITION BY doc_id ORDER BY first_word)
+    QUALIFY passage IS NOT NULL
+), repeats AS (
+    SELECT doc_id, count(DISTINCT word_no) AS n_repeat_words
+    FROM (SELECT doc_id, unnest(range(first_word, first_word + 5)) AS word_no
+          FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1))
+    GROUP BY doc_id
+), lines AS (
+    SELECT *, regexp_extract_all(regexp_replace(lower(line), '[1-9]', '0', 'g'),
+                                 '[^\x20\x09-\x0D]+') AS normalised
+    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line
+          FROM split)
+    WHERE len(normalised) > 0
+), hosts AS (
+    SELECT source, least(greatest(count(DISTINCT text) // 100, 5), 10000) AS allowed
+    FROM split GROUP BY source
+), judged AS (
+    SELECT doc_id, line, len(normalised) AS n_words,
+           count(DISTINCT content) OVER (PARTITION BY lines.source, normalised) > allowed AS is_removed
+    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+), by_line AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
+           count(*) FILTER (is_removed) AS n_removed_lines,
+           sum(n_words) FILTER (is_removed) AS n_removed_words
+    FROM judged GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, len(words) AS n_words,
+           length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+           coalesce(n_dup_lines, 0) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
+           coalesce(n_removed_lines, 0) AS n_removed_lines,
+           coalesce(n_removed_words, 0)::BIGINT AS n_removed_words
+    FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN by_line USING (doc_id)
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed AND 2 * n_removed_words <= n_words AND n_words - n_removed_words >= 10 AS kept,
+       n_removed_lines, n_removed_words
+FROM measured

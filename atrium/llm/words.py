@@ -100,6 +100,13 @@ def split_before_spaces(texts: Sequence[bytes], spaces: bytes = b" \t\n\v\f\r")
     return Words(data, cuts[:-1], np.diff(cuts), np.searchsorted(cuts, text_starts))
 
 
+def whole_texts(texts: Sequence[bytes]) -> Words:
+    """Each non-empty text as a single word."""
+    data, text_starts = _join(texts, b"")
+    cuts = np.unique(text_starts)
+    return Words(data, cuts[:-1], np.diff(cuts), np.searchsorted(cuts, text_starts))
+
+
 def window_hashes(hashes: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
     """A hash of every ``width`` consecutive values of a sequence, and where each window starts."""
     n_windows = np.maximum(hashes.lengths - width + 1, 0)
