@@ -10,6 +10,7 @@ from atrium.operators import fingerprint, relational
 from atrium.plans import updates
 from atrium.plans.layers import Layers, clean_table
 from atrium.quality.integrity import date_spellings
+from atrium.series import daily
 from atrium.session import run_concurrently
 from atrium.sources.raw import read_records
 from atrium.sources.tables import load_tables, pick, write_table
@@ -105,13 +106,11 @@ def parse_dates(
 
     writes = []
     for name, df in tables.items():
-        # Each distinct text was parsed once, for the report; the rows only look it up.
-        days = report.where(F.col("table_name") == name).withColumnRenamed("date_text", "date")
-        rows = relational.lookup_join(df, days, ["date"])
-        dated = rows.where("is_valid IS NOT FALSE").withColumn("date", F.col("parsed_date"))
-        undated = relational.lookup_join(df, days.where("NOT is_valid"), ["date"], "left_semi")
+        parsed = daily.parse_dates(df.withColumn("text", F.col("date")), strict=False)
+        invalid = F.expr("date IS NULL AND text IS NOT NULL")
+        undated = parsed.where(invalid).withColumn("date", F.col("text")).drop("text")
         writes += [
-            (dated.select(df.columns), outputs.path("processed", f"dated_{name}.parquet")),
+            (parsed.where(~invalid).drop("text"), outputs.path("processed", f"dated_{name}.parquet")),
             (undated, outputs.path("quarantine", f"undated_{name}.parquet")),
         ]
     run_concurrently(spark, lambda write: write_table(*write), writes)
@@ -143,7 +142,7 @@ def refresh_changed_malls(
     """
     tables = load_tables(spark, data_dir)
     path = Outputs(spark, data_dir, out_dir).path("intermediate", "dim_blocks")
-    stored = updates.block_table(spark, path)
+    stored = updates.block_table(spark, path, tables["dim_blocks"])
     if stored.current() is None:
         updates.publish_blocks(stored, tables["dim_blocks"])
     return updates.refresh_blocks(stored, tables["dim_blocks_v2"])
@@ -154,12 +153,11 @@ def merge_store_traffic(
 ) -> DataFrame:
     """Merge a delivery of corrections and new days into the stored store traffic.
 
-    If nothing is stored yet, the cleaned store traffic is published first.
+    The cleaned store traffic is loaded into the stored table first, unless an earlier run did so.
     """
     tables, outputs = load_tables(spark, data_dir), Outputs(spark, data_dir, out_dir)
     stored = updates.traffic_table(spark, outputs.path("intermediate", "fact_stores"))
-    if stored.current() is None:
-        stored.publish(clean_table(tables["fact_stores"], "fact_stores"))
+    updates.load_base_readings(stored, tables["fact_stores"])
     unmerged = updates.merge_readings(stored, tables["fact_stores_updates"])
     write_table(unmerged, outputs.path("quarantine", "fact_stores_updates.parquet"))
     return stored.read()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Iterable
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES, column_names, table_schema
 from atrium.malls.profiles import mall_summary
@@ -13,24 +16,14 @@ from atrium.operators.relational import rename_positional
 from atrium.plans.stages import Stage, StageResult, run_stage
 from atrium.quality.profiles import column_cardinality
 from atrium.session import run_concurrently
-from atrium.sources.files import (
-    FileInfo,
-    describe_files,
-    describe_output,
-    exists,
-    list_files,
-    literal_path,
-)
-from atrium.sources.landing import find_raw_files, land_records
+from atrium.sources.files import Journal, describe_output, list_files, listing_summary, literal_path
+from atrium.sources.landing import land_records, table_of
 from atrium.sources.raw import read_files
-from atrium.sources.tables import (
-    dictionary_table,
-    load_tables,
-    read_table,
-    small_table,
-    write_table,
-)
-from atrium.sources.workspace import Outputs
+from atrium.sources.records import scan_lines
+from atrium.sources.tables import load_tables, read_table, small_table, write_table
+from atrium.sources.workspace import Outputs, materialize, scratch_scope
+
+log = logging.getLogger(__name__)
 
 FORMATS = ("csv", "parquet")
 
@@ -64,20 +57,24 @@ class Layers:
     def land(self, tables: Iterable[str] = SOURCE_TABLES) -> str:
         """The raw folder, landing the tables' stored records first if that is how they came.
 
-        Each state of the records lands in a folder of its own, so landed files never change.
+        Each state of the records lands in a folder of its own, so landed files never change. A
+        folder is recorded once it is complete, and one that a stop left unrecorded is never read.
         """
         folder = load_tables(self.spark, self.data_dir)
         stored_at = folder.stored_at("raw_csv_records")
         if stored_at is None:
             return self.data_dir
         names = sorted(tables)
-        scope = "all" if set(names) == set(SOURCE_TABLES) else "-".join(names)
-        digest = describe_files(list_files(self.spark, stored_at))["digest"]
-        raw_dir = self.outputs.path("raw", f"{scope}-{digest}")
-        if not exists(self.spark, raw_dir):
-            records = folder["raw_csv_records"]
-            land_records(records.where(records["table_name"].isin(names)), raw_dir)
-        return raw_dir
+        files = list_files(self.spark, [stored_at]).agg(*listing_summary()).first()
+        source = {"tables": names, "digest": files.digest}
+        journal = Journal(self.spark, self.outputs.path("stages", "landing"))
+        for entry in journal.newest_first():
+            if entry["source"] == source:
+                return self.outputs.path("raw", entry["folder"])
+        name, records = f"landing-{uuid.uuid4().hex}", folder["raw_csv_records"]
+        land_records(records.where(F.col("table_name").isin(names)), self.outputs.path("raw", name))
+        journal.append({"source": source, "folder": name})
+        return self.outputs.path("raw", name)
 
     def clean(
         self, tables: Iterable[str] = SOURCE_TABLES, strict: bool = False
@@ -89,12 +86,16 @@ class Layers:
         """
         names = list(tables)
         raw_dir = self.land(names)
-        files = find_raw_files(self.spark, raw_dir)
-        if raw_dir == self.data_dir and (absent := [name for name in names if not files[name]]):
+        listing = list_files(self.spark, [raw_dir]).withColumn("table", table_of(F.col("path")))
+        by_table = listing.where(F.col("table").isin(names)).groupBy("table").agg(*listing_summary())
+        files = {row.table: row.asDict() for row in by_table.collect()}
+        if raw_dir == self.data_dir and (absent := [name for name in names if name not in files]):
             raise FileNotFoundError(f"{raw_dir} holds no <table>_v<number>.csv for {absent}")
+        lines = scan_lines(self.spark, [raw_dir])
 
         def clean_one(name: str) -> StageResult:
-            return self._run(self._cleaning_stage(name, files[name], strict))
+            with scratch_scope(self.spark):
+                return self._run(self._cleaning_stage(name, lines, files.get(name, {}), strict))
 
         return dict(zip(names, run_concurrently(self.spark, clean_one, names)))
 
@@ -119,45 +120,46 @@ class Layers:
 
     def cleaning_report(self, results: dict[str, StageResult]) -> DataFrame:
         """Per column of the cleaned tables: records read and rejected, and what was written."""
-        counts = itemgetter("rows_read", "rows_rejected")
-        records = small_table(
-            self.spark,
-            [(name, *counts(result.figures)) for name, result in results.items()],
-            "table_name string, rows_read bigint, rows_rejected bigint",
-        )
-        written = column_cardinality({name: self._as_written(name) for name in results})
-        return (
-            dictionary_table(self.spark)
-            .join(records, "table_name")
-            .join(written, ["table_name", "column_no"], "left")
-            .withColumnRenamed("n_rows", "rows_written")
-            .drop("column_no", "data_type")
-            .fillna(0)
+        counts = itemgetter("rows_read", "rows_rejected", "rows_written")
+        rows = [
+            (table, column, *counts(result.figures), *result.figures["columns"].get(column, (0, 0)))
+            for table, result in results.items()
+            for column in column_names(table)
+        ]
+        schema = (
+            "table_name string, column_name string, rows_read bigint, rows_rejected bigint, "
+            "rows_written bigint, n_filled bigint, n_distinct bigint"
         )
+        return small_table(self.spark, rows, schema)
 
-    def _cleaning_stage(self, table: str, files: list[FileInfo], strict: bool) -> Stage:
+    def _cleaning_stage(self, table: str, lines: DataFrame, files: dict, strict: bool) -> Stage:
         target = self._path_of(table)
         quarantine = self.outputs.path("quarantine", f"{table}.parquet")
 
         def work() -> dict:
-            delivery = read_files(self.spark, table, files)
+            log.info("Reading %d raw file(s) of %s", files.get("n_files", 0), table)
+            delivery = read_files(lines, table)
             if strict:
                 delivery.require_layout()
-            write_table(delivery.rejected(), quarantine)
-            write_table(clean_table(delivery.accepted(), table), target)
-            return delivery.counts()
+            cleaned = materialize(clean_table(delivery.accepted(), table))
+            steps = (
+                lambda: write_table(cleaned, target),
+                lambda: write_table(delivery.rejected(), quarantine),
+                lambda: column_cardinality(cleaned).collect(),
+                delivery.counts,
+            )
+            *_, columns, counts = run_concurrently(self.spark, lambda step: step(), steps)
+            names = column_names(table)
+            return {
+                **counts,
+                "rows_written": columns[0].n_rows if columns else 0,
+                "columns": {names[c.column_no - 1]: [c.n_filled, c.n_distinct] for c in columns},
+            }
 
         settings = {"strict": strict, "schema": table_schema(table)}
-        inputs = {f"raw files of {table}": describe_files(files)}
+        inputs = {f"raw files of {table}": files}
         return Stage(f"clean_{table}", inputs, [target, quarantine], work, settings)
 
-    def _as_written(self, table: str) -> DataFrame:
-        """A cleaned table for counting. In CSV each value has one spelling, so text will do."""
-        if self.fmt != "csv":
-            return self.intermediate(table)
-        texts = ", ".join(f"{name} string" for name in column_names(table))
-        return read_table(self.spark, self._path_of(table), texts)
-
     def _run(self, stage: Stage) -> StageResult:
         return run_stage(self.spark, stage, self.outputs.path("stages"))
 

@@ -18,18 +18,33 @@ from atrium.sources.workspace import materialize
 
 # Readings are stored by the Monday of their week, so a delivery of recent days leaves the rest.
 BY_WEEK = f"coalesce(string(trunc({parse_date_sql()}, 'week')), 'undated')"
+BY_DAY = f"coalesce(string({parse_date_sql()}), 'undated')"
+
+# A block table gets one bucket per mall, up to this many.
+MAX_MALL_BUCKETS = 4096
 
 _FINGERPRINT_SCHEMA = "mall_id bigint, fingerprint string"
 
 
 def traffic_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored table of cleaned counter readings."""
-    return VersionedTable(spark, path, BY_WEEK)
+    return VersionedTable(spark, path, BY_WEEK, BY_DAY)
+
+
+def block_table(spark: SparkSession, path: str, delivery: DataFrame) -> VersionedTable:
+    """The stored table of cleaned blocks, in which all blocks of a mall share a bucket.
+
+    A new table gets about a bucket for each mall of the ``delivery``, so that refreshing some
+    malls rewrites few others.
+    """
+    n_malls = delivery.agg(F.approx_count_distinct("mall_id")).first()[0]
+    return VersionedTable(spark, path, hash_buckets("mall_id", min(n_malls + 1, MAX_MALL_BUCKETS)))
 
 
-def block_table(spark: SparkSession, path: str, n_buckets: int = 16) -> VersionedTable:
-    """The stored table of cleaned blocks. A mall's blocks share one of ``n_buckets`` partitions."""
-    return VersionedTable(spark, path, hash_buckets("mall_id", n_buckets))
+def load_base_readings(table: VersionedTable, fact_stores: DataFrame) -> None:
+    """Add the cleaned readings to the table once, whatever other jobs have put there before."""
+    if not any(entry["notes"].get("is_base") for entry in table.history()):
+        table.append_unseen(fact_stores, {"is_base": True})
 
 
 def merge_readings(table: VersionedTable, updates: DataFrame) -> DataFrame:

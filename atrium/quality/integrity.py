@@ -65,8 +65,9 @@ def key_conflicts(df: DataFrame, table: str) -> KeyConflicts:
         "sum(n_keys) FILTER (WHERE conflict) AS conflicting_keys",
         "sum(n_rows) FILTER (WHERE conflict) AS conflicting_rows",
     )
-    rows = lookup_join(df.withColumns(key), tallies.select(*key), list(key), "left_semi")
-    return KeyConflicts(summary.fillna(0), rows.drop(*key).distinct())
+    # Copies collapse before the join, so a much-repeated row cannot crowd one task.
+    rows = lookup_join(df.distinct().withColumns(key), tallies.select(*key), list(key), "left_semi")
+    return KeyConflicts(summary.fillna(0), rows.drop(*key))
 
 
 def validate_joins(tables: Tables) -> DataFrame:

@@ -68,24 +68,30 @@ def head(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
 def preview(spark: SparkSession, tables: Tables, n: int = 5) -> DataFrame:
     """The first ``n`` rows of each table as JSON text. Reading stops once they are found."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    rows = [(name, *row) for name, df in tables.items() for row in df.select(as_json).take(n)]
+    firsts = {name: head(df.select(as_json), n) for name, df in tables.items()}
+    rows = [(name, *row) for name in tables for row in firsts[name].collect()]
     return small_table(spark, rows, "table_name string, row string").coalesce(1)
 
 
-def column_cardinality(tables: Tables) -> DataFrame:
-    """Exact ``n_rows``, ``n_filled`` and ``n_distinct`` per ``column_no`` of non-empty tables."""
-
-    def cells(df: DataFrame) -> DataFrame:
-        pairs = (f"{number}, string({quoted(name)})" for number, name in enumerate(df.columns, 1))
-        return df.selectExpr(f"stack({len(df.columns)}, {', '.join(pairs)}) AS (column_no, value)")
+def column_cardinality(df: DataFrame) -> DataFrame:
+    """Exact ``n_rows``, ``n_filled`` and ``n_distinct`` per ``column_no`` of a non-empty table.
 
+    Values keep their types, and equal ones collapse within each task before the shuffle.
+    """
+    types = sorted({kind for _, kind in df.dtypes})
+    cells = (
+        f"{number}, " + ", ".join(quoted(name) if slot == kind else "NULL" for slot in types)
+        for number, (name, kind) in enumerate(df.dtypes, 1)
+    )
+    values = df.selectExpr(f"stack({len(df.columns)}, {', '.join(cells)})")
+    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in values.columns[1:])
     return (
-        count_copies(stack({name: cells(df) for name, df in tables.items()}, "table_name"))
-        .groupBy("table_name", "column_no")
+        count_copies(values)
+        .groupBy(F.col("col0").alias("column_no"))
         .agg(
             F.expr("sum(n_copies) AS n_rows"),
-            F.expr("sum(IF(value IS NULL, 0, n_copies)) AS n_filled"),
-            F.expr("count(value) AS n_distinct"),
+            F.expr(f"sum(IF({filled}, n_copies, 0)) AS n_filled"),
+            F.expr(f"count_if({filled}) AS n_distinct"),
         )
     )
 

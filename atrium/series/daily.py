@@ -19,7 +19,7 @@ from atrium.sources.workspace import materialize
 
 def parse_dates(df: DataFrame, column: str = "date", strict: bool = True) -> DataFrame:
     """Turn day-first text into dates. Invalid text is an error when ``strict``, else null."""
-    return df.withColumn(column, _day(df, column, strict))
+    return with_column_once(df, column, _day(df, column, strict))
 
 
 def dated(readings: DataFrame, strict: bool = False) -> DataFrame:
@@ -92,16 +92,21 @@ def coverage_gaps(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def seasonal_profile(daily: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Each series' mean by ISO weekday and by month, and its ratio to the overall mean."""
+def period_totals(daily: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Each series' ``n_days`` and ``total`` by ISO weekday and by month."""
     periods = F.stack(
         F.lit(2), F.lit("weekday"), iso_weekday("visit_date"), F.lit("month"), F.month("visit_date")
     )
-    totals = (
+    return (
         daily.select(*keys, value, periods.alias("period_type", "period_no"))
         .groupBy(*keys, "period_type", "period_no")
         .agg(F.count(value).alias("n_days"), F.sum(value).alias("total"))
     )
+
+
+def seasonal_profile(daily: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Each series' mean by ISO weekday and by month, and its ratio to the overall mean."""
+    totals = period_totals(daily, value, keys)
     series = Window.partitionBy(*keys, "period_type")
     overall = F.try_divide(F.sum("total").over(series), F.sum("n_days").over(series))
     mean = F.try_divide("total", "n_days")

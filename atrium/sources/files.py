@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from typing import Any, NamedTuple
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-class FileInfo(NamedTuple):
-    """A data file with its size in bytes and its modification time in milliseconds."""
-
-    path: str
-    size: int
-    modified: int
+LISTING_SCHEMA = "path string, size bigint, modified timestamp"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -52,28 +46,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The non-empty data files at or below a path. Spark lists them in parallel, opening none."""
-    if not exists(spark, path):
-        return []
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``size`` and ``modified`` of the non-empty data files at or below some paths.
+
+    Spark lists them in parallel and opens none.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return collect_listing(reader.load(literal_path(str(path))))
+    return reader.load([literal_path(str(path)) for path in paths]).selectExpr(
+        "_metadata.file_path AS path", "length AS size", "modificationTime AS modified"
+    )
 
 
-def collect_listing(files: DataFrame) -> list[FileInfo]:
-    """The rows of a ``binaryFile`` scan, one per file, sorted by path."""
-    listing = files.selectExpr("path", "length", "unix_millis(modificationTime)")
-    return sorted(FileInfo(*row) for row in listing.collect())
+def listing_summary() -> list[Column]:
+    """Aggregates of ``list_files``; the ``digest`` changes with any file's name, size or time."""
+    total = "sum(CAST(xxhash64(path, size, modified) AS DECIMAL(38)))"
+    return [
+        F.expr("count(*) AS n_files"),
+        F.expr("sum(size) AS n_bytes"),
+        F.expr(f"md5(string(coalesce({total}, 0))) AS digest"),
+    ]
 
 
-def describe_files(files: Sequence[FileInfo]) -> dict[str, Any]:
-    """Count, size and a digest that changes with any file's name, size or modification time."""
-    listing = repr(sorted(map(tuple, files))).encode()
-    return {
-        "n_files": len(files),
-        "n_bytes": sum(file.size for file in files),
-        "digest": hashlib.sha256(listing).hexdigest()[:32],
-    }
+def only_listed(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a file scan that come from the ``files`` of a stored listing.
+
+    Files older than all of them are skipped without being opened.
+    """
+    oldest = F.timestamp_micros(F.lit(files.agg(F.unix_micros(F.min("modified"))).first()[0] or 0))
+    recent = scan.where(F.col("_metadata.file_modification_time") >= oldest).select("*", "_metadata")
+    return recent.join(files.select("path"), F.expr("_metadata.file_path = path"), "left_semi")
+
+
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or a written table was finished, in milliseconds; None if it is absent."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    marker = location.suffix("/_SUCCESS")
+    stamped = marker if file_system.isDirectory(location) and file_system.exists(marker) else location
+    return file_system.getFileStatus(stamped).getModificationTime()
 
 
 def describe_output(spark: SparkSession, path: str) -> dict[str, Any] | None:
@@ -82,12 +93,10 @@ def describe_output(spark: SparkSession, path: str) -> dict[str, Any] | None:
     if not file_system.exists(location):
         return None
     content = file_system.getContentSummary(location)
-    marker = location.suffix("/_SUCCESS")
-    stamped = file_system.getFileStatus(marker if file_system.exists(marker) else location)
     return {
         "n_files": content.getFileCount(),
         "n_bytes": content.getLength(),
-        "finished": stamped.getModificationTime(),
+        "finished": finished_at(spark, path),
     }
 
 
@@ -98,22 +107,11 @@ def require_apart(spark: SparkSession, target: str, source: str) -> None:
         raise ValueError(f"Refusing to write to {target}: it overlaps the input folder {source}")
 
 
-def draft_path(target: str) -> str:
-    """A new hidden path beside ``target``, in which to prepare it."""
-    return f"{target.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
-
-
-def promote_draft(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a finished draft its final name in one step. An existing target is never replaced."""
-    file_system, location = locate(spark, target)
-    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
-        raise FileExistsError(f"Cannot publish {target}: another writer got there first")
-
-
 class Journal:
     """An append-only list of JSON entries, one numbered file each.
 
-    An entry becomes visible by a rename, so a reader sees all of it or none of it.
+    An entry becomes visible by the rename of one small file, so a reader sees all of it or none
+    of it, on object stores too.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -135,21 +133,31 @@ class Journal:
     def append(self, entry: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With ``after``, fail unless that ``entry_no`` is still the newest."""
         number = 1 + (self._count() if after is None else after)
-        draft = draft_path(self._path(number))
-        file_system, location = locate(self.spark, draft)
-        stream = file_system.create(location, False)
+        file_system, draft = locate(self.spark, f"{self.folder}/.draft-{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps({**entry, "entry_no": number}, indent=1).encode())
         finally:
             stream.close()
-        promote_draft(self.spark, draft, self._path(number))
+        _, target = locate(self.spark, self._path(number))
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(f"Cannot add {self._path(number)}: another writer got there first")
+
+    def changed_at(self) -> int | None:
+        """When the newest entry was written, in milliseconds; None without entries."""
+        return finished_at(self.spark, self._path(self._count()))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 
     def _count(self) -> int:
-        file_system, pattern = locate(self.spark, f"{literal_path(self.folder)}/[0-9]*.json")
-        return len(file_system.globStatus(pattern) or ())
+        """Entries are numbered without gaps, so a few probes find the last one without a listing."""
+        count, step = 0, 1
+        while exists(self.spark, self._path(count + step)):
+            count, step = count + step, 2 * step
+        while step := step // 2:
+            count += step * exists(self.spark, self._path(count + step))
+        return count
 
     def _read(self, number: int) -> dict[str, Any]:
         file_system, location = locate(self.spark, self._path(number))

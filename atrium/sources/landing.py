@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import logging
-import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES
 from atrium.operators.relational import lookup_join
 from atrium.sources.csv import RECORDS_PER_FILE
-from atrium.sources.files import FileInfo, draft_path, list_files, promote_draft
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +26,8 @@ def land_records(
 
     A long file is cut into pieces that each repeat its header, so however large it is, no task
     writes or later reads more than ``records_per_file`` of it. By default that is a size which
-    keeps all cores busy. The folder appears only when it is complete.
+    keeps all cores busy. A stop may leave the folder half written, so callers record it as
+    landed afterwards and read no folder that they have not recorded.
     """
     log.info("Landing delivered files in %s", folder)
     records_per_file = records_per_file or _piece_size(raw_csv_records)
@@ -43,28 +42,20 @@ def land_records(
         piece_headers.withColumn("record_bytes", F.coalesce("record_bytes", F.lit(_NO_HEADER))),
         allowMissingColumns=True,
     )
-    draft = draft_path(folder)
     (
         lines.repartition(*piece_key)
         .sortWithinPartitions(*piece_key, F.asc_nulls_first("record_no"))
         .select(*piece_key, F.col("record_bytes").cast("string"))
         .write.options(maxRecordsPerFile=0, compression="none")
         .partitionBy(*piece_key)
-        .text(draft)
+        .text(folder)
     )
-    promote_draft(raw_csv_records.sparkSession, draft, folder)
 
 
-def table_of(path: str) -> str | None:
+def table_of(path: Column) -> Column:
     """The table that a raw file was landed for, or is named after as ``<table>_v<number>.csv``."""
-    named = re.search(r"/table_name=(\w+)/file_name=|/(\w+)_v\d+\.csv$", path)
-    return named and (named[1] or named[2])
-
-
-def find_raw_files(spark: SparkSession, raw_dir: str) -> dict[str, list[FileInfo]]:
-    """The files of each source table below a raw folder."""
-    files = list_files(spark, raw_dir)
-    return {table: [f for f in files if table_of(f.path) == table] for table in SOURCE_TABLES}
+    named = r"(?<=/table_name=)\w+(?=/file_name=)|(?<=/)\w+(?=_v\d+\.csv$)"
+    return F.regexp_extract(path, named, 0)
 
 
 def delivered_name(uri: Column) -> Column:

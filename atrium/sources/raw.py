@@ -6,33 +6,23 @@ such files one record per row. Both give a ``Delivery``.
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.dictionary import SOURCE_TABLES, column_names
 from atrium.functions.fields import count_fields, is_missing, typed_fields
-from atrium.operators.relational import lookup_join, union_all
+from atrium.operators.relational import lookup_join
 from atrium.sources.csv import QUOTING, RAW_ENCODING, VERBATIM
-from atrium.sources.files import FileInfo, literal_path, qualified
-from atrium.sources.landing import delivered_name
+from atrium.sources.landing import delivered_name, table_of
+from atrium.sources.records import cut_records
 from atrium.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 WRONG_COLUMN_COUNT = "wrong_column_count"
 TOO_MANY_FIELDS = "too_many_fields"
 MISTYPED_FIELD = "mistyped_field"
 
-# A file is split among tasks if it exceeds one core's share of the delivery, within these bounds.
-MIN_SPLIT_BYTES = 2 * 1024 * 1024
-MAX_SPLIT_BYTES = 128 * 1024 * 1024
-
 # Spark's CSV parser puts the text of a record with too few or too many fields in this column.
 _UNEVEN = "_uneven_record"
 _PARSER_OPTIONS = {**QUOTING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNEVEN}
@@ -107,38 +97,25 @@ def header_widths(raw_csv_records: DataFrame) -> DataFrame:
 def read_records(raw_csv_records: DataFrame, table: str) -> Delivery:
     """Type and judge the stored records of one source table."""
     stored = raw_csv_records.where(F.col("table_name") == table)
-    fields = F.from_csv("record", _text_schema(table), _PARSER_OPTIONS)
-    texts = data_records(stored).select("file_name", F.inline(F.array(fields)))
-    typed = materialize(_typed(texts, table))
+    typed = materialize(_typed(data_records(stored).select("file_name", "record"), table))
     headers = header_widths(stored)
     files = typed.groupBy("file_name").agg(*_record_counts(table))
     records = lookup_join(typed, headers, ["file_name"])
     return Delivery(table, _judged(records, table), files.join(headers, "file_name", "full"))
 
 
-def read_files(
-    spark: SparkSession, table: str, files: Sequence[FileInfo], split_bytes: int | None = None
-) -> Delivery:
-    """Type and judge raw CSV files of one source table. A file's first record is its header."""
-    log.info("Reading %d raw file(s) of %s", len(files), table)
-    share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-    split_bytes = split_bytes or min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
-    by_line = _without_quoted_breaks(spark, [f.path for f in files if f.size > split_bytes])
-    scans = defaultdict(list)
-    for file in files:
-        # Scanned together with many tiny files, the sizeable ones would be packed into one task.
-        scans[file.path not in by_line, file.size > MIN_SPLIT_BYTES].append(file.path)
-    texts = [_scan(spark, table, paths, multiline) for (multiline, _), paths in scans.items()]
-    typed = materialize(_typed(union_all(texts or [_scan(spark, table, [], True)]), table))
-
+def read_files(lines: DataFrame, table: str) -> Delivery:
+    """Type and judge one table's files among ``scan_lines``. A file's first record is its header."""
+    own = lines.where(table_of(F.col("_metadata.file_path")) == table)
+    typed = materialize(_typed(cut_records(own), table))
     summary = typed.groupBy("path").agg(
         delivered_name(F.col("path")).alias("file_name"),
-        F.min("line").alias("header_line"),
-        F.min_by("n_fields", "line").alias("n_columns"),
-        *_record_counts(table, header_by="line"),
+        F.min("position").alias("header"),
+        F.min_by("n_fields", "position").alias("n_columns"),
+        *_record_counts(table, header_by="position"),
     )
     summary = materialize(summary)
-    records = lookup_join(typed, summary, ["path"]).where("line IS DISTINCT FROM header_line")
+    records = lookup_join(typed, summary, ["path"]).where("position IS DISTINCT FROM header")
     return Delivery(table, _judged(records, table), summary)
 
 
@@ -146,37 +123,15 @@ def _text_schema(table: str) -> str:
     return ", ".join(f"{name} string" for name in [*column_names(table), _UNEVEN])
 
 
-def _scan(spark: SparkSession, table: str, paths: Sequence[str], multiline: bool) -> DataFrame:
-    """Every record as text fields, with its ``path``; ``line`` rises in a file's first split."""
-    reader = spark.read.schema(_text_schema(table)).options(**_PARSER_OPTIONS)
-    texts = reader.csv(list(map(literal_path, paths)), encoding=RAW_ENCODING, multiLine=multiline)
-    return texts.selectExpr(
-        "*",
-        "_metadata.file_path AS path",
-        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS line",
-    )
-
-
-def _without_quoted_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The files in which every line closes the quotes it opens, so that lines are records."""
-    if not paths:
-        return set()
-    lines = spark.read.text(list(map(literal_path, paths)))
-    text = F.decode(F.col("value").cast("binary"), RAW_ENCODING)
-    unbalanced = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
-    spanning = unbalanced.select("_metadata.file_path").distinct().collect()
-    excluded = {qualified(spark, unquote(row.file_path)) for row in spanning}
-    return {path for path in paths if qualified(spark, path) not in excluded}
-
-
 def _as_record(table: str) -> Column:
     return F.to_csv(F.struct(*column_names(table)), {**QUOTING, **VERBATIM})
 
 
-def _typed(texts: DataFrame, table: str) -> DataFrame:
-    """Type the text fields, noting ``n_fields`` and ``mistyped``. Other columns pass through."""
-    types = SOURCE_TABLES[table]
-    carried = [name for name in texts.columns if name not in types and name != _UNEVEN]
+def _typed(records: DataFrame, table: str) -> DataFrame:
+    """Type each ``record``, noting ``n_fields`` and ``mistyped``. Other columns pass through."""
+    types, carried = SOURCE_TABLES[table], records.drop("record").columns
+    fields = F.from_csv("record", _text_schema(table), _PARSER_OPTIONS)
+    texts = records.select(*carried, F.inline(F.array(fields)))
     by_type = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
     values = texts.withColumns({f"_{kind}s": typed_fields(by_type[kind], kind) for kind in by_type})
     value = {name: f"_{kind}s[{by_type[kind].index(name)}]" for name, kind in types.items()}

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from atrium.dictionary import SOURCE_TABLES, TABLES, table_schema
 from atrium.sources.csv import csv_sink, read_exported_csv
-from atrium.sources.files import FileInfo, exists, list_names, literal_path
-from atrium.sources.landing import find_raw_files
+from atrium.sources.files import (
+    exists,
+    finished_at,
+    list_files,
+    list_names,
+    literal_path,
+    only_listed,
+)
+from atrium.sources.landing import table_of
 from atrium.sources.raw import read_files
-from atrium.sources.versioned import VersionedTable
+from atrium.sources.records import scan_lines
+from atrium.sources.versioned import VersionedTable, changed_at
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +35,10 @@ Tables = Mapping[str, DataFrame]
 class DataFolder(Tables):
     """A folder's tables by name, each opened on first use with its declared schema.
 
-    A table is the first of these that exists: ``<name>.parquet``; ``<name>.csv``, as the
-    intermediate layer writes it; the current version of a versioned table ``<name>``; the accepted
-    records of its raw files. Repeated rows are kept in every case.
+    A table is stored as ``<name>.parquet``, as ``<name>.csv`` from the intermediate layer, or as a
+    versioned table ``<name>``. If several exist, the one written last is current, so a job sees
+    the latest cleaning, merge or refresh. Without any, a table is the accepted records of its raw
+    files. Repeated rows are kept in every case.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -38,24 +48,39 @@ class DataFolder(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._open(name, lambda scan: scan)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in TABLES if name in self)
 
     def __contains__(self, name: object) -> bool:
-        return name in TABLES and bool(
-            self.stored_at(name) or self._versioned(name).current() or self._raw_files.get(name)
-        )
+        return name in TABLES and bool(self.stored_at(name) or name in self._raw_tables)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def stored_at(self, name: str) -> str | None:
-        """The Parquet or CSV path of a table, if it has one."""
-        paths = (f"{self.data_dir}/{name}.{extension}" for extension in ("parquet", "csv"))
-        return next((path for path in paths if exists(self.spark, path)), None)
+        """Where the current form of a table is stored; None if it has at most raw files."""
+        versioned = f"{self.data_dir}/{name}"
+        written = {versioned: changed_at(self.spark, versioned)}
+        for extension in ("parquet", "csv"):
+            written[f"{versioned}.{extension}"] = finished_at(self.spark, f"{versioned}.{extension}")
+        stored = (path for path, time in written.items() if time is not None)
+        return max(stored, key=written.get, default=None)
+
+    def files_of(self, name: str) -> DataFrame:
+        """The ``list_files`` rows of the files that a table now consists of."""
+        path = self.stored_at(name)
+        if path is None:
+            return list_files(self.spark, [self.data_dir]).where(table_of(F.col("path")) == name)
+        is_versioned = path.endswith(name)
+        folders = VersionedTable(self.spark, path).folders() if is_versioned else [path]
+        return list_files(self.spark, folders)
+
+    def rows_in(self, name: str, files: DataFrame) -> DataFrame:
+        """The part of a table that lies in some of its files, given as a stored listing."""
+        return self._open(name, lambda scan: only_listed(scan, files)).drop("_metadata")
 
     def as_stored(self, name: str) -> DataFrame:
         """A Parquet table under the column names it was stored with, not the declared ones."""
@@ -70,20 +95,22 @@ class DataFolder(Tables):
             table.createOrReplaceTempView(name)
 
     @cached_property
-    def _raw_files(self) -> dict[str, list[FileInfo]]:
-        return find_raw_files(self.spark, self.data_dir)
-
-    def _versioned(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.data_dir}/{name}")
-
-    def _open(self, name: str) -> DataFrame:
-        if path := self.stored_at(name):
-            return read_table(self.spark, path, table_schema(name))
-        if (versioned := self._versioned(name)).current():
-            return versioned.read()
-        if files := self._raw_files.get(name):
-            delivery = read_files(self.spark, name, files)
-            if n_rejected := delivery.rejected().count():
+    def _raw_tables(self) -> set[str]:
+        if not exists(self.spark, self.data_dir):
+            return set()
+        names = list_files(self.spark, [self.data_dir]).select(table_of(F.col("path")).alias("name"))
+        return {row.name for row in names.where(F.col("name").isin(*TABLES)).distinct().collect()}
+
+    def _open(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The table, with ``narrow`` applied to the scan of its files."""
+        path = self.stored_at(name)
+        if path and path.endswith(name):
+            return narrow(VersionedTable(self.spark, path).read())
+        if path:
+            return narrow(read_table(self.spark, path, table_schema(name)))
+        if name in self._raw_tables:
+            delivery = read_files(narrow(scan_lines(self.spark, [self.data_dir])), name)
+            if n_rejected := delivery.counts()["rows_rejected"]:
                 log.warning("Left out %d raw record(s) that do not fit %s", n_rejected, name)
             return delivery.accepted()
         raise KeyError(f"{self.data_dir} holds no table {name}")

@@ -5,25 +5,36 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection, Sequence
+from itertools import count, takewhile
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from atrium.operators.relational import lookup_join
-from atrium.sources.files import Journal, list_names, literal_path
+from atrium.sources.files import Journal, exists, list_names, literal_path
 
 log = logging.getLogger(__name__)
 
 UNPARTITIONED = "'all'"
 
+# This many folders of like age in a partition are gathered into one, so a partition keeps few
+# folders and a row is rewritten only a logarithmic number of times.
+FOLDERS_PER_TIER = 8
+
 
 def hash_buckets(column: str, n_buckets: int) -> str:
     """A partitioning that spreads the values of a key over a fixed number of buckets."""
     return f"pmod(xxhash64({column}), {n_buckets})"
 
 
+def changed_at(spark: SparkSession, path: str) -> int | None:
+    """When the versioned table at a path last changed, in milliseconds; None if there is none."""
+    return Journal(spark, f"{path}/journal").changed_at() if exists(spark, path) else None
+
+
 class VersionedTable:
     """A table whose every version is a list of Parquet folders, kept in a journal.
 
@@ -32,16 +43,23 @@ class VersionedTable:
     partitions that a change did not touch. One writer at a time: a second one fails.
 
     ``partition_by`` is a SQL expression with few, non-null values, such as a week or a hash
-    bucket. It is recorded with the table and binds later partial changes. After many appends,
-    ``publish(read())`` gathers the small files.
+    bucket, and ``sort_by`` a finer one, such as the day, that orders the rows of a file. Both are
+    recorded with the table and bind later changes. Files also hold each row's hash and sort key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = UNPARTITIONED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str = UNPARTITIONED,
+        sort_by: str = UNPARTITIONED,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._journal = Journal(spark, f"{self.path}/journal")
         current = self.current()
         self.partition_by = current["partition_by"] if current else partition_by
+        self.sort_by = current["sort_by"] if current else sort_by
 
     def current(self) -> dict[str, Any] | None:
         """The journal entry of the current version; none before the first is published."""
@@ -58,10 +76,14 @@ class VersionedTable:
         entry = self._entry(version)
         return self._scan(entry, _folders(entry, partitions))
 
+    def folders(self) -> list[str]:
+        """The paths of the folders that make up the current version."""
+        return [f"{self.path}/{folder}" for folder in sorted(_folders(self._entry(None)))]
+
     def added_since(self, version: int) -> DataFrame:
-        """The rows written after a version and still current: the new rows, if only appended."""
-        current = self._entry(None)
-        return self._scan(current, _folders(current) - _folders(self._entry(version)))
+        """The new rows of a table that has only been appended to since a version."""
+        later = takewhile(lambda entry: entry["version"] != version, self._journal.newest_first())
+        return self._scan(self._entry(None), [name for entry in later for name in entry["added"]])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which the given rows belong."""
@@ -82,14 +104,25 @@ class VersionedTable:
     def append_unseen(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> int:
         """Append each of the rows once, unless the table has it. ``rows`` is read several times.
 
-        Only partitions that the rows belong in are scanned, and only the stored rows whose hash
-        matches one of theirs are compared in full.
+        Stored rows are first probed by their hash alone, and only where partition and sort key
+        allow a copy. Whole rows are read just from the folders and sort keys with a match.
         """
-        if self.current() is None:
+        current = self.current()
+        if current is None:
             return self.publish(rows.distinct(), notes)
-        digest = F.xxhash64(*rows.columns).alias("_digest")
-        stored = self.read(partitions=self.partitions_of(rows)).select("*", digest)
-        alike = stored.join(rows.select(digest).distinct(), "_digest", "left_semi")
+        placed = self._placed(rows)
+        places = placed.select("part", "_sort_key").distinct().collect()
+        digests = placed.select("_digest").distinct()
+
+        def matches(folders: Collection[str], places: Sequence[Row]) -> DataFrame:
+            stored = self._scan(current, folders, "_digest bigint, _sort_key string")
+            near = stored.where(F.col("_sort_key").isin([key for _, key in places]))
+            return near.select("*", "_metadata.file_path").join(digests, "_digest", "left_semi")
+
+        probed = matches(_folders(current, {part for part, _ in places}), places)
+        folder = F.regexp_extract("file_path", "(data/[^/]+/[^/]+)/[^/]+$", 1)
+        found = probed.select(folder, "_sort_key").distinct().collect()
+        alike = matches({unquote(folder) for folder, _ in found}, found)
         copies = alike.unionByName(rows, allowMissingColumns=True).groupBy(rows.columns)
         unseen = copies.agg(F.count("_digest").alias("_n_stored")).where("_n_stored = 0")
         return self.append(unseen.drop("_n_stored"), notes)
@@ -137,9 +170,43 @@ class VersionedTable:
                 return entry
         raise LookupError(f"{self.path} has no version {version}")
 
-    def _scan(self, entry: dict[str, Any], folders: Collection[str]) -> DataFrame:
+    def _scan(self, entry: dict[str, Any], folders: Collection[str], extra: str = "") -> DataFrame:
         paths = (literal_path(f"{self.path}/{folder}") for folder in sorted(folders))
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        fields = [*StructType.fromJson(entry["schema"]), *(StructType.fromDDL(extra) if extra else ())]
+        return self.spark.read.schema(StructType(fields)).parquet(*paths)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "*",
+            F.xxhash64(*rows.columns).alias("_digest"),
+            F.expr(self.sort_by).cast("string").alias("_sort_key"),
+            F.expr(self.partition_by).cast("string").alias("part"),
+        )
+
+    def _write(self, rows: DataFrame, tier: int) -> dict[str, str]:
+        """Write rows that no version lists yet, and return each partition's new folder."""
+        batch, placed = f"data/{tier}-{uuid.uuid4().hex}", self._placed(rows)
+        if self.partition_by != UNPARTITIONED:
+            # This splits a large partition among tasks and gives a small one a single file.
+            placed = placed.hint("rebalance", "part").sortWithinPartitions("part", "_sort_key")
+        placed.write.partitionBy("part").parquet(f"{self.path}/{batch}")
+        names = list_names(self.spark, f"{self.path}/{batch}")
+        return {n.removeprefix("part="): f"{batch}/{n}" for n in names if n.startswith("part=")}
+
+    def _gather(self, entry: dict[str, Any]) -> None:
+        """Replace every full tier of an entry's folders by one folder of the next tier."""
+        folders = entry["folders"]
+        for tier in count():
+            full = {
+                partition: held[-FOLDERS_PER_TIER:]
+                for partition, held in folders.items()
+                if sum(folder.startswith(f"data/{tier}-") for folder in held) == FOLDERS_PER_TIER
+            }
+            if not full:
+                return
+            rows = self._scan(entry, [folder for held in full.values() for folder in held])
+            for partition, folder in self._write(rows, tier + 1).items():
+                folders[partition] = [*folders[partition][:-FOLDERS_PER_TIER], folder]
 
     def _commit(
         self,
@@ -151,27 +218,20 @@ class VersionedTable:
     ) -> int:
         version = base["n_versions"] + 1 if base else 1
         log.info("Writing version %d of %s", version, self.path)
-        batch = f"data/{uuid.uuid4().hex}"
-        placed = rows.withColumn("part", F.expr(self.partition_by))
-        if self.partition_by != UNPARTITIONED:
-            # This splits a large partition among tasks and gives a small one a single file.
-            placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{batch}")
-
-        folders = dict(kept)
-        for name in list_names(self.spark, f"{self.path}/{batch}"):
-            if name.startswith("part="):
-                partition = name.removeprefix("part=")
-                folders[partition] = [*folders.get(partition, []), f"{batch}/{name}"]
+        added = self._write(rows, tier=0)
+        grown = {partition: [*kept.get(partition, []), new] for partition, new in added.items()}
         entry = {
             "action": action,
             "version": version,
             "n_versions": version,
             "partition_by": self.partition_by,
+            "sort_by": self.sort_by,
             "schema": rows.schema.jsonValue(),
-            "folders": folders,
+            "folders": {**kept, **grown},
+            "added": list(added.values()),
             "notes": notes or {},
         }
+        self._gather(entry)
         self._journal.append(entry, after=base["entry_no"] if base else 0)
         return version
 

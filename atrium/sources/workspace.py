@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.sources.files import literal_path, locate, require_apart
 
+_scope: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
@@ -41,8 +44,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that outlives any executor. It also tells the planner the true
     size of the result, so a join broadcasts it exactly when it is small enough.
+    The table lasts as long as the innermost ``scratch_scope``, or else the application.
     """
-    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession))
+    return (_scope.get() or _store_until_exit)(df)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -65,6 +69,25 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all that this thread passes to ``materialize`` within the block, at its end.
+
+    Yields the ``materialize`` of the surrounding code, for results that must outlive the block.
+    """
+    outer = _scope.get() or _store_until_exit
+    with short_lived_tables(spark) as store:
+        token = _scope.set(store)
+        try:
+            yield outer
+        finally:
+            _scope.reset(token)
+
+
+def _store_until_exit(df: DataFrame) -> DataFrame:
+    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession))
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atrium.dictionary import table_schema
-from atrium.sources.files import draft_path, exists, list_files, literal_path, promote_draft
-from atrium.sources.tables import DataFolder
+from atrium.operators.relational import expand_range, snapshot_diff
+from atrium.sources.files import LISTING_SCHEMA, Journal, list_names, literal_path
+from atrium.sources.tables import DataFolder, read_table, write_table
+from atrium.sources.workspace import materialize, scratch_scope
 
 FILES_PER_BATCH = 10_000
-_FILES_PER_COPIED_BATCH = 4
+
+# Rows taken from a stored table are cut into files of at most this many rows, and into enough of
+# them for the given number of batches.
+_ROWS_PER_FILE = 1_000_000
+_FILES_PER_SMALL_BATCH = 4
 
 # Spark ignores files much older than the newest one unless told otherwise.
 _ANY_AGE = "36500d"
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def table_feed(
@@ -29,33 +37,54 @@ def table_feed(
 def file_feed(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The path, size and time of each file that arrives below a folder; no file is opened."""
-    files = _file_stream(spark, folder, "binaryFile", _LISTING_SCHEMA, files_per_batch)
-    return files.drop("content")
+    """The ``path`` of each file that arrives below a folder; no file is opened."""
+    return _file_stream(spark, folder, "binaryFile", _BINARY_FILE, files_per_batch).select("path")
 
 
-def replay(tables: DataFolder, table: str, staging: str, min_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job.
+def replay(tables: DataFolder, table: str, staging: str, n_batches: int = 3) -> DataFrame:
+    """A stored table of any format and size as a stream, in which each of its rows arrives once.
 
-    A Parquet table of enough files is streamed where it lies. Any other is first copied to
-    ``staging``, once, with its rows unchanged.
+    Every call copies the rows that earlier calls have not taken to ``staging``, and records which
+    files it has seen. If files were only added, just those are read. If any was rewritten or
+    removed, the table is compared with the rows taken so far. Rows are never taken back.
     """
-    spark, folder = tables.spark, tables.stored_at(table) or ""
-    in_place = folder.endswith(".parquet") and not exists(spark, staging)
-    files = list_files(spark, folder) if in_place else []
-    if len(files) < min_batches:
-        folder = staging
-        _copy_once(tables[table], staging, min_batches * _FILES_PER_COPIED_BATCH)
-        files = list_files(spark, staging)
-    per_batch = max(1, math.ceil(len(files) / min_batches))
-    return table_feed(spark, folder, table, min(per_batch, FILES_PER_BATCH))
-
-
-def _copy_once(table: DataFrame, folder: str, n_files: int) -> None:
-    if not exists(table.sparkSession, folder):
-        draft = draft_path(folder)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(draft)
-        promote_draft(table.sparkSession, draft, folder)
+    spark, journal = tables.spark, Journal(tables.spark, f"{staging}/intakes")
+    with scratch_scope(spark):
+        _take_new_rows(tables, table, staging, journal, n_batches)
+    intakes = journal.entries()
+    per_batch = min(math.ceil(intakes[-1]["n_files"] / n_batches), FILES_PER_BATCH)
+    feed = table_feed(spark, f"{staging}/rows", table, max(per_batch, 1))
+    unfinished = set(list_names(spark, f"{staging}/rows")) - {entry["name"] for entry in intakes}
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return feed.where(~folder.isin(*unfinished)) if unfinished else feed
+
+
+def _take_new_rows(
+    tables: DataFolder, table: str, staging: str, journal: Journal, n_batches: int
+) -> None:
+    spark, name = tables.spark, uuid.uuid4().hex
+    files, earlier = materialize(tables.files_of(table)), journal.entries()
+    if not earlier:
+        rows = tables.rows_in(table, files)
+    else:
+        seen = read_table(spark, f"{staging}/files/{earlier[-1]['name']}", LISTING_SCHEMA)
+        changes = materialize(snapshot_diff(seen, files))
+        if changes.isEmpty():
+            return
+        if changes.where("change_type = 'removed'").isEmpty():
+            rows = tables.rows_in(table, changes)
+        else:
+            copies = (literal_path(f"{staging}/rows/{entry['name']}") for entry in earlier)
+            taken = spark.read.schema(table_schema(table)).parquet(*copies)
+            added = snapshot_diff(taken, tables.rows_in(table, files)).where("change_type = 'added'")
+            repeated = expand_range(added, F.lit(0), F.col("n_copies"), "copy")
+            rows = materialize(repeated.select(taken.columns))
+
+    n_rows = rows.count()
+    per_file = min(math.ceil(n_rows / (n_batches * _FILES_PER_SMALL_BATCH)), _ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(f"{staging}/rows/{name}")
+    write_table(files, f"{staging}/files/{name}")
+    journal.append({"name": name, "n_files": math.ceil(n_rows / max(per_file, 1))}, len(earlier))
 
 
 def _file_stream(

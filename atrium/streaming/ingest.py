@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from atrium.dictionary import table_schema
 from atrium.operators.ordering import positions
 from atrium.operators.relational import lookup_join
-from atrium.sources.files import collect_listing, exists, require_apart
+from atrium.sources.files import list_names, require_apart
 from atrium.sources.landing import land_records, table_of
 from atrium.sources.raw import read_files
+from atrium.sources.records import scan_lines
 from atrium.sources.tables import small_table, write_table
 from atrium.sources.versioned import VersionedTable
 from atrium.streaming.feeds import FILES_PER_BATCH, file_feed
@@ -26,6 +28,7 @@ def incremental_clean(
     quarantine_dir: str,
     progress_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    ignored_folders: Collection[str] = (),
 ) -> DataFrame:
     """Clean the raw files that no earlier run has seen into ``table``, and return the table.
 
@@ -38,10 +41,11 @@ def incremental_clean(
 
     def clean_batch(listing: DataFrame, batch_id: int) -> None:
         # At most `files_per_batch` names.
-        files = [file for file in collect_listing(listing) if table_of(file.path) == table_name]
+        arrived = listing.where(table_of(F.col("path")) == table_name).collect()
+        files = [path for (path,) in arrived if set(path.split("/")).isdisjoint(ignored_folders)]
         if not files:
             return
-        delivery = read_files(spark, table_name, files)
+        delivery = read_files(scan_lines(spark, files), table_name)
         write_table(delivery.rejected(), f"{quarantine_dir}/batch={batch_id}")
         table.append_unseen(delivery.accepted(), {"batch_id": batch_id, "n_files": len(files)})
 
@@ -52,16 +56,29 @@ def incremental_clean(
 
 
 def land_in_deliveries(
-    raw_csv_records: DataFrame, raw_dir: str, n_deliveries: int
-) -> Iterator[str]:
-    """Land stored files in name order as several deliveries, yielding after each one.
+    raw_csv_records: DataFrame, raw_dir: str, landed: VersionedTable, n_deliveries: int
+) -> Iterator[set[str]]:
+    """Land the stored files that ``landed`` does not list, in name order, as further deliveries.
 
-    Deliveries that an earlier run landed are left as they are.
+    A delivery counts once its file names are added to ``landed``; one that was stopped before is
+    landed anew in another folder. Yields the names of such abandoned folders after each delivery,
+    or once if there is nothing to land.
     """
-    files = positions(raw_csv_records.select("file_name").distinct(), [], ["file_name"])
-    for number in range(n_deliveries):
-        folder = f"{raw_dir}/delivery_{number + 1}"
-        if not exists(raw_csv_records.sparkSession, folder):
-            due = files.where(F.expr(f"position * {n_deliveries} DIV group_size") == number)
-            land_records(lookup_join(raw_csv_records, due, ["file_name"], "left_semi"), folder)
-        yield folder
+
+    def abandoned() -> set[str]:
+        finished = {entry["notes"]["folder"] for entry in landed.history()}
+        return set(list_names(landed.spark, raw_dir)) - finished
+
+    names = raw_csv_records.select("file_name").distinct()
+    if landed.current():
+        names = names.join(landed.read(), "file_name", "left_anti")
+    files = positions(names, [], ["file_name"])
+    n_parts = min(files.count(), n_deliveries) or int(landed.current() is None)
+    for part in range(n_parts):
+        due = files.where(F.expr(f"position * {n_parts} DIV group_size") == part).select("file_name")
+        folder = f"delivery_{len(landed.history()) + 1}_{uuid.uuid4().hex[:8]}"
+        land_records(lookup_join(raw_csv_records, due, ["file_name"], "semi"), f"{raw_dir}/{folder}")
+        landed.append(due, {"folder": folder})
+        yield abandoned()
+    if not n_parts:
+        yield abandoned()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from atrium.plans.updates import traffic_table
 from atrium.sources.tables import load_tables
 from atrium.sources.versioned import VersionedTable, hash_buckets
-from atrium.sources.workspace import Outputs
+from atrium.sources.workspace import Outputs, scratch_scope
 from atrium.streaming import totals
 from atrium.streaming.feeds import replay
 from atrium.streaming.ingest import incremental_clean, land_in_deliveries
@@ -26,7 +26,7 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Clean newly arrived store traffic files into the stored table, and return all of it.
 
-    Raw files in the data folder are followed where they lie. Files stored in ``raw_csv_records``
+    Raw files in the data folder are followed where they lie. New files in ``raw_csv_records``
     are landed in ``n_deliveries`` parts, with a run of the stream after each.
     """
     tables, outputs = load_tables(spark, data_dir), Outputs(spark, data_dir, out_dir)
@@ -38,8 +38,12 @@ def stream_ingest_files(
 
     raw_dir = outputs.path("raw", "fact_stores")
     records = tables["raw_csv_records"].where("table_name = 'fact_stores'")
-    for _ in land_in_deliveries(records, raw_dir, n_deliveries):
-        incremental_clean("fact_stores", raw_dir, table, quarantine, progress)
+    landed = VersionedTable(spark, outputs.path("progress", "landed", "fact_stores"))
+    with scratch_scope(spark):
+        for abandoned in land_in_deliveries(records, raw_dir, landed, n_deliveries):
+            incremental_clean(
+                "fact_stores", raw_dir, table, quarantine, progress, ignored_folders=abandoned
+            )
     return table.read()
 
 
@@ -71,8 +75,9 @@ def stream_category_traffic(
 ) -> DataFrame:
     """Keep the weekly entries of each mall's categories up to date from store readings."""
     outputs = Outputs(spark, data_dir, out_dir)
-    weeks = totals.category_traffic(load_tables(spark, data_dir)["dim_blocks"])
-    return _tally_store_readings(outputs, "category_traffic", weeks, "trunc(week_start, 'MM')")
+    with scratch_scope(spark):
+        weeks = totals.category_traffic(load_tables(spark, data_dir)["dim_blocks"])
+        return _tally_store_readings(outputs, "category_traffic", weeks, "trunc(week_start, 'MM')")
 
 
 def _tally_store_readings(

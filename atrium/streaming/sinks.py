@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 
 from atrium.sources.tables import small_table
 from atrium.sources.versioned import VersionedTable
-from atrium.sources.workspace import short_lived_tables
+from atrium.sources.workspace import materialize, scratch_scope
 from atrium.streaming.totals import Tally
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str) -> None:
     """Hand everything that has arrived since the last run to ``handle``, batch by batch.
 
-    A batch that was interrupted is handed over again, so ``handle`` must be idempotent.
+    A batch that was interrupted is handed over again, so ``handle`` must be idempotent. The
+    scratch tables that it makes are removed after each batch.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_tidily(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(rows, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_tidily)
     query = writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
     try:
         query.awaitTermination()
@@ -35,8 +41,7 @@ def keep_current(
     """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        with short_lived_tables(table.spark) as store:
-            table.upsert(store(changed), keys, {"batch_id": batch_id})
+        table.upsert(materialize(changed), keys, {"batch_id": batch_id})
 
     drain(totals, upsert, progress_dir)
     if table.current() is None:
@@ -72,10 +77,9 @@ def _add_to_tally(table: VersionedTable, tally: Tally, rows: DataFrame, notes: d
     if table.current() is None:
         table.publish(tally.sums(rows).withColumns(ratios), notes)
         return
-    with short_lived_tables(table.spark) as store:
-        increments = store(tally.sums(rows))
-        touched = table.partitions_of(increments)
-        parts = increments.unionByName(table.read(partitions=touched).drop(*ratios))
-        sums = (F.sum(name).alias(name) for name in increments.columns if name not in tally.keys)
-        updated = parts.groupBy(*tally.keys).agg(*sums).withColumns(ratios)
-        table.replace_partitions(updated, touched, notes)
+    increments = materialize(tally.sums(rows))
+    touched = table.partitions_of(increments)
+    parts = increments.unionByName(table.read(partitions=touched).drop(*ratios))
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in tally.keys)
+    updated = parts.groupBy(*tally.keys).agg(*sums).withColumns(ratios)
+    table.replace_partitions(updated, touched, notes)

@@ -50,6 +50,8 @@ def table(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic portfolio of about twenty malls."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

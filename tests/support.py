@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from atrium.dictionary import TABLES
 
@@ -39,6 +39,12 @@ def write_folder(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def files_below(folder: str | Path) -> set[tuple]:
+    """Name, size and time of every file below a folder, to see that none has changed."""
+    files = filter(Path.is_file, Path(folder).rglob("*"))
+    return {(file, file.stat().st_size, file.stat().st_mtime_ns) for file in files}
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
@@ -75,6 +81,19 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all that is written as Parquet within a block, scratch tables too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the former ones back."""

@@ -9,13 +9,12 @@ from atrium.malls import kpis as malls
 from atrium.malls import profiles
 from atrium.network import jobs as network_jobs
 from atrium.quality import jobs as quality_jobs
-from atrium.sources.files import list_files
 from atrium.sources.tables import load_tables, pick
 from atrium.stores import benchmarks
 from atrium.stores import jobs as store_jobs
 from atrium.stores import kpis as stores
 from tests.raw_files import deliver_all
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, files_below
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +71,7 @@ def test_score_weights_decide_which_measures_matter(tables):
 )
 def test_publishing_replaces_only_the_target(spark, messy_dir, tmp_path, job, target):
     spark.range(3).write.parquet(f"{tmp_path}/{target}")
-    delivered = list_files(spark, messy_dir)
+    delivered = files_below(messy_dir)
     result = job(spark, messy_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/{target}"), result)
-    assert list_files(spark, messy_dir) == delivered
+    assert files_below(messy_dir) == delivered

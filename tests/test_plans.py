@@ -5,17 +5,29 @@ from __future__ import annotations
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from atrium.cli import main
 from atrium.plans import jobs, layers, updates
 from atrium.plans.layers import Layers
-from atrium.sources.files import Journal, list_files
+from atrium.sources import versioned
+from atrium.sources.files import Journal
 from atrium.sources.raw import LayoutError
 from atrium.sources.tables import load_tables
 from atrium.sources.versioned import VersionedTable
+from atrium.stores.jobs import store_table
+from atrium.streaming.jobs import stream_ingest_files
 from tests.raw_files import FILES, deliver, deliver_all
-from tests.support import Stopped, assert_same_rows, by_key, rows_of, stop_at
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    by_key,
+    files_below,
+    rows_of,
+    stop_at,
+    write_folder,
+)
 
 SUMMARY_SOURCES = ["dim_blocks", "fact_malls"]
 
@@ -27,7 +39,7 @@ def stages_that_ran(flow: Layers) -> set[str]:
 
 def test_the_command_line_cleans_all_tables_and_logs_its_work(spark, tmp_path, caplog, capsys):
     raw_dir = deliver_all(tmp_path / "raw")
-    delivered = list_files(spark, raw_dir)
+    delivered = files_below(raw_dir)
     report = f"{tmp_path}/report.parquet"
     options = ["--out-dir", str(tmp_path), "--strict", "--save", report]
     with caplog.at_level(logging.INFO, "atrium"):
@@ -36,7 +48,7 @@ def test_the_command_line_cleans_all_tables_and_logs_its_work(spark, tmp_path, c
     written = by_key(spark.read.parquet(report), "table_name", "rows_written")
     assert written == dict(zip(FILES, [4, 9, 6, 5, 4, 4, 3]))
     assert "rows_written" in capsys.readouterr().out
-    assert list_files(spark, raw_dir) == delivered
+    assert files_below(raw_dir) == delivered
     for name in FILES:
         assert f"raw file(s) of {name}" in caplog.text
         assert f"Writing {tmp_path}/intermediate/{name}.csv" in caplog.text
@@ -60,11 +72,11 @@ def test_a_stopped_run_resumes_without_landing_or_doubling_anything(spark, messy
     out_dir = str(tmp_path)
     with stop_at(layers, "mall_summary"), pytest.raises(Stopped):
         jobs.raw_to_mall_summary(spark, messy_dir, out_dir)
-    landed = list_files(spark, f"{out_dir}/raw")
+    landed = files_below(f"{out_dir}/raw")
 
     flow = Layers(spark, messy_dir, out_dir)
     assert stages_that_ran(flow) == {"summary"}
-    assert list_files(spark, f"{out_dir}/raw") == landed
+    assert files_below(f"{out_dir}/raw") == landed
     assert_same_rows(flow.summary(), jobs.raw_to_mall_summary(spark, messy_dir))
 
 
@@ -147,7 +159,7 @@ def test_fingerprints_differ_exactly_for_the_malls_that_changed(spark, messy_dir
 def test_a_stop_while_publishing_leaves_the_former_version_current(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.publish(spark.range(2))
-    first_files = set(list_files(spark, f"{tmp_path}/data"))
+    first_files = files_below(tmp_path / "data")
     with stop_at(Journal, "append"), pytest.raises(Stopped):
         table.publish(spark.range(9))
     assert VersionedTable(spark, tmp_path).read().count() == 2
@@ -157,13 +169,14 @@ def test_a_stop_while_publishing_leaves_the_former_version_current(spark, tmp_pa
     assert table.append(spark.range(3)) == 3
     assert [table.read(version).count() for version in (1, 2, 3, None)] == [2, 0, 5, 5]
     assert [entry["version"] for entry in table.history()] == [1, 2, 1, 3]
-    assert first_files <= set(list_files(spark, f"{tmp_path}/data"))
+    assert first_files <= files_below(tmp_path / "data")
     with pytest.raises(LookupError):
         table.read(4)
 
 
 def test_a_refresh_can_be_stopped_and_repeated(spark, messy_dir, tmp_path):
-    tables, stored = load_tables(spark, messy_dir), updates.block_table(spark, str(tmp_path))
+    tables = load_tables(spark, messy_dir)
+    stored = updates.block_table(spark, str(tmp_path), tables["dim_blocks"])
     updates.publish_blocks(stored, tables["dim_blocks"])
     with stop_at(Journal, "append"), pytest.raises(Stopped):
         updates.refresh_blocks(stored, tables["dim_blocks_v2"])
@@ -196,3 +209,72 @@ def test_a_merge_rewrites_only_its_weeks_and_can_be_stopped_and_repeated(spark,
     assert rows_of(unmerged.select("people_in", "reason")) == [(99, "incomplete_key")]
     shared = set(stored.read(1).inputFiles()) & set(stored.read().inputFiles())
     assert {Path(file).parent.name for file in shared} == {"part=2024-01-01", "part=undated"}
+
+
+def test_later_jobs_see_what_was_cleaned_streamed_merged_and_refreshed(spark, tmp_path):
+    records = [b"a,b,c,d,e,f,g,h,i,j,k", b"9/1/2024,7,1,101,1,1000"]
+    data_dir = write_folder(
+        tmp_path / "data",
+        dim_blocks=[{"mall_id": 7, "store_code": 101, "gla": 50.0}],
+        dim_blocks_v2=[{"mall_id": 7, "store_code": 101, "gla": 80.0}],
+        fact_stores=[("1/1/2024", 7, 1, 101, 1, 1), ("2/1/2024", 7, 1, 101, 1, 10)],
+        fact_stores_updates=[("2/1/2024", 7, 1, 101, 1, 200)],
+        raw_csv_records=[("a.csv", "fact_stores", *record) for record in enumerate(records)],
+    )
+    cleaners = (
+        jobs.clean_fact_stores,
+        jobs.clean_dim_blocks,
+        jobs.clean_store_financials,
+        jobs.clean_fact_sri_scores,
+    )
+    for job in (*cleaners, stream_ingest_files, jobs.merge_store_traffic, jobs.refresh_changed_malls):
+        job(spark, data_dir, f"{tmp_path}/out")
+    stores = store_table(spark, f"{tmp_path}/out/intermediate")
+    assert rows_of(stores.select("gla", "visits")) == [(80, 1201)]
+
+
+def test_a_half_landed_folder_is_never_read(spark, tmp_path):
+    rows = [(name, "fact_sri_scores", *r) for name in "ab" for r in enumerate([b"code,score", b"1,2"])]
+    flow = Layers(spark, write_folder(tmp_path / "data", raw_csv_records=rows), f"{tmp_path}/out")
+    with stop_at(layers, "land_records", after=True), pytest.raises(Stopped):
+        flow.clean(["fact_sri_scores"])
+    next(tmp_path.glob("out/raw/**/part-*")).write_bytes(b"")
+    assert flow.clean(["fact_sri_scores"])["fact_sri_scores"].figures["rows_read"] == 2
+
+
+def test_a_late_row_is_probed_by_hash_without_reading_the_other_columns(spark, table, tmp_path):
+    stored = updates.traffic_table(spark, str(tmp_path))
+    stored.publish(table("fact_stores", [("2/1/2024", 7, 1, store) for store in range(50)]))
+    # Every column but the hash and the day is wiped, so reading one fails.
+    (file,) = tmp_path.glob("data/*/part=*/part-*")
+    content, group = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
+    end = group.column(11).dictionary_page_offset or group.column(11).data_page_offset
+    content[4:end] = bytes(end - 4)
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink()
+
+    late = table("fact_stores", [("2/1/2024", 7, 1, 999)])
+    stored.append_unseen(late)
+    assert_same_rows(stored.added_since(1), late)
+
+
+def test_many_appends_leave_few_folders_and_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
+    stored = VersionedTable(spark, tmp_path, "id % 2")
+    for start in range(0, 10, 2):
+        stored.append(spark.range(start, start + 2))
+    assert len(stored.folders()) == 4
+    stored.append_unseen(spark.range(11))
+    assert_same_rows(stored.read(), spark.range(11))
+    assert_same_rows(stored.added_since(3), spark.range(6, 11))
+
+
+def test_a_refresh_leaves_most_unchanged_malls_in_their_files(spark, table, tmp_path):
+    old, new = (
+        table("dim_blocks", [{"mall_id": m, "gla": area if m % 4 == 0 else 1.0} for m in range(40)])
+        for area in (1.0, 2.0)
+    )
+    stored = updates.block_table(spark, str(tmp_path), old)
+    updates.publish_blocks(stored, old)
+    updates.refresh_blocks(stored, new)
+    assert stored.added_since(1).where("gla = 1").count() < 15

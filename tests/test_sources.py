@@ -14,7 +14,8 @@ from atrium.dictionary import SOURCE_TABLES
 from atrium.malls import jobs as malls
 from atrium.sources import landing, raw
 from atrium.sources.csv import csv_scan, infer_types, normalize_nulls
-from atrium.sources.files import Journal, list_files
+from atrium.sources.files import Journal, exists
+from atrium.sources.records import cut_records, scan_lines
 from atrium.sources.tables import load_tables, small_table, write_table
 from atrium.sources.workspace import Outputs, materialize, shared_root, short_lived_tables
 from atrium.stores import jobs as stores
@@ -77,18 +78,53 @@ def test_large_files_are_split_among_tasks_without_changing_the_result(spark, tm
     deliver(tmp_path / "plain [1]", "dim_malls", plain)
     deliver(tmp_path / "with breaks", "dim_malls", broken)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        delivery = raw.read_files(spark, "dim_malls", list_files(spark, tmp_path), split_bytes=1000)
+        delivery = raw.read_files(scan_lines(spark, [tmp_path]), "dim_malls")
     expected = [(n, "FR", f"Côté, {n}", "9", "20") for n in range(3000)]
     expected += [(n, "ES", f'upper\n"{n}"\n\nlevel', "9", "20") for n in range(3000)]
     assert_same_rows(delivery.accepted(), expected)
     assert_same_rows(delivery.rejected().drop("file_name"), [(raw.TOO_MANY_FIELDS, "1,2,3,4,5,")])
 
 
+@pytest.mark.parametrize("n_copies", [1, 1200])
+def test_awkward_records_read_alike_from_files_of_any_size(spark, table, tmp_path, n_copies):
+    awkward = [
+        *("   ", "\t", "", "7,FR", "8,FR,a,9,20,extra", "nine,FR"),
+        '1,5" x,"up\ndown",9" y,20',
+        '2,"a ""b""\r\n\n,c",' + "é" * 1800,
+    ]
+    records = ["id,country,name,open,close", *awkward * n_copies]
+    path = deliver(tmp_path, "dim_malls", "\r\n".join(records))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        from_file = raw.read_files(scan_lines(spark, [path]), "dim_malls")
+    rows = [("f", "dim_malls", at, text.encode("latin-1")) for at, text in enumerate(records)]
+    stored = raw.read_records(table("raw_csv_records", rows), "dim_malls")
+
+    accepted = [
+        (7, "FR", None, None, None),
+        (1, '5" x', "up\ndown", '9" y', "20"),
+        (2, 'a "b"\r\n\n,c', "é" * 1800, None, None),
+    ]
+    assert_same_rows(from_file.accepted(), accepted * n_copies)
+    assert_same_rows(from_file.records.drop("file_name"), stored.records.drop("file_name"))
+    assert from_file.counts() == {"rows_read": 7 * n_copies, "rows_rejected": 4 * n_copies}
+
+
+def test_records_end_where_a_sequential_parser_ends_them_whatever_the_splits(spark, tmp_path):
+    text = "".join(random.Random(1).choices('"",,\n\nab', k=3000))
+    lines = text.splitlines(keepends=True)
+    reader = csv.reader(lines)
+    ends = [0, *(reader.line_num for _ in reader)]
+    expected = ["".join(lines[start:end]).removesuffix("\n") for start, end in zip(ends, ends[1:])]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        records = cut_records(scan_lines(spark, [deliver(tmp_path, "dim_malls", text)])).collect()
+    assert [row.record for row in sorted(records)] == list(filter(None, expected))
+
+
 def test_files_landed_in_pieces_read_like_the_stored_records(spark, messy_dir, tmp_path):
     records = load_tables(spark, messy_dir)["raw_csv_records"].where("table_name = 'dim_blocks'")
     landing.land_records(records, f"{tmp_path}/raw", records_per_file=20)
-    files = landing.find_raw_files(spark, f"{tmp_path}/raw")["dim_blocks"]
-    landed = raw.read_files(spark, "dim_blocks", files)
+    files = list(tmp_path.rglob("part-*"))
+    landed = raw.read_files(scan_lines(spark, [tmp_path / "raw"]), "dim_blocks")
     stored = raw.read_records(records, "dim_blocks")
 
     assert len(files) > records.select("file_name").distinct().count()
@@ -116,8 +152,8 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
     with short_lived_tables(spark) as store:
         (path,) = store(spark.range(1).coalesce(1)).inputFiles()
-        assert list_files(spark, path)
-    assert not list_files(spark, path)
+        assert exists(spark, path)
+    assert not exists(spark, path)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

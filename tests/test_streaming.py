@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,21 +14,21 @@ from atrium.sources.files import Journal
 from atrium.sources.tables import load_tables
 from atrium.sources.versioned import VersionedTable
 from atrium.streaming import jobs, totals
-from atrium.streaming.feeds import table_feed
-from atrium.streaming.sinks import tally_distinct
+from atrium.streaming.feeds import replay, table_feed
+from atrium.streaming.sinks import drain, tally_distinct
 from tests.raw_files import FILES, deliver
-from tests.support import assert_same_rows, by_key, rows_of, run_sql, stop_at
+from tests.support import Stopped, arrow_table, assert_same_rows, by_key, rows_of, run_sql, stop_at
 
 
 @pytest.mark.parametrize(
     ("job", "commit", "after"),
     [
-        (jobs.stream_daily_footfall, 2, True),
-        (jobs.stream_store_kpis, 3, False),
+        (jobs.stream_daily_footfall, 3, True),
         (jobs.stream_store_kpis, 4, False),
-        (jobs.stream_category_traffic, 4, True),
-        (jobs.stream_ingest_files, 2, False),
-        (jobs.stream_ingest_files, 2, True),
+        (jobs.stream_store_kpis, 5, False),
+        (jobs.stream_category_traffic, 5, True),
+        (jobs.stream_ingest_files, 4, False),
+        (jobs.stream_ingest_files, 4, True),
     ],
 )
 def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(
@@ -78,14 +80,58 @@ def test_each_run_reads_only_new_files_however_old_they_are(spark, tmp_path):
     assert by_key(quarantined, "record", "reason") == {"1/1/2020,seven": "mistyped_field"}
 
 
-def test_a_table_of_several_files_is_followed_where_it_lies(spark, table, tmp_path):
-    def run(*entries: int) -> list[tuple]:
-        for count in entries:
-            reading = table("fact_malls", [{"date": "1/2/2024", "people_in": count}])
-            reading.write.parquet(f"{tmp_path}/data/fact_malls.parquet", mode="append")
-        days = jobs.stream_daily_footfall(spark, f"{tmp_path}/data", f"{tmp_path}/out")
-        return rows_of(days.drop("visit_date"))
+def add_file(data_dir: Path, name: str, rows: list) -> None:
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
-    assert run(10, 10, 40) == [(3, 60, 20)]
-    assert run(100) == [(4, 160, 40)]
-    assert not (tmp_path / "out" / "feeds").exists()
+
+@pytest.mark.parametrize(
+    ("job", "entries"),
+    [
+        (jobs.stream_daily_footfall, "total_people_in"),
+        (jobs.stream_store_kpis, "visits"),
+        (jobs.stream_category_traffic, "visits"),
+        (jobs.stream_ingest_files, "people_in"),
+    ],
+)
+def test_files_added_to_a_one_file_table_arrive_once_and_leave_no_scratch(spark, tmp_path, job, entries):
+    data_dir, shared = tmp_path / "data", Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def add_reading(count: int) -> None:
+        for name in ("fact_malls", "fact_stores"):
+            add_file(data_dir, name, [{"date": "1/2/2024", "mall_id": 7, "store_code": 1, "people_in": count}])
+        records = enumerate([b"a,b,c,d,e,f,g,h,i,j,k", b"1/2/2024,7,1,1,1,%d" % count])
+        add_file(data_dir, "raw_csv_records", [(f"{count}.csv", "fact_stores", *r) for r in records])
+
+    def run() -> int:
+        return sum(row[entries] for row in job(spark, str(data_dir), f"{tmp_path}/out").collect())
+
+    add_file(data_dir, "dim_blocks", [])
+    add_reading(1)
+    scratch = set(shared.glob("atrium-scratch-*"))
+    assert run() == 1
+    add_reading(20)
+    add_reading(300)
+    with stop_at(Journal, "append"), pytest.raises(Stopped):
+        run()
+    assert run() == 321
+    assert set(shared.glob("atrium-scratch-*")) == scratch
+
+
+@pytest.mark.parametrize("form", ["rewritten file", "versioned table", "raw files"])
+def test_a_table_of_any_form_is_replayed_without_loss_or_doubling(spark, table, tmp_path, form):
+    data_dir, arrived = tmp_path / "data", []
+    data_dir.mkdir()
+    for scores in ([(1, 5.0)], [(1, 5.0), (1, 5.0), (2, 6.0)]):
+        if form == "rewritten file":
+            pq.write_table(arrow_table("fact_sri_scores", scores), data_dir / "fact_sri_scores.parquet")
+        elif form == "versioned table":
+            stored = VersionedTable(spark, data_dir / "fact_sri_scores")
+            stored.append(table("fact_sri_scores", scores[len(arrived) :]))
+        else:
+            text = "".join(f"{code},{score}\n" for code, score in scores[len(arrived) :])
+            deliver(data_dir / f"day {len(arrived)}", "fact_sri_scores", f"code,score\n{text}")
+        feed = replay(load_tables(spark, data_dir), "fact_sri_scores", f"{tmp_path}/feed")
+        drain(feed, lambda rows, _: arrived.extend(rows_of(rows)), f"{tmp_path}/progress")
+        assert sorted(arrived) == scores
