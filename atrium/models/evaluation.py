@@ -7,7 +7,7 @@ from itertools import product
 from statistics import fmean
 from typing import Any
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +103,7 @@ def tune_forest(
     sizes = sorted(set(tree_counts))
     settings = list(product(sizes, sorted(set(depths))))
     if n_train and n_test:
-        found = _score_nested_forests(samples, n_train, sizes, settings)
+        found = _score_nested_forests(samples, sizes, settings)
     else:
         found = dict.fromkeys(settings, _UNDEFINED)
 
@@ -124,27 +124,26 @@ def _cross_validate(
 ) -> dict[tuple[str, int], dict]:
     """Scores per model and held-out fold. The fits that hold out nothing are saved instead."""
     spark = samples.sparkSession
-    indexed, one_hot = run_concurrently(
-        spark, lambda flags: encoder(NUMBERS, LABELS, flags).fit(samples), [False, True]
-    )
-    encoders = {name: one_hot if name == "linear" else indexed for name in MODEL_SETTINGS}
-    encoded = {name: fitted.transform(samples) for name, fitted in encoders.items()}
+    one_hot = encoder(NUMBERS, LABELS, one_hot=True).fit(samples)
+    encoded = one_hot.transform(samples)
 
     def attempt(task: tuple[str, int]) -> dict:
         name, fold = task
-        rows = encoded.get(name, samples)
-        train, test = rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")
-        n_train = sum(size for other, size in fold_sizes.items() if other != fold)
-        if n_train == 0:
+        train, test = samples.where(f"fold <> {fold}"), samples.where(f"fold = {fold}")
+        if set(fold_sizes) == {fold}:
             return _UNDEFINED
         if name == "mean":
             return scores(test.withColumn("prediction", train.agg(F.avg(TARGET)).scalar()))
         estimator = _ESTIMATORS[name](labelCol=TARGET, **MODEL_SETTINGS[name])
-        is_linear = name == "linear"
-        model = estimator.fit(train) if is_linear else fit_trees(estimator, indexed, train, n_train)
+        if name == "linear":
+            model = PipelineModel([*one_hot.stages, estimator.fit(encoded.where(f"fold <> {fold}"))])
+            predictions = model.stages[-1].transform(encoded.where(f"fold = {fold}"))
+        else:
+            model = fit_trees(estimator, NUMBERS, LABELS, train)
+            predictions = model.transform(test)
         if fold != _NO_FOLD:
-            return scores(model.transform(test))
-        run.save_model(name, PipelineModel([*encoders[name].stages, model]))
+            return scores(predictions)
+        run.save_model(name, model)
         return _UNDEFINED
 
     slowest_first = product(reversed(MODEL_SETTINGS), [_NO_FOLD, *fold_sizes])
@@ -153,14 +152,13 @@ def _cross_validate(
 
 
 def _score_nested_forests(
-    samples: DataFrame, n_train: int, sizes: list[int], settings: list[tuple[int, int]]
+    samples: DataFrame, sizes: list[int], settings: list[tuple[int, int]]
 ) -> dict[tuple[int, int], dict]:
     spark = samples.sparkSession
-    fitted = encoder(NUMBERS, LABELS, one_hot=False).fit(samples.where("fold <> 0"))
-    encoded = fitted.transform(samples)
+    train, test = samples.where("fold <> 0"), samples.where("fold = 0")
     added = {size: size - smaller for size, smaller in zip(sizes, [0, *sizes])}
 
-    def grow(setting: tuple[int, int]) -> Model:
+    def grow(setting: tuple[int, int]) -> PipelineModel:
         size, depth = setting
         forest = RandomForestRegressor(
             labelCol=TARGET,
@@ -170,18 +168,19 @@ def _score_nested_forests(
             seed=SEED + size,
             **FOREST_SETTINGS,
         )
-        return fit_trees(forest, fitted, encoded.where("fold <> 0"), n_train)
+        return fit_trees(forest, NUMBERS, LABELS, train)
 
     largest_first = settings[::-1]
     groves = dict(zip(largest_first, run_concurrently(spark, grow, largest_first)))
+    # All were fitted on the same rows, so they encode alike.
+    encoded = PipelineModel(groves[settings[0]].stages[:-1]).transform(test)
 
     def score(setting: tuple[int, int]) -> dict:
         size, depth = setting
         parts = [part for part in sizes if part <= size]
-        forest = PipelineModel([groves[part, depth] for part in parts])
+        forest = PipelineModel([groves[part, depth].stages[-1] for part in parts])
         mean = " + ".join(f"trees_{part} * {added[part]} / {size}" for part in parts)
-        test = forest.transform(encoded.where("fold = 0"))
-        return scores(test.withColumn("prediction", F.expr(mean)))
+        return scores(forest.transform(encoded).withColumn("prediction", F.expr(mean)))
 
     return dict(zip(settings, run_concurrently(spark, score, settings)))
 

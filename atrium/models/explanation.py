@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from atrium.models.evaluation import FOREST_SETTINGS, LABELS, SEED, TARGET, scores
-from atrium.models.features import FOREST_ROWS, encoder, fit_trees, in_fixed_layout
+from atrium.models.features import FOREST_ROWS, fit_trees, in_fixed_layout
 from atrium.models.runs import TrainingRun
 from atrium.operators.relational import drop_missing
 from atrium.sources.tables import small_table
@@ -62,13 +62,11 @@ def feature_importance(samples: DataFrame, run: TrainingRun, target: str = TARGE
     samples, n_samples = in_fixed_layout(labelled, "store_code", FOREST_ROWS)
     importances, metrics = [0.0] * len(features), {}
     if n_samples:
-        fitted = encoder(FOREST_NUMBERS, LABELS, one_hot=False).fit(samples)
-        encoded = fitted.transform(samples)
         trees = RandomForestRegressor(labelCol=target, **IMPORTANCE_FOREST)
-        forest = fit_trees(trees, fitted, encoded, n_samples)
-        run.save_model("model", PipelineModel([*fitted.stages, forest]))
-        importances = forest.featureImportances.toArray().tolist()
-        metrics = {"train": scores(forest.transform(encoded), target)}
+        model = fit_trees(trees, FOREST_NUMBERS, LABELS, samples)
+        run.save_model("model", model)
+        importances = model.stages[-1].featureImportances.toArray().tolist()
+        metrics = {"train": scores(model.transform(samples), target)}
     rows = [(feature, share, n_samples) for feature, share in zip(features, importances)]
     table = small_table(run.spark, rows, "feature string, importance double, n_stores bigint")
     stored = run.save_table("importance", table)

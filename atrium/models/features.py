@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,15 +125,16 @@ def encoder(numbers: Sequence[str], labels: Sequence[str], one_hot: bool) -> Pip
 
 
 def fit_trees(
-    trees: Estimator, fitted_encoder: PipelineModel, rows: DataFrame, n_rows: int
-) -> Model:
-    """Fit a tree ensemble on ``n_rows`` encoded rows, with a bin for every label.
+    trees: Estimator, numbers: Sequence[str], labels: Sequence[str], rows: DataFrame
+) -> PipelineModel:
+    """Fit an ``encoder`` and a tree ensemble on the same rows, with a bin for every label.
 
-    Spark refuses to fit fewer rows than a feature has labels, so a sample that small is repeated
-    whole, which changes no mean.
+    Spark refuses to fit fewer rows than a feature has labels. So the index for unseen labels is
+    only opened after the fit, and every label that counts has a row.
     """
-    n_labels = 1 + max(map(len, fitted_encoder.stages[1].labelsArray))
-    if n_rows < n_labels:
-        repeats = F.array_repeat(F.lit(0), math.ceil(n_labels / n_rows))
-        rows = rows.withColumn("repeat", F.explode(repeats))
-    return trees.setMaxBins(max(n_labels, trees.getMaxBins())).fit(rows)
+    fitted = encoder(numbers, labels, one_hot=False).fit(rows)
+    indexer = fitted.stages[1].setHandleInvalid("error")
+    n_labels = max(map(len, indexer.labelsArray))
+    model = trees.setMaxBins(max(n_labels, trees.getMaxBins())).fit(fitted.transform(rows))
+    indexer.setHandleInvalid("keep")
+    return PipelineModel([*fitted.stages, model])

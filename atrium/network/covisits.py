@@ -10,7 +10,7 @@ from atrium.operators.graph.betweenness import betweenness, estimated_betweennes
 from atrium.operators.graph.communities import label_propagation
 from atrium.operators.graph.edges import attach_to_ends, both_ways, node_degrees
 from atrium.operators.graph.pagerank import pagerank
-from atrium.operators.graph.triangles import triangles
+from atrium.operators.graph.triangles import triangles_by_edge
 from atrium.operators.ordering import top_k
 from atrium.operators.relational import drop_missing, lookup_join
 from atrium.sources.workspace import materialize
@@ -88,18 +88,25 @@ def top_synergy_pairs(edges: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_synergy_groups(edges: DataFrame, k: int = 10) -> DataFrame:
-    """Each mall's ``k`` fully linked trios with the strongest weakest link, and its ``n_trios``."""
-    members = ["store_a", "store_b", "store_c"]
-    trios = triangles(edges, MALL).selectExpr(
-        "mall_id",
-        *(f"nodes[{index}] AS {name}" for index, name in enumerate(members)),
-        "array_min(weights) AS min_weight",
-        "weights[0] + weights[1] + weights[2] AS total_weight",
+    """Each mall's ``k`` fully linked trios with the strongest weakest link, and its ``n_trios``.
+
+    Trios are listed once, and each edge passes on only their number and its own best ``k``.
+    """
+    ranked = """
+        transform(triangles, t -> struct(
+            -array_min(t.weights) AS weakest,
+            -(t.weights[0] + t.weights[1] + t.weights[2]) AS total,
+            t.nodes AS nodes))"""
+    per_edge = materialize(
+        triangles_by_edge(edges, MALL).selectExpr(
+            "mall_id", "size(triangles) AS n", f"slice(sort_array({ranked}), 1, {k}) AS best"
+        )
     )
-    best = top_k(trios, MALL, [F.desc("min_weight"), F.desc("total_weight"), *members], k)
-    counts = trios.groupBy("mall_id").agg(F.count("*").alias("n_trios"))
-    return best.join(counts, "mall_id").select(
-        "mall_id", "rank_no", *members, "min_weight", "total_weight", "n_trios"
+    best = top_k(per_edge.select("mall_id", F.inline("best")), MALL, ["weakest", "total", "nodes"], k)
+    counts = per_edge.groupBy("mall_id").agg(F.sum("n").alias("n_trios"))
+    members = (f"nodes[{index}] AS store_{letter}" for index, letter in enumerate("abc"))
+    return best.join(counts, "mall_id").selectExpr(
+        "mall_id", "rank_no", *members, "-weakest AS min_weight", "-total AS total_weight", "n_trios"
     )
 
 

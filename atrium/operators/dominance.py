@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from atrium.operators.ordering import positions
 from atrium.operators.relational import lookup_join, spread_by
+from atrium.sources.workspace import materialize
 
 BLOCK_SIZE = 1024
 
@@ -22,8 +23,9 @@ def count_dominators(
 
     ``point`` is an array of non-null doubles in which higher is better. Equal points collapse,
     and the rest are sorted best first and cut into blocks. A point can only be beaten from its
-    own block or an earlier one, so only those blocks meet, as arrays, spread over the cluster;
-    pairs of rows are never emitted. The input is read twice, so it should be stored.
+    own block or an earlier one. The bounds of two blocks often show that all points are beaten or
+    none; only the other blocks meet, as arrays, spread over the cluster. Pairs of rows are never
+    emitted. The input is read twice, so it should be stored.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -39,21 +41,37 @@ def count_dominators(
         return pd.Series(counts, dtype=object)
 
     distinct = df.groupBy(*keys, point).agg(F.count("*").alias("copies"))
-    blocks = (
+    axes = f"transform(members[0].{point}, (x, i) -> transform(members, m -> m.{point}[i]))"
+    blocks = materialize(
         positions(distinct, keys, [F.desc(point)])
         .groupBy(*keys, F.expr(f"position DIV {block_size} AS block"))
-        .agg(F.collect_list(F.struct(point, "copies")).alias("members"))
+        .agg(F.collect_list(F.struct(point, "copies")).alias("members"), F.sum("copies").alias("size"))
+        .selectExpr("*", *(f"transform({axes}, v -> array_{e}(v)) AS {e}s" for e in ("min", "max")))
     )
-    rivals = blocks.withColumnsRenamed({"block": "rival_block", "members": "rivals"})
-    wanted = blocks.withColumn("rival_block", F.expr("explode(sequence(0L, block))"))
-    meetings = lookup_join(wanted, rivals, [*keys, "rival_block"], "inner", match_nulls=True)
+    rivals = blocks.select(*keys, *(F.col(c).alias(f"rival_{c}") for c in blocks.drop(*keys).columns))
+
+    def attach(rows: DataFrame, lookup: DataFrame, block: str, *columns: str) -> DataFrame:
+        wanted = lookup.select(*keys, block, *columns)
+        return lookup_join(rows, wanted, [*keys, block], match_nulls=True)
+
+    def reaches(high: str, low: str) -> str:
+        return f"NOT array_contains(zip_with({high}, {low}, (h, l) -> h >= l), false)"
+
+    earlier = blocks.drop("members").selectExpr("*", "explode(sequence(0L, block)) AS rival_block")
+    pairs = attach(earlier, rivals, "rival_block", "rival_mins", "rival_maxs", "rival_size")
+    beats_all = F.expr(f"rival_block < block AND {reaches('rival_mins', 'maxs')}")
+    outright = pairs.where(beats_all).groupBy(*keys, "block").agg(F.sum("rival_size").alias("sure"))
+    undecided = pairs.where(~beats_all & F.expr(reaches("rival_maxs", "mins")))
+    meetings = attach(undecided.select(*keys, "block", "rival_block"), blocks, "block", "members")
+    meetings = attach(attach(meetings, outright, "block", "sure"), rivals, "rival_block", "rival_members")
+    own, others = (F.flatten(f"{side}.{point}") for side in ("members", "rival_members"))
     counted = spread_by(meetings, *keys, "block", "rival_block").withColumn(
-        "n", defeats(F.flatten(f"members.{point}"), F.flatten(f"rivals.{point}"), "rivals.copies")
+        "n", defeats(own, others, "rival_members.copies")
     )
     # A point is nowhere lower than its own copies, which do not beat it.
     totals = (
-        counted.select(*keys, F.inline(F.arrays_zip("members", "n")))
+        counted.select(*keys, "sure", F.inline(F.arrays_zip("members", "n")))
         .groupBy(*keys, F.col(f"members.{point}").alias(point))
-        .agg(F.expr("sum(n) - max(members.copies) AS n_beaten_by"))
+        .agg(F.expr("sum(n) + coalesce(max(sure), 0) - max(members.copies) AS n_beaten_by"))
     )
     return lookup_join(df, totals, [*keys, point], "inner", match_nulls=True)

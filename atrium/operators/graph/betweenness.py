@@ -9,7 +9,7 @@ source does not inflate its own neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from atrium.operators.graph import kernels
 from atrium.operators.graph.components import connected_components
 from atrium.operators.graph.edges import MAX_EDGES_IN_TASK, both_ways, node_schema, solve_by_size
-from atrium.operators.relational import expand_range, lookup_join, spread_by, union_all
+from atrium.operators.relational import lookup_join, spread_by, union_all
 from atrium.sources.workspace import materialize, short_lived_tables
 
-# Sources searched by one task, which receives its own copy of their graph.
+# Sources that are worth a task of their own, which needs its own copy of their graph.
 SOURCES_PER_TASK = 128
 
 # The join-based search takes sources in waves that visit about this many edges in all.
@@ -99,25 +99,31 @@ def _credit_by_component(
 
 
 def _search_in_tasks(edges: DataFrame, keys: Sequence[str], sources: DataFrame) -> DataFrame:
-    """Deal each graph's sources out to tasks, so a large graph keeps many of them busy."""
-    task = [*keys, "task"]
-    counts = (
-        sources.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / SOURCES_PER_TASK).alias("n_tasks"))
-        .join(edges.select(*keys).distinct(), list(keys))
-    )
-    # Cogrouping needs the two sides to have columns of their own, hence the aliases.
-    dealt = lookup_join(sources, counts, keys, "inner").selectExpr(
-        *(f"{key} AS {key}" for key in keys), "pmod(hash(node), n_tasks) AS task", "node"
+    """Deal each graph's sources out to tasks, so a large graph keeps many of them busy.
+
+    A graph is packed into one row, and copied at most once for each core of the cluster.
+    """
+    n_cores = edges.sparkSession.sparkContext.defaultParallelism
+    n_tasks = F.least(F.ceil(F.size("starts") / SOURCES_PER_TASK), F.lit(n_cores))
+    graphs = edges.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(src, dst))) AS edges"))
+    own = lookup_join(sources, edges.select(*keys).distinct(), keys, "left_semi")
+    starts = own.groupBy(*keys).agg(F.expr("sort_array(collect_list(node)) AS starts"))
+    copies = (
+        graphs.join(starts, list(keys))
+        .select(*keys, "edges.src", "edges.dst", "starts", n_tasks.alias("n_tasks"))
+        .withColumn("task", F.expr("explode(sequence(0, n_tasks - 1))"))
     )
-    copies = expand_range(lookup_join(edges, counts, keys), F.lit(0), F.col("n_tasks"), "task")
 
-    def search(graph: pa.Table, starts: pa.Table) -> pa.Table:
-        ordered = graph.sort_by([("src", "ascending"), ("dst", "ascending")])
-        return kernels.node_table(graph, keys, kernels.path_shares(ordered, starts.sort_by("node")))
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for copy in (row for batch in batches for row in batch.to_struct_array()):
+            graph = pa.table({end: copy[end].values for end in ("src", "dst")})
+            dealt = copy["starts"].values[copy["task"].as_py() :: copy["n_tasks"].as_py()]
+            credit = kernels.path_shares(graph, pa.table({"node": dealt}))
+            named = pa.table({key: pa.repeat(copy[key], 1) for key in keys})
+            yield from kernels.node_table(named, keys, credit).to_batches()
 
-    work = spread_by(copies, *task).groupBy(task).cogroup(spread_by(dealt, *task).groupBy(task))
-    return work.applyInArrow(search, node_schema(edges, keys, "betweenness double"))
+    schema = node_schema(edges, keys, "betweenness double")
+    return spread_by(copies, *keys, "task").mapInArrow(search, schema)
 
 
 def _search_with_joins(

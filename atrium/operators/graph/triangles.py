@@ -12,7 +12,12 @@ from atrium.operators.relational import lookup_join
 
 
 def triangles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every triangle once: its sorted ``nodes``, and the ``weights`` of its three edges.
+    """Every triangle once: its sorted ``nodes``, and the ``weights`` of its three edges."""
+    return triangles_by_edge(edges, keys).select(*keys, F.inline("triangles"))
+
+
+def triangles_by_edge(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as arrays of ``triangles``, each holding those that are found from one edge.
 
     Each edge points to its end of higher degree, so a node keeps at most sqrt(2 * edges) onward
     neighbours even if it is a hub (Suri and Vassilvitskii, 2011). A triangle is then a common
@@ -27,10 +32,8 @@ def triangles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     bases = onward.selectExpr("*", "explode(src_onward) AS (dst, weight)")
     far_ends = onward.withColumnsRenamed({"src": "dst", "src_onward": "dst_onward"})
-    apexes = F.explode(F.array_intersect(F.map_keys("src_onward"), F.map_keys("dst_onward")))
-    closed = lookup_join(bases, far_ends, [*keys, "dst"], "inner").withColumn("apex", apexes)
-    return closed.selectExpr(
-        *keys,
-        "sort_array(array(src, dst, apex)) AS nodes",
-        "array(weight, src_onward[apex], dst_onward[apex]) AS weights",
-    )
+    found = """
+        transform(array_intersect(map_keys(src_onward), map_keys(dst_onward)), apex -> struct(
+            sort_array(array(src, dst, apex)) AS nodes,
+            array(weight, src_onward[apex], dst_onward[apex]) AS weights)) AS triangles"""
+    return lookup_join(bases, far_ends, [*keys, "dst"], "inner").selectExpr(*keys, found)
