@@ -39,10 +39,11 @@ OPTION_HELP = {
     "mall_id": "the one mall to show",
     "max_change": "share by which a category's area may grow or shrink",
     "max_tokens": "tokens above which a document is flagged",
-    "max_turnover": "new leases per category, as a share of its stores",
+    "max_turnover": "changes that no rule forces, as a share of a mall's tenants",
     "n_buckets": "partitions of the stored table, fixed when it is first written",
     "n_deliveries": "parts in which stored files are landed",
     "out_dir": "root of everything the job writes, instead of a new shared folder",
+    "store_code": "the one store to show",
     "strict": "fail on malformed input instead of setting it aside",
     "tokenizer_dir": "folder of the vocabulary files, instead of TOKENIZER_DIR",
 }

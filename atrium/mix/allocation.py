@@ -10,6 +10,10 @@ from atrium.operators.ordering import positions
 from atrium.operators.relational import drop_missing, lookup_join
 from atrium.sources.workspace import materialize
 
+PROFILE_LEVELS = ("bl1_label", "bl2_label")
+
+_CATEGORY = ("category_level", "category")
+
 
 def category_mix_gap(
     stores: DataFrame, level: str = "bl1_label", leader_share: float = 0.25
@@ -19,16 +23,7 @@ def category_mix_gap(
     Malls are compared within their commonest currency. The leaders are the ``leader_share`` of
     them with the highest sales per square metre. A positive ``gap`` means too little area.
     """
-    cells = materialize(
-        _let_area(stores, level)
-        .groupBy("mall_id", "cur_code", level)
-        .agg(
-            F.count("*").alias("n_stores"),
-            F.sum("gla").alias("gla"),
-            F.sum("sales_r12m").alias("sales"),
-            paired_sum("gla", "sales_r12m").alias("trading_gla"),
-        )
-    )
+    cells = _cells(stores, level)
     densities = materialize(_densities(cells))
     malls = positions(densities, ["cur_code"], [F.desc("density"), "mall_id"])
     malls = malls.withColumn("n_leaders", F.ceil(F.col("group_size") * leader_share))
@@ -51,6 +46,57 @@ def category_mix_gap(
     )
 
 
+def profile_targets(
+    stores: DataFrame, segments: DataFrame, leader_share: float = 0.25
+) -> tuple[DataFrame, DataFrame]:
+    """Each segment's ``target_share`` per category, and each mall's present areas.
+
+    A target is the mean share among the segment's leaders: in every currency, the ``leader_share``
+    of its malls with the highest sales per square metre.
+    """
+    cells = _cells(stores, *PROFILE_LEVELS)
+    segments = materialize(segments.select("mall_id", "segment"))
+    ranked = positions(
+        materialize(_densities(cells).join(segments, "mall_id")),
+        ["segment", "cur_code"],
+        [F.desc("density"), "mall_id"],
+    )
+    leaders = ranked.where(F.col("position") < F.ceil(F.col("group_size") * leader_share))
+
+    # The window sees one row per category, not per store.
+    labelled = F.expr("sum(IF(category IS NULL, 0, gla))")
+    areas = (
+        cells.unpivot(["mall_id", "gla"], list(PROFILE_LEVELS), *_CATEGORY)
+        .groupBy("mall_id", *_CATEGORY)
+        .agg(F.sum("gla").alias("gla"))
+        .withColumn("area", labelled.over(Window.partitionBy("mall_id", "category_level")))
+        .join(segments, "mall_id")
+    )
+    targets = (
+        drop_missing(areas, "category")
+        .join(leaders, "mall_id", "left_semi")
+        .groupBy("segment", *_CATEGORY)
+        .agg(F.expr("sum(gla / area) AS shares"))
+        .join(leaders.groupBy("segment").agg(F.count("*").alias("n_leaders")), "segment")
+        .selectExpr("segment", *_CATEGORY, "n_leaders", "shares / n_leaders AS target_share")
+    )
+    return targets, areas
+
+
+def shift_to_targets(areas: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per mall and category, the ``gla_change`` that would give it its segment's target share."""
+    advised = targets.select("segment", "n_leaders").distinct()
+    levels = areas.groupBy("mall_id", "category_level", "segment").agg(F.max("area").alias("area"))
+    wanted = lookup_join(levels, targets.drop("n_leaders"), ["segment", "category_level"], "inner")
+    present = drop_missing(areas, "category").withColumn("gla_share", F.expr("gla / area"))
+    figures = (F.zeroifnull(F.max(name)).alias(name) for name in ("area", "gla_share", "target_share"))
+    both = wanted.unionByName(present, True).groupBy("mall_id", *_CATEGORY, "segment").agg(*figures)
+    return lookup_join(both, advised, ["segment"], "inner").selectExpr(
+        *("mall_id", *_CATEGORY, "segment", "n_leaders", "gla_share", "target_share"),
+        "area * (target_share - gla_share) AS gla_change",
+    )
+
+
 def optimize_gla_allocation(
     stores: DataFrame, level: str = "bl1_label", max_change: float = 0.2
 ) -> DataFrame:
@@ -82,6 +128,20 @@ def _let_area(stores: DataFrame, level: str) -> DataFrame:
     return drop_missing(stores, "mall_id", level).where("gla > 0")
 
 
+def _cells(stores: DataFrame, level: str, *finer: str) -> DataFrame:
+    """Stored sums per mall, currency and category, over the stores labelled at ``level``."""
+    return materialize(
+        _let_area(stores, level)
+        .groupBy("mall_id", "cur_code", level, *finer)
+        .agg(
+            F.count("*").alias("n_stores"),
+            F.sum("gla").alias("gla"),
+            F.sum("sales_r12m").alias("sales"),
+            paired_sum("gla", "sales_r12m").alias("trading_gla"),
+        )
+    )
+
+
 def _densities(cells: DataFrame) -> DataFrame:
     """Each mall's commonest currency and its sales ``density`` in it, if it has one."""
     return (

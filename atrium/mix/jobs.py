@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.malls.kpis import mall_areas
-from atrium.mix import allocation, optimizer, recommendations, rules, scenarios
+from atrium.mix import (
+    allocation,
+    optimizer,
+    recommendations,
+    removals,
+    rules,
+    scenarios,
+    sustainability,
+)
+from atrium.models.segments import mall_segments
 from atrium.network.affinity import category_affinity
 from atrium.network.covisits import mall_edges
-from atrium.sources.tables import load_tables
+from atrium.sources.tables import Tables, load_tables, write_table
+from atrium.sources.workspace import Outputs, materialize
 from atrium.stores import kpis
 from atrium.stores.master import store_attributes
 
@@ -70,8 +80,52 @@ def recommend_replacements(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 def optimize_tenant_mix(spark: SparkSession, data_dir: str, max_turnover: float = 0.2) -> DataFrame:
     """Which tenants each mall should keep, drop and add to serve all goals within its limits."""
     tables = load_tables(spark, data_dir)
+    return _optimized(tables, kpis.store_table(tables), max_turnover)
+
+
+def optimized_mix_impact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_turnover: float = 0.2
+) -> DataFrame:
+    """Publish the optimised mixes as a sheet of changes, and show their effect on every metric."""
+    tables = load_tables(spark, data_dir)
+    stores = materialize(kpis.store_table(tables))
+    changes = optimizer.as_mix_changes(_optimized(tables, stores, max_turnover))
+    sheet = Outputs(spark, data_dir, out_dir).path("processed", "mix_changes.parquet")
+    return optimizer.mix_impact(stores, write_table(changes, sheet))
+
+
+def ideal_mix_by_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The area that each mall should shift to match the best-selling malls of its profile."""
+    tables = load_tables(spark, data_dir)
+    segments = mall_segments(tables["fact_malls"])
+    targets, areas = allocation.profile_targets(kpis.stores_with_financials(tables), segments)
+    path = Outputs(spark, data_dir, out_dir).path("processed", "profile_mixes.parquet")
+    return allocation.shift_to_targets(areas, write_table(targets, path))
+
+
+def tenant_removal_impact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Which stores would win or lose trade if a tenant left; the net effects are published."""
+    tables = load_tables(spark, data_dir)
+    edges = mall_edges(tables["cross_visits"], store_attributes(tables["dim_blocks"]))
+    impact = removals.tenant_removal_impact(kpis.store_table(tables), edges)
+    path = Outputs(spark, data_dir, out_dir).path("processed", "net_removal_impact.parquet")
+    write_table(removals.net_removal_impact(impact), path)
+    return impact
+
+
+def sustainability_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tenants each mall should improve first, and when that meets its rating target."""
+    tables = load_tables(spark, data_dir)
+    return sustainability.sustainability_path(kpis.stores_with_ratings(tables), tables["mix_rules"])
+
+
+def _optimized(tables: Tables, stores: DataFrame, max_turnover: float) -> DataFrame:
     return optimizer.optimize_tenant_mix(
-        kpis.store_table(tables),
+        stores,
         mall_edges(tables["cross_visits"], store_attributes(tables["dim_blocks"])),
         mall_areas(tables["dim_blocks"]),
         tables["mix_rules"],

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.models import evaluation, explanation, features, sales
+from atrium.models import evaluation, explanation, features, financial, sales
 from atrium.models.runs import TrainingRun
-from atrium.models.segments import cluster_segments
+from atrium.models.segments import cluster_segments, mall_segments
 from atrium.sources.tables import load_tables
 from atrium.sources.workspace import Outputs
+from atrium.stores.kpis import stores_with_financials
 
 
 def performance_drivers(
@@ -21,6 +22,14 @@ def performance_drivers(
     return explanation.performance_drivers(samples, run)
 
 
+def financial_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How size, category and neighbours move sales density and cost burden within a mall."""
+    tables = load_tables(spark, data_dir)
+    stores = features.with_network_features(stores_with_financials(tables), tables)
+    run = _new_run(spark, data_dir, out_dir, "financial_drivers")
+    return financial.financial_drivers(stores, run)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which store features a random forest relies on to predict the capture rate."""
     tables = load_tables(spark, data_dir)
@@ -58,8 +67,7 @@ def segment_stores(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
 
 def segment_malls(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Groups of malls that are alike in footfall, dwell time and weekend trade."""
-    malls = features.mall_profiles(load_tables(spark, data_dir)["fact_malls"])
-    return cluster_segments(malls, "mall_id", ["log_footfall", "avg_dwell", "weekend_ratio"], k)
+    return mall_segments(load_tables(spark, data_dir)["fact_malls"], k)
 
 
 def _new_run(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> TrainingRun:

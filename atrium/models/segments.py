@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.measures import RANKING_DECIMALS, for_ranking
-from atrium.models.features import in_fixed_layout
+from atrium.models.features import in_fixed_layout, mall_profiles
 from atrium.session import run_concurrently
 
 
@@ -38,6 +38,12 @@ def cluster_segments(
     return best.transform(points).select(*df.columns, numbers[F.col("prediction")].alias("segment"))
 
 
+def mall_segments(fact_malls: DataFrame, k: int = 4) -> DataFrame:
+    """Groups of malls that are alike in footfall, dwell time and weekend trade."""
+    features = ["log_footfall", "avg_dwell", "weekend_ratio"]
+    return cluster_segments(mall_profiles(fact_malls), "mall_id", features, k)
+
+
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     """The features at mean 0 and variance 1. Constant ones are left out: they add no distance."""
     described = "struct(avg({0}), IF(max({0}) > min({0}), stddev_pop({0}), 0))"

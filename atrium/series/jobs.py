@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.operators.autocorrelation import autocorrelation
-from atrium.series import daily, forecast
+from atrium.series import daily, forecast, tenants
 from atrium.sources.tables import load_tables
+from atrium.stores.master import store_attributes
 
 
 def daily_avg_footfall(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -48,6 +49,20 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.seasonal_profile(days, "people_in", ["mall_id"])
 
 
+def tenant_traffic_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weekdays and months are busy for each store and each category."""
+    tables = load_tables(spark, data_dir)
+    days = daily.store_days(tables["fact_stores"])
+    return tenants.tenant_traffic_patterns(days, store_attributes(tables["dim_blocks"]))
+
+
+def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories are rising or fading from week to week, per mall and overall."""
+    tables = load_tables(spark, data_dir)
+    days = daily.store_days(tables["fact_stores"])
+    return tenants.category_trends(days, store_attributes(tables["dim_blocks"]))
+
+
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily entries with their mean over the past week, as a model feature."""
     days = daily.store_days(load_tables(spark, data_dir)["fact_stores"])

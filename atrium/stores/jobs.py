@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atrium.mix.recommendations import recommend_replacements
+from atrium.network.covisits import mall_edges
 from atrium.sources.tables import load_tables, write_table
-from atrium.sources.workspace import Outputs
-from atrium.stores import benchmarks, kpis, master
+from atrium.sources.workspace import Outputs, materialize
+from atrium.stores import benchmarks, explorer, kpis, master
 
 
 def store_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,6 +71,31 @@ def store_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.store_score(kpis.store_table(load_tables(spark, data_dir)))
 
 
+def store_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each store scores as it does, and where it beats or trails its category."""
+    tables = load_tables(spark, data_dir)
+    stores = materialize(kpis.store_table(tables))
+    edges = mall_edges(tables["cross_visits"], stores)
+    return explorer.store_diagnosis(stores, recommend_replacements(stores, edges))
+
+
+def store_explorer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_code: int | None = None
+) -> DataFrame:
+    """Publish the table for looking up any store's blocks, performance and partners.
+
+    With ``store_code``, return that store alone and report its block rows as they were delivered.
+    """
+    tables, outputs = load_tables(spark, data_dir), Outputs(spark, data_dir, out_dir)
+    stores, blocks = materialize(kpis.store_table(tables)), tables["dim_blocks"]
+    rows = explorer.store_explorer(stores, blocks, mall_edges(tables["cross_visits"], stores))
+    rows = write_table(rows, outputs.path("processed", "store_explorer.parquet"))
+    if store_code is not None:
+        rows, blocks = explorer.look_up_store(rows, blocks, store_code)
+        write_table(blocks, outputs.path("reports", f"store_{store_code}_blocks.parquet"))
+    return rows
+
+
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per square metre and cost ratio at every level of the category tree."""
     stores = kpis.stores_with_financials(load_tables(spark, data_dir))

@@ -7,7 +7,7 @@ import pytest
 from atrium.cli import SUBJECTS, available_jobs
 from atrium.definitions import sql_definition
 from atrium.session import run_concurrently
-from tests.support import assert_same_rows, final_plan, run_sql
+from tests.support import assert_same_rows, final_plan, run_sql, written_plans
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -41,7 +41,9 @@ def failures(spark, jobs: list, data_dir: str) -> list[str]:
 
 @pytest.mark.parametrize("subject", list(filter(defined_jobs_of, SUBJECTS)))
 def test_on_a_realistic_portfolio(spark, sample_dir, subject):
-    assert failures(spark, defined_jobs_of(subject), sample_dir) == []
+    with written_plans() as plans:
+        assert failures(spark, defined_jobs_of(subject), sample_dir) == []
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in "".join(plans)]
 
 
 @pytest.mark.parametrize("subject", list(filter(defined_jobs_of, SUBJECTS)))

@@ -43,6 +43,15 @@ def shop(code: int, mall: int, label: str, sales: float, **figures) -> dict:
     return {**basics, "gla": 100.0, "cur_code": "EUR", "sales_r12m": sales, **figures}
 
 
+def optimize(spark, stores: list[dict], areas: list[tuple], mix_rules) -> list:
+    return optimizer.optimize_tenant_mix(
+        store_table(spark, stores),
+        small_table(spark, [], "src bigint, dst bigint, weight bigint"),
+        small_table(spark, areas, "mall_id bigint, total_gla double"),
+        mix_rules,
+    ).collect()
+
+
 def test_removed_stores_cancel_exactly_and_returning_ones_change_nothing(spark, table):
     sales = {1: 0.1, 2: 0.2, 3: 1e9 + 0.7, 4: 0.0}
     shops = [shop(code, 1, "A", amount, total_costs_r12m=1.0) for code, amount in sales.items()]
@@ -137,18 +146,41 @@ def test_the_optimiser_mends_each_kind_of_rule_and_leaves_a_good_mall_alone(spar
         (4, 3, "min_sri", None, 60.0),
     ]
     areas = [(1, 300.0), (2, 2100.0), (3, 200.0), (4, 2100.0)]
-    plan = optimizer.optimize_tenant_mix(
-        store_table(spark, stores),
-        small_table(spark, [], "src bigint, dst bigint, weight bigint"),
-        small_table(spark, areas, "mall_id bigint, total_gla double"),
-        table("mix_rules", limits),
-    ).collect()
+    plan = optimize(spark, stores, areas, table("mix_rules", limits))
     moves = {(r.mall_id, r.store_code, r.decision) for r in plan if r.decision != "keep"}
     assert moves == {(1, 13, "drop"), (1, 41, "add"), (2, 42, "add"), (3, 31, "drop")}
     assert {r.mall_id: r.n_violated_before for r in plan} == {1: 2, 2: 1, 3: 1, 4: 0}
     assert {r.n_violated_after for r in plan} == {0}
 
 
+def test_the_optimiser_fills_every_gap_looks_beyond_merit_and_keeps_to_its_budget(spark, table):
+    sizes = [50.0, 60.0, 10.0, 45.0, 10.0, 35.0, 10.0, 10.0]
+    stores = [
+        # Mall 1 must shrink to 100 m²; its stores are listed by falling merit.
+        *(shop(10 + at, 1, "Toys", gla * (90 - at), gla=gla) for at, gla in enumerate(sizes)),
+        # Mall 2 needs a better rating, which only the worst seller of all can bring.
+        shop(20, 2, "Shoes", 500, sri_score=50.0),
+        shop(21, None, "Shoes", 9000, sri_score=10.0),
+        shop(22, None, "Shoes", 1, sri_score=95.0),
+        # Mall 3 needs a book store, and has room only for the small, weak one.
+        shop(30, 3, "Home", 500, gla=50.0),
+        shop(31, None, "Books", 90_000, gla=900.0),
+        shop(32, None, "Books", 2, gla=20.0),
+        # Mall 4 could better all of its eleven stores, but may make only two changes.
+        *(shop(400 + at, 4, "Food", 100 + at) for at in range(11)),
+        *(shop(500 + at, None, "Food", 50_000 + at) for at in range(11)),
+    ]
+    limits = [(1, 1, "max_gla", None, 100.0), (2, 2, "min_sri", None, 60.0), (3, 3, "min_stores", "Books", 1.0)]
+    plan = optimize(spark, stores, [(2, 200.0), (3, 80.0)], table("mix_rules", limits))
+    assert {(r.store_code, r.decision, r.reason) for r in plan if r.decision != "keep"} == {
+        *((code, "drop", "no_room") for code in (11, 13, 15)),
+        (22, "add", "min_sri"),
+        (32, "add", "min_stores"),
+        (400, "drop", "upgrade"),
+        (510, "add", "upgrade"),
+    }
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
 def test_optimised_mixes_are_never_worse_and_violate_what_they_report(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -172,9 +204,16 @@ def test_optimised_mixes_are_never_worse_and_violate_what_they_report(spark, req
     assert all(r.n_violated_after == violated.get(r.mall_id, 0) for r in rows)
 
 
-def test_optimised_mixes_do_better_on_the_goals_in_the_typical_mall(spark, sample_dir):
-    changes = optimizer.as_mix_changes(jobs.optimize_tenant_mix(spark, sample_dir))
-    stores = kpis.store_table(load_tables(spark, sample_dir))
-    effects = scenarios.compare_mixes(stores, changes.checkpoint()).toPandas()
-    gains = (effects.value_after - effects.value_before).groupby(effects.metric).median()
+def test_optimised_mixes_do_better_on_the_goals_in_the_typical_mall(spark, sample_dir, tmp_path):
+    impact = jobs.optimized_mix_impact(spark, sample_dir, str(tmp_path)).toPandas()
+    changed = impact.n_added + impact.n_dropped > 0
+    gains = (impact.value_after - impact.value_before)[changed].groupby(impact.metric).median()
     assert (gains[["sales", "visits", "sri", "diversity"]] > 0).all() and gains["ocr"] < 0, gains
+
+    tables, sheet = load_tables(spark, sample_dir), load_tables(spark, tmp_path / "processed")
+    stores = kpis.stores_with_ratings(tables)
+    checks = rules.scenario_constraints(stores, tables["mix_rules"], sheet["mix_changes"])
+    mended = {row.mall_id for row in checks.collect() if row.n_mended > row.n_broken}
+    assert set(impact.mall_id[impact.effect == "worse"]) <= mended
+    assert set(impact.effect[~changed]) == {"same"}
+    assert len(impact) == 6 * stores.select("mall_id").dropna().distinct().count()
