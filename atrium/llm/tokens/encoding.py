@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Sequence
 
 from tokenizers import Tokenizer
@@ -19,13 +21,24 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _WORD_SPLITTERS = (
-    {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
+    _BYTE_LEVEL,
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
     {"type": "WhitespaceSplit"},
 )
 
+# A word of Latin-1 letters in UTF-8, grouped as the byte-level pre-tokenizer splits it.
+_LETTER = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])"
+_MARK = rb"[!-&(-/:-@\[-`{-~]"
+_PLAIN_WORD = re.compile(rb"(\n?)( ?%b+)(%b*)" % (_LETTER, _MARK))
+_WITHIN_PLAIN_WORD = re.compile(rb"%b*%b*" % (_LETTER, _MARK))
+
+# Byte-level vocabularies spell each invisible byte as a character from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+
 
 class Vocabulary:
     """A tokenizer without truncation or padding, and where texts can be cut without harm."""
@@ -36,7 +49,9 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._encodes_words_apart = _encodes_words_apart(json.loads(definition))
+        parsed = json.loads(definition)
+        self._encodes_words_apart = _encodes_words_apart(parsed)
+        self.splits_plain_words = self._encodes_words_apart and _splits_plain_words(parsed)
 
     def cut(self, texts: Sequence[bytes]) -> Words:
         """Parts whose encodings add up to those of the texts: words if that is known to be safe."""
@@ -55,9 +70,32 @@ class Encoder:
         return self._cache.lookup(words).joined(words.offsets)
 
     def _encode_new(self, words: list[bytes]) -> Ragged:
-        strings = [word.decode(errors="replace") for word in words]
-        encodings = self._vocabulary.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return Ragged.of([encoding.ids for encoding in encodings])
+        """Plain words go straight to the library's merges, which halves their cost."""
+        tokenizer = self._vocabulary.tokenizer
+        merge, merged = tokenizer.model.tokenize, {b"": []}
+
+        def ids_of(word: bytes) -> list[int]:
+            plain = self._vocabulary.splits_plain_words and _PLAIN_WORD.fullmatch(word)
+            if not plain:
+                return tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            ids = []
+            for part in plain.groups():
+                if part not in merged:
+                    spelled, _ = codecs.charmap_decode(part, "strict", _BYTE_SPELLING)
+                    merged[part] = [token.id for token in merge(spelled)]
+                ids += merged[part]
+            return ids
+
+        return Ragged.of([ids_of(word) for word in words])
+
+
+def _splits_plain_words(definition: dict) -> bool:
+    added = (token["content"].encode() for token in definition["added_tokens"])
+    return (
+        definition["normalizer"] is None
+        and _BYTE_LEVEL.items() <= definition["pre_tokenizer"].items()
+        and not any(map(_WITHIN_PLAIN_WORD.fullmatch, added))
+    )
 
 
 def _encodes_words_apart(definition: dict) -> bool:
