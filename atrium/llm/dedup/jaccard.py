@@ -1,4 +1,4 @@
-"""A self-join on the Jaccard similarity of word shingles, through an LSH forest (Bawa et al., 2005).
+"""A self-join on the Jaccard similarity of word shingles, by an LSH forest (Bawa et al., 2005).
 
 Words are the runs between ASCII white space, with A-Z lower-cased. A text with fewer words than a
 shingle is one shingle, so null, empty and blank texts are copies of one another and of nothing
@@ -148,7 +148,9 @@ def _search(
         crowded = store(sets.join(leaves.select("node").distinct(), "node", "left_semi"))
         wanted = join_by_size(texts, F.col("row"), crowded.select("first", "node"), "inner")
         distinct = wanted.select("node", "text").dropDuplicates(["node"])
-        shingles = store(map_texts(distinct, "text", shingle, "shingles array<bigint>").drop("text"))
+        shingles = store(
+            map_texts(distinct, "text", shingle, "shingles array<bigint>").drop("text")
+        )
 
         found: list[DataFrame] = []
         depth, searched = DEPTH, None
@@ -181,12 +183,14 @@ def _crowded_leaves(sets: DataFrame, shortest: int) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame, depth: int) -> DataFrame:
-    """Each set's ``side`` in the tiles, named by ``prefix`` and ``cell``, of the nodes at a depth."""
+    """Each set's ``side`` in the tiles at a depth, which ``prefix`` and ``cell`` name."""
     below = leaves.where(F.col("depth") >= depth).select(
         F.shiftright("path", 8 * (DEPTH - depth)).alias("prefix"), "node", "n_shingles"
     )
     load = f"greatest(count(*) / {BLOCK_SETS}, sum(n_shingles) / {BLOCK_SHINGLES})"
-    sized = below.groupBy("prefix").agg(F.expr("count(*) AS n"), F.expr(f"ceil({load}) AS n_blocks"))
+    sized = below.groupBy("prefix").agg(
+        F.expr("count(*) AS n"), F.expr(f"ceil({load}) AS n_blocks")
+    )
     placed = lookup_join(below, sized.where("n > 1"), ["prefix"], "inner").selectExpr(
         "*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
     )
@@ -237,7 +241,7 @@ def _weakest_links(found: list[DataFrame]) -> dict[float, int]:
 
 
 def _classes(search: _Search) -> DataFrame:
-    """Per ``fingerprint``: its ``first`` row, its class's ``leader``, and the counts of documents."""
+    """Per ``fingerprint``: its ``first`` row, its class's ``leader``, and document counts."""
     stars = search.links.where("node <> reached").selectExpr("node AS src", "reached AS dst")
     similar = search.links.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
     sets = search.sets.select("node", "fingerprint", "first", "n_copies")

@@ -74,10 +74,11 @@ class Tile:
         if not linked.any():
             return
         left, right = self.left[linked], self.right[linked]
-        order = np.argsort(np.append(left, right).astype(np.min_scalar_type(len(self.rows))), kind="stable")
+        ends = np.append(left, right).astype(np.min_scalar_type(len(self.rows)))
+        order = np.argsort(ends, kind="stable")
         partners = np.append(right, left)[order]
         similarity = np.tile((common / union)[linked], 2)[order]
-        degrees = np.bincount(np.append(left, right))
+        degrees = np.bincount(ends)
         members, offsets = np.flatnonzero(degrees), offsets_of(degrees[degrees > 0])
 
         sets, copies = self.rows["node"].to_numpy(), self.rows["n_copies"].to_numpy()

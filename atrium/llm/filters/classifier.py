@@ -38,7 +38,9 @@ def fit_quality_model(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
     )
-    labelled = docs.select(doc_id, F.col(quoted(text)).alias("text")).join(F.broadcast(chosen), "id")
+    labelled = docs.select(doc_id, F.col(quoted(text)).alias("text")).join(
+        F.broadcast(chosen), "id"
+    )
     examples = (
         map_texts(labelled, "text", _signal_lists, "signals array<float>")
         .select(F.xxhash64("id").alias("draw"), "signals", "label")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
-from atrium.llm.arrays import Ragged, covered, lengths_of, offsets_of, owners_of
+from atrium.llm.arrays import Ragged, covered, lengths_of, owners_of
 from atrium.llm.filters.wu_manber import WuManber
 from atrium.llm.tasks import map_texts, per_worker, text_bytes, unused_name
 from atrium.operators.ordering import running_totals
@@ -85,7 +85,9 @@ class _Passages:
         ]
         passages = Ragged.of(own).values
         sources = np.repeat(items.indices.fill_null(-1).to_numpy(), lengths_of(own))
-        self._sources = _distinct_per_row(passages[sources >= 0], sources[sources >= 0], len(numbers))
+        self._sources = _distinct_per_row(
+            passages[sources >= 0], sources[sources >= 0], len(numbers)
+        )
         self._names = items.dictionary
         self._matcher = WuManber(list(numbers))
 

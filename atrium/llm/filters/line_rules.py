@@ -65,7 +65,7 @@ def apply_quality_rules(
 
     measured = measure_texts(docs.drop("n_removed_words").withColumn(key, identity), text)
     lines = f"split({quoted(text)}, '\\n')"
-    others = f"array_except(sequence(0, size({lines}) - 1), {numbers})"
+    others = f"array_except(sequence(0, size(lines) - 1), {numbers})"
     rest = f"transform(array({lines}), lines -> transform({others}, number -> lines[number]))[0]"
     cleaned = lookup_join(measured, removals, [key]).withColumns(
         {
@@ -114,7 +114,9 @@ def _boilerplate(docs: DataFrame, limits: Limits) -> DataFrame:
             F.least(at_least, F.lit(limits.max_line_documents)).alias("allowed")
         )
         counts = (
-            distinct.select("document.host", F.explode(F.array_distinct("lines.line")).alias("line"))
+            distinct.select(
+                "document.host", F.explode(F.array_distinct("lines.line")).alias("line")
+            )
             .groupBy("host", "line")
             .count()
             .where(F.col("count") > min(limits.min_line_documents, limits.max_line_documents))

@@ -140,5 +140,12 @@ def language_model_scores(
     model, scores = fit_and_score(docs, fold(7) == 2, ranks)
     train_tokens = F.lit(model.counts.n_tokens).cast("bigint").alias("train_tokens")
     return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords"
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        train_tokens,
+        "base_score",
+        "score",
+        "n_subwords",
     )

@@ -22,7 +22,7 @@ _SCORE_LIMIT = 30
 
 @dataclass(frozen=True)
 class Shape:
-    """A window scores ``stride`` ids, and starts with ``overlap`` ids that an earlier one scored."""
+    """A window scores ``stride`` ids, after ``overlap`` ids that an earlier one scored."""
 
     width: int = 8
     hidden: int = 16

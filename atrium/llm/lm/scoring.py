@@ -92,7 +92,9 @@ def _score(corpus: DataFrame, model: LanguageModel, id_column: str) -> DataFrame
     )
     id_bytes = np.dtype(attention.stored_as).itemsize
     sized = corpus.withColumn("n_subwords", F.expr(f"length(ids) div {id_bytes} + 1"))
-    scored = map_texts(sized, "ids", lambda ids: [attention.log10_probabilities(ids)], "score double")
+    scored = map_texts(
+        sized, "ids", lambda ids: [attention.log10_probabilities(ids)], "score double"
+    )
 
     n_tokens = F.col("n_words") + 1
     numerators = F.col("common_sum") + F.col("rare_sum") + math.log10(counts.n_documents + 1)

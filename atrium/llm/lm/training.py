@@ -55,7 +55,9 @@ class SubwordModel:
         return sums(np.concatenate(scores), windows.offsets * self.shape.stride) / np.log(10)
 
 
-def train(corpus: DataFrame, subwords: Sequence[bytes], shape: Shape, seed: int = 0) -> SubwordModel:
+def train(
+    corpus: DataFrame, subwords: Sequence[bytes], shape: Shape, seed: int = 0
+) -> SubwordModel:
     """Take one pass of gradient steps over all ``ids`` of a stored corpus, ``phase`` by phase.
 
     In a phase, every task trains a copy of the model on its own documents. Spark then sums the

@@ -37,7 +37,9 @@ _WITHIN_PLAIN_WORD = re.compile(rb"%b*%b*" % (_LETTER, _MARK))
 
 # Byte-level vocabularies spell each invisible byte as a character from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+_BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256)
+)
 
 
 class Vocabulary:
@@ -100,7 +102,9 @@ def _splits_plain_words(definition: dict) -> bool:
 
 def _encodes_words_apart(definition: dict) -> bool:
     def steps(section: str, members: str) -> list[dict]:
-        return definition[section].get(members, [definition[section]]) if definition[section] else []
+        return (
+            definition[section].get(members, [definition[section]]) if definition[section] else []
+        )
 
     def is_one_of(step: dict, known: Sequence[dict]) -> bool:
         return any(all(step.get(key) == value for key, value in one.items()) for one in known)

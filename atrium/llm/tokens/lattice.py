@@ -52,7 +52,9 @@ class Lattice:
         if spec.model_type not in (spec.BPE, spec.UNIGRAM) or any(
             piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces
         ):
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError(
+                "Only unigram and BPE models without user-defined pieces are supported"
+            )
 
         self.size = len(proto.pieces)
         self._spellings = [piece.piece.replace(SPACE_MARK, " ") for piece in proto.pieces]
@@ -113,7 +115,9 @@ class Lattice:
         score, last = np.full(len(codes), -np.inf), np.full(len(codes), START)
         score[origins[:-1]], last[origins[:-1]] = 0, entries
 
-        starts, pieces = map(np.concatenate, zip(*self._steps(codes, ranges(origins[:-1], n_starts))))
+        starts, pieces = map(
+            np.concatenate, zip(*self._steps(codes, ranges(origins[:-1], n_starts)))
+        )
         depths = (np.arange(len(codes)) - np.repeat(origins[:-1], np.diff(origins)))[starts]
         order = np.argsort(depths.astype(np.min_scalar_type(n_starts.max())), kind="stable")
         for steps in Ragged(order, offsets_of(np.bincount(depths))).rows():
@@ -135,7 +139,9 @@ class Lattice:
         elif len(unknown):
             distinct, places = np.unique(steps, return_inverse=True)
             spelled = [
-                [step] if step < self.size else [self._byte_ids[b] for b in self._spell(step).encode()]
+                [step]
+                if step < self.size
+                else [self._byte_ids[b] for b in self._spell(step).encode()]
                 for step in distinct.tolist()
             ]
             return Ragged.of(spelled).take(places).joined(offsets)

@@ -51,7 +51,7 @@ def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of ``pack``. Every 8 ids start on a byte, ``bits`` bytes apart."""
     n_groups = (count + 7) // 8
     padded = packed + bytes(bits + 8)
-    ids = np.empty((n_groups, 8), np.int32)
+    ids = np.empty((n_groups, 8), "<i4")
     for place in range(8):
         byte, shift = divmod(place * bits, 8)
         ids[:, place] = np.ndarray(n_groups, "<u8", padded, byte, (bits,)) >> shift & (2**bits - 1)
@@ -98,11 +98,13 @@ class Shard:
         self.bits, self.block_size, n_blocks, n_docs, _ = struct.unpack(_FOOTER, footer)
         sections = np.cumsum([n_blocks + 1, n_blocks, n_docs, n_docs, n_docs + 1]).tolist()
         tables = np.frombuffer(file.read_at(8 * sections[-1], end - 8 * sections[-1]), "<i8")
-        self._offsets, self._checksums, names, missing, self.bounds = np.split(tables, sections[:-1])
+        self._offsets, self._checksums, names, missing, self.bounds = np.split(
+            tables, sections[:-1]
+        )
         self.doc_ids = pa.array(names, mask=missing.astype(bool))
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        """The ids at positions ``start`` to ``stop``, from one range read of the blocks they touch."""
+        """The ids at positions ``start`` to ``stop``, from one range read of their blocks."""
         if not 0 <= start <= stop <= self.bounds[-1]:
             raise IndexError(f"Positions {start} to {stop} are not among {self.bounds[-1]} ids")
         first, end = start // self.block_size, -(-stop // self.block_size)

@@ -108,7 +108,9 @@ def read_token_shards(
     folder = qualified(spark, path)
     shards = read_manifest(spark, folder)
     if id_range:
-        shards = shards.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
+        shards = shards.where(
+            (F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1])
+        )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for name, start in python_rows(batches):
@@ -118,8 +120,9 @@ def read_token_shards(
                 names, bounds = shard.doc_ids[low:high], shard.bounds[low : high + 1]
                 for part in portions(np.diff(bounds), _IDS_AT_ONCE):
                     own = bounds[part.start : part.stop + 1]
-                    ids = Ragged(shard.read(own[0], own[-1]).astype("<i4", copy=False), own - own[0])
-                    yield names[part], start + own[:-1], ids.as_bytes() if as_bytes else ids.as_lists()
+                    ids = Ragged(shard.read(own[0], own[-1]), own - own[0])
+                    column = ids.as_bytes() if as_bytes else ids.as_lists()
+                    yield names[part], start + own[:-1], column
 
     returns = f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}"
     return map_batches(spread_by(shards.select("file", "start"), "start"), read, returns)

@@ -70,7 +70,8 @@ def write_archive(
 
     rows = pages.select(
         F.struct(
-            F.col(quoted(id_column)).cast("bigint").alias("page_id"), F.col(quoted(url)).alias("url")
+            F.col(quoted(id_column)).cast("bigint").alias("page_id"),
+            F.col(quoted(url)).alias("url"),
         ).alias("page"),
         F.sha1(text_bytes(html)).alias("digest"),
         F.length(text_bytes(html)).alias("size"),
@@ -149,7 +150,9 @@ def _index_lines(captures: DataFrame, moment: datetime) -> DataFrame:
         captures.where(F.col("record_type") == kind) for kind in ("response", "revisit")
     )
     revisited = responses.join(revisits.select("digest").distinct(), "digest", "left_semi")
-    places = revisited.groupBy("digest").agg(F.expr("min(struct(file, offset, length)) AS original"))
+    places = revisited.groupBy("digest").agg(
+        F.expr("min(struct(file, offset, length)) AS original")
+    )
     entries = lookup_join(revisits, places, ["digest"]).unionByName(responses, True)
     details = F.to_json(F.struct(*entries.drop("key").columns), {"ignoreNullFields": "true"})
     line = F.concat_ws(" ", "key", F.lit(moment.strftime("%Y%m%d%H%M%S")), details)

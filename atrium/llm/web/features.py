@@ -98,7 +98,9 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     share = _ratio(chars, chars[root])
     link_density = _ratio(forest.subtree_sum(own_links), chars)
     stops = forest.subtree_sum([text.count(".") + text.count(",") for text in texts])
-    cues = forest.subtree_sum([0 < len(t) < 300 and bool(_SMALL_PRINT.search(t.lower())) for t in texts])
+    cues = forest.subtree_sum(
+        [0 < len(t) < 300 and bool(_SMALL_PRINT.search(t.lower())) for t in texts]
+    )
     n_tags = forest.subtree_sum(forest.column("n_inline") + ~is_run)
     n_controls = forest.subtree_sum(forest.column("n_controls"))
     has_title = forest.subtree_sum(is_title) > 0
@@ -106,7 +108,9 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     n_named_content = forest.subtree_sum(is_named_content)
 
     # A name like "has-sidebar" on a wrapper around the title and most of the text says nothing.
-    is_wrapper = has_title & (n_runs > 1) & (share > np.where(hints & HINT_BITS["header"], 0.8, 0.4))
+    is_wrapper = has_title & (n_runs > 1) & (
+        share > np.where(hints & HINT_BITS["header"], 0.8, 0.4)
+    )
     is_aside = (hints & ~CONTENT > 0) & ~is_wrapper
     aside, content = forest.nearest(is_aside), forest.nearest(is_named_content)
     in_aside = aside != root
@@ -133,7 +137,10 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         *(chars, share, link_density, n_runs, n_controls, has_title, n_named_content > 0),
         *(_ratio(chars, n_runs), _ratio(chars, n_tags), _ratio(stops, chars), _ratio(cues, n_runs)),
         # The names on it and above it.
-        *(forest.path_sum((hints & bit > 0) & (is_aside | (bit == CONTENT))) for bit in HINT_BITS.values()),
+        *(
+            forest.path_sum((hints & bit > 0) & (is_aside | (bit == CONTENT)))
+            for bit in HINT_BITS.values()
+        ),
         *(is_aside, is_named_content, in_aside, aside >= content),
         *(np.where(in_aside, values[aside], -1) for values in (share, has_title, link_density)),
         *(np.where(content != root, values[content], -1) for values in (share, has_title)),

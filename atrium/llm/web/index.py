@@ -37,7 +37,9 @@ def write_index(lines: DataFrame, folder: str, block_lines: int, shard_lines: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for load in file_loads(((1, row) for row in python_rows(batches)), shard_lines):
             name = unique_name("cdxj.gz")
-            first, last = _write_shard(f"{folder}/index", name, (row[0] for row in load), block_lines)
+            first, last = _write_shard(
+                f"{folder}/index", name, (row[0] for row in load), block_lines
+            )
             yield [[name], [first], [last]]
 
     ordered = lines.toDF("line").repartitionByRange("line").sortWithinPartitions("line")

@@ -56,7 +56,9 @@ def fit_extractor(
             rows = Ragged(features.ravel(), np.arange(len(filled) + 1) * features.shape[1])
             yield [rows.as_bytes(), forest.subtree_sum(is_main)[filled] > 0]
 
-    nodes = map_batches(labelled.select(text_bytes(html)), examples, "features binary, label boolean")
+    nodes = map_batches(
+        labelled.select(text_bytes(html)), examples, "features binary, label boolean"
+    )
     sample = nodes.orderBy(F.xxhash64("features"), "label").limit(max_nodes).toArrow()
     width = node_features(_parse([b""]))[1].shape[1]
     rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, width)
@@ -64,12 +66,14 @@ def fit_extractor(
 
 
 def layout_examples(spark: SparkSession, n_pages: int = 2000) -> DataFrame:
-    """Labelled ``html`` in the common layouts, to fit an extractor without marking pages by hand."""
+    """Labelled ``html`` in the common layouts, for want of pages marked by hand."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return ([list(map(training_page, batch["id"].to_pylist()))] for batch in batches)
 
-    return map_batches(spark.range(n_pages, numPartitions=-(-n_pages // 500)), compose, "html string")
+    return map_batches(
+        spark.range(n_pages, numPartitions=-(-n_pages // 500)), compose, "html string"
+    )
 
 
 def choose_nodes(parents: Sequence[int], logits: Sequence[float]) -> list[bool]:
@@ -103,7 +107,9 @@ def _parse(pages: list[bytes]) -> Forest:
 def _blocks(nodes: list[Node], logits: np.ndarray) -> list[str]:
     """The kept text by block. Nodes without a logit are empty or white space, and have no say."""
     is_blank = np.isnan(logits)
-    kept = choose_nodes([node.parent for node in nodes], np.where(is_blank, -np.inf, logits).tolist())
+    kept = choose_nodes(
+        [node.parent for node in nodes], np.where(is_blank, -np.inf, logits).tolist()
+    )
     runs = (node for node in compress(nodes, is_blank | kept) if not node.tag)
     lines = groupby(runs, attrgetter("line"))
     texts = ("".join(part for run in line for part in run.parts).split() for _, line in lines)

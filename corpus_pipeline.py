@@ -77,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame, *needed: str, carry_text: bool = True) -> DataFrame:
-    """The ``needed`` columns, and the row as one ``document`` that no operator's column replaces."""
+    """The ``needed`` columns, and the row as one ``document`` that no operator alters."""
     carried = (quoted(name) for name in docs.columns if carry_text or name != "text")
     return docs.select(F.struct(*carried).alias("document"), *needed)
 

@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, junk, prose, write_corpus
 
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory) -> str:
-    """Odd texts, copies, shared lines, benchmark passages, and nulls in every column but the ids."""
+    """Odd texts, copies, shared lines, benchmark passages, and nulls in all but the ids."""
     texts = [
         *ODD_TEXTS,
         *(f"{prose(seed, 4 * seed)}\nPage {seed} of  THE Archive\n" for seed in range(10, 40)),
@@ -25,8 +25,12 @@ def awkward_corpus(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("awkward"),
         documents=[(at, text, None, sources[at % 3], None) for at, text in enumerate(texts)],
         labels=[(at, None if at % 9 == 0 else int(not 45 <= at < 60)) for at in range(15, 80)],
-        benchmark=[(9, prose(900, 30)), (10, prose(900, 12)), (11, "short item"), (12, None), (13, "?")],
-        pages=[(at, f"http://example.org/{at % 4}" if at % 5 else None, h) for at, h in enumerate(html)],
+        benchmark=[
+            (9, prose(900, 30)), (10, prose(900, 12)), (11, "short item"), (12, None), (13, "?")
+        ],
+        pages=[
+            (at, f"http://example.org/{at % 4}" if at % 5 else None, h) for at, h in enumerate(html)
+        ],
     )
 
 

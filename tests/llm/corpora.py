@@ -6,7 +6,6 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,13 @@ from atrium.sources.tables import small_table
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
@@ -31,10 +36,10 @@ ODD_TEXTS = [
     "  two  Spaces   and\ttabs\n\nand lines \n ",
     "nul\0inside \0 and at the end\0",
     "It's we'll THEY'RE 1234567890 3.14",
-    "naïve café é ́x ΟΔΟΣ İstanbul ß ﬁ",
-    "no  break  em　\nwide\u0085 next᠎ x\x1c y",
+    "naïve café e\u0301 \u0301x ΟΔΟΣ İstanbul ß ﬁ",
+    "no\u00a0 break\u2003 em\u3000\nwide\u0085 next\u180e x\x1c y",
     "漢字かな交じり文には空白がない" * 9,
-    "🙂👩‍👩‍👧 ☃ 𝔘𝔫𝔦",
+    "🙂👩\u200d👩\u200d👧 ☃ 𝔘𝔫𝔦",
     "<|endoftext|> before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> <s> </s> <unk> <0x41>",
     "x" * 23 + " " + "x" * 24 + " " + "x" * 25 + " " + "x" * 24 + "y",
     "a" * 700 + " " * 90 + "=" * 300,
@@ -90,12 +95,3 @@ def column_by_id(data_dir: str, table: str, column: str) -> dict:
     """A column of a stored table by the table's first column."""
     stored = pq.read_table(f"{data_dir}/{table}.parquet")
     return dict(zip(stored.column(0).to_pylist(), stored[column].to_pylist()))
-
-
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB statement over a folder's corpus tables."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()

@@ -34,7 +34,11 @@ def test_pair_tables_learn_what_single_features_cannot():
 def test_quality_is_predicted_on_held_out_documents_without_a_shuffle(spark, sample_dir):
     labels = column_by_id(sample_dir, "labels", "quality")
     scores = jobs.quality_scores(spark, sample_dir)
-    judged = [r.predicted == labels[r.doc_id] for r in scores.collect() if r.held_out and r.doc_id in labels]
+    judged = [
+        r.predicted == labels[r.doc_id]
+        for r in scores.collect()
+        if r.held_out and r.doc_id in labels
+    ]
     assert len(judged) > 100 and np.mean(judged) > 0.97
     assert "Exchange" not in final_plan(scores)
 
@@ -45,7 +49,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     first = jobs.quality_scores(spark, write_corpus(tmp_path / "a", documents=docs, labels=true))
     held_out = by_key(first, "doc_id", "held_out")
     flipped = [(at, label ^ held_out[at]) for at, label in true]
-    second = jobs.quality_scores(spark, write_corpus(tmp_path / "b", documents=docs, labels=flipped))
+    second = jobs.quality_scores(
+        spark, write_corpus(tmp_path / "b", documents=docs, labels=flipped)
+    )
     assert any(held_out.values()) and rows_of(first) == rows_of(second)
 
 
@@ -68,7 +74,9 @@ def test_a_bounded_fit_ignores_row_order_and_scores_every_odd_text(spark):
 def test_text_counts_worked_by_hand(spark):
     text = "a b c d e\n \na b c d e\né|<  #\n \nx x x x x x"
     counted = measure_texts(documents(spark, [text, None, "x x x x x"])).drop("text")
-    assert sorted(rows_of(counted)) == [(0, 18, 20, 3, 1, 16), (1, 0, 0, 0, 0, 0), (2, 5, 5, 0, 0, 0)]
+    assert sorted(rows_of(counted)) == [
+        (0, 18, 20, 3, 1, 16), (1, 0, 0, 0, 0, 0), (2, 5, 5, 0, 0, 0)
+    ]
 
 
 def test_lines_go_only_above_the_limit_of_their_own_host(spark, as_if_large):
@@ -100,7 +108,9 @@ def test_a_document_may_lose_half_its_words_but_no_more(spark):
     texts = [f"{prose(0, 20)}\n{prose(seed, size)}" for seed, size in enumerate((19, 20, 21), 1)]
     docs = documents(spark, texts).selectExpr("*", "'host' AS source")
     limits = Limits(line_share=1, max_line_documents=2)
-    assert by_key(apply_quality_rules(docs, limits), "doc_id", "depleted") == {0: True, 1: False, 2: False}
+    assert by_key(apply_quality_rules(docs, limits), "doc_id", "depleted") == {
+        0: True, 1: False, 2: False
+    }
 
 
 @given(st.data())
@@ -108,7 +118,9 @@ def test_a_document_may_lose_half_its_words_but_no_more(spark):
 def test_wu_manber_finds_what_a_naive_search_finds(data):
     atoms = st.sampled_from([b"a", b"b", b"\0", b"abab" * 8, b"c" * 300])
     buffer = b"".join(data.draw(st.lists(atoms, max_size=60)))
-    spans = data.draw(st.lists(st.tuples(st.integers(0, len(buffer)), st.integers(1, 70)), max_size=8))
+    spans = data.draw(
+        st.lists(st.tuples(st.integers(0, len(buffer)), st.integers(1, 70)), max_size=8)
+    )
     patterns = [(buffer + b"\0\0b")[start : start + size] for start, size in spans]
     patterns += [b"\0" + pattern for pattern in patterns]
     expected = [
@@ -122,7 +134,15 @@ def test_wu_manber_finds_what_a_naive_search_finds(data):
 
 @pytest.mark.parametrize("max_benchmark_bytes", [1 << 20, 200])
 def test_passages_worked_by_hand_in_one_share_or_several(spark, max_benchmark_bytes):
-    items = [(9, "a b c d"), (10, "B, C; D!"), (10, "b c d"), (2, "Émile"), (None, "x y"), (4, None), (5, "--")]
+    items = [
+        (9, "a b c d"),
+        (10, "B, C; D!"),
+        (10, "b c d"),
+        (2, "Émile"),
+        (None, "x y"),
+        (4, None),
+        (5, "--"),
+    ]
     texts = ["z A-b_c  d z b c", "a b", "c d", "ab c d", "Émile émile Émile", "x y", None, ""]
     benchmark = small_table(spark, items, "item_id bigint, text string")
     found = find_contamination(documents(spark, texts), benchmark, 3, max_benchmark_bytes)

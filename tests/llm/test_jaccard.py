@@ -50,16 +50,22 @@ def planted() -> dict[int, str | None]:
     return dict(enumerate(texts))
 
 
-def test_classes_and_link_counts_with_crowded_nodes_cut_into_tiles(spark, as_if_large, planted, monkeypatch):
+def test_classes_and_link_counts_with_crowded_nodes_cut_into_tiles(
+    spark, as_if_large, planted, monkeypatch
+):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 12)
     monkeypatch.setattr("atrium.llm.tasks.MAX_BROADCAST_KEYS", 0)
-    assert_same_rows(jaccard.similarity_classes(documents(spark, planted.values())), classes(planted))
+    assert_same_rows(
+        jaccard.similarity_classes(documents(spark, planted.values())), classes(planted)
+    )
 
 
 def test_shortening_the_prefix_recovers_every_link_once(spark, planted, caplog):
     distinct = dict(enumerate({shingles(text): text for text in planted.values()}.values()))
     with caplog.at_level(logging.INFO, jaccard.log.name):
-        pairs = jaccard.similar_pairs(documents(spark, distinct.values()), ForestSettings(n_trees=16))
+        pairs = jaccard.similar_pairs(
+            documents(spark, distinct.values()), ForestSettings(n_trees=16)
+        )
     assert_same_rows(pairs, all_links(distinct))
     searched = [record.args[0] for record in caplog.records if record.name == jaccard.log.name]
     assert searched[0] == DEPTH > searched[-1]
@@ -72,7 +78,9 @@ def test_a_corpus_is_joined_as_by_brute_force(spark, sample_dir):
 
 def test_one_row_of_a_class_stays_whatever_the_ids(spark):
     long, other, third = prose(0, 150_000), prose(1), prose(2)
-    rows = [(None, long), (7, long), *[(5, edited(long, 0, 9))] * 2, (5, other), *[(None, third)] * 2]
+    rows = [
+        (None, long), (7, long), *[(5, edited(long, 0, 9))] * 2, (5, other), *[(None, third)] * 2
+    ]
     kept = jaccard.drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string"))
     assert_same_rows(kept, [rows[2], rows[4], rows[5]])
 
@@ -80,7 +88,8 @@ def test_one_row_of_a_class_stays_whatever_the_ids(spark):
 def test_paths_meet_as_often_as_the_recall_estimate_assumes():
     words = [prose(seed, 94, 94).encode().split() for seed in range(300)]
     left, right = (
-        forest_paths(shingle_sets([b" ".join(own[:size]) for own in words], 5), 40) for size in (76, 94)
+        forest_paths(shingle_sets([b" ".join(own[:size]) for own in words], 5), 40)
+        for size in (76, 94)
     )
     for depth in (1, 4, DEPTH):
         met = (prefixes(left, depth) == prefixes(right, depth)).mean()

@@ -23,8 +23,8 @@ from atrium.llm.web.archive import find_captures, read_captures, write_archive
 from atrium.llm.web.main_text import extract_main_text, fit_extractor, layout_examples
 from atrium.session import run_concurrently
 from atrium.sources.tables import small_table
-from tests.llm.corpora import edited, junk, prose, run_sql, write_corpus
-from tests.support import assert_same_rows
+from tests.llm.corpora import edited, junk, prose, write_corpus
+from tests.support import assert_same_rows, run_sql
 
 JOBS = available_jobs(["llm"])
 
@@ -40,7 +40,9 @@ CLASHING = (
 def odd_rows(spark):
     """Null and repeated ids, repeated rows, and extra columns."""
     rows = [(1, prose(1), "a"), (1, prose(1), "a"), (1, prose(2), None), (None, prose(3), "a")]
-    docs = small_table(spark, [*rows, (None, None, None)], "doc_id bigint, text string, source string")
+    docs = small_table(
+        spark, [*rows, (None, None, None)], "doc_id bigint, text string, source string"
+    )
     return docs.withColumns({name: F.lit("mine") for name in CLASHING})
 
 
@@ -68,7 +70,9 @@ def test_every_operator_answers_each_odd_row(spark, odd_rows, awkward_corpus, tm
         return read_token_shards(spark, f"{tmp_path}/shards")
 
     def archive():
-        write_archive(docs, path := f"{tmp_path}/warc", id_column="doc_id", url="source", html="text")
+        write_archive(
+            docs, path := f"{tmp_path}/warc", id_column="doc_id", url="source", html="text"
+        )
         return read_captures(find_captures(docs, path, url="source"), path)
 
     operators = [

@@ -113,7 +113,9 @@ def test_attention_learns_a_dependency_beyond_the_previous_token(spark):
     def text(phrases: tuple[str, ...]) -> str:
         return " ".join(pick.choices(phrases, k=2000))
 
-    right, crossed = ("cat and then mouse", "dog and then bone"), ("cat and then bone", "dog and then mouse")
+    right, crossed = ("cat and then mouse", "dog and then bone"), (
+        "cat and then bone", "dog and then mouse"
+    )
     training = documents(spark, [text(right) for _ in range(200)]).coalesce(1)
     model, _ = fit_and_score(training, F.lit(False), tokenizer_file(RANKS))
     unseen = score_documents(documents(spark, [text(right), text(crossed)]), model)

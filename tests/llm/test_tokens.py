@@ -33,7 +33,9 @@ from tests.support import by_key, rows_of
 
 BYTE_BPE, WORD_BPE, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-atoms = [" ", "  ", "\n", " ", " ", "'s", "the", "ing", "é", "1", "!", "▁", "<|endoftext|>"]
+atoms = [
+    " ", "  ", "\n", "\u00a0", "\u2009", "'s", "the", "ing", "é", "1", "!", "▁", "<|endoftext|>"
+]
 tricky_text = st.lists(st.sampled_from(atoms) | st.text(max_size=3), max_size=40).map("".join)
 
 
@@ -175,7 +177,9 @@ def test_the_scan_reproduces_a_unigram_model_with_pieces_across_words():
     lattice, processor = Lattice(model), SentencePieceProcessor(model_proto=model)
     for _ in range(60):
         text = "".join(pick.choices("aaabbb ??", k=pick.randint(0, 90)))
-        found, expected = encode_in_chunks(lattice, text, pick.randint(6, 20)), processor.encode(text)
+        found, expected = encode_in_chunks(
+            lattice, text, pick.randint(6, 20)
+        ), processor.encode(text)
         # Paths with the same pieces in another order tie.
         assert sorted(found) == sorted(expected)
         assert processor.decode(found) == processor.decode(expected)
@@ -184,7 +188,9 @@ def test_the_scan_reproduces_a_unigram_model_with_pieces_across_words():
 @pytest.mark.parametrize("n_matrices", [1, 2, 3, 6, 7])
 def test_the_scan_picks_the_heaviest_path_through_any_matrices(n_matrices):
     sizes = [1, *[3] * (n_matrices - 1), 1]
-    matrices = [np.random.default_rng(at).random(size) for at, size in enumerate(zip(sizes, sizes[1:]))]
+    matrices = [
+        np.random.default_rng(at).random(size) for at, size in enumerate(zip(sizes, sizes[1:]))
+    ]
 
     def weight(states) -> float:
         return sum(matrix[step] for matrix, step in zip(matrices, zip(states, states[1:])))
@@ -200,14 +206,20 @@ def test_chunked_documents_encode_and_decode_like_whole_ones(spark, as_if_large)
     encoded = encode_pieces(documents(spark, texts), model, chunk_size=50)
     result = sorted(decode_pieces(encoded, model).collect())
     whole = [text or "" for text in texts]
-    assert [row.piece_ids for row in result] == SentencePieceProcessor(model_file=model).encode(whole)
+    assert [row.piece_ids for row in result] == SentencePieceProcessor(
+        model_file=model
+    ).encode(whole)
     assert [row.decoded for row in result] == whole
 
 
 def test_any_ids_decode_as_in_the_library(spark):
     model, pick = tokenizer_file(PIECES), random.Random(0)
-    lists = [[pick.randrange(pick.choice([3, 300, 32000])) for _ in range(n % 9)] for n in range(300)]
+    lists = [
+        [pick.randrange(pick.choice([3, 300, 32000])) for _ in range(n % 9)] for n in range(300)
+    ]
     rows = enumerate([*lists, None, [None, -1, 272, 32000]])
     decoded = decode_pieces(small_table(spark, rows, "at int, piece_ids array<int>"), model)
     processor = SentencePieceProcessor(model_file=model)
-    assert by_key(decoded, "at", "decoded") == dict(enumerate([*map(processor.decode, lists), "", "the"]))
+    assert by_key(decoded, "at", "decoded") == dict(
+        enumerate([*map(processor.decode, lists), "", "the"])
+    )

@@ -55,10 +55,16 @@ def test_an_archive_gives_back_every_payload(spark, as_if_large, tmp_path):
 
     read = read_captures(find_captures(pages, path), path)
     expected = [
-        (at, (text or "").encode(), *(("revisit", 3) if text == large and at != 3 else ("response", None)))
+        (
+            at,
+            (text or "").encode(),
+            *(("revisit", 3) if text == large and at != 3 else ("response", None)),
+        )
         for at, _, text in rows
     ]
-    found = [(row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in read.collect()]
+    found = [
+        (row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in read.collect()
+    ]
     assert_same_rows(found, expected)
 
     files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz")]
@@ -81,7 +87,9 @@ def test_searches_match_urls_prefixes_and_domains_across_blocks(spark, tmp_path)
         return sorted(row.page_id for row in find_captures(requests, path, match).collect())
 
     again = list(range(20, 29))
-    assert found("exact", "example.org/a", "EXAMPLE.org/a", "example.org/c", "a.a", "z.z") == [0, *again]
+    assert found(
+        "exact", "example.org/a", "EXAMPLE.org/a", "example.org/c", "a.a", "z.z"
+    ) == [0, *again]
     assert found("prefix", "example.org/a", "example.org/a/") == [0, 1, 2, *again]
     assert found("domain", "example.org") == [*range(12), *again]
 
@@ -112,7 +120,9 @@ def test_decoding_finds_the_best_consistent_choice():
 
 
 markup = ["<p>", "</p>", "<div class=ad>", "</div>", "<b>", "</b>", "<li>", "<td>", "<h1>", "</h2>"]
-broken = ["<script>", "</script>", "<!--", "<![x", "<![CDATA[", "<", ">", "&#99999999999;", "<a href", " "]
+broken = [
+    "<script>", "</script>", "<!--", "<![x", "<![CDATA[", "<", ">", "&#99999999999;", "<a href", " "
+]
 
 
 @given(st.lists(st.sampled_from(markup + broken) | st.text(max_size=4), max_size=30).map("".join))

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from atrium.llm.arrays import Ragged
 from atrium.llm.words import WordCache, in_repeated_window, split_before_spaces, split_words
 
-pieces = st.sampled_from([b" ", b"\n", b"\t", b"a", b"b", b"\0", b"\xc3\xa9", b"x" * 11, b"\xc2\xa0"])
+pieces = st.sampled_from(
+    [b" ", b"\n", b"\t", b"a", b"b", b"\0", b"\xc3\xa9", b"x" * 11, b"\xc2\xa0"]
+)
 texts = st.lists(st.lists(pieces, max_size=30).map(b"".join), min_size=1, max_size=6)
 
 
