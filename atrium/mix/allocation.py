@@ -89,7 +89,9 @@ def shift_to_targets(areas: DataFrame, targets: DataFrame) -> DataFrame:
     levels = areas.groupBy("mall_id", "category_level", "segment").agg(F.max("area").alias("area"))
     wanted = lookup_join(levels, targets.drop("n_leaders"), ["segment", "category_level"], "inner")
     present = drop_missing(areas, "category").withColumn("gla_share", F.expr("gla / area"))
-    figures = (F.zeroifnull(F.max(name)).alias(name) for name in ("area", "gla_share", "target_share"))
+    figures = (
+        F.zeroifnull(F.max(name)).alias(name) for name in ("area", "gla_share", "target_share")
+    )
     both = wanted.unionByName(present, True).groupBy("mall_id", *_CATEGORY, "segment").agg(*figures)
     return lookup_join(both, advised, ["segment"], "inner").selectExpr(
         *("mall_id", *_CATEGORY, "segment", "n_leaders", "gla_share", "target_share"),

@@ -19,7 +19,10 @@ def tenant_removal_impact(stores: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     figures = drop_missing(stores, "mall_id").selectExpr(
-        "store_code AS node", "mall_id", "bl2_label", "struct(visits, cur_code, sales_r12m) AS trade"
+        "store_code AS node",
+        "mall_id",
+        "bl2_label",
+        "struct(visits, cur_code, sales_r12m) AS trade",
     )
     nodes = materialize(figures.join(node_degrees(edges, []).drop("degree"), "node", "left"))
     removed = nodes.selectExpr("mall_id", "node", "node", "'removed'", "trade", "-1D")

@@ -20,10 +20,14 @@ def sustainability_path(stores: DataFrame, mix_rules: DataFrame) -> DataFrame:
     """
     rated = drop_missing(stores, "mall_id", "sri_score").where("gla > 0")
     rated = materialize(rated.select("mall_id", "store_code", "bl1_label", "gla", "sri_score"))
-    medians = quantiles(drop_missing(rated, "bl1_label"), ["bl1_label"], "sri_score", {"target_sri": 0.5})
+    medians = quantiles(
+        drop_missing(rated, "bl1_label"), ["bl1_label"], "sri_score", {"target_sri": 0.5}
+    )
     laggards = (
         lookup_join(rated, medians, ["bl1_label"], "inner")
-        .selectExpr("*", "gla * (target_sri - sri_score) AS rise", "round(rise, 6) AS gain", "1 AS steps")
+        .selectExpr(
+            "*", "gla * (target_sri - sri_score) AS rise", "round(rise, 6) AS gain", "1 AS steps"
+        )
         .where("gain > 0")
     )
     malls = (

@@ -136,7 +136,9 @@ def _cross_validate(
             return scores(test.withColumn("prediction", train.agg(F.avg(TARGET)).scalar()))
         estimator = _ESTIMATORS[name](labelCol=TARGET, **MODEL_SETTINGS[name])
         if name == "linear":
-            model = PipelineModel([*one_hot.stages, estimator.fit(encoded.where(f"fold <> {fold}"))])
+            model = PipelineModel(
+                [*one_hot.stages, estimator.fit(encoded.where(f"fold <> {fold}"))]
+            )
             predictions = model.stages[-1].transform(encoded.where(f"fold = {fold}"))
         else:
             model = fit_trees(estimator, NUMBERS, LABELS, train)

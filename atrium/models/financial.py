@@ -80,7 +80,8 @@ def _moments(samples: DataFrame) -> _Moments | None:
     by_label = deviations.groupBy("bl1_label").agg(
         F.count("*").alias("n"),
         F.array(*map(F.sum, _VARIABLES)).alias("sums"),
-        F.array(*(F.expr(f"sum({a} * {b})") for a, b in product(_VARIABLES, repeat=2))).alias("both"),
+        F.array(*(F.expr(f"sum({a} * {b})") for a, b in product(_VARIABLES, repeat=2)))
+        .alias("both"),
     )
     labelled = by_label.orderBy(F.desc("n"), "bl1_label").take(MAX_CATEGORIES + 1)
     if len(labelled) > MAX_CATEGORIES:
@@ -104,6 +105,7 @@ def _moments(samples: DataFrame) -> _Moments | None:
         flags[place[left], place[right]] -= overlap
     numbers = np.sum([row.both for row in labelled], axis=0).reshape(len(_VARIABLES), -1)
     mixed = np.array([row.sums for row in labelled])[1:]
+    mixed[flags.diagonal()[1:] == 0] = 0
     products = np.block([[numbers, mixed.T], [mixed, flags[1:, 1:]]])
     return _Moments(products, list(place)[1:], sum(row.n for row in labelled), means.count())
 
@@ -124,7 +126,8 @@ def _solve(moments: _Moments) -> tuple[list[float], list[float | None], dict[str
         for variance, share in zip(inverse.diagonal(), fixed)
     ]
     rmse = float(np.sqrt(residual / moments.n_stores))
-    return coefficients.tolist(), errors, {"rmse": rmse, "r2": float(1 - residual / total) if total else None}
+    explained = float(1 - residual / total) if total else None
+    return coefficients.tolist(), errors, {"rmse": rmse, "r2": explained}
 
 
 def _intercepts(samples: DataFrame, coefficients: list[float], labels: list[str]) -> DataFrame:
@@ -132,4 +135,8 @@ def _intercepts(samples: DataFrame, coefficients: list[float], labels: list[str]
     effects = zip(labels, coefficients[len(LINEAR_NUMBERS) :])
     by_label = small_table(samples.sparkSession, effects, "bl1_label string, effect double")
     rest = F.col("outcome") - explained - F.zeroifnull("effect")
-    return lookup_join(samples, by_label, ["bl1_label"]).groupBy(_MARKET).agg(F.avg(rest).alias("intercept"))
+    return (
+        lookup_join(samples, by_label, ["bl1_label"])
+        .groupBy(_MARKET)
+        .agg(F.avg(rest).alias("intercept"))
+    )

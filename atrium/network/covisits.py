@@ -102,11 +102,18 @@ def top_synergy_groups(edges: DataFrame, k: int = 10) -> DataFrame:
             "mall_id", "size(triangles) AS n", f"slice(sort_array({ranked}), 1, {k}) AS best"
         )
     )
-    best = top_k(per_edge.select("mall_id", F.inline("best")), MALL, ["weakest", "total", "nodes"], k)
+    best = top_k(
+        per_edge.select("mall_id", F.inline("best")), MALL, ["weakest", "total", "nodes"], k
+    )
     counts = per_edge.groupBy("mall_id").agg(F.sum("n").alias("n_trios"))
     members = (f"nodes[{index}] AS store_{letter}" for index, letter in enumerate("abc"))
     return best.join(counts, "mall_id").selectExpr(
-        "mall_id", "rank_no", *members, "-weakest AS min_weight", "-total AS total_weight", "n_trios"
+        "mall_id",
+        "rank_no",
+        *members,
+        "-weakest AS min_weight",
+        "-total AS total_weight",
+        "n_trios",
     )
 
 

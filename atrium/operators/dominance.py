@@ -45,10 +45,15 @@ def count_dominators(
     blocks = materialize(
         positions(distinct, keys, [F.desc(point)])
         .groupBy(*keys, F.expr(f"position DIV {block_size} AS block"))
-        .agg(F.collect_list(F.struct(point, "copies")).alias("members"), F.sum("copies").alias("size"))
+        .agg(
+            F.collect_list(F.struct(point, "copies")).alias("members"),
+            F.sum("copies").alias("size"),
+        )
         .selectExpr("*", *(f"transform({axes}, v -> array_{e}(v)) AS {e}s" for e in ("min", "max")))
     )
-    rivals = blocks.select(*keys, *(F.col(c).alias(f"rival_{c}") for c in blocks.drop(*keys).columns))
+    rivals = blocks.select(
+        *keys, *(F.col(c).alias(f"rival_{c}") for c in blocks.drop(*keys).columns)
+    )
 
     def attach(rows: DataFrame, lookup: DataFrame, block: str, *columns: str) -> DataFrame:
         wanted = lookup.select(*keys, block, *columns)
@@ -63,7 +68,9 @@ def count_dominators(
     outright = pairs.where(beats_all).groupBy(*keys, "block").agg(F.sum("rival_size").alias("sure"))
     undecided = pairs.where(~beats_all & F.expr(reaches("rival_maxs", "mins")))
     meetings = attach(undecided.select(*keys, "block", "rival_block"), blocks, "block", "members")
-    meetings = attach(attach(meetings, outright, "block", "sure"), rivals, "rival_block", "rival_members")
+    meetings = attach(
+        attach(meetings, outright, "block", "sure"), rivals, "rival_block", "rival_members"
+    )
     own, others = (F.flatten(f"{side}.{point}") for side in ("members", "rival_members"))
     counted = spread_by(meetings, *keys, "block", "rival_block").withColumn(
         "n", defeats(own, others, "rival_members.copies")

@@ -110,7 +110,10 @@ def parse_dates(
         invalid = F.expr("date IS NULL AND text IS NOT NULL")
         undated = parsed.where(invalid).withColumn("date", F.col("text")).drop("text")
         writes += [
-            (parsed.where(~invalid).drop("text"), outputs.path("processed", f"dated_{name}.parquet")),
+            (
+                parsed.where(~invalid).drop("text"),
+                outputs.path("processed", f"dated_{name}.parquet"),
+            ),
             (undated, outputs.path("quarantine", f"undated_{name}.parquet")),
         ]
     run_concurrently(spark, lambda write: write_table(*write), writes)

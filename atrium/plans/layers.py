@@ -87,7 +87,9 @@ class Layers:
         names = list(tables)
         raw_dir = self.land(names)
         listing = list_files(self.spark, [raw_dir]).withColumn("table", table_of(F.col("path")))
-        by_table = listing.where(F.col("table").isin(names)).groupBy("table").agg(*listing_summary())
+        by_table = (
+            listing.where(F.col("table").isin(names)).groupBy("table").agg(*listing_summary())
+        )
         files = {row.table: row.asDict() for row in by_table.collect()}
         if raw_dir == self.data_dir and (absent := [name for name in names if name not in files]):
             raise FileNotFoundError(f"{raw_dir} holds no <table>_v<number>.csv for {absent}")

@@ -21,7 +21,9 @@ def category_trends(store_days: DataFrame, stores: DataFrame) -> DataFrame:
     out the mall's own growth, and ``trend_index`` chains it from week to week.
     """
     calendar = Window.partitionBy("store_code").orderBy(F.unix_date("visit_date"))
-    labels = drop_missing(stores, "mall_id", "bl2_label").select("store_code", "mall_id", "bl2_label")
+    labels = drop_missing(stores, "mall_id", "bl2_label").select(
+        "store_code", "mall_id", "bl2_label"
+    )
     week = ["bl2_label", "week_start"]
     weeks = (
         store_days.where("people_in > 0")
@@ -65,6 +67,8 @@ def tenant_traffic_patterns(store_days: DataFrame, stores: DataFrame) -> DataFra
         .agg(
             F.expr("sum(n_days) AS n_store_days"),
             F.expr("sum(double(total)) / sum(n_days) AS avg_people_in"),
-            F.expr(f"sum(double(total)) {usable} / sum(n_days * baseline) {usable} AS seasonal_index"),
+            F.expr(
+                f"sum(double(total)) {usable} / sum(n_days * baseline) {usable} AS seasonal_index"
+            ),
         )
     )

@@ -73,7 +73,9 @@ def only_listed(scan: DataFrame, files: DataFrame) -> DataFrame:
     Files older than all of them are skipped without being opened.
     """
     oldest = F.timestamp_micros(F.lit(files.agg(F.unix_micros(F.min("modified"))).first()[0] or 0))
-    recent = scan.where(F.col("_metadata.file_modification_time") >= oldest).select("*", "_metadata")
+    recent = scan.where(F.col("_metadata.file_modification_time") >= oldest).select(
+        "*", "_metadata"
+    )
     return recent.join(files.select("path"), F.expr("_metadata.file_path = path"), "left_semi")
 
 
@@ -83,7 +85,9 @@ def finished_at(spark: SparkSession, path: str) -> int | None:
     if not file_system.exists(location):
         return None
     marker = location.suffix("/_SUCCESS")
-    stamped = marker if file_system.isDirectory(location) and file_system.exists(marker) else location
+    stamped = (
+        marker if file_system.isDirectory(location) and file_system.exists(marker) else location
+    )
     return file_system.getFileStatus(stamped).getModificationTime()
 
 
@@ -141,7 +145,9 @@ class Journal:
             stream.close()
         _, target = locate(self.spark, self._path(number))
         if file_system.exists(target) or not file_system.rename(draft, target):
-            raise FileExistsError(f"Cannot add {self._path(number)}: another writer got there first")
+            raise FileExistsError(
+                f"Cannot add {self._path(number)}: another writer got there first"
+            )
 
     def changed_at(self) -> int | None:
         """When the newest entry was written, in milliseconds; None without entries."""
@@ -151,7 +157,7 @@ class Journal:
         return f"{self.folder}/{number:010d}.json"
 
     def _count(self) -> int:
-        """Entries are numbered without gaps, so a few probes find the last one without a listing."""
+        """Entries are numbered without gaps, so a few probes find the last one."""
         count, step = 0, 1
         while exists(self.spark, self._path(count + step)):
             count, step = count + step, 2 * step

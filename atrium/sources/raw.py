@@ -105,7 +105,7 @@ def read_records(raw_csv_records: DataFrame, table: str) -> Delivery:
 
 
 def read_files(lines: DataFrame, table: str) -> Delivery:
-    """Type and judge one table's files among ``scan_lines``. A file's first record is its header."""
+    """Type and judge one table's files among ``scan_lines``; each starts with its header."""
     own = lines.where(table_of(F.col("_metadata.file_path")) == table)
     typed = materialize(_typed(cut_records(own), table))
     summary = typed.groupBy("path").agg(

@@ -45,7 +45,8 @@ def cut_records(scan: DataFrame) -> DataFrame:
     # Where no line leaves a quote open there is nothing to join, so those files are not shuffled.
     spanning = materialize(lines.where(_OPENS).select("path").distinct())
     in_task = F.pmod(F.monotonically_increasing_id(), 2**33)
-    records = lines = lines.withColumn("position", F.col("split").cast("decimal(19)") * 2**33 + in_task)
+    lines = lines.withColumn("position", F.col("split").cast("decimal(19)") * 2**33 + in_task)
+    records = lines
     if not spanning.isEmpty():
         single, multiple = (lookup_join(lines, spanning, ["path"], how) for how in ("anti", "semi"))
         records = _join_lines(multiple).unionByName(single.drop("split"))
@@ -93,6 +94,8 @@ def _follow(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return (
         steps.withColumn("swapped", swapped)
         .withColumn("last_set", last_set)
-        .withColumns({to: F.expr(f"coalesce(last_set, {at}) <> swapped") for to, at in entries.items()})
+        .withColumns(
+            {to: F.expr(f"coalesce(last_set, {at}) <> swapped") for to, at in entries.items()}
+        )
         .drop("swapped", "last_set")
     )

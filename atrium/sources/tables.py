@@ -64,8 +64,8 @@ class DataFolder(Tables):
         """Where the current form of a table is stored; None if it has at most raw files."""
         versioned = f"{self.data_dir}/{name}"
         written = {versioned: changed_at(self.spark, versioned)}
-        for extension in ("parquet", "csv"):
-            written[f"{versioned}.{extension}"] = finished_at(self.spark, f"{versioned}.{extension}")
+        for path in (f"{versioned}.parquet", f"{versioned}.csv"):
+            written[path] = finished_at(self.spark, path)
         stored = (path for path, time in written.items() if time is not None)
         return max(stored, key=written.get, default=None)
 
@@ -98,7 +98,9 @@ class DataFolder(Tables):
     def _raw_tables(self) -> set[str]:
         if not exists(self.spark, self.data_dir):
             return set()
-        names = list_files(self.spark, [self.data_dir]).select(table_of(F.col("path")).alias("name"))
+        names = list_files(self.spark, [self.data_dir]).select(
+            table_of(F.col("path")).alias("name")
+        )
         return {row.name for row in names.where(F.col("name").isin(*TABLES)).distinct().collect()}
 
     def _open(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -172,7 +172,9 @@ class VersionedTable:
 
     def _scan(self, entry: dict[str, Any], folders: Collection[str], extra: str = "") -> DataFrame:
         paths = (literal_path(f"{self.path}/{folder}") for folder in sorted(folders))
-        fields = [*StructType.fromJson(entry["schema"]), *(StructType.fromDDL(extra) if extra else ())]
+        fields = [
+            *StructType.fromJson(entry["schema"]), *(StructType.fromDDL(extra) if extra else ())
+        ]
         return self.spark.read.schema(StructType(fields)).parquet(*paths)
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def store_diagnosis(stores: DataFrame, replacements: DataFrame) -> DataFrame:
     return (
         rows.transform(lookup_join, standings, [*peers, "value"], match_nulls=True)
         .transform(lookup_join, medians, peers, match_nulls=True)
-        .join(replacements.selectExpr("store_code", "rank_no AS replace_rank"), "store_code", "left")
+        .join(
+            replacements.selectExpr("store_code", "rank_no AS replace_rank"), "store_code", "left"
+        )
         .select(
             "store_code",
             F.element_at(F.lit(list(MEASURE_NAMES)), F.col("number")).alias("measure"),

@@ -76,7 +76,9 @@ def _take_new_rows(
         else:
             copies = (literal_path(f"{staging}/rows/{entry['name']}") for entry in earlier)
             taken = spark.read.schema(table_schema(table)).parquet(*copies)
-            added = snapshot_diff(taken, tables.rows_in(table, files)).where("change_type = 'added'")
+            added = snapshot_diff(taken, tables.rows_in(table, files)).where(
+                "change_type = 'added'"
+            )
             repeated = expand_range(added, F.lit(0), F.col("n_copies"), "copy")
             rows = materialize(repeated.select(taken.columns))
 

@@ -75,9 +75,13 @@ def land_in_deliveries(
     files = positions(names, [], ["file_name"])
     n_parts = min(files.count(), n_deliveries) or int(landed.current() is None)
     for part in range(n_parts):
-        due = files.where(F.expr(f"position * {n_parts} DIV group_size") == part).select("file_name")
+        due = files.where(
+            F.expr(f"position * {n_parts} DIV group_size") == part
+        ).select("file_name")
         folder = f"delivery_{len(landed.history()) + 1}_{uuid.uuid4().hex[:8]}"
-        land_records(lookup_join(raw_csv_records, due, ["file_name"], "semi"), f"{raw_dir}/{folder}")
+        land_records(
+            lookup_join(raw_csv_records, due, ["file_name"], "semi"), f"{raw_dir}/{folder}"
+        )
         landed.append(due, {"folder": folder})
         yield abandoned()
     if not n_parts:

@@ -17,7 +17,9 @@ from atrium.stores.kpis import stores_with_financials
 from tests.support import assert_same_rows, by_key
 
 
-def test_financial_effects_equal_least_squares_with_a_column_per_market(spark, sample_dir, tmp_path):
+def test_financial_effects_equal_least_squares_with_a_column_per_market(
+    spark, sample_dir, tmp_path
+):
     found = jobs.financial_drivers(spark, sample_dir, str(tmp_path)).toPandas()
     (run,) = run_history(spark, f"{tmp_path}/models/financial_drivers")
     tables = load_tables(spark, sample_dir)
@@ -26,13 +28,21 @@ def test_financial_effects_equal_least_squares_with_a_column_per_market(spark, s
 
     for target in ("sales_per_sqm", "ocr"):
         rows = stores.query(f"gla > 0 and sales_r12m > 0 and {target} > 0")
-        flags = pd.get_dummies("bl1=" + rows.bl1_label).drop(columns=f"bl1={rows.bl1_label.mode()[0]}")
-        terms = flags.assign(log_gla=np.log(rows.gla), degree=rows.degree, anchor_share=rows.anchor_share)
+        flags = pd.get_dummies("bl1=" + rows.bl1_label).drop(
+            columns=f"bl1={rows.bl1_label.mode()[0]}"
+        )
+        terms = flags.assign(
+            log_gla=np.log(rows.gla), degree=rows.degree, anchor_share=rows.anchor_share
+        )
         markets = pd.get_dummies(rows.groupby(["mall_id", "cur_code"]).ngroup())
         design, outcome = np.hstack([terms, markets]).astype(float), np.log(rows[target])
         weights, (residual,), *_ = np.linalg.lstsq(design, outcome)
-        variances = np.linalg.inv(design.T @ design).diagonal() * residual / (len(rows) - len(weights))
-        spread = ((outcome - outcome.groupby([rows.mall_id, rows.cur_code]).transform("mean")) ** 2).sum()
+        variances = np.linalg.inv(design.T @ design).diagonal() * residual / (
+            len(rows) - len(weights)
+        )
+        spread = (
+            (outcome - outcome.groupby([rows.mall_id, rows.cur_code]).transform("mean")) ** 2
+        ).sum()
 
         own, n_terms = found[found.target == target].set_index("term"), terms.shape[1]
         assert set(own.index) == set(terms) and set(own.n_stores) == {len(rows)}
@@ -58,17 +68,32 @@ def test_a_profile_is_advised_the_mean_shares_of_its_leaders(spark, request, fol
                 density = selling.sales_r12m.sum() / selling.gla.sum()
                 markets.setdefault((segments[mall], currency), []).append((-density, mall))
     for (segment, _), ranked in markets.items():
-        leaders.setdefault(segment, []).extend(m for _, m in sorted(ranked)[: math.ceil(len(ranked) / 4)])
+        leaders.setdefault(segment, []).extend(
+            m for _, m in sorted(ranked)[: math.ceil(len(ranked) / 4)]
+        )
 
     expected = []
     for level in ("bl1_label", "bl2_label"):
-        areas = pd.DataFrame({m: own.groupby(level).gla.sum() for m, own in malls.items()}).fillna(0)
+        areas = pd.DataFrame(
+            {m: own.groupby(level).gla.sum() for m, own in malls.items()}
+        ).fillna(0)
         shares = (areas / areas.sum()).fillna(0)
         for mall in malls:
             if best := leaders.get(segments[mall]):
                 expected += [
-                    (mall, level, label, segments[mall], len(best), own, aim, areas[mall].sum() * (aim - own))
-                    for label, own, aim in zip(shares.index, shares[mall], shares[best].mean(axis=1))
+                    (
+                        mall,
+                        level,
+                        label,
+                        segments[mall],
+                        len(best),
+                        own,
+                        aim,
+                        areas[mall].sum() * (aim - own),
+                    )
+                    for label, own, aim in zip(
+                        shares.index, shares[mall], shares[best].mean(axis=1)
+                    )
                     if own or aim
                 ]
     assert expected
@@ -78,6 +103,8 @@ def test_a_profile_is_advised_the_mean_shares_of_its_leaders(spark, request, fol
 def test_trees_on_as_many_labels_as_rows_count_each_row_once(spark):
     schema = "gla double, kind string, label double"
     rows = small_table(spark, [(1.0, "a", 0.0), (1.0, "b", 3.0), (1.0, None, 6.0)], schema)
-    model = features.fit_trees(DecisionTreeRegressor(minInstancesPerNode=2), ["gla"], ["kind"], rows)
+    model = features.fit_trees(
+        DecisionTreeRegressor(minInstancesPerNode=2), ["gla"], ["kind"], rows
+    )
     scored = model.transform(rows.union(small_table(spark, [(1.0, "unseen", 0.0)], schema)))
     assert set(by_key(scored, "kind", "prediction").values()) == {3.0}

@@ -170,7 +170,11 @@ def test_the_optimiser_fills_every_gap_looks_beyond_merit_and_keeps_to_its_budge
         *(shop(400 + at, 4, "Food", 100 + at) for at in range(11)),
         *(shop(500 + at, None, "Food", 50_000 + at) for at in range(11)),
     ]
-    limits = [(1, 1, "max_gla", None, 100.0), (2, 2, "min_sri", None, 60.0), (3, 3, "min_stores", "Books", 1.0)]
+    limits = [
+        (1, 1, "max_gla", None, 100.0),
+        (2, 2, "min_sri", None, 60.0),
+        (3, 3, "min_stores", "Books", 1.0),
+    ]
     plan = optimize(spark, stores, [(2, 200.0), (3, 80.0)], table("mix_rules", limits))
     assert {(r.store_code, r.decision, r.reason) for r in plan if r.decision != "keep"} == {
         *((code, "drop", "no_room") for code in (11, 13, 15)),

@@ -180,5 +180,7 @@ def test_blocks_that_their_bounds_decide_are_counted_whole(spark):
     chain = [("chain", [float(at), float(at)]) for at in range(40)]
     front = [("front", [float(at), float(-at)]) for at in range(40)]
     points = spark.createDataFrame(chain * 2 + front, "key string, at array<double>")
-    expected = [(*row, 2 * (39 - int(row[1][0]))) for row in chain * 2] + [(*row, 0) for row in front]
+    expected = [(*row, 2 * (39 - int(row[1][0]))) for row in chain * 2] + [
+        (*row, 0) for row in front
+    ]
     assert_same_rows(count_dominators(points, ["key"], "at", block_size=8), expected)

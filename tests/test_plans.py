@@ -227,14 +227,18 @@ def test_later_jobs_see_what_was_cleaned_streamed_merged_and_refreshed(spark, tm
         jobs.clean_store_financials,
         jobs.clean_fact_sri_scores,
     )
-    for job in (*cleaners, stream_ingest_files, jobs.merge_store_traffic, jobs.refresh_changed_malls):
+    for job in (
+        *cleaners, stream_ingest_files, jobs.merge_store_traffic, jobs.refresh_changed_malls
+    ):
         job(spark, data_dir, f"{tmp_path}/out")
     stores = store_table(spark, f"{tmp_path}/out/intermediate")
     assert rows_of(stores.select("gla", "visits")) == [(80, 1201)]
 
 
 def test_a_half_landed_folder_is_never_read(spark, tmp_path):
-    rows = [(name, "fact_sri_scores", *r) for name in "ab" for r in enumerate([b"code,score", b"1,2"])]
+    rows = [
+        (name, "fact_sri_scores", *r) for name in "ab" for r in enumerate([b"code,score", b"1,2"])
+    ]
     flow = Layers(spark, write_folder(tmp_path / "data", raw_csv_records=rows), f"{tmp_path}/out")
     with stop_at(layers, "land_records", after=True), pytest.raises(Stopped):
         flow.clean(["fact_sri_scores"])

@@ -95,14 +95,22 @@ def add_file(data_dir: Path, name: str, rows: list) -> None:
         (jobs.stream_ingest_files, "people_in"),
     ],
 )
-def test_files_added_to_a_one_file_table_arrive_once_and_leave_no_scratch(spark, tmp_path, job, entries):
+def test_files_added_to_a_one_file_table_arrive_once_and_leave_no_scratch(
+    spark, tmp_path, job, entries
+):
     data_dir, shared = tmp_path / "data", Path(spark.conf.get("spark.checkpoint.dir"))
 
     def add_reading(count: int) -> None:
         for name in ("fact_malls", "fact_stores"):
-            add_file(data_dir, name, [{"date": "1/2/2024", "mall_id": 7, "store_code": 1, "people_in": count}])
+            add_file(
+                data_dir,
+                name,
+                [{"date": "1/2/2024", "mall_id": 7, "store_code": 1, "people_in": count}],
+            )
         records = enumerate([b"a,b,c,d,e,f,g,h,i,j,k", b"1/2/2024,7,1,1,1,%d" % count])
-        add_file(data_dir, "raw_csv_records", [(f"{count}.csv", "fact_stores", *r) for r in records])
+        add_file(
+            data_dir, "raw_csv_records", [(f"{count}.csv", "fact_stores", *r) for r in records]
+        )
 
     def run() -> int:
         return sum(row[entries] for row in job(spark, str(data_dir), f"{tmp_path}/out").collect())
@@ -125,7 +133,9 @@ def test_a_table_of_any_form_is_replayed_without_loss_or_doubling(spark, table,
     data_dir.mkdir()
     for scores in ([(1, 5.0)], [(1, 5.0), (1, 5.0), (2, 6.0)]):
         if form == "rewritten file":
-            pq.write_table(arrow_table("fact_sri_scores", scores), data_dir / "fact_sri_scores.parquet")
+            pq.write_table(
+                arrow_table("fact_sri_scores", scores), data_dir / "fact_sri_scores.parquet"
+            )
         elif form == "versioned table":
             stored = VersionedTable(spark, data_dir / "fact_sri_scores")
             stored.append(table("fact_sri_scores", scores[len(arrived) :]))

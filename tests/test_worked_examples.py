@@ -10,7 +10,16 @@ from atrium.cli import available_jobs
 from atrium.session import run_concurrently
 from tests.support import assert_same_rows, write_folder
 
-BLOCK = ("mall_id", "block_id", "store_code", "retailer_code", "bl1_label", "bl2_label", "bl3_label", "gla")
+BLOCK = (
+    "mall_id",
+    "block_id",
+    "store_code",
+    "retailer_code",
+    "bl1_label",
+    "bl2_label",
+    "bl3_label",
+    "gla",
+)
 READING = ("date", "mall_id", "block_id", "store_code", "people_in", "people_window_flow")
 
 # Store 1 is an anchor by exactly its 1,500 m². Stores 2 and 3 are rivals of equal size.
@@ -28,9 +37,13 @@ PORTFOLIO = {
             (2, 5, None, None, None, None, None, 50.0),
         ]
     ],
-    "store_financials": [(1, "EUR", 3000.0, 300.0), *[(2, "EUR", 400.0, 100.0)] * 2, (3, "EUR", 0.0, 50.0)],
+    "store_financials": [
+        (1, "EUR", 3000.0, 300.0), *[(2, "EUR", 400.0, 100.0)] * 2, (3, "EUR", 0.0, 50.0)
+    ],
     "fact_sri_scores": [(1, 100.0), (1, 101.0), (2, 0.0), (2, 40.0), (3, 60.0), (4, None)],
-    "cross_visits": [(1, 2, 30), (1, 2, 30), (2, 1, 20), (1, 3, 10), (2, 3, 10), (4, 4, 5), (1, 4, 0)],
+    "cross_visits": [
+        (1, 2, 30), (1, 2, 30), (2, 1, 20), (1, 3, 10), (2, 3, 10), (4, 4, 5), (1, 4, 0)
+    ],
     "fact_stores": [
         dict(zip(READING, row))
         for row in [
@@ -43,7 +56,7 @@ PORTFOLIO = {
             ("8/1/2024", 1, 2, 2, 10, 20),
             ("8/1/2024", 1, 3, 3, 20, 200),
             ("31/2/2024", 1, None, 3, None, None),
-            # An unknown store with quartiles 10 and 12, so that 7 lies on a fence and 16 beyond one.
+            # An unknown store with quartiles 10 and 12: 7 lies on a fence, and 16 beyond one.
             *((None, None, 8, 99, count, 50) for count in (7, 10, 11, 12, 16)),
         ]
     ],
@@ -71,10 +84,16 @@ EXPECTED = {
     "avg_dwell_per_mall": ("*", "true", [(1, 40.0), (2, None)]),
     "retailers_per_mall": ("*", "true", [(1, 3), (2, 0)]),
     "daily_avg_footfall": ("*", "true", [(JAN_1, 100.0), (JAN_2, 300.0)]),
-    "mall_footfall_series": ("mall_label, people_in, is_default", "mall_id = 2", [("Mall 2", None, False)]),
+    "mall_footfall_series": (
+        "mall_label, people_in, is_default", "mall_id = 2", [("Mall 2", None, False)]
+    ),
     "coverage_gaps": ("gap_start, gap_end, n_days", "true", [(JAN_2, JAN_7, 6), (JAN_2, JAN_6, 5)]),
-    "validate_file_layout": ("*", "true", [("f.csv", "fact_sri_scores", 2, True, "sri_score", "SRI", 3, 1, 1)]),
-    "flag_outliers": ("people_in, lower_fence, upper_fence, side", "true", [(16, 7.0, 15.0, "high")]),
+    "validate_file_layout": (
+        "*", "true", [("f.csv", "fact_sri_scores", 2, True, "sri_score", "SRI", 3, 1, 1)]
+    ),
+    "flag_outliers": (
+        "people_in, lower_fence, upper_fence, side", "true", [(16, 7.0, 15.0, "high")]
+    ),
     "validate_joins": (
         "child_rows, null_rows, orphan_rows, orphan_keys, unreferenced_keys, repeated_parent_keys",
         "child_column = 'fact_stores.store_code'",
@@ -86,11 +105,15 @@ EXPECTED = {
         "depth = 0",
         [(3, 1700.0, 2.0, 450 / 3400)],
     ),
-    "cannibalization_risk": ("store_code, n_rivals, risk", "true", [(1, 0, 0.0), (2, 1, 0.25), (3, 1, 0.5)]),
+    "cannibalization_risk": (
+        "store_code, n_rivals, risk", "true", [(1, 0, 0.0), (2, 1, 0.25), (3, 1, 0.5)]
+    ),
     "anchor_spillover": ("*", "true", [(1, 1, 1500.0, 2, 40, 40, 1.0)]),
     "anchor_halo": ("*", "true", [(1, 1, 1, 0.25, 0.1, 0.15)]),
     "recommend_replacements": ("store_code, strength, mall_median", "true", [(3, 20, 30.0)]),
-    "category_mix_gap": ("bl1_label, gla_share, gap", "true", [("Home", 5 / 6, 0.0), ("Food", 1 / 6, 0.0)]),
+    "category_mix_gap": (
+        "bl1_label, gla_share, gap", "true", [("Home", 5 / 6, 0.0), ("Food", 1 / 6, 0.0)]
+    ),
     "impute_financials": (
         "store_code, cur_code, sales_r12m, total_costs_r12m",
         "sales_imputed OR costs_imputed",
@@ -108,7 +131,9 @@ EXPECTED = {
         "true",
         [("weekday", 1, 0.5), ("weekday", 2, 1.5), ("month", 1, 1.0)],
     ),
-    "rolling_average": ("visit_date, avg_7d", "store_code = 2", [(JAN_1, 5.0), (JAN_7, 2.5), (JAN_8, 5.0)]),
+    "rolling_average": (
+        "visit_date, avg_7d", "store_code = 2", [(JAN_1, 5.0), (JAN_7, 2.5), (JAN_8, 5.0)]
+    ),
     "peer_ranking": (
         "store_code, gap, standing",
         "true",
