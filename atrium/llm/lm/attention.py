@@ -71,6 +71,7 @@ class Windows:
 
     def batches(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Inputs, targets, and which targets are not padding, for ``size`` windows at a time."""
+        _keep_freed_memory()
         for start in range(0, len(order), size):
             chosen = order[start : start + size]
             spans = self._spans[self._starts[chosen]]
@@ -122,8 +123,9 @@ class Network:
         """Of the summed loss: for all weights but the embedding, and for each input's embedding."""
         part, width, seen = self.part, self.shape.width, self._forward(inputs)
         d_logits = seen.odds
-        d_logits *= is_real / d_logits.sum(axis=0)
-        d_logits.ravel()[_cells(classes)] -= is_real
+        counted = is_real.astype(d_logits.dtype)
+        d_logits *= counted / d_logits.sum(axis=0)
+        np.subtract.at(d_logits.ravel(), _cells(classes), counted)
         d_hidden = part["output"].T @ d_logits
         d_hidden *= seen.hidden > 0
 
@@ -143,7 +145,7 @@ class Network:
             seen.own_and_context[:, :width].T @ d_queries,
             d_hidden @ seen.own_and_context,
             d_logits @ seen.hidden.T,
-            d_logits.sum(axis=1),
+            d_logits @ counted,
         )
         return np.concatenate(dense, axis=None), d_embedded
 
@@ -182,7 +184,8 @@ class Trainer:
         self._network, self._learning_rate = network, learning_rate
         self._dense = network.weights[: -network.part["embedding"].size]
         self._mean, self._square = np.zeros((2, len(self._dense)), np.float32)
-        self._id_steps = (-3 * learning_rate / np.sqrt(1 + expected_per_batch)).astype(np.float32)
+        steps = (-3 * learning_rate / np.sqrt(1 + expected_per_batch)).astype(np.float32)
+        self._id_steps = np.repeat(steps[:, None], network.shape.width, axis=1)
         self._n_steps = 0
 
     def step(self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray) -> None:
@@ -194,10 +197,17 @@ class Trainer:
         self._dense -= self._learning_rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-6)
 
         ids, embedding = inputs.ravel(), self._network.part["embedding"]
-        steps = self._id_steps.take(ids)
-        np.clip(d_embedded, -4, 4, out=d_embedded)
-        for column, slopes in zip(embedding.T, d_embedded.reshape(len(ids), -1).T):
-            np.add.at(column, ids, slopes * steps)
+        changes = np.clip(d_embedded, -4, 4, out=d_embedded).reshape(len(ids), -1)
+        changes *= self._id_steps.take(ids, axis=0)
+        # Scattered additions cost the same for a complex number as for a real one.
+        unit = np.complex64 if embedding.shape[1] % 2 == 0 else np.float32
+        for column, change in zip(embedding.view(unit).T, changes.view(unit).T):
+            np.add.at(column, ids, change)
+
+
+def _keep_freed_memory() -> None:
+    """Freeing one large block stops glibc from handing each batch's arrays back to the system."""
+    np.empty(30 << 20, np.uint8)
 
 
 def _exp_in_place(scores: np.ndarray) -> np.ndarray:

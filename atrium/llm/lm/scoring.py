@@ -77,7 +77,7 @@ def _spell(docs: DataFrame, subwords: list[bytes], counts: WordCounts) -> DataFr
     spelled = map_texts(phased, "text", lambda texts: speller().spell(texts), SPELLING)
     numbered = spelled.drop("text").withColumn("row", F.monotonically_increasing_id())
     path = f"{scratch_folder(spark)}/corpus"
-    numbered.write.parquet(path, partitionBy="phase", compression="zstd")
+    numbered.write.parquet(path, partitionBy="phase")
     return spark.read.schema(numbered.schema).parquet(literal_path(path))
 
 

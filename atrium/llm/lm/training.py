@@ -47,7 +47,7 @@ class SubwordModel:
         """Of each document's ids and its end."""
         network = Network(self.shape, len(self.classes), self.weights)
         windows = self.windows(stored_ids)
-        batches = windows.batches(np.arange(len(windows)), _WINDOWS_PER_BATCH)
+        batches = windows.batches(np.arange(len(windows)), 2 * _WINDOWS_PER_BATCH)
         scores = [
             (network.class_log_probs(inputs, self.classes[ids]) + self.log_shares[ids]) * is_real
             for inputs, ids, is_real in batches

@@ -14,8 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.llm.arrays import Ragged, lengths_of, offsets_of, sums
-from atrium.llm.tasks import PORTION_BYTES, map_batches, text_bytes, text_portions
+from atrium.llm.arrays import Ragged, lengths_of, offsets_of, portions, sums
+from atrium.llm.tasks import PORTION_BYTES, map_batches, text_bytes
 from atrium.llm.words import SHORT_WORD, WordCache, split_words
 from atrium.sources.workspace import materialize
 
@@ -46,8 +46,11 @@ def count_words(docs: DataFrame, text: str, max_common: int) -> WordCounts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for texts in text_portions(batch.column(0), 2 * PORTION_BYTES):
-                yield pc.value_counts(split_words([t.lower() for t in texts]).strings()).flatten()
+            texts = batch.column(0).cast(pa.large_string(), safe=False)
+            for part in portions(pc.binary_length(texts).to_numpy(), 8 * PORTION_BYTES):
+                words = pc.ascii_split_whitespace(pc.ascii_lower(texts[part])).flatten()
+                counts = pc.value_counts(words.cast(pa.binary()))
+                yield counts.filter(pc.not_equal(counts.field("values"), b"")).flatten()
             yield [[b""], [len(batch)]]
 
     partial = map_batches(docs.select(text_bytes(text)), count, "word binary, n bigint")
@@ -113,7 +116,7 @@ class Speller:
     def _spell_new(self, words: list[bytes]) -> Ragged:
         """For each word its row among the common ones or -1, then its ids after a space."""
         spaced = b" ".join([b"", *words]).decode(errors="replace")
-        ids = np.array(self._bpe.encode_ordinary(spaced), np.int32)
+        ids = self._bpe.encode_to_numpy(spaced, disallowed_special=()).view(np.int32)
         first_bytes = np.frombuffer(spaced.encode(), np.uint8)[offsets_of(self._sizes[ids])[:-1]]
         starts = np.flatnonzero(first_bytes == ord(" "))
 
