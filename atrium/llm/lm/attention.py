@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import prod
-from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +18,8 @@ from atrium.llm.arrays import Ragged, offsets_of, ranges
 # Scores are held within this range, so that their exponentials cannot overflow.
 _SCORE_LIMIT = 30
 
+_CACHE_LINE = 64
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -56,8 +57,11 @@ class Windows:
     def __init__(self, ids: Ragged, boundary: int, shape: Shape):
         n_windows = -(-(ids.lengths + 1) // shape.stride)
         origins = offsets_of(n_windows * shape.stride + shape.overlap + 1)
+        firsts = origins[:-1] + shape.overlap + 1
+        edges = np.column_stack([firsts, firsts + ids.lengths]).ravel()
+        runs = np.diff(edges, prepend=0, append=origins[-1])
         stream = np.full(origins[-1], boundary, np.int32)
-        stream[ranges(origins[:-1] + shape.overlap + 1, ids.lengths)] = ids.values
+        stream[np.repeat(np.arange(len(runs)) % 2 == 1, runs)] = ids.values
         done = ranges(np.zeros_like(n_windows), n_windows) * shape.stride
 
         self.offsets = offsets_of(n_windows)
@@ -72,23 +76,49 @@ class Windows:
     def batches(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Inputs, targets, and which targets are not padding, for ``size`` windows at a time."""
         _keep_freed_memory()
+        shape, all_spans = self._shape, self._spans[self._starts[order]]
+        leading = np.tri(shape.stride + 1, shape.stride, -1, bool)
+        is_real = leading.take(self._n_targets[order], axis=0, mode="clip")
         for start in range(0, len(order), size):
-            chosen = order[start : start + size]
-            spans = self._spans[self._starts[chosen]]
-            targets = spans[:, self._shape.overlap + 1 :].astype(np.intp)
-            is_real = np.arange(self._shape.stride) < self._n_targets[chosen, None]
-            yield spans[:, :-1].astype(np.intp), targets.ravel(), is_real.ravel()
+            spans = all_spans[start : start + size].astype(np.intp)
+            targets = spans[:, shape.overlap + 1 :].ravel()
+            yield spans[:, :-1].copy(), targets, is_real[start : start + size].ravel()
+
 
+class _Batch:
+    """The activations of ``n_windows`` windows and their gradients, overwritten by each batch.
 
-class _Activations(NamedTuple):
-    """From ``hidden`` on there is one column per target, which keeps NumPy's inner loops long."""
+    Most have one column per target, so that softmax and masking run over long rows. The last row
+    of ``hidden`` stays 1 and carries the output bias.
+    """
 
-    embedded: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    own_and_context: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
+    def __init__(self, shape: Shape, n_windows: int, dtype: np.dtype):
+        def arrays(count: int, *size: int) -> list[np.ndarray]:
+            return [_aligned(size, dtype) for _ in range(count)]
+
+        self.n_windows, n_targets = n_windows, n_windows * shape.stride
+        per_input = (n_windows, shape.window, shape.width)
+        self.embedded, self.d_embedded, self.d_keys = arrays(3, *per_input)
+        self.own_rows, self.rows = arrays(2, n_targets, shape.width)
+        self.queries, self.d_queries, self.d_context = arrays(3, shape.width, n_targets)
+        self.attention, self.d_scores, self.visible = arrays(3, shape.window, n_targets)
+        self.own_and_context = _aligned((2 * shape.width, n_targets), dtype)
+        self.own, self.context = np.split(self.own_and_context, 2)
+        self.hidden = _aligned((shape.hidden + 1, n_targets), dtype)
+        self.d_hidden = _aligned((shape.hidden, n_targets), dtype)
+        self.odds = _aligned((shape.n_classes, n_targets), dtype)
+        self.scale, self.zeros = arrays(2, n_targets)
+        self._columns = np.arange(n_targets)
+        self.visible[:] = np.tile(np.tri(shape.stride, shape.window, shape.overlap).T, n_windows)
+        self.hidden[-1] = 1
+
+    def by_window(self, columns: np.ndarray) -> np.ndarray:
+        """A view with one matrix per window, holding the columns of that window's targets."""
+        return columns.reshape(len(columns), self.n_windows, -1).swapaxes(0, 1)
+
+    def cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where each target's class lies in the flattened ``odds``."""
+        return classes * len(classes) + self._columns
 
 
 class Network:
@@ -99,8 +129,9 @@ class Network:
         layout = shape.layout(n_ids)
         parts = np.split(weights, np.cumsum([prod(size) for size in layout.values()])[:-1])
         self.part = {name: part.reshape(layout[name]) for name, part in zip(layout, parts)}
-        self._visible = np.tri(shape.stride, shape.window, shape.overlap, weights.dtype)
-        self._ones = np.ones(shape.window, weights.dtype)
+        self._identity = np.eye(shape.width, dtype=weights.dtype)
+        self._ones = np.ones(max(shape.window, shape.width, shape.n_classes), weights.dtype)
+        self._batch: _Batch | None = None
 
     @classmethod
     def untrained(cls, shape: Shape, n_ids: int, class_shares: np.ndarray, seed: int) -> Network:
@@ -114,63 +145,78 @@ class Network:
 
     def class_log_probs(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log probability of each target's class."""
-        odds = self._forward(inputs).odds
-        return np.log(odds.take(_cells(classes)) / odds.sum(axis=0))
+        batch = self._forward(inputs)
+        return np.log(batch.odds.take(batch.cells(classes)) / self._column_sums(batch.odds))
 
     def gradients(
         self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the summed loss: for all weights but the embedding, and for each input's embedding."""
-        part, width, seen = self.part, self.shape.width, self._forward(inputs)
-        d_logits = seen.odds
+        """Of the summed loss: for all weights but the embedding, and for each input's embedding.
+
+        The second array is overwritten by the next call.
+        """
+        part, width, batch = self.part, self.shape.width, self._forward(inputs)
+        from_own, from_context = part["feed_forward"][:, :width], part["feed_forward"][:, width:]
+        embedded, by_window = batch.embedded, batch.by_window
+
+        d_logits = batch.odds
         counted = is_real.astype(d_logits.dtype)
-        d_logits *= counted / d_logits.sum(axis=0)
-        np.subtract.at(d_logits.ravel(), _cells(classes), counted)
-        d_hidden = part["output"].T @ d_logits
-        d_hidden *= seen.hidden > 0
-
-        d_context = (d_hidden.T @ part["feed_forward"][:, width:]).reshape(seen.queries.shape)
-        d_scores = d_context @ seen.embedded.swapaxes(1, 2)
-        d_scores -= self._row_sums(d_scores * seen.attention)
-        d_scores *= seen.attention
-        d_queries = (d_scores @ seen.embedded).reshape(-1, width)
-
-        d_embedded = seen.attention.swapaxes(1, 2) @ d_context
-        d_embedded += d_scores.swapaxes(1, 2) @ seen.queries
-        d_own = d_hidden.T @ part["feed_forward"][:, :width]
-        d_own += d_queries @ part["query"].T
-        d_embedded[:, self.shape.overlap :] += d_own.reshape(seen.queries.shape)
-        dense = (
-            d_embedded.sum(axis=0),
-            seen.own_and_context[:, :width].T @ d_queries,
-            d_hidden @ seen.own_and_context,
-            d_logits @ seen.hidden.T,
-            d_logits @ counted,
-        )
+        d_logits *= counted / self._column_sums(d_logits)
+        np.subtract.at(d_logits.ravel(), batch.cells(classes), counted)
+        d_output = d_logits @ batch.hidden.T
+        d_hidden = np.matmul(part["output"].T, d_logits, out=batch.d_hidden)
+        d_hidden *= batch.hidden[:-1] > 0
+        d_feed_forward = d_hidden @ batch.own_and_context.T
+
+        d_context = np.matmul(from_context.T, d_hidden, out=batch.d_context)
+        d_context *= batch.scale
+        d_scores, d_queries = batch.d_scores, batch.d_queries
+        np.matmul(embedded, by_window(d_context), out=by_window(d_scores))
+        d_scores -= self._column_sums(np.multiply(d_context, batch.context, out=batch.context))
+        d_scores *= batch.attention
+        np.matmul(embedded.swapaxes(1, 2), by_window(d_scores), out=by_window(d_queries))
+
+        # An input serves as a value, as a key, and, beyond the overlap, as a target's own input.
+        d_embedded, rows = batch.d_embedded, batch.rows.reshape(len(inputs), -1, width)
+        np.matmul(d_context.T, self._identity, out=batch.rows)
+        np.matmul(by_window(batch.attention), rows, out=d_embedded)
+        np.matmul(batch.own_rows, part["query"], out=batch.rows)
+        d_embedded += np.matmul(by_window(d_scores), rows, out=batch.d_keys)
+        np.matmul(d_hidden.T, from_own, out=batch.rows)
+        batch.rows += np.matmul(d_queries.T, part["query"].T.copy(), out=batch.own_rows)
+        d_embedded[:, self.shape.overlap :] += rows
+
+        d_position, d_query = d_embedded.sum(axis=0), batch.own @ d_queries.T
+        dense = (d_position, d_query, d_feed_forward, d_output[:, :-1], d_output[:, -1])
         return np.concatenate(dense, axis=None), d_embedded
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
-        part, shape = self.part, self.shape
-        embedded = part["embedding"].take(inputs, axis=0)
+    def _forward(self, inputs: np.ndarray) -> _Batch:
+        """``attention`` is left unnormalised; ``scale`` normalises the narrower context instead."""
+        if self._batch is None or self._batch.n_windows != len(inputs):
+            self._batch = _Batch(self.shape, len(inputs), self.weights.dtype)
+        part, shape, batch = self.part, self.shape, self._batch
+        embedded, attention, by_window = batch.embedded, batch.attention, batch.by_window
+
+        part["embedding"].take(inputs, axis=0, out=embedded, mode="clip")
         embedded += part["position"]
-        both = np.empty((len(inputs) * shape.stride, 2 * shape.width), embedded.dtype)
-        own, context = np.split(both.reshape(len(inputs), shape.stride, -1), 2, axis=2)
-        own[:] = embedded[:, shape.overlap :]
-        queries = (both[:, : shape.width] @ part["query"]).reshape(own.shape)
+        batch.own_rows.reshape(len(inputs), -1, shape.width)[:] = embedded[:, shape.overlap :]
+        np.matmul(self._identity, batch.own_rows.T, out=batch.own)
+        np.matmul(part["query"].T, batch.own, out=batch.queries)
 
-        attention = _exp_in_place(queries @ embedded.swapaxes(1, 2))
-        attention *= self._visible
-        attention *= 1 / self._row_sums(attention)
-        np.matmul(attention, embedded, out=context)
+        np.matmul(embedded, by_window(batch.queries), out=by_window(attention))
+        _exp_in_place(attention)
+        attention *= batch.visible
+        np.matmul(embedded.swapaxes(1, 2), by_window(attention), out=by_window(batch.context))
+        batch.context *= np.reciprocal(self._column_sums(attention), out=batch.scale)
 
-        hidden = part["feed_forward"] @ both.T
-        hidden.clip(0, np.inf, out=hidden)
-        logits = part["output"] @ hidden
-        logits += part["output_bias"]
-        return _Activations(embedded, queries, attention, both, hidden, _exp_in_place(logits))
+        hidden = np.matmul(part["feed_forward"], batch.own_and_context, out=batch.hidden[:-1])
+        np.maximum(hidden, batch.zeros, out=hidden)
+        output = np.concatenate([part["output"], part["output_bias"]], axis=1)
+        _exp_in_place(np.matmul(output, batch.hidden, out=batch.odds))
+        return batch
 
-    def _row_sums(self, values: np.ndarray) -> np.ndarray:
-        return (values.reshape(-1, self.shape.window) @ self._ones).reshape(len(values), -1, 1)
+    def _column_sums(self, values: np.ndarray) -> np.ndarray:
+        return self._ones[: len(values)] @ values
 
 
 class Trainer:
@@ -210,10 +256,14 @@ def _keep_freed_memory() -> None:
     np.empty(30 << 20, np.uint8)
 
 
-def _exp_in_place(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _aligned(size: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    n_bytes = prod(size) * dtype.itemsize
+    block = np.zeros(n_bytes + _CACHE_LINE, np.uint8)
+    start = -block.ctypes.data % _CACHE_LINE
+    return block[start : start + n_bytes].view(dtype).reshape(size)
 
 
-def _cells(classes: np.ndarray) -> np.ndarray:
-    """Where each target's class lies in a flattened matrix of classes by targets."""
-    return classes * len(classes) + np.arange(len(classes))
+def _exp_in_place(scores: np.ndarray) -> None:
+    scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    np.exp(scores, out=scores)

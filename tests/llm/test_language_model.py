@@ -94,6 +94,18 @@ def test_gradients_match_finite_differences(network):
     assert np.append(dense, per_id) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_batch_leaves_no_trace_in_the_next(network):
+    pick = np.random.default_rng(2)
+    for n_windows in (4, 4, 1, 4):
+        inputs = pick.integers(0, N_IDS, (n_windows, SHAPE.window))
+        classes = pick.integers(0, 3, n_windows * SHAPE.stride)
+        found, wanted = (
+            np.append(*one.gradients(inputs, classes, classes > 0))
+            for one in (network, Network(SHAPE, N_IDS, network.weights))
+        )
+        assert found == pytest.approx(wanted)
+
+
 @pytest.mark.parametrize("max_common_words", [0, 30])
 def test_word_scores_are_exact_however_few_words_are_common(spark, as_if_large, max_common_words):
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, prose(1), prose(2), prose(3, 60_000)]))
