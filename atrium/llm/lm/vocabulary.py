@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from atrium.llm.arrays import Ragged, lengths_of, offsets_of, portions, sums
 from atrium.llm.tasks import PORTION_BYTES, map_batches, text_bytes
-from atrium.llm.words import SHORT_WORD, WordCache, split_words
+from atrium.llm.words import SHORT_WORD, WordCache, WordIndex, split_words
 from atrium.sources.workspace import materialize
 
 # What ``Speller.spell`` gives for each text.
@@ -90,10 +90,8 @@ class Speller:
             "words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=ranks, special_tokens={}
         )
         self._sizes, self._id_type = lengths_of(subwords), id_type(subwords)
-        keys = _sortable(common["word"].to_numpy())
-        order = np.argsort(keys)
-        self._common = keys[order]
-        self._log_counts = np.append(np.log10(common["n"].to_numpy()[order] + 1), 0)
+        self._common = WordIndex(split_words([b" ".join(common["word"].to_numpy())]))
+        self._log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
         self._cache = WordCache(self._spell_new)
 
     def spell(self, texts: Sequence[bytes]) -> list:
@@ -115,20 +113,11 @@ class Speller:
 
     def _spell_new(self, words: list[bytes]) -> Ragged:
         """For each word its row among the common ones or -1, then its ids after a space."""
-        spaced = b" ".join([b"", *words]).decode(errors="replace")
+        joined = b" ".join([b"", *words])
+        spaced = joined.decode(errors="replace")
         ids = self._bpe.encode_to_numpy(spaced, disallowed_special=()).view(np.int32)
         first_bytes = np.frombuffer(spaced.encode(), np.uint8)[offsets_of(self._sizes[ids])[:-1]]
         starts = np.flatnonzero(first_bytes == ord(" "))
 
-        keys = _sortable(words)
-        rows = np.searchsorted(self._common, keys)
-        inside = np.flatnonzero(rows < len(self._common))
-        is_common = np.zeros(len(words), bool)
-        is_common[inside] = self._common[rows[inside]] == keys[inside]
-        values = np.insert(ids, starts, np.where(is_common, rows, -1))
+        values = np.insert(ids, starts, self._common.rows(split_words([joined])))
         return Ragged(values, np.append(starts + np.arange(len(words)), len(values)))
-
-
-def _sortable(words: Sequence[bytes]) -> np.ndarray:
-    """Fixed-width keys. A space closes each short word, so no longer word is mistaken for it."""
-    return np.fromiter((word + b" " for word in words), f"S{SHORT_WORD + 1}", len(words))

@@ -131,6 +131,29 @@ def in_repeated_window(hashes: Ragged, width: int) -> np.ndarray:
     return covered(repeated, repeated + width, len(hashes.values))
 
 
+class WordIndex:
+    """Finds words in a fixed list of short ones by hash, and confirms each by comparing it.
+
+    Of two listed words that share a hash only one is found, so a miss proves nothing.
+    """
+
+    def __init__(self, listed: Words):
+        keys = listed.keys()
+        hashes = _hash_keys(keys)
+        order = np.argsort(hashes)
+        self._hashes, self._rows = hashes[order], np.append(order, -1)
+        self._keys = np.ascontiguousarray(np.vstack([keys.T[order], np.zeros(3, np.uint64)]))
+
+    def rows(self, words: Words) -> np.ndarray:
+        """Each word's place in the list, or -1."""
+        keys = words.keys()
+        hashes = _hash_keys(keys)
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        is_listed = (self._keys.take(places, axis=0).T == keys).all(axis=0)
+        return np.where(is_listed, self._rows[places], -1)
+
+
 class WordCache:
     """Remembers, in bounded memory, the integers that a costly function gives for each word.
 

@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from atrium.llm.arrays import Ragged
-from atrium.llm.words import WordCache, in_repeated_window, split_before_spaces, split_words
+from atrium.llm.words import (
+    SHORT_WORD,
+    WordCache,
+    WordIndex,
+    in_repeated_window,
+    split_before_spaces,
+    split_words,
+)
 
 pieces = st.sampled_from(
     [b" ", b"\n", b"\t", b"a", b"b", b"\0", b"\xc3\xa9", b"x" * 11, b"\xc2\xa0"]
@@ -36,6 +43,15 @@ def test_words_with_their_spaces_add_up_to_the_text(texts):
     assert [b"".join(own) for own in per_text(split_before_spaces(texts))] == texts
 
 
+@given(texts, texts)
+@settings(deadline=None)
+def test_an_index_finds_its_own_words_and_no_others(known, asked):
+    listed = sorted({word for text in known for word in text.split() if len(word) <= SHORT_WORD})
+    words = split_words([*asked, *known])
+    expected = [listed.index(w) if w in listed else -1 for w in words.strings().to_pylist()]
+    assert WordIndex(split_words(listed)).rows(words).tolist() == expected
+
+
 @given(st.lists(texts, max_size=5))
 @settings(deadline=None)
 def test_a_cache_that_evicts_and_overflows_still_answers_rightly(portions):
