@@ -21,19 +21,28 @@ def triangles_by_edge(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each edge points to its end of higher degree, so a node keeps at most sqrt(2 * edges) onward
     neighbours even if it is a hub (Suri and Vassilvitskii, 2011). A triangle is then a common
-    onward neighbour of an edge's two ends; open pairs of neighbours are never emitted.
+    onward neighbour of an edge's two ends; open pairs of neighbours are never emitted. Only the
+    neighbours that rank after an edge's far end can close one, so only those travel with it.
     """
     degrees = node_degrees(edges, keys).drop("strength")
     arcs = both_ways(attach_to_ends(edges.select(*keys, "src", "dst", "weight"), degrees, keys))
     onward = (
         arcs.where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
         .groupBy(*keys, "src")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dst", "weight"))).alias("src_onward"))
+        .agg(F.expr("sort_array(collect_list(struct(dst_degree, dst, weight))) AS ranked"))
+        .selectExpr(*keys, "src", "ranked.dst AS onward", "ranked.weight AS onward_weights")
     )
-    bases = onward.selectExpr("*", "explode(src_onward) AS (dst, weight)")
-    far_ends = onward.withColumnsRenamed({"src": "dst", "src_onward": "dst_onward"})
+    all_but_last = "posexplode(slice(onward, 1, size(onward) - 1)) AS (place, dst)"
+    bases = onward.selectExpr("*", all_but_last).selectExpr(
+        *(*keys, "src", "dst", "onward_weights[place] AS weight"),
+        "slice(onward, place + 2, size(onward)) AS later",
+        "slice(onward_weights, place + 2, size(onward)) AS later_weights",
+    )
+    far_ends = onward.withColumnRenamed("src", "dst")
     found = """
-        transform(array_intersect(map_keys(src_onward), map_keys(dst_onward)), apex -> struct(
+        transform(array_intersect(later, onward), apex -> struct(
             sort_array(array(src, dst, apex)) AS nodes,
-            array(weight, src_onward[apex], dst_onward[apex]) AS weights)) AS triangles"""
+            array(weight,
+                  later_weights[array_position(later, apex) - 1],
+                  onward_weights[array_position(onward, apex) - 1]) AS weights)) AS triangles"""
     return lookup_join(bases, far_ends, [*keys, "dst"], "inner").selectExpr(*keys, found)

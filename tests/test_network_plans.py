@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from atrium.network import jobs
-from atrium.operators.graph import betweenness, communities, components, edges
+from atrium.operators.graph import betweenness, communities, components, edges, pagerank
 from atrium.session import run_concurrently
 from tests.support import assert_same_rows, final_plan, written_plans
 
@@ -23,14 +23,19 @@ def test_searches_copy_whole_graphs_and_no_more_often_than_there_are_cores(spark
 
 def test_jobs_give_the_same_rows_through_joins(spark, messy_dir, monkeypatch):
     def results() -> list[list]:
-        chosen = (jobs.betweenness_centrality, jobs.store_communities, jobs.anchor_removal_impact)
+        chosen = (
+            jobs.betweenness_centrality,
+            jobs.store_communities,
+            jobs.anchor_removal_impact,
+            jobs.hub_pagerank,
+        )
         return run_concurrently(spark, lambda job: job(spark, messy_dir).collect(), chosen)
 
     def always_by_joins(graphs, keys, in_tasks, by_joins, max_edges):
         return edges.solve_by_size(graphs, keys, in_tasks, by_joins, 0)
 
     expected = results()
-    for module in (betweenness, communities, components):
+    for module in (betweenness, communities, components, pagerank):
         monkeypatch.setattr(module, "solve_by_size", always_by_joins)
     for found, wanted in zip(results(), expected):
         assert_same_rows(found, wanted)
