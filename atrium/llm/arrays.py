@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -119,6 +119,35 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class KeyTable:
+    """A fixed map from non-negative integers to 32-bit ones, probed for many keys at once."""
+
+    def __init__(self, entries: Mapping[int, int], missing: int):
+        self._bits = (3 * len(entries) + 1).bit_length()
+        self._keys = np.full(1 << self._bits, -1, np.int64)
+        self._values = np.full(1 << self._bits, missing, np.int32)
+        keys = unplaced = np.fromiter(entries, np.int64)
+        while len(unplaced):
+            slots = self._slots(unplaced)
+            self._keys[slots] = unplaced
+            unplaced = unplaced[self._keys[slots] != unplaced]
+        self._values[self._slots(keys)] = list(entries.values())
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[self._slots(keys)]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """The first slot from each key's hash on that holds it or is free."""
+        slots = (keys.astype(np.uint64) * GOLDEN >> (64 - self._bits)).view(np.int64)
+        held = self._keys[slots]
+        waiting = np.flatnonzero((held != keys) & (held >= 0))
+        while len(waiting):
+            slots[waiting] = further = (slots[waiting] + 1) % len(self._keys)
+            held = self._keys[further]
+            waiting = waiting[(held != keys[waiting]) & (held >= 0)]
+        return slots
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """A view whose element ``i`` is the little-endian number in ``data[i:i + 8]``."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

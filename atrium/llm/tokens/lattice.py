@@ -16,7 +16,18 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as schema
 
-from atrium.llm.arrays import GOLDEN, Ragged, from_bytes, lengths_of, offsets_of, portions, ranges
+from atrium.llm.arrays import (
+    GOLDEN,
+    KeyTable,
+    Ragged,
+    covered,
+    from_bytes,
+    lengths_of,
+    offsets_of,
+    portions,
+    ranges,
+)
+from atrium.llm.tokens.merges import MergeHistories
 from atrium.llm.words import WordCache, split_before_spaces, whole_texts
 
 SPACE_MARK = "▁"
@@ -26,16 +37,24 @@ START = -1
 
 _WORD_END = re.compile(r"[^ ] ")
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
-_CHARS_AT_ONCE = 1 << 18
-_VERDICT_BITS = 20
+_CHARS_AT_ONCE = 1 << 17
+_VERDICT_BITS = 19
 
 
 class Paths(NamedTuple):
-    """For every position of some texts, the ``score`` and ``last`` piece of the best path to it."""
+    """For every position of some texts, the ``score`` and ``last`` piece of the best path to it.
+
+    All paths ``meet`` at a position that no piece spans. Scores count from the meeting before.
+    """
 
     origins: np.ndarray
     score: np.ndarray
     last: np.ndarray
+    meet: np.ndarray
+
+    def carried(self, origin: int, position: int) -> float:
+        """The weight from a text's origin to the last meeting before a position."""
+        return self.score[origin:position][self.meet[origin:position]].sum()
 
 
 class Lattice:
@@ -62,18 +81,20 @@ class Lattice:
         for number, piece in enumerate(proto.pieces):
             by_kind[piece.type].append(number)
         self._ids = {self._spellings[number]: number for number in by_kind[kinds.NORMAL]}
-        self._scores = {spelling: proto.pieces[at].score for spelling, at in self._ids.items()}
+        scores = {spelling: proto.pieces[at].score for spelling, at in self._ids.items()}
         self.longest = max(map(len, self._ids))
         self.words_stand_apart = not any(map(_WORD_END.search, self._ids))
 
         # The entry after the last piece stands for all unknown characters.
         self._lengths = np.append(lengths_of(self._spellings), 1)
-        unknown_score = min(self._scores.values()) - 10
+        unknown_score = min(scores.values()) - 10
         self._weights = np.array([*(piece.score for piece in proto.pieces), unknown_score])
         self._verdicts = np.full(1 << _VERDICT_BITS, -1, np.int64)
-        self._arcs, self._targets, self._piece_at = _build_trie(self._ids)
+        if self._is_bpe:
+            self._histories = MergeHistories(self._spellings, scores, self.piece_id)
+        self._arcs, self._piece_at = _build_trie(self._ids)
         self._byte_ids = {int(self._spellings[at][3:5], 16): at for at in by_kind[kinds.BYTE]}
-        self._cache = WordCache(lambda words: self._best_paths([word.decode() for word in words]))
+        self._cache = WordCache(self._best_paths, slot_bits=20, capacity=1 << 22)
 
     def normalize(self, text: bytes) -> str:
         return self._processor.normalize(text.decode(errors="replace")).replace(SPACE_MARK, " ")
@@ -107,7 +128,8 @@ class Lattice:
     def forward(self, texts: Sequence[str], n_starts: np.ndarray, entries: np.ndarray) -> Paths:
         """Viterbi's recursion on many texts in step, each following the piece in ``entries``.
 
-        Pieces start only in a text's first ``n_starts`` characters.
+        Pieces start only in a text's first ``n_starts`` characters. The stretches between meetings
+        advance in step too, so a script without spaces takes no more steps than one with them.
         """
         origins = offsets_of(lengths_of(texts) + 1)
         codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), "<i4").astype(np.int64)
@@ -118,18 +140,25 @@ class Lattice:
         starts, pieces = map(
             np.concatenate, zip(*self._steps(codes, ranges(origins[:-1], n_starts)))
         )
-        depths = (np.arange(len(codes)) - np.repeat(origins[:-1], np.diff(origins)))[starts]
-        order = np.argsort(depths.astype(np.min_scalar_type(n_starts.max())), kind="stable")
-        for steps in Ragged(order, offsets_of(np.bincount(depths))).rows():
-            steps = steps[score[starts[steps]] > -np.inf]
-            begins, own = starts[steps], pieces[steps]
-            ends = begins + self._lengths.take(own, mode="clip")
-            reached = score[begins] + self._step_weights(last[begins], own)
+        stops = starts + self._lengths.take(pieces, mode="clip")
+        meet = ~covered(starts + 1, stops, len(codes))
+        depths = starts - np.maximum.accumulate(np.arange(len(codes)) * meet)[starts]
+        counts = np.bincount(depths)
+        order = np.argsort(depths.astype(np.min_scalar_type(len(counts))), kind="stable")
+
+        # The first steps leave the meetings, where nothing has been scored yet.
+        so_far = np.zeros(len(codes))
+        for steps in Ragged(order, offsets_of(counts)).rows():
+            steps = steps[so_far[starts[steps]] > -np.inf]
+            begins, own, ends = starts[steps], pieces[steps], stops[steps]
+            reached = so_far[begins] + self._step_weights(last[begins], own)
             better = reached > score[ends]
             score[ends[better]], last[ends[better]] = reached[better], own[better]
-        return Paths(origins[:-1], score, last)
+            so_far = score
+        return Paths(origins[:-1], score, last, meet)
 
-    def _best_paths(self, texts: Sequence[str]) -> Ragged:
+    def _best_paths(self, words: Sequence[bytes]) -> Ragged:
+        texts = [word.decode() for word in words]
         parts = [self._trace(texts[part]) for part in portions(lengths_of(texts), _CHARS_AT_ONCE)]
         steps = np.concatenate([part.values for part in parts])
         offsets = offsets_of(np.concatenate([part.lengths for part in parts]))
@@ -148,15 +177,15 @@ class Lattice:
         return Ragged(steps, offsets)
 
     def _trace(self, texts: Sequence[str]) -> Ragged:
-        """Follow the best paths back from the ends of the texts."""
-        lengths = lengths_of(texts)
-        paths = self.forward(texts, lengths, np.full(len(texts), START))
-        on_path = np.zeros(len(paths.last), bool)
-        origins, cursors = paths.origins, paths.origins + lengths
-        while (running := cursors > origins).any():
-            origins, cursors = origins[running], cursors[running]
-            on_path[cursors] = True
+        """Follow the best paths back from each meeting to the one before."""
+        paths = self.forward(texts, lengths_of(texts), np.full(len(texts), START))
+        on_path = paths.meet.copy()
+        on_path[paths.origins] = False
+        cursors = np.flatnonzero(on_path)
+        while len(cursors):
             cursors = cursors - self._lengths.take(paths.last[cursors], mode="clip")
+            cursors = cursors[~paths.meet[cursors]]
+            on_path[cursors] = True
         return Ragged(paths.last, np.append(paths.origins, len(on_path))).where(on_path)
 
     def _steps(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -164,13 +193,12 @@ class Lattice:
         nodes = np.zeros(len(starts), np.int64)
         for depth in range(self.longest):
             wanted = nodes << 21 | codes[starts + depth]
-            arcs = np.searchsorted(self._arcs, wanted)
-            exists = self._arcs[arcs] == wanted
-            nodes = self._targets[arcs]
-            pieces = np.where(exists, self._piece_at[nodes], START)
+            nodes = self._arcs.get(wanted).astype(np.int64)
+            pieces = self._piece_at[nodes]
             if depth == 0:
                 pieces = np.where(pieces == START, self.size + wanted, pieces)
-            yield starts[pieces != START], pieces[pieces != START]
+            is_piece, exists = np.flatnonzero(pieces != START), np.flatnonzero(nodes)
+            yield starts[is_piece], pieces[is_piece]
             starts, nodes = starts[exists], nodes[exists]
 
     def _step_weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -182,22 +210,10 @@ class Lattice:
         missed = np.flatnonzero(verdicts >> 1 != pairs)
         if len(missed):
             new, places = np.unique(pairs[missed], return_inverse=True)
-            fits = [self._fits((pair >> 31) - 1, pair % 2**31) for pair in new.tolist()]
+            fits = self._histories.fit((new >> 31) - 1, new % 2**31)
             verdicts[missed] = self._verdicts[slots[missed]] = (new << 1 | fits)[places]
         return np.where(verdicts & 1, 0.0, -np.inf)
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether merging the characters of two pieces, best pair first, gives those pieces."""
-        expected = [self._spell(piece) for piece in (left, right) if piece != START]
-        symbols = list("".join(expected))
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -np.inf:
-                break
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == expected
-
     def _spell(self, piece: int) -> str:
         return self._spellings[piece] if piece < self.size else chr(piece - self.size)
 
@@ -238,8 +254,8 @@ def _to_text(data: bytes) -> str:
         return _INVALID_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
-def _build_trie(ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted arcs as ``node << 21 | code point``, their targets, and each node's piece."""
+def _build_trie(ids: dict[str, int]) -> tuple[KeyTable, np.ndarray]:
+    """The target of each arc ``node << 21 | code point``, or else 0, and each node's piece."""
     targets: dict[int, int] = {}
     pieces = {}
     for spelling, piece in ids.items():
@@ -249,5 +265,4 @@ def _build_trie(ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         pieces[node] = piece
     piece_at = np.full(len(targets) + 1, START)
     piece_at[list(pieces)] = list(pieces.values())
-    arcs, ends = np.array([*sorted(targets.items()), (2**62, 0)]).T.copy()
-    return arcs, ends, piece_at
+    return KeyTable(targets, missing=0), piece_at

@@ -19,7 +19,7 @@ from atrium.llm.tokens.lattice import START, Lattice
 
 # From the end of the first word to the end of the last but one.
 _INNER_WORDS = re.compile(r"(?<=[^ ]) .*[^ ](?= )", re.DOTALL)
-_CHARS_AT_ONCE = 1 << 18
+_CHARS_AT_ONCE = 1 << 17
 
 
 class State(NamedTuple):
@@ -81,9 +81,11 @@ def transfer_matrices(lattice: Lattice, chunks: Sequence[Chunk]) -> list[np.ndar
         texts = [bodies[at][state.overhang :] + chunks[at].after for at, state in lanes[part]]
         entries = np.array([state.piece for _, state in lanes[part]])
         paths = lattice.forward(texts, n_starts[part], entries)
-        for (at, _), border in zip(lanes[part], paths.origins + n_starts[part]):
+        borders = paths.origins + n_starts[part]
+        for (at, _), origin, border in zip(lanes[part], paths.origins, borders):
             pieces, ends = exits[at][0], border + exits[at][1]
             row = np.where(paths.last[ends] == pieces, paths.score[ends], -np.inf)
+            row += paths.carried(origin, border)
             rows[at].append(row if chunks[at].after else row.max(keepdims=True))
     return [np.array(own) for own in rows]
 

@@ -41,8 +41,8 @@ def encode_pieces(
     chunk, so it needs no scan and is not shuffled. The ids do not depend on ``chunk_size``, but for
     the choice among unigram paths of equal score. Null and empty texts give no ids.
     """
-    model = Path(model_path).read_bytes()
-    lattice = per_worker(docs.sparkSession, lambda: Lattice(model))
+    prepared = Lattice(Path(model_path).read_bytes())
+    lattice = per_worker(docs.sparkSession, lambda: prepared)
 
     def encode(texts: list[bytes]) -> list[pa.Array]:
         return [lattice().encode([lattice().normalize(one) for one in texts]).as_lists()]

@@ -165,20 +165,18 @@ class WordCache:
         self, compute: Callable[[list[bytes]], Ragged], slot_bits: int = 21, capacity: int = 1 << 24
     ):
         self._compute = compute
-        self._shift = 64 - slot_bits
-        self._capacity = capacity
-        self._slots = np.zeros((1 << slot_bits, 4), np.uint64)
-        self._pool = np.empty(capacity, np.int32)
-        self._used = 0
+        self._slot_bits = slot_bits
+        # It starts out as if full, so that it takes no memory until the first lookup.
+        self._capacity = self._used = capacity
 
     def lookup(self, words: Words) -> Ragged:
         """One sequence per word."""
         if self._used > self._capacity * 3 // 4:
-            self._slots[:] = 0
+            self._slots = np.zeros((1 << self._slot_bits, 4), np.uint64)
             self._pool, self._used = np.empty(self._capacity, np.int32), 0
 
         keys = words.keys()
-        slots = (_hash_keys(keys) >> self._shift).astype(np.intp)
+        slots = (_hash_keys(keys) >> (64 - self._slot_bits)).astype(np.intp)
         held = self._slots.take(slots, axis=0).T
         places = held[3].astype(np.int64)
         missed = np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]))

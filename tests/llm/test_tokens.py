@@ -23,7 +23,7 @@ from atrium.llm.storage import tokenizer_file
 from atrium.llm.tokens import maxplus
 from atrium.llm.tokens.counts import count_tokens, whole_tokens
 from atrium.llm.tokens.encoding import Encoder
-from atrium.llm.tokens.lattice import Lattice
+from atrium.llm.tokens.lattice import START, Lattice
 from atrium.llm.tokens.packing import Shard, bits_for, pack, unpack, write_shard
 from atrium.llm.tokens.pieces import decode_pieces, encode_pieces
 from atrium.llm.tokens.shards import read_token_shards, write_token_shards
@@ -167,6 +167,31 @@ def test_the_scan_reproduces_bpe_wherever_the_borders_fall():
     check()
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_scan_reproduces_bpe_models_with_tied_and_unreachable_pieces(seed):
+    pick, proto = random.Random(seed), schema.ModelProto()
+    proto.trainer_spec.model_type = proto.trainer_spec.BPE
+    proto.pieces.add(piece="<unk>", type=schema.ModelProto.SentencePiece.UNKNOWN)
+    for size, share in ((1, 1), (2, 0.6), (3, 0.4), (4, 0.2)):
+        for letters in product("abc▁", repeat=size):
+            if pick.random() < share:
+                proto.pieces.add(piece="".join(letters), score=-pick.randint(1, 6))
+    model = proto.SerializeToString()
+    lattice, processor = Lattice(model), SentencePieceProcessor(model_proto=model)
+    for _ in range(15):
+        text = "".join(pick.choices("aaabbbcc ?", k=pick.randint(0, 90)))
+        assert encode_in_chunks(lattice, text, pick.randint(8, 20)) == processor.encode(text)
+
+
+def test_paths_meet_often_in_a_script_without_spaces():
+    model = Path(tokenizer_file(PIECES)).read_bytes()
+    lattice, text = Lattice(model), "漢字かな交じり文には空白がないSpark2024年" * 500
+    paths = lattice.forward([text], np.array([len(text)]), np.array([START]))
+    assert np.diff(np.flatnonzero(paths.meet)).max() <= len("Spark")
+    expected = SentencePieceProcessor(model_proto=model).encode(text)
+    assert encode_in_chunks(lattice, text, 999) == expected
+
+
 def test_the_scan_reproduces_a_unigram_model_with_pieces_across_words():
     pick, proto = random.Random(0), schema.ModelProto()
     proto.pieces.add(piece="<unk>", type=schema.ModelProto.SentencePiece.UNKNOWN)

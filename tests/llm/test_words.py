@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from atrium.llm.arrays import Ragged
+from atrium.llm.arrays import KeyTable, Ragged
 from atrium.llm.words import (
     SHORT_WORD,
     WordCache,
@@ -72,3 +73,11 @@ def test_windows_repeat_only_within_their_own_text(sentences):
         expected += [any(at <= word < at + 3 for at in repeated) for word in range(len(sentence))]
     words = split_words([b" ".join(sentence) for sentence in sentences])
     assert in_repeated_window(Ragged(words.hashes(), words.offsets), 3).tolist() == expected
+
+
+@given(st.dictionaries(st.integers(0, 2**62), st.integers(0, 99)), st.lists(st.integers(0, 2**62)))
+@settings(deadline=None)
+def test_a_key_table_answers_like_a_dictionary(entries, others):
+    keys = [*entries, *others]
+    found = KeyTable(entries, missing=-7).get(np.array(keys, np.int64))
+    assert found.tolist() == [entries.get(key, -7) for key in keys]
