@@ -152,12 +152,22 @@ class VersionedTable:
         kept = lookup_join(stored, incoming, list(key), "left_anti", match_nulls=True).drop(*key)
         return self.replace_partitions(kept.unionByName(rows), touched, notes)
 
+    def rearrange(self, partition_by: str, notes: dict[str, Any] | None = None) -> int:
+        """Store the current rows as a new version whose partitioning binds later changes."""
+        rows = self.read()
+        self.partition_by = partition_by
+        try:
+            return self._commit("rearrange", self.current(), rows, {}, notes)
+        finally:
+            self.partition_by = self._entry(None)["partition_by"]
+
     def revert(self, version: int) -> None:
         """Make an earlier version current again. Later versions stay readable."""
         current = self._entry(None)
         log.info("Reverting %s to version %d", self.path, version)
         entry = {**self._entry(version), "action": "revert", "n_versions": current["n_versions"]}
         self._journal.append(entry, after=current["entry_no"])
+        self.partition_by = entry["partition_by"]
 
     def _entry(self, version: int | None) -> dict[str, Any]:
         current = self.current()

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atrium.plans.updates import traffic_table
 from atrium.sources.tables import load_tables
-from atrium.sources.versioned import VersionedTable, hash_buckets
+from atrium.sources.versioned import VersionedTable
 from atrium.sources.workspace import Outputs, scratch_scope
 from atrium.streaming import totals
 from atrium.streaming.feeds import replay
 from atrium.streaming.ingest import incremental_clean, land_in_deliveries
-from atrium.streaming.sinks import keep_current, tally_distinct
+from atrium.streaming.sinks import BUCKET_ROWS, keep_current, tally_distinct
 
 # The daily totals keep one state row per day, so a few state partitions serve any cluster.
 DAILY_STATE_PARTITIONS = 2
@@ -61,27 +61,26 @@ def stream_daily_footfall(
 
 
 def stream_store_kpis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int = 8
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """Keep each store's traffic KPIs up to date, counting a resent reading only once."""
     outputs = Outputs(spark, data_dir, out_dir)
-    buckets = hash_buckets("store_code", n_buckets)
-    stores = _tally_store_readings(outputs, "store_kpis", totals.store_kpis(), buckets)
+    stores = _tally_store_readings(outputs, "store_kpis", totals.store_kpis(), bucket_rows)
     return stores.select("store_code", "n_rows", "visits", "capture_rate", "dwell_minutes")
 
 
 def stream_category_traffic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """Keep the weekly entries of each mall's categories up to date from store readings."""
     outputs = Outputs(spark, data_dir, out_dir)
     with scratch_scope(spark):
         weeks = totals.category_traffic(load_tables(spark, data_dir)["dim_blocks"])
-        return _tally_store_readings(outputs, "category_traffic", weeks, "trunc(week_start, 'MM')")
+        return _tally_store_readings(outputs, "category_traffic", weeks, bucket_rows)
 
 
 def _tally_store_readings(
-    outputs: Outputs, name: str, tally: totals.Tally, partition_by: str
+    outputs: Outputs, name: str, tally: totals.Tally, bucket_rows: int
 ) -> DataFrame:
     spark = outputs.spark
     tables = load_tables(spark, outputs.data_dir)
@@ -89,6 +88,7 @@ def _tally_store_readings(
         replay(tables, "fact_stores", outputs.path("feeds", "fact_stores")),
         traffic_table(spark, outputs.path("intermediate", f"{name}_readings")),
         tally,
-        VersionedTable(spark, outputs.path("processed", name), partition_by),
+        VersionedTable(spark, outputs.path("processed", name), tally.partitioning()),
         outputs.path("progress", name),
+        bucket_rows,
     )

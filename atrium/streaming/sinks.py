@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from atrium.sources.versioned import VersionedTable
 from atrium.sources.workspace import materialize, scratch_scope
 from atrium.streaming.totals import Tally
 
+# A changed total is written again with the others in its bucket: at most about this many.
+BUCKET_ROWS = 100_000
+
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str) -> None:
     """Hand everything that has arrived since the last run to ``handle``, batch by batch.
@@ -50,7 +54,12 @@ def keep_current(
 
 
 def tally_distinct(
-    stream: DataFrame, seen: VersionedTable, tally: Tally, table: VersionedTable, progress_dir: str
+    stream: DataFrame,
+    seen: VersionedTable,
+    tally: Tally,
+    table: VersionedTable,
+    progress_dir: str,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Keep a tally of a stream's distinct rows in ``table``, and return the table.
 
@@ -58,13 +67,22 @@ def tally_distinct(
     ``seen`` rather than a state store: it costs executors nothing between batches, and the copies
     in a batch collapse before the shuffle. The tally notes the version of ``seen`` that it has
     caught up with, which makes both steps safe to repeat.
+
+    A batch rewrites only the buckets of the totals that it changes. When one outgrows
+    ``bucket_rows`` their number at least doubles, so a late row costs the same in a table of any
+    size, and the whole table is rewritten only a logarithmic number of times.
     """
+    if bucket_rows < 1:
+        raise ValueError("A bucket must hold at least one row")
 
     def absorb(rows: DataFrame, batch_id: int) -> None:
         version = seen.append_unseen(rows, {"batch_id": batch_id})
         current = table.current()
         added = seen.added_since(current["notes"]["seen_version"]) if current else seen.read()
-        _add_to_tally(table, tally, added, {"batch_id": batch_id, "seen_version": version})
+        n_buckets = current["notes"].get("n_buckets", 1) if current else 1
+        notes = {"batch_id": batch_id, "seen_version": version, "n_buckets": n_buckets}
+        _add_to_tally(table, tally, added, notes)
+        _split_full_buckets(table, tally, bucket_rows)
 
     drain(stream, absorb, progress_dir)
     if table.current() is None:
@@ -83,3 +101,16 @@ def _add_to_tally(table: VersionedTable, tally: Tally, rows: DataFrame, notes: d
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in tally.keys)
     updated = parts.groupBy(*tally.keys).agg(*sums).withColumns(ratios)
     table.replace_partitions(updated, touched, notes)
+
+
+def _split_full_buckets(table: VersionedTable, tally: Tally, bucket_rows: int) -> None:
+    """If the buckets just written are too full on average, leave all of them half full."""
+    current = table.current()
+    added = set(current["added"])
+    written = {name for name, held in current["folders"].items() if held[-1] in added}
+    if not written:
+        return
+    fullness = table.read(partitions=written).count() / len(written) / bucket_rows
+    if fullness > 1:
+        n_buckets = math.ceil(2 * fullness * current["notes"]["n_buckets"])
+        table.rearrange(tally.partitioning(n_buckets), {**current["notes"], "n_buckets": n_buckets})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atrium.functions.measures import paired_sum, used_weight
 from atrium.operators.relational import drop_missing, lookup_join
 from atrium.series.daily import dated
+from atrium.sources.versioned import UNPARTITIONED, hash_buckets
 from atrium.sources.workspace import materialize
 from atrium.stores.master import store_attributes
 
@@ -20,12 +21,18 @@ class Tally:
     """Totals that can be brought up to date from new rows alone.
 
     ``sums`` reduces rows to one row per ``keys`` whose other columns add up across batches.
-    ``ratios`` are SQL expressions over those sums, stored beside them.
+    ``ratios`` are SQL expressions over those sums, stored beside them. ``period`` is one over the
+    keys that keeps old totals apart from recent ones.
     """
 
     keys: Sequence[str]
     sums: Callable[[DataFrame], DataFrame]
     ratios: Mapping[str, str] = field(default_factory=dict)
+    period: str = UNPARTITIONED
+
+    def partitioning(self, n_buckets: int = 1) -> str:
+        """How the totals are stored: each period in ``n_buckets`` even parts."""
+        return f"concat({self.period}, '_', {hash_buckets(', '.join(self.keys), n_buckets)})"
 
 
 def daily_footfall(fact_malls: DataFrame) -> DataFrame:
@@ -82,4 +89,4 @@ def category_traffic(dim_blocks: DataFrame) -> Tally:
             .agg(F.count("*").alias("n_rows"), F.sum("people_in").alias("visits"))
         )
 
-    return Tally(keys, sums)
+    return Tally(keys, sums, period="trunc(week_start, 'MM')")

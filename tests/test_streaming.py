@@ -127,6 +127,47 @@ def test_files_added_to_a_one_file_table_arrive_once_and_leave_no_scratch(
     assert set(shared.glob("atrium-scratch-*")) == scratch
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "key"),
+    [
+        (jobs.stream_store_kpis, "store_kpis", "store_code"),
+        (jobs.stream_category_traffic, "category_traffic", "mall_id"),
+    ],
+)
+def test_a_late_reading_rewrites_few_totals_of_a_table_that_has_grown(
+    spark, tmp_path, job, name, key
+):
+    def run(codes: range, entries: int) -> dict:
+        reading = {"date": "6/2/2024", "people_in": entries}
+        rows = [{**reading, "mall_id": code, "store_code": code} for code in codes]
+        add_file(tmp_path / "data", "fact_stores", rows)
+        result = job(spark, f"{tmp_path}/data", f"{tmp_path}/out", bucket_rows=25)
+        return by_key(result, key, "visits")
+
+    add_file(tmp_path / "data", "dim_blocks", [])
+    assert run(range(600), 1) == dict.fromkeys(range(600), 1)
+    assert run(range(7, 8), 10) == {**dict.fromkeys(range(600), 1), 7: 11}
+    stored = VersionedTable(spark, tmp_path / "out" / "processed" / name)
+    last_write = next(entry for entry in reversed(stored.history()) if entry["added"])
+    assert 0 < stored.added_since(last_write["version"] - 1).count() <= 40
+
+
+def test_changes_follow_the_partitioning_of_the_current_version(spark, tmp_path):
+    def upsert_keeps_one_row_per_key() -> bool:
+        stored.upsert(spark.range(4, 6), ["id"])
+        return sorted(rows_of(stored.read())) == [(number,) for number in range(6)]
+
+    stored = VersionedTable(spark, tmp_path, "id % 2")
+    first = stored.publish(spark.range(6))
+    with stop_at(Journal, "append"), pytest.raises(Stopped):
+        stored.rearrange("id % 3")
+    assert upsert_keeps_one_row_per_key()
+    stored.rearrange("id % 3")
+    assert upsert_keeps_one_row_per_key() and len(stored.folders()) == 3
+    stored.revert(first)
+    assert upsert_keeps_one_row_per_key() and len(stored.folders()) == 2
+
+
 @pytest.mark.parametrize("form", ["rewritten file", "versioned table", "raw files"])
 def test_a_table_of_any_form_is_replayed_without_loss_or_doubling(spark, table, tmp_path, form):
     data_dir, arrived = tmp_path / "data", []
