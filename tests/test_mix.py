@@ -185,6 +185,29 @@ def test_the_optimiser_fills_every_gap_looks_beyond_merit_and_keeps_to_its_budge
     }
 
 
+def test_an_upgrade_is_found_behind_any_number_of_retailers_that_fail(spark, table):
+    stores = [
+        # Each mall may make two changes. Mall 1 is full, and mall 2 has 100 m² to let.
+        *(shop(100 * mall + at, mall, "Home", 5000) for mall in (1, 2) for at in range(10)),
+        shop(110, 1, "Food", 100),
+        shop(210, 2, "Toys", 5000),
+        shop(211, 2, "Books", 5000),
+        # The best seventy food retailers are too large to replace mall 1's.
+        *(shop(1000 + at, None, "Food", 900_000, gla=900.0) for at in range(70)),
+        shop(1070, None, "Food", 50_000),
+        # Enough stores rank between the next one and the tenant to outweigh the switching cost.
+        *(shop(3000 + at, None, "Shoes", 1000) for at in range(70)),
+        # The best toy store takes the area that the best book store needs; the next one fits.
+        shop(2000, None, "Toys", 800_000, gla=80.0),
+        shop(2001, None, "Books", 70_000, gla=80.0),
+        shop(2002, None, "Books", 12_000, gla=20.0),
+    ]
+    plan = optimize(spark, stores, [(1, 1100.0), (2, 1300.0)], table("mix_rules", []))
+    assert {(r.mall_id, r.store_code, r.decision) for r in plan if r.decision != "keep"} == {
+        (1, 110, "drop"), (1, 1070, "add"), (2, 2000, "add"), (2, 2002, "add")
+    }
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
 def test_optimised_mixes_are_never_worse_and_violate_what_they_report(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
