@@ -208,6 +208,31 @@ def test_an_upgrade_is_found_behind_any_number_of_retailers_that_fail(spark, tab
     }
 
 
+def test_a_repair_passes_over_retailers_that_cannot_mend_the_rule(spark, table):
+    stores = [
+        # Mall 1 needs a better rating. Seventy retailers of a full category and a kiosk come first.
+        shop(10, 1, "Shoes", 500, sri_score=50.0),
+        *(shop(100 + at, None, "Shoes", 500, sri_score=99.0) for at in range(70)),
+        shop(11, None, "Food", 500, gla=5.0, sri_score=98.0),
+        shop(12, None, "Food", 500, sri_score=90.0),
+        # Mall 2 needs an anchor; the best, which is also the smallest, is of a barred category.
+        shop(20, 2, "Toys", 500),
+        shop(21, None, "Cars", 900_000, gla=1500.0),
+        shop(22, None, "Home", 500, gla=2000.0),
+    ]
+    limits = [
+        (1, 1, "min_sri", None, 60.0),
+        (2, 1, "max_stores", "Shoes", 1.0),
+        (3, 2, "min_anchors", None, 1.0),
+        (4, 2, "max_stores", "Cars", 0.0),
+    ]
+    plan = optimize(spark, stores, [(1, 200.0), (2, 2100.0)], table("mix_rules", limits))
+    assert {(r.store_code, r.decision, r.reason) for r in plan if r.decision != "keep"} == {
+        (12, "add", "min_sri"), (22, "add", "min_anchors")
+    }
+    assert {r.n_violated_after for r in plan} == {0}
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
 def test_optimised_mixes_are_never_worse_and_violate_what_they_report(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
