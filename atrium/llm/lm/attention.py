@@ -2,12 +2,12 @@
 
 A position attends to itself and to the earlier positions of its window. With a single head, the
 key and value projections fold into the query and feed-forward matrices. The network predicts the
-class of the next id; which member of the class it is follows from corpus counts (Goodman, 2001).
+class of the next id (Goodman, 2001), and its hidden state also chooses among the class's members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import prod
 
@@ -20,6 +20,9 @@ _SCORE_LIMIT = 30
 
 _CACHE_LINE = 64
 
+# Takes the hidden states of a batch and gives the gradient of a further loss for them.
+Head = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -148,8 +151,13 @@ class Network:
         batch = self._forward(inputs)
         return np.log(batch.odds.take(batch.cells(classes)) / self._column_sums(batch.odds))
 
+    @property
+    def hidden(self) -> np.ndarray:
+        """The hidden states of the latest batch, one column per target."""
+        return self._batch.hidden[:-1]
+
     def gradients(
-        self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray
+        self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray, head: Head | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Of the summed loss: for all weights but the embedding, and for each input's embedding.
 
@@ -165,6 +173,8 @@ class Network:
         np.subtract.at(d_logits.ravel(), batch.cells(classes), counted)
         d_output = d_logits @ batch.hidden.T
         d_hidden = np.matmul(part["output"].T, d_logits, out=batch.d_hidden)
+        if head:
+            d_hidden += head(self.hidden)
         d_hidden *= batch.hidden[:-1] > 0
         d_feed_forward = d_hidden @ batch.own_and_context.T
 
@@ -234,8 +244,10 @@ class Trainer:
         self._id_steps = np.repeat(steps[:, None], network.shape.width, axis=1)
         self._n_steps = 0
 
-    def step(self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray) -> None:
-        dense, d_embedded = self._network.gradients(inputs, classes, is_real)
+    def step(
+        self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray, head: Head
+    ) -> None:
+        dense, d_embedded = self._network.gradients(inputs, classes, is_real, head)
         self._n_steps += 1
         self._mean += 0.1 * (dense - self._mean)
         self._square += 0.01 * (dense * dense - self._square)

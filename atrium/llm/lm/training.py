@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.llm.arrays import from_bytes, sums
 from atrium.llm.lm.attention import Network, Shape, Trainer, Windows
+from atrium.llm.lm.members import MemberTrees
 from atrium.llm.lm.vocabulary import id_type
 from atrium.llm.tasks import PORTION_BYTES, map_batches, text_portions
 
@@ -26,9 +28,10 @@ _RESOLUTION = 2.0**-20
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The network's ``weights``, each id's class, and its log probability within that class.
+    """The network's ``weights``, each id's class, and the ``trees`` that choose within a class.
 
-    The last id marks the boundary of a document.
+    Unless given, the trees start from each id's log share of its class. The last id marks the
+    boundary of a document.
     """
 
     shape: Shape
@@ -36,6 +39,13 @@ class SubwordModel:
     classes: np.ndarray
     log_shares: np.ndarray
     stored_as: str
+    trees: MemberTrees | None = None
+
+    def __post_init__(self) -> None:
+        if self.trees is None:
+            shares, dtype = np.exp(self.log_shares), self.weights.dtype
+            trees = MemberTrees.untrained(self.classes, shares, self.shape.hidden, dtype)
+            object.__setattr__(self, "trees", trees)
 
     def network(self) -> Network:
         return Network(self.shape, len(self.classes), self.weights.copy())
@@ -47,11 +57,10 @@ class SubwordModel:
         """Of each document's ids and its end."""
         network = Network(self.shape, len(self.classes), self.weights)
         windows = self.windows(stored_ids)
-        batches = windows.batches(np.arange(len(windows)), _WINDOWS_PER_BATCH)
-        scores = [
-            (network.class_log_probs(inputs, self.classes[ids]) + self.log_shares[ids]) * is_real
-            for inputs, ids, is_real in batches
-        ]
+        scores = []
+        for inputs, ids, is_real in windows.batches(np.arange(len(windows)), _WINDOWS_PER_BATCH):
+            of_class = network.class_log_probs(inputs, self.classes[ids])
+            scores.append((of_class + self.trees.log_probs(network.hidden, ids)) * is_real)
         return sums(np.concatenate(scores), windows.offsets * self.shape.stride) / np.log(10)
 
 
@@ -83,19 +92,26 @@ def _train_phase(
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         network, random, n_steps = model.network(), np.random.default_rng(seed), 0
         trainer = Trainer(network, shares * _WINDOWS_PER_BATCH * model.shape.window, learning_rate)
+        trees = replace(model.trees, weights=model.trees.weights.copy())
         for batch in batches:
             for stored_ids in text_portions(batch["ids"], 2 * PORTION_BYTES):
                 windows = model.windows(stored_ids)
                 order = random.permutation(len(windows))
                 for inputs, ids, is_real in windows.batches(order, _WINDOWS_PER_BATCH):
-                    trainer.step(inputs, model.classes[ids], is_real)
+                    head = partial(
+                        trees.learn, ids=ids, is_real=is_real, learning_rate=learning_rate
+                    )
+                    trainer.step(inputs, model.classes[ids], is_real, head)
                     n_steps += 1
-        changes = np.rint((network.weights - model.weights) / _RESOLUTION).astype(np.int64)
-        return np.append(changes, 1) * n_steps
+        changes = np.append(network.weights - model.weights, trees.weights - model.trees.weights)
+        return np.append(np.rint(changes / _RESOLUTION).astype(np.int64), 1) * n_steps
 
-    totals = _sum_over_tasks(documents, learn, len(model.weights) + 1)
+    forks = model.trees.weights
+    totals = _sum_over_tasks(documents, learn, len(model.weights) + forks.size + 1)
     change = totals[:-1] * _RESOLUTION / max(totals[-1], 1)
-    return replace(model, weights=model.weights + change.astype(np.float32))
+    of_network, of_forks = np.split(change.astype(np.float32), [len(model.weights)])
+    trees = replace(model.trees, weights=forks + of_forks.reshape(forks.shape))
+    return replace(model, weights=model.weights + of_network, trees=trees)
 
 
 def _id_shares(corpus: DataFrame, n_ids: int, stored_as: str) -> np.ndarray:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from atrium.llm import jobs
 from atrium.llm.arrays import Ragged
 from atrium.llm.lm.attention import Network, Shape, Windows
+from atrium.llm.lm.members import MemberTrees
 from atrium.llm.lm.scoring import fit_and_score, score_documents
-from atrium.llm.lm.training import SubwordModel
+from atrium.llm.lm.training import SubwordModel, train
 from atrium.llm.storage import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import assert_same_rows, by_key
@@ -137,6 +138,44 @@ def test_attention_learns_a_dependency_beyond_the_previous_token(spark):
     assert per_phrase[1] < 4 * math.log10(0.5)
 
 
+def test_the_context_decides_between_subwords_of_one_class(spark):
+    def stored(pairs: list[list[int]], seed: int) -> bytes:
+        return np.random.default_rng(seed).choice(pairs, 3000).astype("<u2").tobytes()
+
+    right, crossed = [[0, 2], [1, 3]], [[0, 3], [1, 2]]
+    rows = [(seed % 4, stored(right, seed)) for seed in range(100)]
+    corpus = spark.createDataFrame(rows, "phase int, ids binary").coalesce(1)
+    model = train(corpus, [b"a", b"b", b"c", b"d"], Shape(n_classes=2))
+    assert len(set(model.classes[:4])) == 1
+    per_pair = model.log10_probabilities([stored(right, 100), stored(crossed, 100)]) / 3000
+    # Counts alone leave four even choices per pair; the context leaves one.
+    assert per_pair[0] > 1.5 * math.log10(0.5)
+    assert per_pair[1] < 5 * math.log10(0.5)
+
+
+def test_members_add_up_to_one_and_pass_their_gradient_to_the_network(network):
+    pick, classes = np.random.default_rng(3), np.array([0, 0, 0, 0, 1, 1, 2])
+    trees = MemberTrees.untrained(classes, pick.uniform(0.1, 1, N_IDS), SHAPE.hidden, np.float64)
+    trees.weights[:] = pick.normal(0, 0.6, trees.weights.shape)
+    state = np.tile(pick.uniform(0, 2, (SHAPE.hidden, 1)), N_IDS)
+    chances = np.exp(trees.log_probs(state, np.arange(N_IDS)))
+    assert np.bincount(classes, chances) == pytest.approx(1)
+
+    inputs, ids = pick.integers(0, N_IDS, (4, SHAPE.window)), np.arange(12) % N_IDS
+    is_real = np.arange(12) < 10
+    dense, _ = network.gradients(
+        inputs, classes[ids], is_real, lambda hidden: trees.learn(hidden, ids, is_real, 0)
+    )
+
+    def loss(change: np.ndarray) -> float:
+        changed = Network(SHAPE, N_IDS, network.weights + change)
+        of_class = changed.class_log_probs(inputs, classes[ids])
+        return -(of_class + trees.log_probs(changed.hidden, ids))[is_real].sum()
+
+    steps = np.eye(len(dense), len(network.weights)) * 1e-6
+    assert dense == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in steps], abs=1e-5)
+
+
 def test_a_corpus_is_scored_from_the_counts_of_its_training_fold(spark, sample_dir):
     texts = column_by_id(sample_dir, "documents", "text")
     expected, n_tokens = base_rows(texts, {at for at in texts if zlib.crc32(b"%d" % at) % 7 == 2})
