@@ -30,7 +30,8 @@ class Limits:
 
     A line is boilerplate on a host if more than ``line_share`` of the host's documents have it.
     It never is in up to ``min_line_documents`` of them, and always is in over
-    ``max_line_documents``.
+    ``max_line_documents``. A line of ``long_line_words`` or more does not repeat by chance, so it
+    is boilerplate in over ``min_line_documents`` however large the host.
     """
 
     line_share: float = 0.01
@@ -39,6 +40,7 @@ class Limits:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_removed_percent: int = 50
+    long_line_words: int = 10
 
 
 def apply_quality_rules(
@@ -113,15 +115,21 @@ def _boilerplate(docs: DataFrame, limits: Limits) -> DataFrame:
         allowed = distinct.groupBy("document.host").agg(
             F.least(at_least, F.lit(limits.max_line_documents)).alias("allowed")
         )
+        short, long = (
+            f"array_distinct(filter(lines, it -> it.n_words {test} {limits.long_line_words}).line)"
+            for test in ("<", ">=")
+        )
+        by_length = f"stack(2, false, {short}, true, {long}) AS (is_long, hashes)"
         counts = (
-            distinct.select(
-                "document.host", F.explode(F.array_distinct("lines.line")).alias("line")
-            )
-            .groupBy("host", "line")
+            distinct.selectExpr("document.host", by_length)
+            .select("host", "is_long", F.explode("hashes").alias("line"))
+            .groupBy("host", "line", "is_long")
             .count()
             .where(F.col("count") > min(limits.min_line_documents, limits.max_line_documents))
         )
-        frequent = lookup_join(counts, allowed, ["host"], "inner").where("count > allowed")
+        frequent = lookup_join(counts, allowed, ["host"], "inner").where(
+            "is_long OR count > allowed"
+        )
 
         lines = distinct.select("document", "document.host", F.inline("lines"))
         removed = lookup_join(lines, store(frequent), ["host", "line"], "left_semi")

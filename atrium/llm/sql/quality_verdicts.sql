@@ -24,7 +24,8 @@ WITH split AS (
     FROM split GROUP BY source
 ), judged AS (
     SELECT doc_id, line, len(normalised) AS n_words,
-           count(DISTINCT content) OVER (PARTITION BY lines.source, normalised) > allowed AS is_removed
+           count(DISTINCT content) OVER (PARTITION BY lines.source, normalised)
+               > CASE WHEN len(normalised) >= 10 THEN 5 ELSE allowed END AS is_removed
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,

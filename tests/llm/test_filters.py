@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from atrium.definitions import sql_definition
 from atrium.llm import jobs
 from atrium.llm.boosting.additive import fit_additive_model
 from atrium.llm.filters.classifier import describe_quality_model, fit_quality_model, score_quality
@@ -15,7 +16,7 @@ from atrium.llm.filters.line_rules import Limits, apply_quality_rules, measure_t
 from atrium.llm.filters.wu_manber import WuManber
 from atrium.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, junk, prose, write_corpus
-from tests.support import by_key, final_plan, rows_of
+from tests.support import assert_same_rows, by_key, final_plan, rows_of, run_sql
 
 
 def test_pair_tables_learn_what_single_features_cannot():
@@ -104,6 +105,16 @@ def test_lines_go_only_above_the_limit_of_their_own_host(spark, as_if_large):
     assert outcome[None] == (None, 0, 0, False)
 
 
+def test_the_limit_for_long_lines_does_not_grow_with_the_host(spark, tmp_path):
+    shared = [prose(-1, 10)] * 6 + [prose(-2, 10)] * 5 + [prose(-3, 9)] * 10 + [prose(-4, 9)] * 11
+    lines = shared + [""] * (1000 - len(shared))
+    docs = [(at, f"{prose(10 + at, 30)}\n{line}", None, "hot") for at, line in enumerate(lines)]
+    data_dir = write_corpus(tmp_path, documents=docs)
+    verdicts = jobs.quality_verdicts(spark, data_dir).collect()
+    assert {row.doc_id for row in verdicts if row.n_removed_lines} == {*range(6), *range(21, 32)}
+    assert_same_rows(verdicts, run_sql(data_dir, sql_definition(jobs.quality_verdicts))[1])
+
+
 def test_a_document_may_lose_half_its_words_but_no_more(spark):
     texts = [f"{prose(0, 20)}\n{prose(seed, size)}" for seed, size in enumerate((19, 20, 21), 1)]
     docs = documents(spark, texts).selectExpr("*", "'host' AS source")
