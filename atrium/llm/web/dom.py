@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -60,9 +60,6 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 
-# How many open inline elements an inline end tag may reach past.
-_INLINE_REACH = 32
-
 
 class Node:
     """An element, or a run of text if ``tag`` is empty. Runs of one ``line`` form a block."""
@@ -105,7 +102,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", parent=0)]
         self._stack = [_Open("body", 0, 0, False, False)]
-        self._n_open: Counter[str] = Counter()
+        self._open_depths: defaultdict[str, list[int]] = defaultdict(list)
         self._line = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -131,22 +128,16 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(tag, outer.node, hints, label))
         depth = len(self._stack) if is_block or tag in SILENT else outer.block_depth
         in_link = outer.in_link or (tag == "a" and "href" in values)
+        self._open_depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, depth, in_link, is_silent))
-        self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
-            lowest = max(self._stack[-1].block_depth, len(self._stack) - _INLINE_REACH)
-        elif self._n_open[tag]:
-            lowest = 0
-        else:
+        depths = self._open_depths.get(tag)
+        if not depths:
             self._line += tag in ("p", "br")
             self._end_blocks(_HEADINGS if tag in _HEADINGS else ())
-            return
-        for depth in range(len(self._stack) - 1, lowest, -1):
-            if self._stack[depth].tag == tag:
-                self._close_from(depth)
-                return
+        elif tag not in INLINE or depths[-1] > self._stack[-1].block_depth:
+            self._close_from(depths[-1])
 
     def handle_data(self, data: str) -> None:
         outer, run = self._stack[-1], self.nodes[-1]
@@ -170,7 +161,7 @@ class _TreeBuilder(HTMLParser):
         outermost = self._stack[depth]
         self._line += outermost.tag not in INLINE and not outermost.is_silent
         while len(self._stack) > depth:
-            self._n_open[self._stack.pop().tag] -= 1
+            self._open_depths[self._stack.pop().tag].pop()
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

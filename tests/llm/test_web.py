@@ -133,6 +133,18 @@ def test_any_markup_gives_a_tree_with_finite_features(page):
     assert np.isfinite(node_features(Forest([nodes]))[1]).all()
 
 
+@pytest.mark.parametrize("n_unclosed", [0, 31, 5000])
+def test_an_inline_end_tag_reaches_past_any_number_of_unclosed_tags(n_unclosed):
+    # Broken markup, made up for the test.
+    unclosed = "<font>" * n_unclosed
+    nodes = parse_page(
+        f"<p><span hidden>{unclosed}unseen</span>one <a href=/>{unclosed}link</a> two</p>"
+        "<span hidden><div></span>still unseen</div></span>"
+    )
+    assert "".join(part for node in nodes for part in node.parts) == "one link two"
+    assert sum(node.link_chars for node in nodes) == len("link")
+
+
 @pytest.fixture(scope="module")
 def extract(spark):
     model = fit_extractor(layout_examples(spark))
