@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, junk, prose, write_corpus
+from tests.llm.corpora import ODD_TEXTS, ODD_VECTORS, junk, prose, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,7 @@ def awkward_corpus(tmp_path_factory) -> str:
         pages=[
             (at, f"http://example.org/{at % 4}" if at % 5 else None, h) for at, h in enumerate(html)
         ],
+        embeddings=[(25 * at, vector, at % 2) for at, vector in enumerate(ODD_VECTORS * 3)],
     )
 
 

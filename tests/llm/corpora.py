@@ -25,6 +25,9 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
+    "embeddings": pa.schema(
+        {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}
+    ),
 }
 
 ODD_TEXTS = [
@@ -45,6 +48,20 @@ ODD_TEXTS = [
     "a" * 700 + " " * 90 + "=" * 300,
 ]
 
+ODD_VECTORS = [
+    None,
+    [],
+    [0.0, -0.0, 0.0],
+    [0.5],
+    [0.5, -0.25, 0.125],
+    [-0.001, 0.001, -3.0],
+    [0.25, 0.25, 0.25, 0.25, 0.25, 0.25, 0.25, 0.25, 0.25, -0.75],
+    [0.5, None, 0.5],
+    [0.5, float("nan"), 0.5],
+    [float("inf"), 0.5, 0.5],
+    [0.5, 0.5, float("-inf")],
+]
+
 _SYLLABLES = "th er on an re in ed nd ha at en es or nt ea ti st ou ly ing ble tion".split()
 _FUNCTION_WORDS = "the of and to a in is it that was".split()
 
