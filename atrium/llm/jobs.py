@@ -1,7 +1,7 @@
 """The corpus operators, run on the Parquet tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Every job returns one row per document or page.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -22,13 +22,16 @@ from atrium.llm.filters.classifier import score_quality
 from atrium.llm.filters.decontamination import find_contamination
 from atrium.llm.filters.line_rules import apply_quality_rules
 from atrium.llm.lm.scoring import fit_and_score
+from atrium.llm.search.sliced_index import build_index, search_index
 from atrium.llm.storage import tokenizer_file
+from atrium.llm.tokens.alignment import align_tokens, digest_groups
 from atrium.llm.tokens.counts import count_tokens
+from atrium.llm.tokens.links import count_links, score_links
 from atrium.llm.tokens.pieces import decode_pieces, encode_pieces
 from atrium.llm.tokens.shards import read_token_shards, write_token_shards
 from atrium.llm.web.archive import find_captures, read_captures, write_archive
 from atrium.llm.web.main_text import extract_main_text, fit_extractor, layout_examples
-from atrium.sources.workspace import Outputs
+from atrium.sources.workspace import Outputs, materialize
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +152,31 @@ def language_model_scores(
         "score",
         "n_subwords",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Find, for every fiftieth embedding, the other rows with the highest inner product."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(rows), rows.where("vec_id % 50 = 0"), k)
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and rate its links by the corpus."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", PIECE_MODEL))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    aligned = materialize(align_tokens(numbered, *files).drop("text"))
+    scores = score_links(aligned, materialize(count_links(aligned)), key="row")
+    described = digest_groups(aligned).selectExpr(
+        "row",
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_sizes)) AS n_groups",
+        "groups_sha256",
+    )
+    return described.join(scores, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -42,6 +42,11 @@ _BYTE_SPELLING = "".join(
 )
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return bytes(map(_BYTE_SPELLING.index, entry))
+
+
 class Vocabulary:
     """A tokenizer without truncation or padding, and where texts can be cut without harm."""
 

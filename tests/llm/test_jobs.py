@@ -16,6 +16,7 @@ from atrium.llm.filters.decontamination import find_contamination
 from atrium.llm.filters.line_rules import apply_quality_rules
 from atrium.llm.lm.scoring import fit_and_score
 from atrium.llm.storage import tokenizer_file
+from atrium.llm.tokens.alignment import align_tokens, digest_groups
 from atrium.llm.tokens.counts import count_tokens
 from atrium.llm.tokens.pieces import decode_pieces, encode_pieces
 from atrium.llm.tokens.shards import read_token_shards, write_token_shards
@@ -32,7 +33,7 @@ JOBS = available_jobs(["llm"])
 CLASHING = (
     "score kept clean_text n_words n_removed_words hit_words item_ids piece_ids n_pieces n_tokens "
     "document content host lines number row node id phase held_out digest payload blocks decoded "
-    "_row _key _computed _document _removed _lookup__document _earlier odd.name"
+    "_row _key _computed _document _removed _lookup__document _earlier a_ids b_sizes key odd.name"
 ).split()
 
 
@@ -82,6 +83,7 @@ def test_every_operator_answers_each_odd_row(spark, odd_rows, awkward_corpus, tm
         lambda: apply_quality_rules(docs),
         lambda: decode_pieces(encode_pieces(docs, pieces, chunk_size=100), pieces),
         lambda: count_tokens(docs, words),
+        lambda: digest_groups(align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), pieces)),
         lambda: extract_main_text(docs, fit_extractor(layout_examples(spark, 20)), html="text"),
         lambda: similarity_classes(docs),
         lambda: find_contamination(docs, benchmark, max_benchmark_bytes=300),
@@ -128,4 +130,4 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path)
 
 def test_every_job_is_a_command():
     options = build_parser(["llm"]).parse_args(["token_counts", "data", "--max-tokens", "512"])
-    assert (options.job, options.max_tokens, len(JOBS)) == (JOBS["token_counts"], 512, 10)
+    assert (options.job, options.max_tokens, len(JOBS)) == (JOBS["token_counts"], 512, 12)

@@ -34,6 +34,8 @@ def test_repeated_tasks_change_no_result_and_their_files_are_never_read(
             lambda: jobs.sentence_pieces(spark, awkward_corpus),
             lambda: jobs.near_duplicates(spark, awkward_corpus),
             lambda: jobs.language_model_scores(spark, awkward_corpus),
+            lambda: jobs.nearest_vectors(spark, awkward_corpus),
+            lambda: jobs.token_alignment(spark, awkward_corpus),
         ]
         return run_concurrently(spark, lambda run: rows_of(run()), runs)
 
