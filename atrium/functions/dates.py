@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
@@ -33,3 +33,13 @@ def parse_date(column: str = "date", strict: bool = False) -> Column:
 def iso_weekday(column: str | Column) -> Column:
     """Day of the week, from 1 for Monday to 7 for Sunday."""
     return F.weekday(column) + 1
+
+
+def as_whole_number(df: DataFrame, column: str) -> Column:
+    """A column as a bigint: days for a date, microseconds for a timestamp, or a whole number."""
+    kind, value = dict(df.dtypes)[column], F.col(quoted(column))
+    if kind == "timestamp":
+        return F.unix_micros(value)
+    if kind not in ("date", "tinyint", "smallint", "int", "bigint"):
+        raise TypeError(f"{column} must hold dates, timestamps or whole numbers, not {kind}")
+    return (F.unix_date(value) if kind == "date" else value).cast("bigint")

@@ -55,6 +55,12 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
 
 
+def require_own_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse two sides of a join that share a column other than the keys."""
+    if shared := sorted(set(left.columns) & set(right.columns) - set(keys)):
+        raise ValueError(f"Both sides have the columns {shared}; rename them on one")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
