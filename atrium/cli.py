@@ -34,7 +34,7 @@ OPTION_HELP = {
     "error": "tolerated error, as a share of the pairs of connected stores",
     "fmt": "format of the intermediate tables: csv or parquet",
     "horizon": "days to forecast",
-    "k": "rows per mall, number of segments, or width of the outlier fences",
+    "k": "rows per mall, store or query, number of segments, or width of the outlier fences",
     "level": "category column: bl1_label, bl2_label or bl3_label",
     "mall_id": "the one mall to show",
     "max_change": "share by which a category's area may grow or shrink",
@@ -45,6 +45,7 @@ OPTION_HELP = {
     "out_dir": "root of everything the job writes, instead of a new shared folder",
     "store_code": "the one store to show",
     "strict": "fail on malformed input instead of setting it aside",
+    "test_days": "last days of each series that are held out to judge the forecast",
     "tokenizer_dir": "folder of the vocabulary files, instead of TOKENIZER_DIR",
 }
 

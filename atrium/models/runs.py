@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atrium.sources.files import Journal
 from atrium.sources.tables import write_table
+from atrium.sources.workspace import Outputs
 
 
 class TrainingRun:
@@ -41,6 +42,11 @@ class TrainingRun:
         return self.artifacts[name]
 
 
+def new_run(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) -> TrainingRun:
+    """Start a run in a job's experiment folder, ``<out_dir>/models/<job>``."""
+    return TrainingRun(spark, Outputs(spark, data_dir, out_dir).path("models", job))
+
+
 def run_history(spark: SparkSession, experiment_dir: str) -> list[dict[str, Any]]:
     """The finished runs of an experiment, oldest first: parameters, metrics and artifact paths."""
     return _journal(spark, experiment_dir).entries()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atrium.dictionary import SOURCE_TABLES
 from atrium.operators import relational
-from atrium.quality import deliveries, integrity, profiles
+from atrium.quality import deliveries, integrity, outages, profiles
 from atrium.series import daily
 from atrium.session import run_concurrently
 from atrium.sources.tables import load_tables, pick, write_table
@@ -137,6 +137,12 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.stack(found, "entity_type")
 
 
+def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gap in a store's readings, split into days of a mall outage and days of its own."""
+    tables = load_tables(spark, data_dir)
+    return outages.gap_causes(tables["fact_stores"], tables["fact_malls"])
+
+
 def data_coverage_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1 +1,8 @@
 """Daily footfall series: trends, seasons, rhythm and forecasts."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this package's NumPy code with their closure, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,10 +20,11 @@ def forecast_trend(
     if horizon < 1:
         raise ValueError("horizon must be at least one day")
     return (
-        _fit(daily, value, keys)
+        fit_lines(daily, value, keys)
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("forecast_date", F.date_add("last_date", "days_ahead"))
-        .select(*keys, "forecast_date", "days_ahead", _predict("forecast_date").alias("forecast"))
+        .withColumn("forecast", line_forecast("forecast_date"))
+        .select(*keys, "forecast_date", "days_ahead", "forecast")
     )
 
 
@@ -31,18 +32,23 @@ def backtest_trend(
     daily: DataFrame, value: str, keys: Sequence[str], horizon: int = 28
 ) -> DataFrame:
     """Fit every series without its last ``horizon`` calendar days, and score it on those."""
-    last_date = F.max("visit_date").over(Window.partitionBy(*keys))
-    split = daily.withColumn("held_out", F.datediff(last_date, "visit_date") < horizon)
+    split = hold_out(daily, keys, horizon)
     return (
         split.where("held_out")
-        .join(_fit(split.where("NOT held_out"), value, keys), list(keys))
-        .withColumn("forecast", _predict("visit_date"))
+        .join(fit_lines(split.where("NOT held_out"), value, keys), list(keys))
+        .withColumn("forecast", line_forecast("visit_date"))
         .groupBy(*keys, "n_train")
         .agg(F.count("*").alias("n_test"), *regression_metrics(value, "forecast"))
     )
 
 
-def _fit(daily: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+def hold_out(daily: DataFrame, keys: Sequence[str], n_days: int) -> DataFrame:
+    """Mark as ``held_out`` the values of each series' last ``n_days`` calendar days."""
+    last_date = F.max("visit_date").over(Window.partitionBy(*keys))
+    return daily.withColumn("held_out", F.datediff(last_date, "visit_date") < n_days)
+
+
+def fit_lines(daily: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Per series: the least-squares ``slope``, and the mean point overall and per weekday.
 
     The trend plus a weekday's mean residual is the line of that slope through the weekday's mean
@@ -67,7 +73,9 @@ def _fit(daily: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _predict(date: str) -> Column:
+def line_forecast(date: str) -> Column:
+    """On ``fit_lines`` rows, the trend plus the weekday's mean residual on a date."""
+
     def line_through(point: str) -> Column:
         return F.expr(f"{point}.level + slope * (unix_date({date}) - {point}.day)")
 

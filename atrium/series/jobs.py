@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atrium.models.runs import new_run
 from atrium.operators.autocorrelation import autocorrelation
-from atrium.series import daily, forecast, tenants
-from atrium.sources.tables import load_tables
+from atrium.operators.relational import stack
+from atrium.series import changes, daily, features, forecast, seasons, smoothing, tenants
+from atrium.sources.tables import load_tables, write_table
+from atrium.sources.workspace import Outputs, materialize
 from atrium.stores.master import store_attributes
 
 
@@ -79,3 +82,55 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 28) ->
     """How far each mall's forecast would have missed its last four weeks."""
     days = daily.mall_days(load_tables(spark, data_dir)["fact_malls"])
     return forecast.backtest_trend(days, "people_in", ["mall_id"], horizon)
+
+
+def store_day_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every store-day with its mall's latest known footfall and dwell time."""
+    tables = load_tables(spark, data_dir)
+    days = features.store_day_features(tables["fact_stores"], tables["fact_malls"])
+    target = Outputs(spark, data_dir, out_dir).path("processed", "store_day_features.parquet")
+    return write_table(days, target)
+
+
+def footfall_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mall's daily footfall as trend, weekly season, yearly season and remainder."""
+    days = daily.mall_days(load_tables(spark, data_dir)["fact_malls"])
+    return seasons.decompose(days, "people_in", ["mall_id"])
+
+
+def seasonal_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = 364,
+    test_days: int = 91,
+) -> DataFrame:
+    """Each mall's footfall a year ahead, and how that forecast would have done last quarter.
+
+    The run's record holds every mall's test errors, beside those of the straight-line forecast.
+    """
+    days = materialize(daily.mall_days(load_tables(spark, data_dir)["fact_malls"]))
+    run = new_run(spark, data_dir, out_dir, "seasonal_forecast")
+    rows = seasons.seasonal_forecast(days, "people_in", ["mall_id"], horizon, test_days)
+    forecasts = run.save_table("forecasts", rows)
+    run.save_table("test_errors", seasons.forecast_errors(forecasts, ["mall_id"]))
+    parameters = {
+        "horizon": horizon,
+        "test_days": test_days,
+        "trend_reach": smoothing.TREND_REACH,
+        "yearly_reach": smoothing.YEARLY_REACH,
+    }
+    pooled = seasons.forecast_errors(forecasts, []).collect()
+    run.record(parameters, {errors.model: errors.asDict() for errors in pooled})
+    return forecasts
+
+
+def traffic_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the entries of each mall and store shifted in level, and when their counters stuck."""
+    tables, columns = load_tables(spark, data_dir), ("entity_id", "visit_date", "people_in")
+    series = {
+        "mall": daily.mall_days(tables["fact_malls"]).toDF(*columns),
+        "store": daily.store_days(tables["fact_stores"]).toDF(*columns),
+    }
+    days = stack(series, "entity_type")
+    return changes.change_points(days, "people_in", ["entity_type", "entity_id"])
