@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.network import affinity, anchors, covisits
+from atrium.network import affinity, anchors, covisits, groups
 from atrium.sources.tables import load_tables, write_table
 from atrium.sources.workspace import Outputs, materialize
 from atrium.stores import kpis
@@ -42,6 +42,18 @@ def store_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return covisits.communities(materialize(edges), stores)
 
 
+def community_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mall's clusters of shared customers, nested from fine to coarse."""
+    edges, stores = _graph(spark, data_dir)
+    return groups.community_hierarchy(materialize(edges), stores)
+
+
+def dense_synergy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mall's tightly knit groups of stores, of any size, and how deep each pair lies."""
+    edges, _ = _graph(spark, data_dir)
+    return groups.dense_synergy_groups(materialize(edges))
+
+
 def hub_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that pull the most traffic through the network, whatever their size."""
     edges, _ = _graph(spark, data_dir)
