@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.models import evaluation, explanation, features, financial, sales
-from atrium.models.runs import TrainingRun
+from atrium.mix.jobs import recommend_additions
+from atrium.models import evaluation, explanation, features, financial, leases, newcomers, sales
+from atrium.models.runs import new_run
 from atrium.models.segments import cluster_segments, mall_segments
 from atrium.sources.tables import load_tables
-from atrium.sources.workspace import Outputs
-from atrium.stores.kpis import stores_with_financials
+from atrium.stores.kpis import stores_with_daily_traffic, stores_with_financials
+from atrium.stores.master import store_attributes
 
 
 def performance_drivers(
@@ -18,7 +19,7 @@ def performance_drivers(
     """How size, category and co-visited neighbours move a store's capture rate, linearly."""
     tables = load_tables(spark, data_dir)
     samples = features.with_network_features(features.capture_samples(tables), tables)
-    run = _new_run(spark, data_dir, out_dir, "performance_drivers")
+    run = new_run(spark, data_dir, out_dir, "performance_drivers")
     return explanation.performance_drivers(samples, run)
 
 
@@ -26,7 +27,7 @@ def financial_drivers(spark: SparkSession, data_dir: str, out_dir: str | None =
     """How size, category and neighbours move sales density and cost burden within a mall."""
     tables = load_tables(spark, data_dir)
     stores = features.with_network_features(stores_with_financials(tables), tables)
-    run = _new_run(spark, data_dir, out_dir, "financial_drivers")
+    run = new_run(spark, data_dir, out_dir, "financial_drivers")
     return financial.financial_drivers(stores, run)
 
 
@@ -34,7 +35,7 @@ def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Which store features a random forest relies on to predict the capture rate."""
     tables = load_tables(spark, data_dir)
     samples = features.with_network_features(features.capture_samples(tables), tables)
-    run = _new_run(spark, data_dir, out_dir, "feature_importance")
+    run = new_run(spark, data_dir, out_dir, "feature_importance")
     return explanation.feature_importance(samples, run)
 
 
@@ -43,20 +44,37 @@ def predict_store_sales(
 ) -> DataFrame:
     """Expected yearly sales of every store with an area, whether or not it reports any."""
     samples = features.sales_samples(load_tables(spark, data_dir))
-    run = _new_run(spark, data_dir, out_dir, "predict_store_sales")
+    run = new_run(spark, data_dir, out_dir, "predict_store_sales")
     return sales.predict_store_sales(samples, run)
 
 
+def retailer_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """The retailers that each mall is likeliest to sign, tested on held-out leases."""
+    stores = store_attributes(load_tables(spark, data_dir)["dim_blocks"])
+    return leases.retailer_fit(stores, new_run(spark, data_dir, out_dir, "retailer_fit"), k)
+
+
+def new_retailer_impact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The sales and visits that each recommended retailer would bring, tested on known stores."""
+    stores = stores_with_daily_traffic(load_tables(spark, data_dir))
+    run = new_run(spark, data_dir, out_dir, "new_retailer_impact")
+    return newcomers.new_retailer_impact(stores, recommend_additions(spark, data_dir), run)
+
+
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which kind of model predicts capture rates best, by five-fold cross-validation."""
     samples = features.capture_samples(load_tables(spark, data_dir))
-    return evaluation.compare_models(samples, _new_run(spark, data_dir, out_dir, "compare_models"))
+    return evaluation.compare_models(samples, new_run(spark, data_dir, out_dir, "compare_models"))
 
 
 def tune_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which number and depth of trees predict the capture rates of held-out stores best."""
     samples = features.capture_samples(load_tables(spark, data_dir))
-    return evaluation.tune_forest(samples, _new_run(spark, data_dir, out_dir, "tune_forest"))
+    return evaluation.tune_forest(samples, new_run(spark, data_dir, out_dir, "tune_forest"))
 
 
 def segment_stores(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
@@ -68,7 +86,3 @@ def segment_stores(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
 def segment_malls(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Groups of malls that are alike in footfall, dwell time and weekend trade."""
     return mall_segments(load_tables(spark, data_dir)["fact_malls"], k)
-
-
-def _new_run(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> TrainingRun:
-    return TrainingRun(spark, Outputs(spark, data_dir, out_dir).path("models", name))

@@ -8,7 +8,7 @@ from atrium.mix.recommendations import recommend_replacements
 from atrium.network.covisits import mall_edges
 from atrium.sources.tables import load_tables, write_table
 from atrium.sources.workspace import Outputs, materialize
-from atrium.stores import benchmarks, explorer, kpis, master
+from atrium.stores import benchmarks, explorer, kpis, master, peers
 
 
 def store_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,3 +120,9 @@ def sri_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sustainability ratings spread within each mall."""
     stores = kpis.stores_with_ratings(load_tables(spark, data_dir))
     return benchmarks.store_distribution(stores, "sri_score", "mall_id")
+
+
+def nearest_peers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each store's sales against those of the stores most like it in size, traffic and dwell."""
+    stores = materialize(kpis.stores_with_daily_traffic(load_tables(spark, data_dir)))
+    return peers.nearest_peers(master.fill_currency(stores), k)

@@ -16,6 +16,7 @@ from atrium.functions.measures import (
 from atrium.operators.graph.edges import node_degrees
 from atrium.operators.ordering import quantiles
 from atrium.operators.relational import drop_missing, lookup_join
+from atrium.series.daily import parse_dates
 from atrium.sources.tables import Tables
 from atrium.sources.workspace import materialize
 from atrium.stores import master
@@ -46,6 +47,23 @@ def stores_with_ratings(tables: Tables) -> DataFrame:
     return master.with_rating(stores, tables["fact_sri_scores"])
 
 
+def stores_with_daily_traffic(tables: Tables) -> DataFrame:
+    """``stores_with_financials``, their ``dwell_minutes``, and their mean ``daily_visits``.
+
+    The mean is over the days on which a store has a count, so missing days do not lower it.
+    """
+    readings = parse_dates(master.distinct_readings(tables["fact_stores"]), strict=False)
+    traffic = readings.groupBy("store_code").agg(
+        weighted_mean("store_average_dwell_time", "people_in").alias("dwell_minutes"),
+        paired_sum("people_in", "date").alias("visits"),
+        F.expr("count(DISTINCT IF(people_in IS NULL, NULL, date)) AS n_days"),
+    )
+    daily = traffic.selectExpr(
+        "store_code", "dwell_minutes", "try_divide(visits, n_days) AS daily_visits"
+    )
+    return stores_with_financials(tables).join(daily, "store_code", "left")
+
+
 def capture_rate(fact_stores: DataFrame) -> DataFrame:
     """Entries over passers-by per store, as a ratio of sums over the readings having both."""
     return (
