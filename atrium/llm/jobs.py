@@ -169,14 +169,7 @@ def token_alignment(
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     aligned = materialize(align_tokens(numbered, *files).drop("text"))
     scores = score_links(aligned, materialize(count_links(aligned)), key="row")
-    described = digest_groups(aligned).selectExpr(
-        "row",
-        "doc_id",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        "bigint(size(a_sizes)) AS n_groups",
-        "groups_sha256",
-    )
+    described = digest_groups(aligned).drop("alignment")
     return described.join(scores, "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

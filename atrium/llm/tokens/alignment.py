@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from atrium.llm.arrays import Ragged, offsets_of, portions, ranges
-from atrium.llm.tasks import map_column, map_texts, per_worker
+from atrium.llm.arrays import Ragged, lengths_of, offsets_of, portions, ranges
+from atrium.llm.tasks import PORTION_BYTES, map_column, map_texts, per_worker
 from atrium.llm.tokens.cuts import shared_cuts
 from atrium.llm.tokens.encoding import Encoder, entry_bytes
 from atrium.llm.words import WordCache, split_before_spaces, whole_texts
@@ -28,8 +29,7 @@ from atrium.llm.words import WordCache, split_before_spaces, whole_texts
 # How SentencePiece spells a space.
 SPACE_MARK = "▁"
 
-# Tokens of one side that are handled in one step.
-PORTION_TOKENS = 1 << 18
+_HEADER = "<4I4B"
 
 
 class Alignments(NamedTuple):
@@ -40,32 +40,53 @@ class Alignments(NamedTuple):
     a_sizes: Ragged
     b_sizes: Ragged
 
+    def packed(self) -> list[bytes]:
+        """Per text: the length and item size of its four lists, then each in that narrowest size."""
+        records = []
+        for lists in zip(*(one.rows() for one in self)):
+            narrow = [own.astype(np.min_scalar_type(own.max(initial=0))) for own in lists]
+            header = struct.pack(_HEADER, *map(len, narrow), *(own.itemsize for own in narrow))
+            records.append(b"".join([header, *narrow]))
+        return records
+
     @classmethod
-    def in_portions(
-        cls, rows: pa.RecordBatch | pa.StructArray
-    ) -> Iterator[tuple[slice, Alignments]]:
-        """Runs of ``align_tokens`` rows that hold about ``PORTION_TOKENS`` tokens."""
-        batch = pa.RecordBatch.from_struct_array(rows) if isinstance(rows, pa.Array) else rows
-        for part in portions(pc.list_value_length(batch["a_ids"]).to_numpy() + 1, PORTION_TOKENS):
-            yield part, cls(*(_as_ragged(batch[name][part]) for name in cls._fields))
+    def in_portions(cls, packed: pa.BinaryArray) -> Iterator[tuple[slice, Alignments]]:
+        """Unpack a batch of rows, in runs of about ``PORTION_BYTES``."""
+        for part in portions(pc.binary_length(packed).to_numpy(), PORTION_BYTES):
+            columns = zip(*map(_unpack, packed[part].to_pylist()))
+            yield part, cls(*map(_concatenate, columns))
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, text: str = "text") -> DataFrame:
-    """Add ``a_ids`` and ``b_ids``, and the tokens per group as ``a_sizes`` and ``b_sizes``.
+    """Add each text's packed ``alignment``, its tokens ``n_a`` and ``n_b``, and its ``n_groups``.
 
     B puts a space before the text, so A is given one too. No special token is added, and their
-    spellings within a text are plain text. All four lists are empty for a null or empty text, and
-    for one that either side's tokens do not spell exactly, such as a text holding U+2581.
+    spellings within a text are plain text. A null or empty text has no tokens, and neither has one
+    that either side's tokens do not spell exactly, such as a text holding U+2581.
     Texts of any length are aligned whole. One pass without a shuffle.
     """
     definition, model = Path(a_path).read_text(encoding="utf-8"), Path(b_path).read_bytes()
     aligner = per_worker(docs.sparkSession, lambda: Aligner(definition, model))
 
-    def align(texts: list[bytes]) -> list[pa.Array]:
-        return [lists.as_lists() for lists in aligner().align(texts)]
+    def align(texts: list[bytes]) -> list:
+        found = aligner().align(texts)
+        return [found.packed(), found.a_ids.lengths, found.b_ids.lengths, found.a_sizes.lengths]
+
+    return map_texts(docs, text, align, "alignment binary, n_a bigint, n_b bigint, n_groups bigint")
+
+
+def unpack_alignment(aligned: DataFrame) -> DataFrame:
+    """Add the lists ``a_ids`` and ``b_ids``, and the tokens per group, ``a_sizes`` and ``b_sizes``.
+
+    Spark stores and moves such lists several times more slowly than the packed form.
+    """
+
+    def unpack(packed: pa.BinaryArray) -> Iterator[Sequence]:
+        for _, alignments in Alignments.in_portions(packed):
+            yield [lists.as_lists() for lists in alignments]
 
     returns = ", ".join(f"{name} array<int>" for name in Alignments._fields)
-    return map_texts(docs, text, align, returns)
+    return map_column(aligned, F.col("alignment"), unpack, returns)
 
 
 def digest_groups(aligned: DataFrame) -> DataFrame:
@@ -75,12 +96,12 @@ def digest_groups(aligned: DataFrame) -> DataFrame:
     """
     notation = per_worker(aligned.sparkSession, _Notation)
 
-    def digests(rows: pa.StructArray) -> Iterator[Sequence]:
-        for _, alignments in Alignments.in_portions(rows):
+    def digests(packed: pa.BinaryArray) -> Iterator[Sequence]:
+        for _, alignments in Alignments.in_portions(packed):
             lines = notation().write(alignments).rows()
             yield [[hashlib.sha256(line[:-1]).hexdigest() if len(line) else "" for line in lines]]
 
-    return map_column(aligned, F.struct(*Alignments._fields), digests, "groups_sha256 string")
+    return map_column(aligned, F.col("alignment"), digests, "groups_sha256 string")
 
 
 class Aligner:
@@ -177,5 +198,12 @@ def _spell(ids: np.ndarray, spellings: pa.LargeBinaryArray) -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64, len(ids) + 1))
 
 
-def _as_ragged(lists: pa.ListArray) -> Ragged:
-    return Ragged(lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy()))
+def _unpack(record: bytes) -> Iterator[np.ndarray]:
+    header, start = struct.unpack_from(_HEADER, record), struct.calcsize(_HEADER)
+    for length, size in zip(header[:4], header[4:]):
+        yield np.frombuffer(record, f"u{size}", length, start)
+        start += length * size
+
+
+def _concatenate(lists: Sequence[np.ndarray]) -> Ragged:
+    return Ragged(np.concatenate(lists, dtype=np.int32), offsets_of(lengths_of(lists)))

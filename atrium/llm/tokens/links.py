@@ -52,12 +52,12 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            for _, alignments in Alignments.in_portions(batch):
+            for _, alignments in Alignments.in_portions(batch["alignment"]):
                 for links in _links(alignments):
                     held, _ = _runs(np.sort(links.pairs << ID_BITS | links.texts))
                     yield _runs(held >> ID_BITS)
 
-    partial = map_batches(aligned.select(*Alignments._fields), count, "pair bigint, n bigint")
+    partial = map_batches(aligned.select("alignment"), count, "pair bigint, n bigint")
     counts = partial.groupBy("pair").agg(F.sum("n").alias("n_documents"))
     # The rows of one A id are bounded by the size of B's vocabulary.
     highest = F.max("n_documents").over(Window.partitionBy("a_id"))
@@ -84,10 +84,10 @@ def score_links(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            for part, alignments in Alignments.in_portions(batch):
+            for part, alignments in Alignments.in_portions(batch["alignment"]):
                 yield from _score_portion(batch["key"][part], alignments, *common.value)
 
-    keyed = aligned.select(F.col(quoted(key)).alias("key"), *Alignments._fields)
+    keyed = aligned.select(F.col(quoted(key)).alias("key"), "alignment")
     figures = ("n_links", "n_best", "count_sum")
     returns = f"key {keyed.dtypes[0][1]}, " + ", ".join(f"{c} bigint" for c in ("pair", *figures))
     parts = materialize(map_batches(keyed, score, returns))

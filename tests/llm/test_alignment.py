@@ -16,10 +16,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from atrium.llm import jobs
+from atrium.llm.arrays import Ragged
 from atrium.llm.corpus import PIECE_MODEL
 from atrium.llm.storage import tokenizer_file
 from atrium.llm.tokens import links
-from atrium.llm.tokens.alignment import align_tokens
+from atrium.llm.tokens.alignment import Alignments, align_tokens, unpack_alignment
 from atrium.llm.tokens.cuts import shared_cuts
 from atrium.sources.tables import small_table
 from atrium.sources.workspace import materialize
@@ -27,9 +28,6 @@ from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import assert_same_rows
 
 A_FILE = "byte_bpe_50k.json"
-ALIGNED = (
-    "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-)
 
 
 @cache
@@ -108,7 +106,7 @@ def test_the_job_equals_plain_python(spark, request, folder):
 def test_groups_hold_the_libraries_ids_and_unspellable_texts_have_none(spark):
     texts = [*ODD_TEXTS, "low▁block", "▁ ", "ends in a space ", "a;\r\nb\r c", prose(1)]
     aligned = align_tokens(documents(spark, texts), *map(tokenizer_file, (A_FILE, PIECE_MODEL)))
-    for row in aligned.collect():
+    for row in unpack_alignment(aligned).collect():
         groups = groups_of(row.text)
         assert bool(groups) == bool(row.text and "▁" not in row.text)
         for side, (ids, sizes) in enumerate([(row.a_ids, row.a_sizes), (row.b_ids, row.b_sizes)]):
@@ -129,8 +127,9 @@ def test_joined_pairs_score_like_those_looked_up(spark, monkeypatch, max_common_
 
 def test_the_links_of_a_huge_group_are_counted_without_being_listed(spark):
     n = 300_000
-    rows = [(1, [7] * n + [8], [5] * n, [n + 1], [n]), (2, [7, 8], [5, 6], [1, 1], [1, 1])]
-    aligned = small_table(spark, rows, ALIGNED)
+    rows = [([7] * n + [8], [5] * n, [n + 1], [n]), ([7, 8], [5, 6], [1, 1], [1, 1])]
+    packed = Alignments(*map(Ragged.of, zip(*rows))).packed()
+    aligned = small_table(spark, enumerate(packed, 1), "doc_id bigint, alignment binary")
     counts = materialize(links.count_links(aligned))
     assert_same_rows(counts, [(7, 5, 2, True), (8, 5, 1, True), (8, 6, 1, True)])
     expected = [(1, n * n + n, n * n + n, 2 * n * n + n), (2, 2, 2, 3)]

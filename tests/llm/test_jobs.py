@@ -33,7 +33,7 @@ JOBS = available_jobs(["llm"])
 CLASHING = (
     "score kept clean_text n_words n_removed_words hit_words item_ids piece_ids n_pieces n_tokens "
     "document content host lines number row node id phase held_out digest payload blocks decoded "
-    "_row _key _computed _document _removed _lookup__document _earlier a_ids b_sizes key odd.name"
+    "_row _key _computed _document _removed _lookup__document _earlier alignment n_a key odd.name"
 ).split()
 
 
