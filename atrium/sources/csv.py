@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import codecs
+import csv
+import io
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from atrium.functions.fields import MISSING_TOKENS, narrowest_type, typed_field
 from atrium.functions.names import quoted
+from atrium.operators.relational import lookup_join
 from atrium.sources.files import literal_path
-
-RAW_ENCODING = "ISO-8859-1"
+from atrium.sources.records import RAW_ENCODING, cut_records, scan_lines
+from atrium.sources.workspace import materialize
 
 # Quotes are escaped by doubling and nothing else escapes, so backslashes and NUL stay text.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -31,20 +34,26 @@ RECORDS_PER_FILE = 1_000_000
 _JAVA_ENCODINGS = {"iso8859-1": RAW_ENCODING, "ascii": "US-ASCII"}
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    sep: str = ",",
-    encoding: str = "latin-1",
-    multiline: bool = False,
-) -> DataFrame:
-    """Read a headed CSV file as text columns under its own header names.
+def csv_scan(spark: SparkSession, path: str, sep: str = ",", encoding: str = "latin-1") -> DataFrame:
+    """Read any headed CSV file, or a folder of like ones, as text under the first one's names.
 
-    Set ``multiline`` if fields hold quoted line breaks; such a file cannot be split among tasks.
+    Records are cut as in deliveries, so files are split among tasks even where fields hold line
+    breaks. A short record is filled with nulls, surplus fields are ignored, and a quote that is
+    never closed is an error.
     """
     codec = codecs.lookup(encoding).name
-    reader = spark.read.options(header=True, sep=sep, multiLine=multiline, **QUOTING)
-    return reader.csv(path, encoding=_JAVA_ENCODINGS.get(codec, codec))
+    cut = cut_records(scan_lines(spark, [path]), sep, _JAVA_ENCODINGS.get(codec, codec))
+    records = materialize(cut)
+    first = records.orderBy(F.desc("unclosed"), "path", "position").first()
+    if first is None or first.unclosed:
+        raise ValueError(f"{first.path} has an unclosed quote" if first else f"{path} has no header")
+    names = next(csv.reader(io.StringIO(first.record, newline=""), delimiter=sep))
+
+    headers = records.groupBy("path").agg(F.min("position").alias("header"))
+    columns = ", ".join(f"field_{number} string" for number in range(len(names)))
+    fields = F.from_csv("record", columns, {**QUOTING, "sep": sep})
+    data = lookup_join(records, headers, ["path"]).where("position > header")
+    return data.select(F.inline(F.array(fields))).toDF(*names)
 
 
 def normalize_nulls(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from atrium.dictionary import SOURCE_TABLES, column_names
 from atrium.functions.fields import count_fields, is_missing, typed_fields
 from atrium.operators.relational import lookup_join
-from atrium.sources.csv import QUOTING, RAW_ENCODING, VERBATIM
+from atrium.sources.csv import QUOTING, VERBATIM
 from atrium.sources.landing import delivered_name, table_of
-from atrium.sources.records import cut_records
+from atrium.sources.records import RAW_ENCODING, Scan, cut_records, narrowed
 from atrium.sources.workspace import materialize
 
 WRONG_COLUMN_COUNT = "wrong_column_count"
 TOO_MANY_FIELDS = "too_many_fields"
 MISTYPED_FIELD = "mistyped_field"
+UNCLOSED_QUOTE = "unclosed_quote"
 
 # Spark's CSV parser puts the text of a record with too few or too many fields in this column.
 _UNEVEN = "_uneven_record"
@@ -29,7 +30,7 @@ _PARSER_OPTIONS = {**QUOTING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord":
 
 
 class LayoutError(ValueError):
-    """A delivered file has the wrong number of columns, or an overlong record."""
+    """A delivered file has the wrong number of columns, an overlong record or an open quote."""
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Delivery:
 
     ``records`` has the table's typed columns, ``file_name``, a ``reason`` that is null for an
     accepted record, and the ``record`` text of the others. ``files`` has each file's header width
-    ``n_columns``, and counts its ``n_records``, those too long, and those faulty in any way.
+    ``n_columns``, and counts its ``n_records``: those too long, unclosed, or faulty in any way.
     """
 
     table: str
@@ -50,8 +51,14 @@ class Delivery:
         return self.records.where("reason IS NULL").select(column_names(self.table))
 
     def rejected(self) -> DataFrame:
-        """The other records with their file and the reason, ready for quarantine."""
-        return self.records.where("reason IS NOT NULL").select("file_name", "reason", "record")
+        """The other records with their file and the reason, ready for quarantine.
+
+        A file of the wrong width that holds nothing but a header is listed with a null record.
+        """
+        misfit = f"n_columns <> {len(column_names(self.table))} AND coalesce(n_records, 0) = 0"
+        bare = self.files.where(misfit).select("file_name", F.lit(WRONG_COLUMN_COUNT), F.lit(None))
+        faulty = self.records.where("reason IS NOT NULL")
+        return faulty.select("file_name", "reason", "record").union(bare)
 
     def counts(self) -> dict[str, int]:
         """The numbers of data records, ``rows_read`` and ``rows_rejected``."""
@@ -60,11 +67,10 @@ class Delivery:
         return self.files.selectExpr(*sums).fillna(0).first().asDict()
 
     def require_layout(self) -> None:
-        """Raise ``LayoutError`` for a wrong column count or a record with too many fields."""
-        width = len(column_names(self.table))
-        if file := self.files.where(f"n_columns IS DISTINCT FROM {width} OR n_long > 0").first():
-            fault = TOO_MANY_FIELDS if file.n_columns == width else WRONG_COLUMN_COUNT
-            raise LayoutError(f"{file.file_name} does not fit {self.table}: {fault}")
+        """Raise ``LayoutError`` for any fault but a mistyped field."""
+        fault = _layout_fault(self.table, unclosed="n_unclosed > 0", too_long="n_long > 0")
+        if file := self.files.select("file_name", fault).dropna().first():
+            raise LayoutError(f"{file[0]} does not fit {self.table}: {file[1]}")
 
 
 def decoded_records(raw_csv_records: DataFrame) -> DataFrame:
@@ -97,16 +103,17 @@ def header_widths(raw_csv_records: DataFrame) -> DataFrame:
 def read_records(raw_csv_records: DataFrame, table: str) -> Delivery:
     """Type and judge the stored records of one source table."""
     stored = raw_csv_records.where(F.col("table_name") == table)
-    typed = materialize(_typed(data_records(stored).select("file_name", "record"), table))
+    whole = data_records(stored).selectExpr("file_name", "record", "false AS unclosed")
+    typed = materialize(_typed(whole, table))
     headers = header_widths(stored)
     files = typed.groupBy("file_name").agg(*_record_counts(table))
     records = lookup_join(typed, headers, ["file_name"])
     return Delivery(table, _judged(records, table), files.join(headers, "file_name", "full"))
 
 
-def read_files(lines: DataFrame, table: str) -> Delivery:
+def read_files(scan: Scan, table: str) -> Delivery:
     """Type and judge one table's files among ``scan_lines``; each starts with its header."""
-    own = lines.where(table_of(F.col("_metadata.file_path")) == table)
+    own = narrowed(scan, lambda lines: lines.where(table_of(F.col("_metadata.file_path")) == table))
     typed = materialize(_typed(cut_records(own), table))
     summary = typed.groupBy("path").agg(
         delivered_name(F.col("path")).alias("file_name"),
@@ -131,24 +138,27 @@ def _typed(records: DataFrame, table: str) -> DataFrame:
     """Type each ``record``, noting ``n_fields`` and ``mistyped``. Other columns pass through."""
     types, carried = SOURCE_TABLES[table], records.drop("record").columns
     fields = F.from_csv("record", _text_schema(table), _PARSER_OPTIONS)
-    texts = records.select(*carried, F.inline(F.array(fields)))
+    fragment = F.expr("IF(unclosed, record, NULL) AS _fragment")
+    texts = records.select(*carried, fragment, F.inline(F.array(fields)))
     by_type = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
     values = texts.withColumns({f"_{kind}s": typed_fields(by_type[kind], kind) for kind in by_type})
     value = {name: f"_{kind}s[{by_type[kind].index(name)}]" for name, kind in types.items()}
     misfits = (F.expr(f"{value[name]} IS NULL") & ~is_missing(name) for name in types)
+    rewritten = F.when(F.col("mistyped"), _as_record(table))
     return values.withColumn("mistyped", F.greatest(*misfits)).select(
         *carried,
         *(F.expr(f"{value[name]} AS {name}") for name in types),
         "mistyped",
         F.coalesce(count_fields(_UNEVEN), F.lit(len(types))).alias("n_fields"),
-        F.coalesce(_UNEVEN, F.when(F.col("mistyped"), _as_record(table))).alias("record"),
+        F.coalesce("_fragment", _UNEVEN, rewritten).alias("record"),
     )
 
 
 def _record_counts(table: str, header_by: str | None = None) -> list[Column]:
     """Aggregates of a file's typed records, less the first by ``header_by`` if that is given."""
     too_long = f"n_fields > {len(column_names(table))}"
-    tests = {"n_records": "true", "n_long": too_long, "n_faulty": f"{too_long} OR mistyped"}
+    faulty = f"{too_long} OR unclosed OR mistyped"
+    tests = {"n_records": "true", "n_long": too_long, "n_unclosed": "unclosed", "n_faulty": faulty}
     counts = []
     for name, test in tests.items():
         in_header = f"min_by(int({test}), {header_by})" if header_by else "0"
@@ -156,12 +166,18 @@ def _record_counts(table: str, header_by: str | None = None) -> list[Column]:
     return counts
 
 
+def _layout_fault(table: str, unclosed: str, too_long: str) -> Column:
+    return (
+        F.when(~F.col("n_columns").eqNullSafe(len(column_names(table))), WRONG_COLUMN_COUNT)
+        .when(F.expr(unclosed), UNCLOSED_QUOTE)
+        .when(F.expr(too_long), TOO_MANY_FIELDS)
+    )
+
+
 def _judged(records: DataFrame, table: str) -> DataFrame:
     """Give typed records that know their file's ``n_columns`` a reason for rejection, if any."""
     names = column_names(table)
-    reason = F.expr(f"""
-        CASE WHEN n_columns IS DISTINCT FROM {len(names)} THEN '{WRONG_COLUMN_COUNT}'
-             WHEN n_fields > {len(names)} THEN '{TOO_MANY_FIELDS}'
-             WHEN mistyped THEN '{MISTYPED_FIELD}' END""")
+    fault = _layout_fault(table, unclosed="unclosed", too_long=f"n_fields > {len(names)}")
+    reason = fault.when(F.col("mistyped"), MISTYPED_FIELD)
     record = F.when(reason.isNotNull(), F.coalesce("record", _as_record(table)))
     return records.select(*names, "file_name", reason.alias("reason"), record.alias("record"))

@@ -1,8 +1,8 @@
 """Cutting CSV files into records, by one grammar and in many tasks however large a file is.
 
-A record ends at a line feed, or a carriage return and line feed, outside quotes. A quote opens a
-field only at the field's start, and a doubled quote inside it is text. A quote that is never
-closed runs to the end of its file.
+A record ends at a line feed or a carriage return outside quotes. A quote opens a field only at the
+field's start, and a doubled quote inside it is text. A quote that is never closed, or not within
+``MAX_RECORD_BYTES``, joins nothing: each line in its reach is a record marked ``unclosed``.
 
 Files are read as lines. Whether a line ends inside quotes depends only on the line and on whether
 it started inside, so each split of a file can be reduced to the same two answers, and only those
@@ -11,73 +11,140 @@ have to meet to settle where every record ends.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from atrium.operators.relational import lookup_join
-from atrium.sources.csv import RAW_ENCODING
+from atrium.operators.relational import lookup_join, union_all
 from atrium.sources.files import literal_path
 from atrium.sources.workspace import materialize
 
+RAW_ENCODING = "ISO-8859-1"
+
+MAX_RECORD_BYTES = 32 << 20
+
+# Hadoop's reader passes over longer lines without holding them in memory.
+_LINE_LIMIT = "mapreduce.input.linerecordreader.line.maxlength"
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_ENDS_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
-# Whether a line ends inside quotes if it starts outside them, and if it starts inside.
-_OPENS = rf"""contains(text, '"') AND text RLIKE r'\A{_ENDS_OPEN}'"""
-_STAYS = rf"""text RLIKE r'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_ENDS_OPEN})'"""
+# Reads the same files as text under any reader options.
+Scan = Callable[..., DataFrame]
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the files at or below the paths. A filter on ``_metadata`` skips whole files."""
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> Scan:
+    """The files at or below the paths. A filter on ``_metadata`` skips whole files."""
     places = [literal_path(str(path)) for path in paths]
-    return spark.read.text(places, lineSep="\n", recursiveFileLookup=True)
+    return cache(lambda **how: spark.read.options(recursiveFileLookup=True, **how).text(places))
+
+
+def narrowed(scan: Scan, narrow: Callable[[DataFrame], DataFrame]) -> Scan:
+    """A scan of only the files that ``narrow`` keeps."""
+    return lambda **how: narrow(scan(**how))
+
+
+def cut_records(scan: Scan, sep: str = ",", encoding: str = RAW_ENCODING) -> DataFrame:
+    """Each non-empty ``record`` with its ``path``, a rising ``position`` and if it is ``unclosed``."""
+    lines = _decoded(scan(), encoding).where("text <> ''")
+    opens, stays = _quote_tests(sep)
+    files = lines.groupBy("path", "size").agg(F.count("*").alias("n"), F.bool_or(opens).alias("opens"))
+    spanning = materialize(files.where("opens"))
+    largest = spanning.agg(F.max("size")).first()[0]
+
+    # Where no line leaves a quote open there is nothing to join, so those files are not shuffled.
+    records = _in_order(lines).selectExpr("path", "position", "text", "false AS unclosed")
+    if largest is not None:
+        may_overrun = largest >= MAX_RECORD_BYTES
+        ended = _lines_with_ends(scan, spanning, encoding, may_overrun)
+        joined = _join_lines(ended.withColumns({"opens": opens, "stays": stays}), may_overrun)
+        records = lookup_join(records, spanning, ["path"], "anti").unionByName(joined)
+    return records.withColumnRenamed("text", "record")
+
 
+def _quote_tests(sep: str) -> tuple[Column, Column]:
+    """Whether a line ends inside quotes if it starts outside them, and if it starts inside."""
+    text, rest = F.col("text"), f"[^{re.escape(sep)}]*+{re.escape(sep)}"
+    ends_open = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")){rest})*+"{_QUOTED_TEXT}\z'
+    opens = text.contains('"') & text.rlike(rf"\A{ends_open}")
+    return opens, text.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"{rest}{ends_open})')
 
-def cut_records(scan: DataFrame) -> DataFrame:
-    """Each non-empty ``record`` of ``scan_lines``, with its ``path`` and a rising ``position``."""
-    lines = scan.selectExpr(
+
+def _decoded(scanned: DataFrame, encoding: str) -> DataFrame:
+    return scanned.selectExpr(
         "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
         "_metadata.file_block_start AS split",
-        f"decode(binary(value), '{RAW_ENCODING}') AS text",
+        f"decode(binary(value), '{encoding}') AS text",
     )
-    # Where no line leaves a quote open there is nothing to join, so those files are not shuffled.
-    spanning = materialize(lines.where(_OPENS).select("path").distinct())
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
     in_task = F.pmod(F.monotonically_increasing_id(), 2**33)
-    lines = lines.withColumn("position", F.col("split").cast("decimal(19)") * 2**33 + in_task)
-    records = lines
-    if not spanning.isEmpty():
-        single, multiple = (lookup_join(lines, spanning, ["path"], how) for how in ("anti", "semi"))
-        records = _join_lines(multiple).unionByName(single.drop("split"))
-    record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return records.where(r"text NOT IN ('', '\r')").selectExpr("path", "position", record)
+    return lines.withColumn("position", F.col("split").cast("decimal(19)") * 2**33 + in_task)
+
 
+def _lines_with_ends(scan: Scan, files: DataFrame, encoding: str, may_overrun: bool) -> DataFrame:
+    """The ``n`` lines of each of some files, followed by the very line ends that they have there.
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+    Spark's reader drops line ends, so it is asked to cut at one kind only. A large file that has
+    too few of that kind does not come out with all its lines, and is read by the other.
+    """
+    parts = []
+    for end in "\n\r":
+        pieces = _decoded(scan(lineSep=end, **{_LINE_LIMIT: MAX_RECORD_BYTES}), encoding)
+        cut = F.regexp_extract_all(F.concat("text", F.lit(end)), F.lit(r"[^\r\n]*+[\r\n]++"), 0)
+        lines = _in_order(pieces.withColumn("text", F.explode(cut)))
+        if not may_overrun:
+            return lookup_join(lines, files, ["path"], "semi")
+        filled = lines.where(r"left(text, 1) NOT IN ('\r', '\n')")
+        counts = filled.groupBy("path").agg(F.count("*").alias("n"))
+        whole = materialize(files.join(counts, ["path", "n"], "semi"))
+        parts.append(lookup_join(lines, whole, ["path"], "semi"))
+        files = files.join(whole, "path", "anti")
+        if files.isEmpty():
+            return union_all(parts)
+    raise ValueError(f"{files.first().path} has too long a stretch without either kind of line end")
+
+
+def _join_lines(lines: DataFrame, may_overrun: bool) -> DataFrame:
     """Number each line by the records that end before it, and join those of equal number."""
     in_split = Window.partitionBy("path", "split").orderBy("position")
     in_file = Window.partitionBy("path").orderBy("split")
     earlier = (Window.unboundedPreceding, -1)
-    lines = _follow(lines.selectExpr("*", f"{_OPENS} AS opens", f"{_STAYS} AS stays"), in_split)
+    lines = _follow(lines, in_split)
     splits = lines.groupBy("path", "split").agg(
         *(F.max_by(end, "position").alias(end) for end in ("opens", "stays")),
         F.expr("count_if(NOT opens) AS n_from_outside"),
         F.expr("count_if(NOT stays) AS n_from_inside"),
     )
     entered = _follow(splits, in_file).withColumn("inside", F.lag("opens", 1, False).over(in_file))
-    n_earlier = F.expr("sum(IF(inside, n_from_inside, n_from_outside))").over(
-        in_file.rowsBetween(*earlier)
+    n_ends = F.expr("sum(IF(inside, n_from_inside, n_from_outside))")
+    starts = entered.select(
+        *("path", "split", "inside"),
+        F.zeroifnull(n_ends.over(in_file.rowsBetween(*earlier))).alias("n_earlier"),
+        n_ends.over(Window.partitionBy("path")).alias("n_records"),
     )
-    starts = entered.select("path", "split", "inside", F.zeroifnull(n_earlier).alias("n_earlier"))
-    n_ended = F.expr("count_if(NOT IF(inside, stays, opens))").over(in_split.rowsBetween(*earlier))
-    text = r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text"
-    return (
+    n_ended = F.count_if(~F.col("is_open")).over(in_split.rowsBetween(*earlier))
+    numbered = (
         lines.join(starts, ["path", "split"])
+        .withColumn("is_open", F.expr("IF(inside, stays, opens)"))
         .withColumn("record_no", F.col("n_earlier") + n_ended)
-        .groupBy("path", "record_no")
-        .agg(F.expr("min(position) AS position"), F.expr(text))
-        .drop("record_no")
+    )
+
+    record, unclosed = ["path", "record_no"], F.expr("record_no = n_records")
+    if may_overrun:
+        sizes = numbered.where("is_open").groupBy(record).agg(F.expr("sum(length(text)) AS overrun"))
+        numbered = lookup_join(numbered, sizes.where(F.col("overrun") > MAX_RECORD_BYTES), record)
+        unclosed |= F.col("overrun").isNotNull()
+    text = "array_join(sort_array(collect_list(struct(position, text))).text, '')"
+    return (
+        numbered.groupBy(*record, F.when(unclosed, F.col("position")).alias("alone"))
+        .agg(F.expr("min(position) AS position"), F.expr(rf"trim(TRAILING '\r\n' FROM {text}) text"))
+        .where("text <> ''")
+        .selectExpr("path", "position", "text", "alone IS NOT NULL AS unclosed")
     )
 
 

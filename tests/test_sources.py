@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -37,7 +38,7 @@ def test_raw_files_read_as_they_do_in_pandas(spark, tmp_path, name):
     path = deliver(tmp_path, name, FILES[name])
     expected = as_floats(read_with_pandas(path))
     assert_same_rows(as_floats(load_tables(spark, tmp_path)[name].collect()), expected)
-    inferred = infer_types(csv_scan(spark, str(path), multiline=True))
+    inferred = infer_types(csv_scan(spark, str(path)))
     assert_same_rows(as_floats(inferred.collect()), expected)
 
 
@@ -110,16 +111,57 @@ def test_awkward_records_read_alike_from_files_of_any_size(spark, table, tmp_pat
 
 
 def test_records_end_where_a_sequential_parser_ends_them_whatever_the_splits(spark, tmp_path):
-    text = "".join(random.Random(1).choices('"",,\n\nab', k=3000))
+    text = "".join(random.Random(1).choices('"",,\n\n\rab', k=3000)) + 'a"a'
     lines = text.splitlines(keepends=True)
     reader = csv.reader(lines)
     ends = [0, *(reader.line_num for _ in reader)]
-    expected = ["".join(lines[start:end]).removesuffix("\n") for start, end in zip(ends, ends[1:])]
+    expected = ["".join(lines[start:end]).rstrip("\r\n") for start, end in zip(ends, ends[1:])]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
         records = cut_records(scan_lines(spark, [deliver(tmp_path, "dim_malls", text)])).collect()
     assert [row.record for row in sorted(records)] == list(filter(None, expected))
 
 
+@pytest.mark.parametrize("max_record_bytes", [1 << 20, 500])
+def test_all_kinds_of_line_end_give_the_same_rows(spark, tmp_path, monkeypatch, max_record_bytes):
+    monkeypatch.setattr("atrium.sources.records.MAX_RECORD_BYTES", max_record_bytes)
+    plain = [(n, "FR", f"Mall {n}", "9", "20") for n in range(200)]
+    spanning = [(-1, "a\rb", "c\nd", "e\r\n\r\nf", "\r"), *plain]
+    for number, (end, rows) in enumerate(product(["\r", "\n", "\r\n"], [plain, spanning])):
+        lines = ["a,b,c,d,e", *(",".join(f'"{field}"' for field in row) for row in rows), ""]
+        deliver(tmp_path / str(number), "dim_malls", end.join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        delivery = raw.read_files(scan_lines(spark, [tmp_path]), "dim_malls")
+    assert_same_rows(delivery.accepted(), (plain + spanning) * 3)
+    assert delivery.counts() == {"rows_read": 1203, "rows_rejected": 0}
+
+
+@pytest.mark.parametrize("ending", [[], ['5000",1', "6000,1"]], ids=["never closed", "closed late"])
+def test_a_stray_quote_is_quarantined_line_by_line(spark, tmp_path, monkeypatch, ending):
+    monkeypatch.setattr("atrium.sources.records.MAX_RECORD_BYTES", 500 if ending else 1 << 20)
+    tail = ['2,"7', *(f"{code},1" for code in range(3, 2000)), *ending[:1]]
+    deliver(tmp_path, "fact_sri_scores", "\n".join(["code,score", "1,1", *tail, *ending[1:]]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        delivery = raw.read_files(scan_lines(spark, [tmp_path]), "fact_sri_scores")
+    assert_same_rows(delivery.accepted(), [(1, 1.0), *[(6000, 1.0)] * bool(ending)])
+    assert_same_rows(delivery.rejected().drop("file_name"), [(raw.UNCLOSED_QUOTE, x) for x in tail])
+    assert delivery.counts()["rows_rejected"] == len(tail)
+    with pytest.raises(ValueError, match="unclosed quote"):
+        csv_scan(spark, str(tmp_path))
+
+
+def test_a_lone_header_of_the_wrong_width_is_reported(spark, tmp_path):
+    path = deliver(tmp_path, "fact_sri_scores", "code;score|1;2|3;4")
+    rejected = raw.read_files(scan_lines(spark, [path]), "fact_sri_scores").rejected()
+    assert_same_rows(rejected.drop("file_name"), [(raw.WRONG_COLUMN_COUNT, None)])
+
+
+def test_any_file_is_read_with_its_own_separator_and_encoding(spark, tmp_path):
+    (tmp_path / "other.csv").write_bytes('name|"a|b"\r"€\r|1"|2,5\rshort'.encode())
+    texts = csv_scan(spark, str(tmp_path), sep="|", encoding="utf8")
+    assert texts.columns == ["name", "a|b"]
+    assert_same_rows(texts, [("€\r|1", "2,5"), ("short", None)])
+
+
 def test_files_landed_in_pieces_read_like_the_stored_records(spark, messy_dir, tmp_path):
     records = load_tables(spark, messy_dir)["raw_csv_records"].where("table_name = 'dim_blocks'")
     landing.land_records(records, f"{tmp_path}/raw", records_per_file=20)
