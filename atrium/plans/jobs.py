@@ -13,7 +13,7 @@ from atrium.quality.integrity import date_spellings
 from atrium.series import daily
 from atrium.session import run_concurrently
 from atrium.sources.raw import read_records
-from atrium.sources.tables import load_tables, pick, write_table
+from atrium.sources.tables import load_tables, make_current, pick, write_table
 from atrium.sources.versioned import VersionedTable
 from atrium.sources.workspace import Outputs, materialize
 
@@ -148,7 +148,9 @@ def refresh_changed_malls(
     stored = updates.block_table(spark, path, tables["dim_blocks"])
     if stored.current() is None:
         updates.publish_blocks(stored, tables["dim_blocks"])
-    return updates.refresh_blocks(stored, tables["dim_blocks_v2"])
+    statuses = updates.refresh_blocks(stored, tables["dim_blocks_v2"])
+    make_current(spark, path)
+    return statuses
 
 
 def merge_store_traffic(
@@ -163,6 +165,7 @@ def merge_store_traffic(
     updates.load_base_readings(stored, tables["fact_stores"])
     unmerged = updates.merge_readings(stored, tables["fact_stores_updates"])
     write_table(unmerged, outputs.path("quarantine", "fact_stores_updates.parquet"))
+    make_current(spark, stored.path)
     return stored.read()
 
 
@@ -195,4 +198,6 @@ def _clean(
     spark: SparkSession, data_dir: str, out_dir: str | None, table: str, fmt: str
 ) -> DataFrame:
     target = Outputs(spark, data_dir, out_dir).path("intermediate", f"{table}.{fmt}")
-    return write_table(clean_table(load_tables(spark, data_dir).as_stored(table), table), target)
+    cleaned = write_table(clean_table(load_tables(spark, data_dir).as_stored(table), table), target)
+    make_current(spark, target)
+    return cleaned

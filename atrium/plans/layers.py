@@ -19,8 +19,8 @@ from atrium.session import run_concurrently
 from atrium.sources.files import Journal, describe_output, list_files, listing_summary, literal_path
 from atrium.sources.landing import land_records, table_of
 from atrium.sources.raw import read_files
-from atrium.sources.records import scan_lines
-from atrium.sources.tables import load_tables, read_table, small_table, write_table
+from atrium.sources.records import Scan, scan_lines
+from atrium.sources.tables import load_tables, make_current, read_table, small_table, write_table
 from atrium.sources.workspace import Outputs, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -81,8 +81,8 @@ class Layers:
     ) -> dict[str, StageResult]:
         """Bring the intermediate tables up to date, each as a stage of its own.
 
-        Rejected records go to quarantine. With ``strict``, a wrong column count or an overlong
-        record raises ``LayoutError`` before that table is touched.
+        Rejected records go to quarantine. With ``strict``, a wrong column count, an overlong record
+        or an unclosed quote raises ``LayoutError`` before that table is touched.
         """
         names = list(tables)
         raw_dir = self.land(names)
@@ -97,7 +97,9 @@ class Layers:
 
         def clean_one(name: str) -> StageResult:
             with scratch_scope(self.spark):
-                return self._run(self._cleaning_stage(name, lines, files.get(name, {}), strict))
+                result = self._run(self._cleaning_stage(name, lines, files.get(name, {}), strict))
+            make_current(self.spark, self._path_of(name))
+            return result
 
         return dict(zip(names, run_concurrently(self.spark, clean_one, names)))
 
@@ -134,7 +136,7 @@ class Layers:
         )
         return small_table(self.spark, rows, schema)
 
-    def _cleaning_stage(self, table: str, lines: DataFrame, files: dict, strict: bool) -> Stage:
+    def _cleaning_stage(self, table: str, lines: Scan, files: dict, strict: bool) -> Stage:
         target = self._path_of(table)
         quarantine = self.outputs.path("quarantine", f"{table}.parquet")
 

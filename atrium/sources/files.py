@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def literal_path(path: str) -> str:
     """A path escaped so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -149,10 +155,6 @@ class Journal:
                 f"Cannot add {self._path(number)}: another writer got there first"
             )
 
-    def changed_at(self) -> int | None:
-        """When the newest entry was written, in milliseconds; None without entries."""
-        return finished_at(self.spark, self._path(self._count()))
-
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 

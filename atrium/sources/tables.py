@@ -14,18 +14,11 @@ from pyspark.sql.types import StructType
 
 from atrium.dictionary import SOURCE_TABLES, TABLES, table_schema
 from atrium.sources.csv import csv_sink, read_exported_csv
-from atrium.sources.files import (
-    exists,
-    finished_at,
-    list_files,
-    list_names,
-    literal_path,
-    only_listed,
-)
+from atrium.sources.files import Journal, exists, list_files, list_names, literal_path, only_listed
 from atrium.sources.landing import table_of
 from atrium.sources.raw import read_files
-from atrium.sources.records import scan_lines
-from atrium.sources.versioned import VersionedTable, changed_at
+from atrium.sources.records import narrowed, scan_lines
+from atrium.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +29,9 @@ class DataFolder(Tables):
     """A folder's tables by name, each opened on first use with its declared schema.
 
     A table is stored as ``<name>.parquet``, as ``<name>.csv`` from the intermediate layer, or as a
-    versioned table ``<name>``. If several exist, the one written last is current, so a job sees
-    the latest cleaning, merge or refresh. Without any, a table is the accepted records of its raw
-    files. Repeated rows are kept in every case.
+    versioned table ``<name>``. If several exist, it is the one last passed to ``make_current``, so a
+    job sees the latest cleaning, merge or refresh. Without any, a table is the accepted records of
+    its raw files. Repeated rows are kept in every case.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -62,12 +55,15 @@ class DataFolder(Tables):
 
     def stored_at(self, name: str) -> str | None:
         """Where the current form of a table is stored; None if it has at most raw files."""
-        versioned = f"{self.data_dir}/{name}"
-        written = {versioned: changed_at(self.spark, versioned)}
-        for path in (f"{versioned}.parquet", f"{versioned}.csv"):
-            written[path] = finished_at(self.spark, path)
-        stored = (path for path, time in written.items() if time is not None)
-        return max(stored, key=written.get, default=None)
+        signs = (f"{name}/journal", f"{name}.parquet", f"{name}.csv")
+        found = (sign for sign in signs if exists(self.spark, f"{self.data_dir}/{sign}"))
+        forms = [sign.removesuffix("/journal") for sign in found]
+        if len(forms) > 1:
+            chosen = (_choices(self.spark, self.data_dir, name).last() or {}).get("form")
+            if chosen not in forms:
+                raise LookupError(f"{self.data_dir} holds {forms}; choose one with make_current")
+            forms = [chosen]
+        return f"{self.data_dir}/{forms[0]}" if forms else None
 
     def files_of(self, name: str) -> DataFrame:
         """The ``list_files`` rows of the files that a table now consists of."""
@@ -111,7 +107,7 @@ class DataFolder(Tables):
         if path:
             return narrow(read_table(self.spark, path, table_schema(name)))
         if name in self._raw_tables:
-            delivery = read_files(narrow(scan_lines(self.spark, [self.data_dir])), name)
+            delivery = read_files(narrowed(scan_lines(self.spark, [self.data_dir]), narrow), name)
             if n_rejected := delivery.counts()["rows_rejected"]:
                 log.warning("Left out %d raw record(s) that do not fit %s", n_rejected, name)
             return delivery.accepted()
@@ -151,6 +147,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema)
 
 
+def make_current(spark: SparkSession, path: str) -> None:
+    """Record that readers of a data folder are to take this one of a table's stored forms.
+
+    Every job that stores a source table ends with this, even if it found nothing to change.
+    """
+    folder, _, form = str(path).rstrip("/").rpartition("/")
+    choices = _choices(spark, folder, form.partition(".")[0])
+    if (choices.last() or {}).get("form") != form:
+        choices.append({"form": form})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a local relation, which needs no Python worker and has a known size."""
     struct = StructType.fromDDL(schema)
@@ -167,3 +174,7 @@ def dictionary_table(spark: SparkSession) -> DataFrame:
     ]
     schema = "table_name string, column_no int, column_name string, data_type string"
     return small_table(spark, rows, schema)
+
+
+def _choices(spark: SparkSession, data_dir: str, name: str) -> Journal:
+    return Journal(spark, f"{data_dir}/_current/{name}")

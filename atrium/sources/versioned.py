@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection, Sequence
-from itertools import count, takewhile
+from itertools import takewhile
 from typing import Any
 from urllib.parse import unquote
 
@@ -14,27 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from atrium.operators.relational import lookup_join
-from atrium.sources.files import Journal, exists, list_names, literal_path
+from atrium.sources.files import Journal, list_names, literal_path
 
 log = logging.getLogger(__name__)
 
 UNPARTITIONED = "'all'"
 
-# This many folders of like age in a partition are gathered into one, so a partition keeps few
-# folders and a row is rewritten only a logarithmic number of times.
-FOLDERS_PER_TIER = 8
-
 
 def hash_buckets(column: str, n_buckets: int) -> str:
     """A partitioning that spreads the values of a key over a fixed number of buckets."""
     return f"pmod(xxhash64({column}), {n_buckets})"
 
 
-def changed_at(spark: SparkSession, path: str) -> int | None:
-    """When the versioned table at a path last changed, in milliseconds; None if there is none."""
-    return Journal(spark, f"{path}/journal").changed_at() if exists(spark, path) else None
-
-
 class VersionedTable:
     """A table whose every version is a list of Parquet folders, kept in a journal.
 
@@ -65,6 +56,14 @@ class VersionedTable:
         """The journal entry of the current version; none before the first is published."""
         return self._journal.last()
 
+    def version(self) -> int:
+        """The number of the current version; 0 before the first."""
+        return (self.current() or {}).get("version", 0)
+
+    def partitions(self) -> set[str]:
+        """The names of the partitions that hold rows now."""
+        return set((self.current() or {}).get("folders", ()))
+
     def history(self) -> list[dict[str, Any]]:
         """Every action on the table, oldest first, with the ``version`` it made current."""
         return self._journal.entries()
@@ -128,12 +127,20 @@ class VersionedTable:
         return self.append(unseen.drop("_n_stored"), notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: dict[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        notes: dict[str, Any] | None = None,
+        adds_rows: bool = True,
     ) -> int:
-        """Store a new version in which ``rows`` take the place of the named partitions."""
-        current = self._entry(None)
-        kept = {name: held for name, held in current["folders"].items() if name not in partitions}
-        return self._commit("replace", current, rows, kept, notes)
+        """Store a new version in which ``rows`` take the place of the named partitions.
+
+        Without ``adds_rows`` they are the same rows as before, and ``added_since`` omits them.
+        """
+        current = self.current()
+        folders = current["folders"] if current else {}
+        kept = {name: held for name, held in folders.items() if name not in partitions}
+        return self._commit("replace" if adds_rows else "rewrite", current, rows, kept, notes)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], notes: dict[str, Any] | None = None
@@ -152,22 +159,12 @@ class VersionedTable:
         kept = lookup_join(stored, incoming, list(key), "left_anti", match_nulls=True).drop(*key)
         return self.replace_partitions(kept.unionByName(rows), touched, notes)
 
-    def rearrange(self, partition_by: str, notes: dict[str, Any] | None = None) -> int:
-        """Store the current rows as a new version whose partitioning binds later changes."""
-        rows = self.read()
-        self.partition_by = partition_by
-        try:
-            return self._commit("rearrange", self.current(), rows, {}, notes)
-        finally:
-            self.partition_by = self._entry(None)["partition_by"]
-
     def revert(self, version: int) -> None:
         """Make an earlier version current again. Later versions stay readable."""
         current = self._entry(None)
         log.info("Reverting %s to version %d", self.path, version)
         entry = {**self._entry(version), "action": "revert", "n_versions": current["n_versions"]}
         self._journal.append(entry, after=current["entry_no"])
-        self.partition_by = entry["partition_by"]
 
     def _entry(self, version: int | None) -> dict[str, Any]:
         current = self.current()
@@ -195,9 +192,9 @@ class VersionedTable:
             F.expr(self.partition_by).cast("string").alias("part"),
         )
 
-    def _write(self, rows: DataFrame, tier: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows that no version lists yet, and return each partition's new folder."""
-        batch, placed = f"data/{tier}-{uuid.uuid4().hex}", self._placed(rows)
+        batch, placed = f"data/{uuid.uuid4().hex}", self._placed(rows)
         if self.partition_by != UNPARTITIONED:
             # This splits a large partition among tasks and gives a small one a single file.
             placed = placed.hint("rebalance", "part").sortWithinPartitions("part", "_sort_key")
@@ -205,21 +202,6 @@ class VersionedTable:
         names = list_names(self.spark, f"{self.path}/{batch}")
         return {n.removeprefix("part="): f"{batch}/{n}" for n in names if n.startswith("part=")}
 
-    def _gather(self, entry: dict[str, Any]) -> None:
-        """Replace every full tier of an entry's folders by one folder of the next tier."""
-        folders = entry["folders"]
-        for tier in count():
-            full = {
-                partition: held[-FOLDERS_PER_TIER:]
-                for partition, held in folders.items()
-                if sum(folder.startswith(f"data/{tier}-") for folder in held) == FOLDERS_PER_TIER
-            }
-            if not full:
-                return
-            rows = self._scan(entry, [folder for held in full.values() for folder in held])
-            for partition, folder in self._write(rows, tier + 1).items():
-                folders[partition] = [*folders[partition][:-FOLDERS_PER_TIER], folder]
-
     def _commit(
         self,
         action: str,
@@ -230,7 +212,7 @@ class VersionedTable:
     ) -> int:
         version = base["n_versions"] + 1 if base else 1
         log.info("Writing version %d of %s", version, self.path)
-        added = self._write(rows, tier=0)
+        added = self._write(rows)
         grown = {partition: [*kept.get(partition, []), new] for partition, new in added.items()}
         entry = {
             "action": action,
@@ -240,10 +222,9 @@ class VersionedTable:
             "sort_by": self.sort_by,
             "schema": rows.schema.jsonValue(),
             "folders": {**kept, **grown},
-            "added": list(added.values()),
+            "added": [] if action == "rewrite" else list(added.values()),
             "notes": notes or {},
         }
-        self._gather(entry)
         self._journal.append(entry, after=base["entry_no"] if base else 0)
         return version
 

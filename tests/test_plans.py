@@ -10,11 +10,11 @@ import pytest
 
 from atrium.cli import main
 from atrium.plans import jobs, layers, updates
+from atrium.plans.compaction import compact
 from atrium.plans.layers import Layers
-from atrium.sources import versioned
 from atrium.sources.files import Journal
 from atrium.sources.raw import LayoutError
-from atrium.sources.tables import load_tables
+from atrium.sources.tables import load_tables, make_current, write_table
 from atrium.sources.versioned import VersionedTable
 from atrium.stores.jobs import store_table
 from atrium.streaming.jobs import stream_ingest_files
@@ -88,7 +88,9 @@ def test_a_stage_stopped_before_its_record_is_redone_in_full(spark, tmp_path):
     assert flow.intermediate("cross_visits").count() == 3
 
 
-@pytest.mark.parametrize("text", ["code,score,note\n", "code\n1\n", "code,score\n1,2,\n"])
+@pytest.mark.parametrize(
+    "text", ["code,score,note\n", "code\n1\n", "code,score\n1,2,\n", 'code,score\n1,"2\n3,4\n']
+)
 def test_strict_mode_refuses_a_wrong_layout_before_writing(spark, tmp_path, text):
     deliver(tmp_path / "raw", "fact_sri_scores", text)
     with pytest.raises(LayoutError, match="fact_sri_scores_v1.csv"):
@@ -262,17 +264,46 @@ def test_a_late_row_is_probed_by_hash_without_reading_the_other_columns(spark, t
     assert_same_rows(stored.added_since(1), late)
 
 
-def test_many_appends_leave_few_folders_and_the_same_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
+def test_compaction_leaves_one_folder_per_partition_and_the_same_rows(spark, tmp_path):
     stored = VersionedTable(spark, tmp_path, "id % 2")
     for start in range(0, 10, 2):
-        stored.append(spark.range(start, start + 2))
-    assert len(stored.folders()) == 4
+        stored.append(spark.range(start, start + 2), {"start": start})
+    assert len(stored.folders()) == 10
+    assert compact(stored) == {"0", "1"} and compact(stored) == set()
+    assert len(stored.folders()) == 2 and stored.current()["notes"] == {"start": 8}
     stored.append_unseen(spark.range(11))
     assert_same_rows(stored.read(), spark.range(11))
     assert_same_rows(stored.added_since(3), spark.range(6, 11))
 
 
+def test_readers_get_the_last_job_s_table_even_if_it_changed_nothing(spark, tmp_path):
+    header = b"a,b,c,d,e,f,g,h,i,j,k"
+    data_dir = write_folder(
+        tmp_path / "data",
+        dim_blocks=[{"mall_id": 1}],
+        dim_blocks_v2=[{"mall_id": 2}],
+        raw_csv_records=[("a.csv", "dim_blocks", *record) for record in enumerate([header, b"3"])],
+    )
+
+    def load_raw(*folders) -> None:
+        Layers(*folders, fmt="parquet").clean(["dim_blocks"])
+
+    writers = {1: jobs.clean_dim_blocks, 2: jobs.refresh_changed_malls, 3: load_raw}
+    for mall in (2, 1, 2, 3, 1, 3, 2):
+        writers[mall](spark, data_dir, f"{tmp_path}/out")
+        blocks = load_tables(spark, f"{tmp_path}/out/intermediate")["dim_blocks"]
+        assert rows_of(blocks.select("mall_id")) == [(mall,)]
+
+
+def test_two_forms_of_a_table_are_never_guessed_between(spark, table, tmp_path):
+    for code, form in enumerate(("csv", "parquet")):
+        write_table(table("fact_sri_scores", [(code, 1.0)]), f"{tmp_path}/fact_sri_scores.{form}")
+    with pytest.raises(LookupError, match="make_current"):
+        load_tables(spark, tmp_path)["fact_sri_scores"]
+    make_current(spark, f"{tmp_path}/fact_sri_scores.csv")
+    assert rows_of(load_tables(spark, tmp_path)["fact_sri_scores"]) == [(0, 1.0)]
+
+
 def test_a_refresh_leaves_most_unchanged_malls_in_their_files(spark, table, tmp_path):
     old, new = (
         table("dim_blocks", [{"mall_id": m, "gla": area if m % 4 == 0 else 1.0} for m in range(40)])
