@@ -40,7 +40,7 @@ OPTION_HELP = {
     "max_change": "share by which a category's area may grow or shrink",
     "max_tokens": "tokens above which a document is flagged",
     "max_turnover": "changes that no rule forces, as a share of a mall's tenants",
-    "bucket_rows": "stored totals that are rewritten together; fuller buckets are split",
+    "n_buckets": "parts of a new result table that are rewritten apart from one another",
     "n_deliveries": "parts in which stored files are landed",
     "out_dir": "root of everything the job writes, instead of a new shared folder",
     "store_code": "the one store to show",

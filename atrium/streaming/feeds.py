@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from atrium.dictionary import table_schema
 from atrium.operators.relational import expand_range, snapshot_diff
-from atrium.sources.files import LISTING_SCHEMA, Journal, list_names, literal_path
+from atrium.sources.files import LISTING_SCHEMA, Journal, is_folder, list_names, literal_path
 from atrium.sources.tables import DataFolder, read_table, write_table
 from atrium.sources.workspace import materialize, scratch_scope
 
@@ -41,6 +41,19 @@ def file_feed(
     return _file_stream(spark, folder, "binaryFile", _BINARY_FILE, files_per_batch).select("path")
 
 
+def feed_in_place(tables: DataFolder, table: str, n_batches: int = 3) -> DataFrame | None:
+    """A table that is a folder of Parquet files as a stream, without a copy; else None.
+
+    Each file is read once, so a file must not be changed under its name. New ones may be added,
+    and the rows of a folder that is written anew all arrive again.
+    """
+    path = tables.stored_at(table)
+    if not (path and path.endswith(".parquet") and is_folder(tables.spark, path)):
+        return None
+    per_batch = min(math.ceil(tables.files_of(table).count() / n_batches), FILES_PER_BATCH)
+    return table_feed(tables.spark, path, table, max(per_batch, 1))
+
+
 def replay(tables: DataFolder, table: str, staging: str, n_batches: int = 3) -> DataFrame:
     """A stored table of any format and size as a stream, in which each of its rows arrives once.
 

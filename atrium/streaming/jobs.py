@@ -1,25 +1,31 @@
 """Jobs that stream the tables of a data folder into stored results.
 
 Progress is saved under ``out_dir``. Running a job again with the same ``out_dir`` resumes it, and
-reads only the files that it has not seen.
+reads only the files that it has not seen. The jobs that count a resent row once share one table of
+the rows seen so far, so under one ``out_dir`` they run one at a time, and a file is read only once.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.plans.updates import traffic_table
-from atrium.sources.tables import load_tables
+from atrium.sources.tables import load_tables, make_current
 from atrium.sources.versioned import VersionedTable
 from atrium.sources.workspace import Outputs, scratch_scope
-from atrium.streaming import totals
-from atrium.streaming.feeds import replay
+from atrium.streaming import shares, spells, totals
+from atrium.streaming.feeds import feed_in_place, replay
 from atrium.streaming.ingest import incremental_clean, land_in_deliveries
-from atrium.streaming.sinks import BUCKET_ROWS, keep_current, tally_distinct
+from atrium.streaming.sinks import DistinctFeed, follow, keep_current, tally_distinct
 
 # The daily totals keep one state row per day, so a few state partitions serve any cluster.
 DAILY_STATE_PARTITIONS = 2
 
+# Unless told otherwise, a new table gets one bucket for this many of the session's partitions.
+PARTITIONS_PER_BUCKET = 100
+
 
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 2
@@ -34,16 +40,17 @@ def stream_ingest_files(
     quarantine = outputs.path("quarantine", "fact_stores_stream")
     progress = outputs.path("progress", "ingest_fact_stores")
     if tables.stored_at("raw_csv_records") is None:
-        return incremental_clean("fact_stores", data_dir, table, quarantine, progress)
-
-    raw_dir = outputs.path("raw", "fact_stores")
-    records = tables["raw_csv_records"].where("table_name = 'fact_stores'")
-    landed = VersionedTable(spark, outputs.path("progress", "landed", "fact_stores"))
-    with scratch_scope(spark):
-        for abandoned in land_in_deliveries(records, raw_dir, landed, n_deliveries):
-            incremental_clean(
-                "fact_stores", raw_dir, table, quarantine, progress, ignored_folders=abandoned
-            )
+        incremental_clean("fact_stores", data_dir, table, quarantine, progress)
+    else:
+        raw_dir = outputs.path("raw", "fact_stores")
+        records = tables["raw_csv_records"].where("table_name = 'fact_stores'")
+        landed = VersionedTable(spark, outputs.path("progress", "landed", "fact_stores"))
+        with scratch_scope(spark):
+            for abandoned in land_in_deliveries(records, raw_dir, landed, n_deliveries):
+                incremental_clean(
+                    "fact_stores", raw_dir, table, quarantine, progress, ignored_folders=abandoned
+                )
+    make_current(spark, table.path)
     return table.read()
 
 
@@ -61,34 +68,63 @@ def stream_daily_footfall(
 
 
 def stream_store_kpis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_rows: int = BUCKET_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
     """Keep each store's traffic KPIs up to date, counting a resent reading only once."""
     outputs = Outputs(spark, data_dir, out_dir)
-    stores = _tally_store_readings(outputs, "store_kpis", totals.store_kpis(), bucket_rows)
+    stores = _tally_store_readings(outputs, "store_kpis", totals.store_kpis(), n_buckets)
     return stores.select("store_code", "n_rows", "visits", "capture_rate", "dwell_minutes")
 
 
 def stream_category_traffic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_rows: int = BUCKET_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
     """Keep the weekly entries of each mall's categories up to date from store readings."""
     outputs = Outputs(spark, data_dir, out_dir)
     with scratch_scope(spark):
         weeks = totals.category_traffic(load_tables(spark, data_dir)["dim_blocks"])
-        return _tally_store_readings(outputs, "category_traffic", weeks, bucket_rows)
+        return _tally_store_readings(outputs, "category_traffic", weeks, n_buckets)
+
+
+def stream_reporting_spells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Keep each counter's unbroken spells of reporting up to date; a late row may join two."""
+    outputs = Outputs(spark, data_dir, out_dir)
+    path = outputs.path("processed", "reporting_spells")
+    table = spells.spell_table(spark, path, n_buckets or _default_buckets(spark))
+    return follow([_distinct_feed(outputs, "fact_stores")], table, spells.extend_spells)
+
+
+def stream_footfall_share(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Keep each store's share of its mall's daily footfall up to date, whichever reports first."""
+    outputs = Outputs(spark, data_dir, out_dir)
+    path = outputs.path("processed", "footfall_share")
+    table = shares.share_table(spark, path, n_buckets or _default_buckets(spark))
+    malls, stores = (_distinct_feed(outputs, name) for name in ("fact_malls", "fact_stores"))
+    return follow([malls, stores], table, partial(shares.join_new_readings, malls.seen))
 
 
 def _tally_store_readings(
-    outputs: Outputs, name: str, tally: totals.Tally, bucket_rows: int
+    outputs: Outputs, name: str, tally: totals.Tally, n_buckets: int | None
 ) -> DataFrame:
-    spark = outputs.spark
-    tables = load_tables(spark, outputs.data_dir)
-    return tally_distinct(
-        replay(tables, "fact_stores", outputs.path("feeds", "fact_stores")),
-        traffic_table(spark, outputs.path("intermediate", f"{name}_readings")),
-        tally,
-        VersionedTable(spark, outputs.path("processed", name), tally.partitioning()),
-        outputs.path("progress", name),
-        bucket_rows,
-    )
+    partitioning = tally.partitioning(n_buckets or _default_buckets(outputs.spark))
+    table = VersionedTable(outputs.spark, outputs.path("processed", name), partitioning)
+    return tally_distinct(_distinct_feed(outputs, "fact_stores"), tally, table)
+
+
+def _distinct_feed(outputs: Outputs, name: str) -> DistinctFeed:
+    """A traffic table's feed. Only what Spark cannot stream where it lies is first copied."""
+    tables = load_tables(outputs.spark, outputs.data_dir)
+    stream, source = feed_in_place(tables, name), "folder"
+    if stream is None:
+        stream, source = replay(tables, name, outputs.path("feeds", name)), "copy"
+    seen = traffic_table(outputs.spark, outputs.path("intermediate", f"seen_{name}"))
+    return DistinctFeed(stream, seen, outputs.path("progress", f"{name}_from_{source}"))
+
+
+def _default_buckets(spark: SparkSession) -> int:
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions // PARTITIONS_PER_BUCKET, 1)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,24 @@ from atrium.sources.versioned import VersionedTable
 from atrium.sources.workspace import materialize, scratch_scope
 from atrium.streaming.totals import Tally
 
-# A changed total is written again with the others in its bucket: at most about this many.
-BUCKET_ROWS = 100_000
+
+class DistinctFeed(NamedTuple):
+    """A stream, and the table that holds each of its rows once.
+
+    A copy may come any time later, so every row has to be remembered. That memory is the table
+    ``seen`` rather than a state store: it costs executors nothing between batches, the copies in a
+    batch collapse before the shuffle, and all results that follow the feed can share it.
+    """
+
+    stream: DataFrame
+    seen: VersionedTable
+    progress_dir: str
+
+    def rows_since(self, version: int) -> DataFrame:
+        """The rows first seen after a version of ``seen``; all of them after version 0."""
+        if self.seen.version() == version:
+            return small_table(self.seen.spark, [], self.stream.schema.toDDL())
+        return self.seen.added_since(version) if version else self.seen.read()
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str) -> None:
@@ -53,64 +70,51 @@ def keep_current(
     return table.read()
 
 
-def tally_distinct(
-    stream: DataFrame,
-    seen: VersionedTable,
-    tally: Tally,
+def follow(
+    feeds: Sequence[DistinctFeed],
     table: VersionedTable,
-    progress_dir: str,
-    bucket_rows: int = BUCKET_ROWS,
+    update: Callable[..., tuple[DataFrame, set[str]]],
 ) -> DataFrame:
-    """Keep a tally of a stream's distinct rows in ``table``, and return the table.
+    """Bring ``table`` up to date after each batch of each feed, and return it.
 
-    A copy may come any time later, so every row has to be remembered. That memory is the table
-    ``seen`` rather than a state store: it costs executors nothing between batches, and the copies
-    in a batch collapse before the shuffle. The tally notes the version of ``seen`` that it has
-    caught up with, which makes both steps safe to repeat.
-
-    A batch rewrites only the buckets of the totals that it changes. When one outgrows
-    ``bucket_rows`` their number at least doubles, so a late row costs the same in a table of any
-    size, and the whole table is rewritten only a logarithmic number of times.
+    ``update`` gets the table and every feed's new distinct rows. It returns the rows that take the
+    place of some partitions, and their names. They are committed together with the versions of the
+    feeds that they account for, so any step can be repeated. Batches that another table's run has
+    taken in the meantime are caught up on at once.
     """
-    if bucket_rows < 1:
-        raise ValueError("A bucket must hold at least one row")
-
-    def absorb(rows: DataFrame, batch_id: int) -> None:
-        version = seen.append_unseen(rows, {"batch_id": batch_id})
-        current = table.current()
-        added = seen.added_since(current["notes"]["seen_version"]) if current else seen.read()
-        n_buckets = current["notes"].get("n_buckets", 1) if current else 1
-        notes = {"batch_id": batch_id, "seen_version": version, "n_buckets": n_buckets}
-        _add_to_tally(table, tally, added, notes)
-        _split_full_buckets(table, tally, bucket_rows)
-
-    drain(stream, absorb, progress_dir)
-    if table.current() is None:
-        absorb(small_table(table.spark, [], stream.schema.toDDL()), batch_id=-1)
+
+    def catch_up(batch_id: int | None) -> None:
+        current, versions = table.current(), [feed.seen.version() for feed in feeds]
+        done = current["notes"]["seen_versions"] if current else [0] * len(feeds)
+        if current is None or done != versions:
+            rows, partitions = update(table, *map(DistinctFeed.rows_since, feeds, done))
+            notes = {"batch_id": batch_id, "seen_versions": versions}
+            table.replace_partitions(rows, partitions, notes)
+
+    def absorb(seen: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+        seen.append_unseen(rows, {"batch_id": batch_id})
+        catch_up(batch_id)
+
+    for feed in feeds:
+        drain(feed.stream, partial(absorb, feed.seen), feed.progress_dir)
+    with scratch_scope(table.spark):
+        catch_up(None)
     return table.read()
 
 
-def _add_to_tally(table: VersionedTable, tally: Tally, rows: DataFrame, notes: dict) -> None:
-    ratios = {name: F.expr(sql) for name, sql in tally.ratios.items()}
-    if table.current() is None:
-        table.publish(tally.sums(rows).withColumns(ratios), notes)
-        return
-    increments = materialize(tally.sums(rows))
-    touched = table.partitions_of(increments)
-    parts = increments.unionByName(table.read(partitions=touched).drop(*ratios))
-    sums = (F.sum(name).alias(name) for name in increments.columns if name not in tally.keys)
-    updated = parts.groupBy(*tally.keys).agg(*sums).withColumns(ratios)
-    table.replace_partitions(updated, touched, notes)
-
-
-def _split_full_buckets(table: VersionedTable, tally: Tally, bucket_rows: int) -> None:
-    """If the buckets just written are too full on average, leave all of them half full."""
-    current = table.current()
-    added = set(current["added"])
-    written = {name for name, held in current["folders"].items() if held[-1] in added}
-    if not written:
-        return
-    fullness = table.read(partitions=written).count() / len(written) / bucket_rows
-    if fullness > 1:
-        n_buckets = math.ceil(2 * fullness * current["notes"]["n_buckets"])
-        table.rearrange(tally.partitioning(n_buckets), {**current["notes"], "n_buckets": n_buckets})
+def tally_distinct(feed: DistinctFeed, tally: Tally, table: VersionedTable) -> DataFrame:
+    """Keep a tally of a feed's distinct rows, rewriting only the partitions that a batch changes."""
+    return follow([feed], table, partial(_add_to_tally, tally))
+
+
+def _add_to_tally(
+    tally: Tally, table: VersionedTable, rows: DataFrame
+) -> tuple[DataFrame, set[str]]:
+    sums, touched = tally.sums(rows), set()
+    if table.version():
+        increments = materialize(sums)
+        touched = table.partitions_of(increments)
+        parts = increments.unionByName(table.read(partitions=touched).drop(*tally.ratios))
+        totals = (F.sum(name).alias(name) for name in sums.columns if name not in tally.keys)
+        sums = parts.groupBy(*tally.keys).agg(*totals)
+    return sums.withColumns({name: F.expr(sql) for name, sql in tally.ratios.items()}), touched

@@ -30,7 +30,7 @@ class Tally:
     ratios: Mapping[str, str] = field(default_factory=dict)
     period: str = UNPARTITIONED
 
-    def partitioning(self, n_buckets: int = 1) -> str:
+    def partitioning(self, n_buckets: int) -> str:
         """How the totals are stored: each period in ``n_buckets`` even parts."""
         return f"concat({self.period}, '_', {hash_buckets(', '.join(self.keys), n_buckets)})"
 

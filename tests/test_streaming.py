@@ -10,14 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from atrium.definitions import sql_definition
+from atrium.plans.compaction import compact
 from atrium.sources.files import Journal
 from atrium.sources.tables import load_tables
 from atrium.sources.versioned import VersionedTable
 from atrium.streaming import jobs, totals
 from atrium.streaming.feeds import replay, table_feed
-from atrium.streaming.sinks import drain, tally_distinct
+from atrium.streaming.shares import footfall_shares
+from atrium.streaming.sinks import DistinctFeed, drain, tally_distinct
+from atrium.streaming.spells import reporting_spells
+from tests import messy
 from tests.raw_files import FILES, deliver
-from tests.support import Stopped, arrow_table, assert_same_rows, by_key, rows_of, run_sql, stop_at
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    rows_of,
+    run_sql,
+    session_settings,
+    stop_at,
+)
 
 
 @pytest.mark.parametrize(
@@ -27,6 +40,8 @@ from tests.support import Stopped, arrow_table, assert_same_rows, by_key, rows_o
         (jobs.stream_store_kpis, 4, False),
         (jobs.stream_store_kpis, 5, False),
         (jobs.stream_category_traffic, 5, True),
+        (jobs.stream_reporting_spells, 5, False),
+        (jobs.stream_footfall_share, 12, False),
         (jobs.stream_ingest_files, 4, False),
         (jobs.stream_ingest_files, 4, True),
     ],
@@ -43,7 +58,8 @@ def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(
     for journal in tmp_path.glob("*/*/journal"):
         history = VersionedTable(spark, journal.parent).history()
         batches = [entry["notes"]["batch_id"] for entry in history]
-        assert batches.count(0) == 1 and len(set(batches)) >= 2
+        n_feeds = len(history[0]["notes"].get("seen_versions", [0]))
+        assert batches.count(0) == n_feeds and len(set(batches)) >= 2
 
 
 def test_a_resent_reading_counts_once_even_if_the_saved_progress_is_lost(spark, table, tmp_path):
@@ -52,8 +68,8 @@ def test_a_resent_reading_counts_once_even_if_the_saved_progress_is_lost(spark,
         table("fact_stores", rows).write.parquet(f"{tmp_path}/feed", mode="append")
         feed = table_feed(spark, f"{tmp_path}/feed", "fact_stores")
         seen, kpis = (VersionedTable(spark, tmp_path / name) for name in ("seen", "kpis"))
-        current = tally_distinct(feed, seen, totals.store_kpis(), kpis, f"{tmp_path}/{progress}")
-        return by_key(current, "store_code", "visits")
+        distinct = DistinctFeed(feed, seen, f"{tmp_path}/{progress}")
+        return by_key(tally_distinct(distinct, totals.store_kpis(), kpis), "store_code", "visits")
 
     assert run((1, 10), (1, 10), (2, 5), (3, None)) == {1: 10, 2: 5, 3: None}
     assert run((1, 10), (1, 7)) == {1: 17, 2: 5, 3: None}
@@ -121,7 +137,7 @@ def test_files_added_to_a_one_file_table_arrive_once_and_leave_no_scratch(
     assert run() == 1
     add_reading(20)
     add_reading(300)
-    with stop_at(Journal, "append"), pytest.raises(Stopped):
+    with stop_at(Journal, "append"), pytest.raises((Stopped, StreamingQueryException)):
         run()
     assert run() == 321
     assert set(shared.glob("atrium-scratch-*")) == scratch
@@ -134,14 +150,14 @@ def test_files_added_to_a_one_file_table_arrive_once_and_leave_no_scratch(
         (jobs.stream_category_traffic, "category_traffic", "mall_id"),
     ],
 )
-def test_a_late_reading_rewrites_few_totals_of_a_table_that_has_grown(
+def test_a_late_reading_rewrites_few_totals_of_a_large_table(
     spark, tmp_path, job, name, key
 ):
     def run(codes: range, entries: int) -> dict:
         reading = {"date": "6/2/2024", "people_in": entries}
         rows = [{**reading, "mall_id": code, "store_code": code} for code in codes]
         add_file(tmp_path / "data", "fact_stores", rows)
-        result = job(spark, f"{tmp_path}/data", f"{tmp_path}/out", bucket_rows=25)
+        result = job(spark, f"{tmp_path}/data", f"{tmp_path}/out", n_buckets=32)
         return by_key(result, key, "visits")
 
     add_file(tmp_path / "data", "dim_blocks", [])
@@ -152,20 +168,72 @@ def test_a_late_reading_rewrites_few_totals_of_a_table_that_has_grown(
     assert 0 < stored.added_since(last_write["version"] - 1).count() <= 40
 
 
-def test_changes_follow_the_partitioning_of_the_current_version(spark, tmp_path):
-    def upsert_keeps_one_row_per_key() -> bool:
-        stored.upsert(spark.range(4, 6), ["id"])
-        return sorted(rows_of(stored.read())) == [(number,) for number in range(6)]
-
-    stored = VersionedTable(spark, tmp_path, "id % 2")
-    first = stored.publish(spark.range(6))
-    with stop_at(Journal, "append"), pytest.raises(Stopped):
-        stored.rearrange("id % 3")
-    assert upsert_keeps_one_row_per_key()
-    stored.rearrange("id % 3")
-    assert upsert_keeps_one_row_per_key() and len(stored.folders()) == 3
-    stored.revert(first)
-    assert upsert_keeps_one_row_per_key() and len(stored.folders()) == 2
+def written_by_last_change(spark, path: Path) -> set[str]:
+    return {Path(folder).name for folder in VersionedTable(spark, path).current()["added"]}
+
+
+def test_late_rows_join_spells_and_punctual_ones_leave_old_weeks_alone(spark, table, tmp_path):
+    arrived = []
+
+    def run(*readings: tuple) -> list[tuple]:
+        rows = [dict(zip(("block_id", "date", "people_in"), reading)) for reading in readings]
+        arrived.extend(rows)
+        add_file(tmp_path / "data", "fact_stores", rows)
+        found = jobs.stream_reporting_spells(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+        assert_same_rows(found, reporting_spells(table("fact_stores", arrived)))
+        return sorted((row.block_id, f"{row.spell_start}", *row[3:]) for row in found.collect())
+
+    # Clocks went forward on 31 March 2024, which must not break a spell.
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+        old = [(1, "7/1/2023", 1), (1, "9/1/2023", 20), (2, "8/1/2023", None), (2, "1/1/0001", 0)]
+        run(*old, (1, "30/3/2024", 300), (1, "31/3/2024", 300))
+        assert (1, "2024-03-30", 3, 3, 900) in run((1, "1/4/2024", 300))
+        stored = tmp_path / "out" / "processed" / "reporting_spells"
+        assert written_by_last_change(spark, stored) == {"part=2024-04-01_0"}
+        assert run(*old, (1, "08/01/2023", None), (1, "07/01/2023", 1), (2, "2/1/0001", 0)) == [
+            (1, "2023-01-07", 3, 4, 22),
+            (1, "2024-03-30", 3, 3, 900),
+            (2, "0001-01-01", 2, 2, 0),
+            (2, "2023-01-08", 1, 1, None),
+        ]
+
+
+@pytest.mark.parametrize("stores_first", [True, False])
+def test_shares_are_the_same_whichever_feed_reports_first(spark, tmp_path, stores_first):
+    def run(name: str, *readings: tuple) -> dict:
+        columns = ("date", "people_in", "mall_id", "store_code")
+        add_file(tmp_path / "data", name, [dict(zip(columns, reading)) for reading in readings])
+        found = jobs.stream_footfall_share(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+        return {(row.store_code, row.visit_date.month): row[3:] for row in found.collect()}
+
+    deliveries = [
+        ("fact_stores", ("1/1/2020", 10, 7, 1), ("1/6/2024", 30, 7, 1), ("1/6/2024", 5, 8, 2)),
+        ("fact_malls", ("01/01/2020", 100, 7), ("1/6/2024", 60, 7), ("1/6/2024", 0, 8)),
+    ]
+    first, second = deliveries if stores_first else deliveries[::-1]
+    add_file(tmp_path / "data", second[0], [])
+    assert run(*first).get((1, 1)) == ((10, None, None) if stores_first else None)
+    assert run(*second) == {(1, 1): (10, 100, 0.1), (1, 6): (30, 60, 0.5), (2, 6): (5, 0, None)}
+    assert run("fact_malls", ("01/01/2020", 100, 7), ("1/1/2020", 300, 7))[1, 1] == (10, 200, 0.05)
+    stored = tmp_path / "out" / "processed" / "footfall_share"
+    assert written_by_last_change(spark, stored) == {"part=2019-12-30_0"}
+
+
+def test_jobs_share_one_feed_that_is_read_in_place_and_may_be_compacted(spark, table, tmp_path):
+    portfolio, data_dir, out_dir = messy.portfolio(seed=2), tmp_path / "data", tmp_path / "out"
+    for half in (0, 1):
+        for name in ("fact_stores", "fact_malls"):
+            add_file(data_dir, name, portfolio[name][half::2])
+        spells = jobs.stream_reporting_spells(spark, str(data_dir), str(out_dir), n_buckets=3)
+        seen = VersionedTable(spark, out_dir / "intermediate" / "seen_fact_stores")
+        assert bool(compact(seen)) == bool(half)
+        shares = jobs.stream_footfall_share(spark, str(data_dir), str(out_dir), n_buckets=3)
+
+    stores, malls = (table(name, portfolio[name]) for name in ("fact_stores", "fact_malls"))
+    assert_same_rows(spells, reporting_spells(stores))
+    assert_same_rows(shares, footfall_shares(stores, malls))
+    assert [entry["action"] for entry in seen.history()] == ["publish", "append", "rewrite"]
+    assert not (out_dir / "feeds").exists()
 
 
 @pytest.mark.parametrize("form", ["rewritten file", "versioned table", "raw files"])
