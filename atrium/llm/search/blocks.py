@@ -73,7 +73,7 @@ def cut_into_blocks(
         yield rows["block"][:1], [_serialise(convert(rows.drop_columns("block")))]
 
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(count)).cast("int"))
-    packed = map_groups(dealt, ["block"], ["id"], pack, "block int, content binary")
+    packed = map_groups(dealt, ["block"], ["id"], pack, "block int, content binary", count)
     return Blocks(materialize(packed), count)
 
 
@@ -85,18 +85,18 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``compute`` on every block of queries together with every block of rows."""
 
-    def copies(blocks: Blocks, side: int, own: str, other: str, n_others: int) -> DataFrame:
-        partners = f"explode(sequence(0, {n_others - 1})) AS {other}"
-        return blocks.table.selectExpr(f"block AS {own}", partners, f"{side} AS side", "content")
+    def copies(blocks: Blocks, side: int, others: Blocks, tile: str) -> DataFrame:
+        partnered = blocks.table.selectExpr("*", f"explode(sequence(0L, {others.count - 1})) other")
+        return partnered.selectExpr(f"{tile} AS tile", f"{side} AS side", "content")
 
     def per_tile(tile: pa.RecordBatch) -> Iterable[Sequence]:
         contents = [_deserialise(content.as_buffer()) for content in tile["content"]]
         return compute(*contents) if len(contents) == 2 else ()
 
-    tiles = copies(queries, 0, "query_block", "row_block", rows.count).unionByName(
-        copies(rows, 1, "row_block", "query_block", queries.count)
+    tiles = copies(queries, 0, rows, f"block * {rows.count}L + other").union(
+        copies(rows, 1, queries, f"other * {rows.count} + block")
     )
-    return map_groups(tiles, ["query_block", "row_block"], ["side"], per_tile, returns)
+    return map_groups(tiles, ["tile"], ["side"], per_tile, returns, queries.count * rows.count)
 
 
 def as_matrix(lists: pa.ListArray, width: int | None = None, fill: int = 0) -> np.ndarray:

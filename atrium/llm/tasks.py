@@ -93,10 +93,12 @@ def map_groups(
     order: Sequence[str],
     compute: Callable[[pa.RecordBatch], Iterable[Sequence]],
     returns: str,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Run ``compute`` on each group's ordered rows. Groups must be of bounded size.
 
-    Unlike ``applyInArrow``, this sends many small groups to Python in one batch.
+    Unlike ``applyInArrow``, this sends many small groups to Python in one batch. If the one key
+    numbers ``n_groups`` groups from 0, they are dealt out in turn, where a hash would pile some up.
     """
 
     def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -104,7 +106,12 @@ def map_groups(
             parts = [run for _, run in runs]
             yield from compute(parts[0] if len(parts) == 1 else pa.concat_batches(parts))
 
-    return map_batches(spread_by(df, *keys).sortWithinPartitions(*keys, *order), per_group, returns)
+    if n_groups is None:
+        dealt = spread_by(df, *keys)
+    else:
+        n_tasks = min(n_groups, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = df.repartitionById(n_tasks, (F.col(*keys) % n_tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), per_group, returns)
 
 
 def key_runs(
