@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
@@ -14,6 +14,7 @@ from atrium.llm.arrays import Ragged, covered, lengths_of, owners_of
 from atrium.llm.filters.wu_manber import WuManber
 from atrium.llm.tasks import map_texts, per_worker, text_bytes, unused_name
 from atrium.operators.ordering import running_totals
+from atrium.operators.relational import lookup_join, union_all
 from atrium.sources.workspace import materialize
 
 # Lower-cases A-Z and turns every other ASCII byte that is not a letter or digit into a space.
@@ -22,12 +23,15 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 # Stands between documents as a word that no folded text can contain.
 _BARRIER = b" \0 "
 
+# Benchmark text per megabyte of a core's memory. The search tables are tens of times larger.
+_BYTES_PER_MEGABYTE = 4096
+
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    max_benchmark_bytes: int = 4 << 20,
+    max_benchmark_bytes: int | None = None,
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
@@ -43,9 +47,11 @@ def find_contamination(
 
     Items without words match nothing. An item with a null id marks words but is not listed.
 
-    Documents are never shuffled. The benchmark goes to every executor in shares of at most
-    ``max_benchmark_bytes`` plus one item, and each share beyond the first costs one more pass.
+    The benchmark goes to every executor in shares of at most ``max_benchmark_bytes`` plus one
+    item; by default what suits an executor core's memory. With one share no document is shuffled.
+    Each further share reads the texts again, and stores only the hits under a hash of their text.
     """
+    max_benchmark_bytes = max_benchmark_bytes or _share_size(docs.sparkSession)
     items = benchmark.select(
         F.col(quoted(item_id)).cast("string").alias("item"), text_bytes(item_text).alias("text")
     )
@@ -56,13 +62,27 @@ def find_contamination(
     first, *later = sorted(row.share for row in shares.select("share").distinct().collect()) or [0]
 
     found = _search(docs, shares.where(F.col("share") == first), window, text)
-    earlier, lists = unused_name(docs, "_earlier"), ("hit_words", "item_ids")
-    for share in later:
-        stored = materialize(found.withColumn(earlier, F.struct(*lists)))
-        found = _search(stored, shares.where(F.col("share") == share), window, text)
-        merged = {name: F.sort_array(F.array_union(f"{earlier}.{name}", name)) for name in lists}
-        found = found.withColumns(merged).drop(earlier)
-    return found
+    if not later:
+        return found
+
+    key, further = (unused_name(docs, name) for name in ("_key", "_further"))
+    digest, lists = F.unhex(F.sha2(text_bytes(text), 256)), ("hit_words", "item_ids")
+
+    def hits_of(share: int) -> DataFrame:
+        searched = _search(docs.select(quoted(text)), shares.where(f"share = {share}"), window, text)
+        hits = searched.where("size(hit_words) > 0").select(digest.alias(key), *lists)
+        return materialize(hits.distinct())
+
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+    elsewhere = union_all(map(hits_of, later)).groupBy(key).agg(gathered.alias(further))
+    joined = lookup_join(found.withColumn(key, digest), materialize(elsewhere), [key])
+    merged = (F.sort_array(F.array_union(name, f"{further}.{name}")) for name in lists)
+    return joined.withColumns(dict(zip(lists, map(F.coalesce, merged, lists)))).drop(key, further)
+
+
+def _share_size(spark: SparkSession) -> int:
+    megabytes = spark.sparkContext._jsc.sc().executorMemory()
+    return _BYTES_PER_MEGABYTE * megabytes // int(spark.conf.get("spark.executor.cores", "1"))
 
 
 def _search(docs: DataFrame, items: DataFrame, window: int, text: str) -> DataFrame:

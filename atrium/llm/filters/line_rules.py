@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
 from atrium.llm.arrays import Ragged, offsets_of, sums
+from atrium.llm.filters.holders import signatures, widely_held
 from atrium.llm.tasks import map_texts, text_bytes, unused_name
 from atrium.llm.words import in_repeated_window, split_words
 from atrium.operators.relational import lookup_join
@@ -28,19 +29,17 @@ _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 class Limits:
     """When a line is boilerplate, and when a document fails.
 
-    A line is boilerplate on a host if more than ``line_share`` of the host's documents have it.
-    It never is in up to ``min_line_documents`` of them, and always is in over
-    ``max_line_documents``. A line of ``long_line_words`` or more does not repeat by chance, so it
-    is boilerplate in over ``min_line_documents`` however large the host.
+    A line is boilerplate on a host, however large, if more than ``max_line_documents`` of its
+    documents have it. Documents count as one if their five-word shingles have an estimated Jaccard
+    similarity of ``copy_similarity`` or more. That is well below what makes near duplicates, so
+    that a group of them is left whole for deduplication to keep one.
     """
 
-    line_share: float = 0.01
-    min_line_documents: int = 5
-    max_line_documents: int = 10_000
+    max_line_documents: int = 5
+    copy_similarity: float = 0.5
     min_words: int = 10
     max_repeat_percent: int = 20
     max_removed_percent: int = 50
-    long_line_words: int = 10
 
 
 def apply_quality_rules(
@@ -54,7 +53,7 @@ def apply_quality_rules(
     - ``depleted``: it loses too great a share of its words, or is left with too few.
     - ``kept``: neither holds. Null and empty texts are never kept.
 
-    Documents with equal texts count once per host, so copies do not strip one another. Null is a
+    Exact and near copies count once per host, so they do not strip one another. Null is a
     host like any other. Ids are not used, and repeated rows get equal results.
     """
     key, numbers = (unused_name(docs, name) for name in ("_document", "_removed"))
@@ -102,37 +101,24 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
 def _boilerplate(docs: DataFrame, limits: Limits) -> DataFrame:
     """For each ``document`` that has boilerplate, the numbers of those lines and their words.
 
-    Only hashes are shuffled. A line found everywhere is spread by document while it is made
-    distinct, and is summed within each task before its count is put together.
+    Only hashes are shuffled. A line found everywhere is summed within each task before its count
+    is put together, and only the holders of lines above the limit are told apart by signature.
     """
-    layout = "lines array<struct<line: bigint, number: int, n_words: int>>"
+    layout = "lines array<struct<line: bigint, number: int, n_words: int>>, signature binary"
+    limit, line = limits.max_line_documents, ["host", "line"]
     with short_lived_tables(docs.sparkSession) as store:
-        hashed = map_texts(docs, "text", _hash_lines, layout).select("document", "lines")
-        distinct = store(hashed.dropDuplicates(["document"]))
+        hashed = map_texts(docs, "text", lambda texts: [_hash_lines(texts), signatures(texts)], layout)
+        distinct = store(hashed.drop("text").dropDuplicates(["document"]))
 
-        share = F.floor(F.count("*") * limits.line_share)
-        at_least = F.greatest(share, F.lit(limits.min_line_documents))
-        allowed = distinct.groupBy("document.host").agg(
-            F.least(at_least, F.lit(limits.max_line_documents)).alias("allowed")
-        )
-        short, long = (
-            f"array_distinct(filter(lines, it -> it.n_words {test} {limits.long_line_words}).line)"
-            for test in ("<", ">=")
-        )
-        by_length = f"stack(2, false, {short}, true, {long}) AS (is_long, hashes)"
-        counts = (
-            distinct.selectExpr("document.host", by_length)
-            .select("host", "is_long", F.explode("hashes").alias("line"))
-            .groupBy("host", "line", "is_long")
-            .count()
-            .where(F.col("count") > min(limits.min_line_documents, limits.max_line_documents))
-        )
-        frequent = lookup_join(counts, allowed, ["host"], "inner").where(
-            "is_long OR count > allowed"
+        held = distinct.selectExpr(
+            "document.host", "explode(array_distinct(lines.line)) AS line", "signature"
         )
+        suspects = store(held.groupBy(line).count().where(F.col("count") > limit))
+        holders = lookup_join(held, suspects, line, "inner")
+        frequent = widely_held(holders, limit, limits.copy_similarity, store)
 
         lines = distinct.select("document", "document.host", F.inline("lines"))
-        removed = lookup_join(lines, store(frequent), ["host", "line"], "left_semi")
+        removed = lookup_join(lines, store(frequent), line, "left_semi")
         return materialize(
             removed.groupBy("document").agg(
                 F.collect_list("number").alias("numbers"), F.sum("n_words").alias("n_words")
@@ -140,7 +126,7 @@ def _boilerplate(docs: DataFrame, limits: Limits) -> DataFrame:
         )
 
 
-def _hash_lines(texts: list[bytes]) -> list[pa.Array]:
+def _hash_lines(texts: list[bytes]) -> pa.ListArray:
     """Hash each line that has a word, ignoring case, spacing and which digits it holds."""
     hashes, numbers, sizes, n_lines = [], [], [], []
     for text in texts:
@@ -154,7 +140,7 @@ def _hash_lines(texts: list[bytes]) -> list[pa.Array]:
         n_lines.append(len(hashes) - before)
     fields = [np.array(hashes, "u8").view("i8"), np.array(numbers, "i4"), np.array(sizes, "i4")]
     lines = pa.StructArray.from_arrays(fields, ["line", "number", "n_words"])
-    return [pa.ListArray.from_arrays(offsets_of(n_lines), lines)]
+    return pa.ListArray.from_arrays(offsets_of(n_lines), lines)
 
 
 def _measure(texts: list[bytes]) -> list:

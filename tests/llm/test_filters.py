@@ -7,16 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from atrium.definitions import sql_definition
 from atrium.llm import jobs
 from atrium.llm.boosting.additive import fit_additive_model
+from atrium.llm.filters import decontamination
 from atrium.llm.filters.classifier import describe_quality_model, fit_quality_model, score_quality
 from atrium.llm.filters.decontamination import find_contamination
 from atrium.llm.filters.line_rules import Limits, apply_quality_rules, measure_texts
 from atrium.llm.filters.wu_manber import WuManber
 from atrium.sources.tables import small_table
-from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, junk, prose, write_corpus
-from tests.support import assert_same_rows, by_key, final_plan, rows_of, run_sql
+from atrium.sources.workspace import materialize
+from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, edited, junk, prose, write_corpus
+from tests.support import assert_same_rows, by_key, final_plan, rows_of
 
 
 def test_pair_tables_learn_what_single_features_cannot():
@@ -93,7 +94,7 @@ def test_lines_go_only_above_the_limit_of_their_own_host(spark, as_if_large):
         ("hot", None),
     ]
     docs = small_table(spark, rows, "source string, text string")
-    result = apply_quality_rules(docs, Limits(min_line_documents=3)).collect()
+    result = apply_quality_rules(docs, Limits(max_line_documents=3)).collect()
     outcome = {r.text: (r.clean_text, r.n_removed_lines, r.n_removed_words, r.kept) for r in result}
 
     assert len(result) == len(rows)
@@ -105,20 +106,31 @@ def test_lines_go_only_above_the_limit_of_their_own_host(spark, as_if_large):
     assert outcome[None] == (None, 0, 0, False)
 
 
-def test_the_limit_for_long_lines_does_not_grow_with_the_host(spark, tmp_path):
-    shared = [prose(-1, 10)] * 6 + [prose(-2, 10)] * 5 + [prose(-3, 9)] * 10 + [prose(-4, 9)] * 11
-    lines = shared + [""] * (1000 - len(shared))
-    docs = [(at, f"{prose(10 + at, 30)}\n{line}", None, "hot") for at, line in enumerate(lines)]
-    data_dir = write_corpus(tmp_path, documents=docs)
-    verdicts = jobs.quality_verdicts(spark, data_dir).collect()
-    assert {row.doc_id for row in verdicts if row.n_removed_lines} == {*range(6), *range(21, 32)}
-    assert_same_rows(verdicts, run_sql(data_dir, sql_definition(jobs.quality_verdicts))[1])
+def test_the_limit_is_the_same_on_hosts_of_any_size(spark):
+    shared = [prose(-1, 10)] * 6 + [prose(-2, 10)] * 5 + [prose(-3, 2)] * 6 + [prose(-4, 2)] * 5
+    rows = [
+        (at, f"{prose(10 + at, 30)}\n{line}", str(size))
+        for size in (22, 3000)
+        for at, line in enumerate(shared + [""] * (size - len(shared)))
+    ]
+    verdicts = apply_quality_rules(small_table(spark, rows, "at int, text string, source string"))
+    expected = [(at, host) for at in (*range(6), *range(11, 17)) for host in ("22", "3000")]
+    assert_same_rows(verdicts.where("n_removed_lines > 0").select("at", "source"), expected)
+
+
+def test_near_copies_count_once_however_often_their_holders_are_thinned(spark, monkeypatch):
+    monkeypatch.setattr("atrium.llm.filters.holders.THINNING", 4)
+    article, others = prose(0, 300), [prose(seed, 40) for seed in range(1, 6)]
+    texts = [f"{edited(article, seed, 3)}\nOn all five\nOn four" for seed in range(300)]
+    texts += [f"{text}\nOn all five" + "\nOn four" * bool(at) for at, text in enumerate(others)]
+    for row in apply_quality_rules(documents(spark, texts).selectExpr("*", "'a' source")).collect():
+        assert row.kept and row.clean_text == row.text.replace("\nOn all five", "")
 
 
 def test_a_document_may_lose_half_its_words_but_no_more(spark):
     texts = [f"{prose(0, 20)}\n{prose(seed, size)}" for seed, size in enumerate((19, 20, 21), 1)]
     docs = documents(spark, texts).selectExpr("*", "'host' AS source")
-    limits = Limits(line_share=1, max_line_documents=2)
+    limits = Limits(max_line_documents=2)
     assert by_key(apply_quality_rules(docs, limits), "doc_id", "depleted") == {
         0: True, 1: False, 2: False
     }
@@ -167,3 +179,15 @@ def test_passages_worked_by_hand_in_one_share_or_several(spark, max_benchmark_by
         (6, 0, [], []),
         (7, 0, [], []),
     ]
+
+
+def test_a_benchmark_of_several_shares_stores_only_hits(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(df) or materialize(df))
+    items = [(at, prose(at, 12)) for at in range(4)]
+    docs = documents(spark, [*(text for _, text in items * 2), *map(prose, range(10, 60))])
+    benchmark = small_table(spark, items, "item_id bigint, text string")
+    found = find_contamination(docs, benchmark, max_benchmark_bytes=1)
+    assert_same_rows(found, find_contamination(docs, benchmark))
+    assert [df.count() for df in stored] == [1, 1, 1, 3]
+    assert not [kind for df in stored for _, kind in df.dtypes if kind == "string"]

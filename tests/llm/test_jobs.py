@@ -33,7 +33,7 @@ JOBS = available_jobs(["llm"])
 CLASHING = (
     "score kept clean_text n_words n_removed_words hit_words item_ids piece_ids n_pieces n_tokens "
     "document content host lines number row node id phase held_out digest payload blocks decoded "
-    "_row _key _computed _document _removed _lookup__document _earlier alignment n_a key odd.name"
+    "_row _key _computed _document _removed _lookup__document _further alignment n_a key odd.name"
 ).split()
 
 
@@ -128,6 +128,24 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path)
     assert_same_rows(result, [(at, t, len(t), processor.encode(t)) for at, t in clean.items()])
 
 
+def test_each_group_of_near_copies_and_a_very_long_text_leave_one_whole_article(spark, tmp_path):
+    footer, long = "\nAll rights reserved.", prose(7, 150_000)
+    texts = {**{at: prose(at + 10, 300) for at in range(40)}, 40: long}
+    texts |= {at: junk(at) for at in range(100, 130)}
+    labels = [(at, int(at < 100)) for at in texts]
+    for size in (5, 6, 500):
+        bylines = {1000 * size + at: f"By {prose(-at, 3)}" for at in range(size)}
+        texts |= {at: f"{byline}\n{prose(-size, 300)}" for at, byline in bylines.items()}
+    documents = [(at, text + footer, "en", "site") for at, text in texts.items()]
+    data_dir = write_corpus(tmp_path, documents=documents, labels=labels, benchmark=[(1, "x y")])
+
+    result = corpus_pipeline.run(spark, data_dir)
+    wanted = [(at, texts[at]) for at in (*range(41), 5000, 6000, 500_000)]
+    assert_same_rows(result.select("doc_id", "text"), wanted)
+    processor = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    assert result.where("doc_id = 40").first().piece_ids == processor.encode(long)
+
+
 def test_every_job_is_a_command():
     options = build_parser(["llm"]).parse_args(["token_counts", "data", "--max-tokens", "512"])
     assert (options.job, options.max_tokens, len(JOBS)) == (JOBS["token_counts"], 512, 12)
