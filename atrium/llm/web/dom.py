@@ -7,25 +7,7 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What a tag name, or a word in a class, id or role, suggests about an element.
-HINT_WORDS = {
-    "content": "article articlebody body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
-    "skip tabs toolbar topnav",
-    "header": "brand branding hd hdr head header logo masthead topbar",
-    "footer": "colophon contentinfo copyright foot footer ft ftr imprint legal",
-    "sidebar": "aside complementary rail side sidebar widget widgets",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice "
-    "notification overlay paywall popup",
-    "advert": "ad ads adsbygoogle adslot advert advertisement advertising adverts banner promo "
-    "promoted promotion sponsor sponsored",
-    "form": "fieldset form login newsletter search signin signup subscribe subscription",
-    "comment": "comment commentlist comments discussion disqus feedback replies reply respond "
-    "responses",
-    "teaser": "more popular recommended related share sharing social tags teaser trending",
-}
-HINT_BITS = {kind: 1 << number for number, kind in enumerate(HINT_WORDS)}
-CONTENT = HINT_BITS["content"]
+from atrium.llm.web.names import CONTENT, NO_HINTS, Hints, read_hints
 
 # Training pages mark elements with this attribute: "1" for main text, "0" for the rest.
 LABEL_ATTRIBUTE = "data-main"
@@ -55,8 +37,6 @@ _ENDED_BY = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 
-_HINT_OF_WORD = {w: HINT_BITS[kind] for kind, words in HINT_WORDS.items() for w in words.split()}
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 
@@ -64,7 +44,9 @@ _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 class Node:
     """An element, or a run of text if ``tag`` is empty. Runs of one ``line`` form a block."""
 
-    def __init__(self, tag: str, parent: int, hints: int = 0, label: bool = False, line: int = 0):
+    def __init__(
+        self, tag: str, parent: int, hints: Hints = NO_HINTS, label: bool = False, line: int = 0
+    ):
         self.tag = tag
         self.parent = parent
         self.hints = hints
@@ -121,8 +103,8 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID:
             return
 
-        node, hints = outer.node, _hints(tag, values)
-        if not is_silent and (is_block or hints & ~CONTENT):
+        node, hints = outer.node, read_hints(tag, values)
+        if not is_silent and (is_block or hints.all() & ~CONTENT):
             label = values[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in values else parent.label
             node = len(self.nodes)
             self.nodes.append(Node(tag, outer.node, hints, label))
@@ -166,11 +148,3 @@ class _TreeBuilder(HTMLParser):
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-
-
-def _hints(tag: str, attributes: dict[str, str | None]) -> int:
-    hints = _HINT_OF_WORD.get(tag, 0)
-    for name in ("class", "id", "role", "itemprop") if attributes else ():
-        for word in _NAME_WORDS.findall(attributes.get(name) or ""):
-            hints |= _HINT_OF_WORD.get(word.lower(), 0)
-    return hints

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from atrium.llm.arrays import lengths_of, offsets_of, owners_of
-from atrium.llm.web.dom import CONTENT, HINT_BITS, INLINE, Node
+from atrium.llm.web.dom import INLINE, Node
+from atrium.llm.web.names import CONTENT, HINT_BITS, Hints
 
 # Tags that play the same part in a text.
 TAG_GROUPS = (
@@ -17,7 +18,9 @@ TAG_GROUPS = (
     ("h2", "h3", "h4", "h5", "h6"),
     ("ul", "ol", "dl", "li", "dt", "dd"),
     ("table", "thead", "tbody", "tr", "td", "th", "caption"),
-    ("blockquote", "pre", "figure", "figcaption"),
+    ("blockquote", "figure", "figcaption"),
+    ("pre",),
+    ("section",),
     ("article", "main"),
     tuple(INLINE),
 )
@@ -51,6 +54,18 @@ class Forest:
         totals = offsets_of(values)
         return totals[self.end] - totals[:-1]
 
+    def summing_within(self, regions: np.ndarray) -> Callable[[Sequence], np.ndarray]:
+        """A ``subtree_sum`` over only those nodes that are in the same region as the top one."""
+        keys = regions * len(regions) + self.index
+        order = np.argsort(keys)
+        starts, ends = keys[order].searchsorted([keys, keys + self.end - self.index])
+
+        def sum_of(values: Sequence) -> np.ndarray:
+            totals = offsets_of(np.asarray(values)[order])
+            return totals[ends] - totals[starts]
+
+        return sum_of
+
     def children_sum(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, values * (self.index != self.root), len(values))
 
@@ -85,50 +100,56 @@ class Forest:
 
 
 def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that hold any text, and a row of features for each."""
+    """The nodes that hold any text, and a row of features for each.
+
+    An aside is an element whose names suggest anything but content, and that holds no title.
+    Whether they mislead is for the trees to judge. Sizes are measured against the page's text
+    outside asides, and an element's own statistics leave out the asides within it. So an article
+    looks the same however many comments or teasers surround it.
+    """
     index, parent, root = forest.index, forest.parent, forest.root
     texts = [" ".join("".join(node.parts).split()) for node in forest.nodes]
-    own_chars, hints = lengths_of(texts), forest.column("hints")
+    own_chars, hints = lengths_of(texts), Hints(*forest.column("hints").T)
     own_links = np.minimum(forest.column("link_chars"), own_chars)
     is_run = np.array([not node.tag for node in forest.nodes])
     groups = np.array([_GROUP_OF_TAG.get(node.tag, -1) for node in forest.nodes])
     is_title = groups == _GROUP_OF_TAG["h1"]
+    all_chars, has_title = forest.subtree_sum(own_chars), forest.subtree_sum(is_title) > 0
 
-    chars, n_runs = forest.subtree_sum(own_chars), forest.subtree_sum(is_run)
-    share = _ratio(chars, chars[root])
-    link_density = _ratio(forest.subtree_sum(own_links), chars)
-    stops = forest.subtree_sum([text.count(".") + text.count(",") for text in texts])
-    cues = forest.subtree_sum(
-        [0 < len(t) < 300 and bool(_SMALL_PRINT.search(t.lower())) for t in texts]
-    )
-    n_tags = forest.subtree_sum(forest.column("n_inline") + ~is_run)
-    n_controls = forest.subtree_sum(forest.column("n_controls"))
-    has_title = forest.subtree_sum(is_title) > 0
-    is_named_content = hints & CONTENT > 0
-    n_named_content = forest.subtree_sum(is_named_content)
-
-    # A name like "has-sidebar" on a wrapper around the title and most of the text says nothing.
-    is_wrapper = has_title & (n_runs > 1) & (
-        share > np.where(hints & HINT_BITS["header"], 0.8, 0.4)
-    )
-    is_aside = (hints & ~CONTENT > 0) & ~is_wrapper
+    outright = hints.by_tag | hints.plain
+    is_named_content, is_suspect = hints.all() & CONTENT > 0, hints.all() & ~CONTENT > 0
+    is_aside = is_suspect & ~has_title
     aside, content = forest.nearest(is_aside), forest.nearest(is_named_content)
-    in_aside = aside != root
+    suspect, in_aside = forest.nearest(is_suspect), aside != root
+    own_sum = forest.summing_within(aside)
+
+    chars, n_runs, n_controls = map(own_sum, (own_chars, is_run, forest.column("n_controls")))
+    share, link_density = _ratio(chars, chars[root]), _ratio(own_sum(own_links), chars)
+    stops = own_sum([text.count(".") + text.count(",") for text in texts])
+    cues = own_sum([0 < len(t) < 300 and bool(_SMALL_PRINT.search(t.lower())) for t in texts])
+    n_tags, n_named_content = own_sum(forest.column("n_inline") + ~is_run), own_sum(is_named_content)
+    n_headings, n_paragraphs = (own_sum(groups == _GROUP_OF_TAG[tag]) for tag in ("h2", "p"))
 
     # The body is where plain text gathers; the story is the body together with its title.
-    plain = forest.children_sum((own_chars - own_links) * np.where(in_aside, 0.001, 1))
+    plain = forest.children_sum((own_chars - own_links) * np.where(in_aside, 1e-9, 1))
     gathered = plain + forest.children_sum(plain * (n_runs <= 2))
     body = forest.best_of_page(gathered * (1 + has_title) * (1 + (content != root)))
-    story = forest.nearest(has_title)[body]
+    story, titled = forest.nearest(has_title)[body], forest.nearest(has_title)
     titles_so_far = np.cumsum(is_title)
 
     depth = forest.path_sum(np.ones(len(index)))
-    unit = forest.nearest((chars < chars[parent]) | (index == root))
+    unit = forest.nearest((all_chars < all_chars[parent]) | (index == root))
     family = parent[unit]
-    previous, following = (side[unit] for side in forest.neighbours(chars > 0))
-    n_siblings = forest.children_sum(chars > 0)[family]
-    before = offsets_of(own_chars)[:-1]
+    previous, following = (side[unit] for side in forest.neighbours(all_chars > 0))
+    n_siblings = forest.children_sum(all_chars > 0)[family]
+    before = offsets_of(own_chars * ~in_aside)[:-1]
     block_group = groups[np.where(is_run, parent, index)]
+    has_twin = [(side >= 0) & (groups[side] == groups[unit]) for side in (previous, following)]
+    of_suspect = (
+        *(bits & ~CONTENT > 0 for bits in hints),
+        *(share, has_title, link_density, _ratio(cues, n_runs), n_controls, is_named_content),
+        *(n_headings, n_paragraphs, groups == _GROUP_OF_TAG["section"], has_twin[0] | has_twin[1]),
+    )
 
     columns = [
         # The node and its subtree.
@@ -137,13 +158,16 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         *(chars, share, link_density, n_runs, n_controls, has_title, n_named_content > 0),
         *(_ratio(chars, n_runs), _ratio(chars, n_tags), _ratio(stops, chars), _ratio(cues, n_runs)),
         # The names on it and above it.
+        *(forest.path_sum((hints.all() & bit > 0) & is_aside) for bit in HINT_BITS.values()),
         *(
-            forest.path_sum((hints & bit > 0) & (is_aside | (bit == CONTENT)))
-            for bit in HINT_BITS.values()
+            forest.path_sum((bits & ~CONTENT > 0) & is_aside)
+            for bits in (outright, outright & ~hints.by_id, hints.all() & ~hints.by_id)
         ),
-        *(is_aside, is_named_content, in_aside, aside >= content),
-        *(np.where(in_aside, values[aside], -1) for values in (share, has_title, link_density)),
+        *(is_aside, is_named_content, in_aside, aside >= content, (outright & CONTENT > 0)[content]),
+        *(np.where(suspect != root, values[suspect], -1) for values in of_suspect),
+        (hints.all() & HINT_BITS["header"] > 0)[suspect],
         *(np.where(content != root, values[content], -1) for values in (share, has_title)),
+        *(forest.path_sum(groups == _GROUP_OF_TAG[tag]) for tag in ("pre", "article")),
         # Its place in the page.
         *(depth, depth - depth[body], _ratio(before - before[root], chars[root])),
         *(forest.holds(body, index), forest.holds(index, body), forest.holds(story, index)),
@@ -151,18 +175,18 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         *(forest.holds(content, body) & (content != root), story == root, index > body),
         *(titles_so_far > titles_so_far[root], titles_so_far[forest.end[root] - 1] - titles_so_far),
         *(has_title[root], n_named_content[root] > 0, in_aside[body], share[body]),
+        forest.children_sum(has_title * n_paragraphs)[titled],
         # Its parent and siblings.
         *(share[family], link_density[family], has_title[family], n_controls[family]),
         *(_ratio(cues, n_runs)[family], link_density[parent[family]], share[parent[family]]),
-        *(n_siblings, _ratio(chars * n_siblings, chars[family]), family == body),
+        *(n_siblings, _ratio(chars * n_siblings, chars[family]), family == body, has_twin[0]),
         *(
             np.where(side >= 0, values[side], -1)
             for side in (previous, following)
-            for values in (chars, link_density)
+            for values in (chars * ~is_aside, link_density)
         ),
-        (previous >= 0) & (groups[previous] == groups[unit]),
     ]
-    filled = np.flatnonzero(chars > 0)
+    filled = np.flatnonzero(all_chars > 0)
     return filled, np.array([column[filled] for column in columns], np.float32).T
 
 

@@ -1,7 +1,8 @@
 """Labelled training pages for the extractor, for use when none have been marked by hand.
 
 Each page sets filler text into a random mix of the layouts that sites use, and marks what belongs
-to the article. Sites name their parts by HTML5 tags, by classes, or not at all.
+to the article. Sites name their parts by HTML5 tags, by classes or ids, or not at all. Some names
+mislead: an article is classed by its topics, and its sections are named after their headings.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 
-from atrium.llm.web.dom import HINT_WORDS, LABEL_ATTRIBUTE
+from atrium.llm.web.dom import LABEL_ATTRIBUTE
+from atrium.llm.web.names import HINT_WORDS, LAYOUT_WORDS
 
 _SEMANTIC_TAGS = {
     "content": "article",
@@ -30,6 +32,11 @@ _PHRASES = {
     "teaser": ("Read more", "Share this"),
 }
 
+_MISLEADING = [w for kind, words in HINT_WORDS.items() if kind != "content" for w in words.split()]
+
+# Hint words that are also ordinary headings.
+_TOPICS = "advertising branding cookies discussion feedback legal navigation search".split()
+
 
 def training_page(seed: int) -> str:
     """The page for a seed; always the same one."""
@@ -43,6 +50,9 @@ class _Site(random.Random):
         self.naming_rate = self.choice([0, 0.8, 1, 1, 1])
         self.stop_rate = self.choice([0, 0.05, 0.1, 0.1, 0.2])
         self.link_rate = self.choice([0, 0, 0.2, 0.6])
+        self.id_rate = self.choice([0, 0, 0.2, 0.6])
+        self.jargon_rate = self.choice([0, 0, 0.2, 0.7])
+        self.misleading_rate = self.choice([0, 0.3, 0.8])
 
     def page(self) -> str:
         if self.chance(0.03):
@@ -78,19 +88,43 @@ class _Site(random.Random):
     def body(self) -> str:
         longest = self.choice([4, 20, 60, 120, 120, 400])
         tag = self.choice(["p", "p", "p", "p", "div", "br"])
-        extras = (self.heading, self.heading, self.items, self.table, self.quotation, self.figure)
+        extras = (self.subheading, self.items, self.table, self.quotation, self.figure, self.code)
         intruders = (self.advert, self.advert, self.teasers, self.form, self.sidebar, self.notice)
         blocks = []
         for _ in range(self.choice([1, 1, 2, 3, 4, 6, 9, 16])):
             text = self.prose(longest)
             blocks.append(f"{text}<br><br>" if tag == "br" else self.element(tag, text))
-            blocks += self.some(0.15, self.choice(extras)) + self.some(0.06, self.choice(intruders))
-        if self.chance(0.15):
-            size = self.randint(1, 4)
-            runs = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
-            blocks = [self.element(self.choice(["section", "div"]), run) for run in runs]
+            blocks += self.some(0.2, self.choice(extras)) + self.some(0.06, self.choice(intruders))
+        if self.chance(0.3):
+            tags = ("section", "section", "div")
+            n_loose, size, tag = self.randint(0, 2), self.randint(1, 4), self.choice(tags)
+            runs = ("".join(blocks[at : at + size]) for at in range(n_loose, len(blocks), size))
+            blocks[n_loose:] = [self.section(tag, run) for run in runs]
         return "".join(blocks)
 
+    def section(self, tag: str, inner: str) -> str:
+        if self.chance(0.7):
+            return self.element(tag, self.heading() + inner, self.slug(), attribute="id")
+        return self.element(tag, inner, self.slug(lone_rate=0), attribute="id")
+
+    def subheading(self) -> str:
+        return self.element("h2", self.words(1, 8), self.slug(), attribute="id")
+
+    def slug(self, lone_rate: float = 0.15) -> str:
+        """An id made from a heading, which may hold any word."""
+        if not self.chance(self.misleading_rate):
+            return ""
+        if self.chance(lone_rate):
+            return self.choice(_TOPICS)
+        return self.choice(["{}-lorem", "lorem-{}"]).format(self.choice(_MISLEADING))
+
+    def code(self) -> str:
+        def line() -> str:
+            name = self.choice(["comment", "token comment", "syntax-comment", "keyword"])
+            return f"{self.words(0, 6)} {self.element('span', self.words(1, 9), name)}\n"
+
+        return self.element("pre", self.element("code", self.several(1, 3, line)))
+
     def prose(self, longest: int) -> str:
         text = self.words(1, longest)
         while self.chance(self.link_rate):
@@ -175,27 +209,55 @@ class _Site(random.Random):
                 return self.part("comment", author + text)
             return self.element(tag, author + text) if tag else author + text
 
+        most = self.choice([3, 6, 6, 20])
         caption = self.element("h3", self.phrase("comment", 3)) * self.chance(0.7)
-        return self.part("comment", caption + self.several(1, 6, comment))
+        return self.part("comment", caption + self.several(1, most, comment))
 
     def part(self, kind: str, inner: str, label: bool = False, semantic: bool = True) -> str:
         """An element that says what it is in the manner of this site."""
+        topics = self.topics() if kind == "content" else ""
         if semantic and kind in _SEMANTIC_TAGS and self.chance(self.semantic_rate):
-            return self.element(_SEMANTIC_TAGS[kind], inner, label=label)
-        name = self.choice(HINT_WORDS[kind].split()) if self.chance(self.naming_rate) else "box"
-        if name != "box" and self.chance(0.1):
+            return self.element(_SEMANTIC_TAGS[kind], inner, topics, label)
+        tag = self.choice(["div", "div", "section"])
+        if not self.chance(self.naming_rate):
+            return self.element(tag, inner, "box", label)
+        name = self.choice(HINT_WORDS[kind].split())
+        if self.chance(0.3):
+            name += "-" + self.choice(LAYOUT_WORDS)
+        if self.chance(self.jargon_rate):
+            name = self.choice(["{}-lorem", "lorem-{}"]).format(name)
+        if self.chance(self.id_rate) and not topics:
+            return self.element(tag, inner, name, label, "id")
+        if self.chance(0.1):
             name += " " + self.choice(HINT_WORDS["content"].split())
-        return self.element(self.choice(["div", "div", "section"]), inner, name, label)
+        return self.element(tag, inner, f"{name} {topics}", label)
+
+    def topics(self) -> str:
+        """Classes that say what an element is about or what comes with it."""
+
+        def topic() -> str:
+            return f" {self.choice(['tag-{}', 'has-{}', '{}-open']).format(self.choice(_MISLEADING))}"
+
+        return self.several(1, 3, topic) if self.chance(self.misleading_rate) else ""
 
     def wrapper(self, inner: str) -> str:
         if self.chance(self.semantic_rate / 3):
-            return self.element("main", inner)
-        names = ["row", "row", "page", "content", "main", "has-sidebar", "with-nav"]
-        return self.element("div", inner, self.choice(names) if self.naming_rate else "box")
-
-    def element(self, tag: str, inner: str, name: str = "", label: bool | None = None) -> str:
+            return self.element("main", inner, self.topics())
+        if self.chance(0.03):
+            return self.element("form", inner)
+        names = ["row", "row", "page", "content", "main", "sidebar-right", "with-nav"]
+        return self.element("div", inner, self.choice(names) + self.topics() if self.naming_rate else "")
+
+    def element(
+        self,
+        tag: str,
+        inner: str,
+        name: str = "",
+        label: bool | None = None,
+        attribute: str = "class",
+    ) -> str:
         marked = "" if label is None else f' {LABEL_ATTRIBUTE}="{label:d}"'
-        return f'<{tag} class="{name}"{marked}>{inner}</{tag}>'
+        return f'<{tag} {attribute}="{name}"{marked}>{inner}</{tag}>'
 
     def links(self, fewest: int, most: int) -> str:
         if self.chance(0.3):

@@ -14,6 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from atrium.llm.boosting.trees import fit_boosted_trees
 from atrium.llm.web.archive import find_captures, read_captures, write_archive
 from atrium.llm.web.dom import parse_page
 from atrium.llm.web.features import Forest, node_features
@@ -172,6 +173,48 @@ def test_hand_written_sites_give_their_article_alone(extract):
     assert extract(pages) == [f"Fish & chips {one} Why? {two} cod haddock {three}"] * 4
 
 
+def misleading_pages(n_comments: int, n_words: int) -> dict[str, str]:
+    """Articles whose own classes and ids hold words of boilerplate, each with its whole text."""
+    one, two, three = (prose(seed, n_words, n_words) for seed in range(3))
+    plain = f"<h1>Fish and chips</h1><p>{one}</p><p>{two}</p>"
+    topics = "tag-social-media tag-cookies category-legal category-advertising has-comments"
+    sections = "".join(
+        f'<section id="{name}"><h2>More to say</h2><p>{three}</p></section>'
+        for name in ("legal-background", "in-popular-culture")
+    )
+    code = '<pre><code>fry(cod) <span class="hljs-comment"># until golden</span></code></pre>'
+    articles = [f'<article class="post {topic}">{plain}</article>' for topic in topics.split()]
+    articles += [f"<article>{plain}{extra}</article>" for extra in ("", sections, code)]
+
+    said = (f'<div class="comment"><p>{prose(50 + at, 45)}</p></div>' for at in range(n_comments))
+    comments = f'<div id="comments"><h3>Comments</h3>{"".join(said)}</div>' * bool(n_comments)
+    menu = '<nav><a href="/">Home</a> <a href="/a">World</a></nav>'
+    rest = f'{comments}<aside class="sidebar"><p>{prose(9, 60)}</p></aside><footer>Plaice</footer>'
+    return {menu + a + rest: " ".join(re.sub("<[^>]*>", " ", a).split()) for a in articles}
+
+
+@pytest.mark.parametrize("n_comments", [0, 1, 8, 500])
+def test_neither_misleading_names_nor_any_number_of_comments_cost_text(extract, n_comments):
+    pages = {**misleading_pages(n_comments, 12), **misleading_pages(n_comments, 35)}
+    assert extract(list(pages)) == list(pages.values())
+
+
+def test_tree_scores_equal_walking_each_tree_on_the_raw_features():
+    pick = np.random.default_rng(0)
+    rows = pick.normal(size=(600, 5)).round(1)
+    model = fit_boosted_trees(rows, (rows[:, 0] * rows[:, 1] > 0).astype(float), n_trees=8, depth=3)
+
+    def leaf(tree, row) -> float:
+        node = 0
+        for features, cuts in tree.levels:
+            limit = [*model.edges[features[node]], *[np.inf] * 32][cuts[node]]
+            node = 2 * node + (row[features[node]] > limit)
+        return tree.leaves[node]
+
+    walked = [model.intercept + sum(leaf(tree, row) for tree in model.trees) for row in rows]
+    assert model.logits(rows) == pytest.approx(walked)
+
+
 def test_text_is_assembled_as_a_browser_shows_it(extract):
     page = (
         "<article><h1>A&nbsp;&lt;b&gt;\n title</h1><p>un<b>bro</b>ken <i>two</i> <i>words</i>"
