@@ -7,9 +7,10 @@ else. Shingles are compared by 64-bit hashes. Ids may be null or repeated: every
 1. Documents with the same shingles collapse into one set before anything is paired.
 2. Every set gets a path in each tree. One sort lays out all tries, and leaves that share no
    usable prefix with a neighbour are dropped.
-3. Sets that share a whole path are compared. The prefix is then shortened until the recall,
+3. In a crowd of near copies, those close to its pivot are linked without being compared.
+4. Sets that share a whole path are compared. The prefix is then shortened until the recall,
    estimated from the similarities of the links found, reaches the target.
-4. Candidates are screened on their signatures and verified on their shingles. A crowded node is
+5. Candidates are screened on their signatures and verified on their shingles. A crowded node is
    cut into tiles for many tasks, which return a summary per set and no pairs.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
 from atrium.llm.arrays import Ragged
+from atrium.llm.dedup.crowds import clique_links, find_cliques, no_cliques
 from atrium.llm.dedup.sketches import (
     DEPTH,
     ForestSettings,
@@ -152,6 +154,14 @@ def _search(
             map_texts(distinct, "text", shingle, "shingles array<bigint>").drop("text")
         )
 
+        cliques = no_cliques(sets)
+        if not list_partners:
+            cliques = find_cliques(leaves, shingles, settings.exact_threshold())
+        leaves = leaves.join(cliques, "node", "left")
+        crowded = crowded.join(cliques, "node", "left").withColumn(
+            "clique", F.coalesce("clique", "node")
+        )
+
         found: list[DataFrame] = []
         depth, searched = DEPTH, None
         while depth != searched:
@@ -159,7 +169,8 @@ def _search(
             found.append(_compare(tiles, shingles, settings, depth, searched, list_partners))
             depth, searched = settings.depth_needed(_weakest_links(found), depth), depth
             log.info("Searched prefixes of %d labels; the target recall needs %d", searched, depth)
-    return _Search(rows.select("row", "fingerprint"), sets, union_all(found))
+    links = union_all(found).unionByName(clique_links(cliques, sets), allowMissingColumns=True)
+    return _Search(rows.select("row", "fingerprint"), sets, links)
 
 
 def _row_key(id_column: str, text: str) -> Column:
@@ -183,16 +194,32 @@ def _crowded_leaves(sets: DataFrame, shortest: int) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame, depth: int) -> DataFrame:
-    """Each set's ``side`` in the tiles at a depth, which ``prefix`` and ``cell`` name."""
+    """Each set's ``side`` in the tiles at a depth, which ``prefix`` and ``cell`` name.
+
+    A node's largest clique is its core. That has blocks of its own, which meet only the others.
+    """
     below = leaves.where(F.col("depth") >= depth).select(
-        F.shiftright("path", 8 * (DEPTH - depth)).alias("prefix"), "node", "n_shingles"
+        F.shiftright("path", 8 * (DEPTH - depth)).alias("prefix"), "node", "n_shingles", "clique"
     )
-    load = f"greatest(count(*) / {BLOCK_SETS}, sum(n_shingles) / {BLOCK_SHINGLES})"
-    sized = below.groupBy("prefix").agg(
-        F.expr("count(*) AS n"), F.expr(f"ceil({load}) AS n_blocks")
+    blocks = f"ceil(greatest(({{}}) / {BLOCK_SETS}, ({{}}) / {BLOCK_SHINGLES}))".format
+    core = "max(IF(clique IS NULL, (0L AS n, 0L AS size, clique), (n, size, clique))) AS core"
+    sized = (
+        below.groupBy("prefix", "clique")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(n_shingles) AS size"))
+        .groupBy("prefix")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(size) AS size"), F.expr(core))
+        .where("n > greatest(core.n, 1)")
+        .selectExpr(
+            *("prefix", "core.clique AS core_clique"),
+            f"{blocks('n - core.n', 'size - core.size')} AS n_outer",
+            f"n_outer + {blocks('core.n', 'core.size')} AS n_blocks",
+        )
     )
-    placed = lookup_join(below, sized.where("n > 1"), ["prefix"], "inner").selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
+    in_core, draw = "clique = core_clique", "pmod(xxhash64(node), {})".format
+    placed = lookup_join(below, sized, ["prefix"], "inner").selectExpr(
+        "*",
+        f"IF({in_core}, n_outer + {draw('n_blocks - n_outer')}, {draw('n_outer')}) AS own",
+        f"explode(sequence(0, IF({in_core}, n_outer, n_blocks) - 1)) AS other",
     )
     tiles = placed.groupBy(
         "prefix", F.expr("least(own, other) * n_blocks + greatest(own, other) AS cell")
@@ -219,7 +246,8 @@ def _compare(
 
         return map_groups(members, ["prefix", "cell"], ["side", "node"], run, returns)
 
-    members = tiles.select("prefix", "cell", "side", "node", "n_copies", "n_shingles", "paths")
+    described = ("node", "clique", "n_copies", "n_shingles", "paths")
+    members = tiles.select("prefix", "cell", "side", *described)
     promising = per_tile(
         members,
         lambda tile: [tile.promising_rows(least_agreement).columns],

@@ -6,11 +6,13 @@ import logging
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from atrium.llm import jobs
-from atrium.llm.dedup import jaccard
+from atrium.llm.dedup import crowds, jaccard
 from atrium.llm.dedup.sketches import DEPTH, ForestSettings, forest_paths, prefixes, shingle_sets
 from atrium.sources.tables import small_table
+from atrium.sources.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -50,9 +52,11 @@ def planted() -> dict[int, str | None]:
     return dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("min_crowd", [12, 1000])
 def test_classes_and_link_counts_with_crowded_nodes_cut_into_tiles(
-    spark, as_if_large, planted, monkeypatch
+    spark, as_if_large, planted, monkeypatch, min_crowd
 ):
+    monkeypatch.setattr(crowds, "MIN_CROWD", min_crowd)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 12)
     monkeypatch.setattr("atrium.llm.tasks.MAX_BROADCAST_KEYS", 0)
     assert_same_rows(
@@ -60,6 +64,31 @@ def test_classes_and_link_counts_with_crowded_nodes_cut_into_tiles(
     )
 
 
+def test_doubling_a_crowd_about_doubles_the_comparisons_and_loses_no_link(spark, monkeypatch):
+    cut_tiles, n_pairs = jaccard._tiles, []
+
+    def counting_pairs(leaves, depth):
+        tiles = materialize(cut_tiles(leaves, depth))
+        sides = (F.count_if(F.col("side") == side) for side in (-1, 0, 1))
+        sizes = tiles.groupBy("prefix", "cell").agg(*sides).collect()
+        n_pairs[-1] += sum(left * right + own * (own - 1) // 2 for *_, left, own, right in sizes)
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_tiles", counting_pairs)
+    base = prose(0, 300)
+    stragglers = [edited(base, -seed, 5) for seed in range(1, 4)]
+    for size in (1000, 2000):
+        n_pairs.append(0)
+        texts = [*(edited(base, seed, 1 + seed % 2) for seed in range(10, 10 + size)), *stragglers]
+        found = jaccard.similarity_classes(documents(spark, texts))
+        sets, n_links = list(map(shingles, texts)), [size - 1] * size + [0] * len(stragglers)
+        for outer, inner in ((a, b) for a in range(size, len(texts)) for b in range(a)):
+            if 5 * len(sets[outer] & sets[inner]) >= 4 * len(sets[outer] | sets[inner]):
+                n_links[outer], n_links[inner] = n_links[outer] + 1, n_links[inner] + 1
+        assert_same_rows(found.select("doc_id", "n_links"), enumerate(n_links))
+    assert 0 < n_pairs[1] < 2.2 * n_pairs[0] < 1000 * 999 / 2
+
+
 def test_shortening_the_prefix_recovers_every_link_once(spark, planted, caplog):
     distinct = dict(enumerate({shingles(text): text for text in planted.values()}.values()))
     with caplog.at_level(logging.INFO, jaccard.log.name):
