@@ -2,7 +2,8 @@
 
 Run it as ``spark-submit corpus_pipeline.py <data_dir> <output>``. Every stage takes the documents
 that the one before it kept, and ``sf_dir``, the data folder with ``labels`` and ``benchmark``. All
-but the last return the columns they were given. An empty table gives an empty table.
+but the last return the columns they were given. An empty table gives an empty table, and every
+stage reads a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from atrium.llm.filters.line_rules import apply_quality_rules
 from atrium.llm.storage import tokenizer_file
 from atrium.llm.tokens.pieces import encode_pieces
 from atrium.session import build_session
-from atrium.sources.workspace import materialize
+from atrium.sources.workspace import scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and update ``n_chars``.
 
-    Null, short, repetitive and depleted texts go. Repeated rows share their fate.
+    Null, short, repetitive and depleted texts go. Repeated rows share their fate, and near copies
+    do not make boilerplate of one another's lines.
     """
     kept = apply_quality_rules(_set_aside(docs, "text", "source", carry_text=False)).where("kept")
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
@@ -42,7 +44,10 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact or near copies: the one with the smallest id."""
+    """Keep one row of each group of exact or near copies: the one with the smallest id.
+
+    All null, empty and blank texts are one such group.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -54,7 +59,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's SentencePiece ``piece_ids`` and ``n_pieces``; none for a null text."""
+    """Add every row's SentencePiece ``piece_ids`` and ``n_pieces``; none for a null text.
+
+    Columns that already have these names are replaced.
+    """
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
@@ -70,10 +78,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each one's result as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _run_stages(spark, sf_dir, len(STAGES))
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The result of the first stages. A stage's input is removed once its result is stored."""
+    if not n_stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    with scratch_scope(spark) as keep:
+        return keep(stage(spark, _run_stages(spark, sf_dir, n_stages - 1), sf_dir))
 
 
 def _set_aside(docs: DataFrame, *needed: str, carry_text: bool = True) -> DataFrame:
