@@ -182,7 +182,8 @@ class Network:
         d_context *= batch.scale
         d_scores, d_queries = batch.d_scores, batch.d_queries
         np.matmul(embedded, by_window(d_context), out=by_window(d_scores))
-        d_scores -= self._column_sums(np.multiply(d_context, batch.context, out=batch.context))
+        expected = self._column_sums(np.multiply(d_context, batch.context, out=batch.context))
+        d_scores -= expected + _pull_into_range(batch.scale)
         d_scores *= batch.attention
         np.matmul(embedded.swapaxes(1, 2), by_window(d_scores), out=by_window(d_queries))
 
@@ -263,6 +264,15 @@ class Trainer:
             np.add.at(column, ids, change)
 
 
+def _pull_into_range(scale: np.ndarray) -> np.ndarray:
+    """The gradient of a penalty on targets whose attention scores are halfway to their limit.
+
+    Scores beyond the limit no longer affect the loss, so nothing else would stop them growing.
+    """
+    log_scale = np.log(scale)
+    return 0.1 * scale * (log_scale - log_scale.clip(-_SCORE_LIMIT / 2, _SCORE_LIMIT / 2))
+
+
 def _keep_freed_memory() -> None:
     """Freeing one large block stops glibc from handing each batch's arrays back to the system."""
     np.empty(30 << 20, np.uint8)

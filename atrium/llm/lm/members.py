@@ -15,7 +15,7 @@ import numpy as np
 from atrium.llm.arrays import offsets_of, ranges
 
 # A rarely passed fork's step, in learning rates.
-_FORK_RATE = 50
+_FORK_RATE = 150
 
 
 @dataclass(frozen=True)

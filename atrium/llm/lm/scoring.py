@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
 from atrium.llm.lm.attention import Shape
-from atrium.llm.lm.training import LEARNING_RATES, SubwordModel, train
+from atrium.llm.lm.training import Schedule, SubwordModel, train
 from atrium.llm.lm.vocabulary import SPELLING, Speller, WordCounts, count_words, read_subwords
 from atrium.llm.tasks import map_texts, per_worker, text_bytes
 from atrium.operators.relational import lookup_join
@@ -46,13 +46,15 @@ def fit_and_score(
     - ``n_subwords``: the subwords and one end, and ``score``: their log10 probability.
 
     A null or empty text is the end alone. Repeated rows count each time. Without training
-    documents all subwords are equally likely and ``base_score`` is 0.
+    documents all subwords are equally likely and ``base_score`` is 0. How the input is partitioned
+    or ordered changes nothing.
     """
     marked = _narrow(docs, F.coalesce(held_out, F.lit(False)), id_column, text)
     subwords = read_subwords(ranks_path)
     counts = count_words(marked.where("NOT held_out"), "text", max_common_words)
     corpus = _spell(marked, subwords, counts)
-    model = LanguageModel(subwords, counts, train(corpus.where("phase >= 0"), subwords, shape))
+    attention = train(corpus.where("phase >= 0"), subwords, shape, Schedule.for_text(counts.n_bytes))
+    model = LanguageModel(subwords, counts, attention)
     return model, _score(corpus, model, id_column)
 
 
@@ -72,8 +74,9 @@ def _spell(docs: DataFrame, subwords: list[bytes], counts: WordCounts) -> DataFr
     """Tokenize once and store the result by training ``phase``, which is -1 if held out."""
     spark, common = docs.sparkSession, counts.common
     speller = per_worker(spark, lambda: Speller(subwords, common))
-    drawn = F.pmod(F.xxhash64("id", text_bytes("text")), len(LEARNING_RATES))
-    phased = docs.withColumn("phase", F.when(F.col("held_out"), -1).otherwise(drawn))
+    drawn = docs.withColumn("draw", F.xxhash64("id", text_bytes("text")))
+    assigned = Schedule.for_text(counts.n_bytes).assign(drawn)
+    phased = assigned.withColumn("phase", F.expr("IF(held_out, -1, phase)"))
     spelled = map_texts(phased, "text", lambda texts: speller().spell(texts), SPELLING)
     numbered = spelled.drop("text").withColumn("row", F.monotonically_increasing_id())
     path = f"{scratch_folder(spark)}/corpus"

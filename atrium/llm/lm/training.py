@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,16 +15,51 @@ from atrium.llm.arrays import from_bytes, sums
 from atrium.llm.lm.attention import Network, Shape, Trainer, Windows
 from atrium.llm.lm.members import MemberTrees
 from atrium.llm.lm.vocabulary import id_type
-from atrium.llm.tasks import PORTION_BYTES, map_batches, text_portions
+from atrium.llm.tasks import PORTION_BYTES, map_batches, map_groups, text_portions
+from atrium.operators.relational import expand_range, lookup_join
+from atrium.sources.workspace import materialize, scratch_scope
 
-# The learning rate of each phase. Every training document belongs to one phase.
-LEARNING_RATES = (0.02, 0.015, 0.008, 0.003)
+# The learning rate from the first phase to the last. There are at least this many phases.
+LEARNING_RATES = (0.02, 0.016, 0.012, 0.008, 0.004, 0.001)
+
+# The text that one copy of the model learns from before the copies are averaged.
+SHARD_BYTES = 8 << 20
 
 _WINDOWS_PER_BATCH = 256
 
 # Changes are summed as whole multiples of this, so the order of summing cannot matter.
 _RESOLUTION = 2.0**-20
 
+_ENTRY = "place bigint, value bigint"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Which shards of the training text each phase takes: those from its bound up to the next."""
+
+    bounds: tuple[int, ...]
+
+    @classmethod
+    def for_text(cls, n_bytes: int) -> Schedule:
+        """Phases that start with a single shard and grow geometrically.
+
+        Untrained copies would drift apart too far to be averaged, while trained ones do not.
+        """
+        fewest = len(LEARNING_RATES)
+        n_shards = max(-(-n_bytes // SHARD_BYTES), fewest)
+        n_phases = fewest + int(np.log2(n_shards / fewest) / 2)
+        ends = np.maximum(np.rint(np.geomspace(1, n_shards, n_phases)), np.arange(n_phases) + 1)
+        return cls((0, *map(int, ends)))
+
+    def assign(self, docs: DataFrame) -> DataFrame:
+        """Add the ``shard`` and ``phase`` that follow from each document's ``draw``, a hash."""
+        phase = sum((F.col("shard") >= bound).cast("int") for bound in self.bounds[1:])
+        return docs.withColumn("shard", F.pmod("draw", self.bounds[-1])).withColumn("phase", phase)
+
+    def learning_rates(self) -> list[float]:
+        progress = np.linspace(0, len(LEARNING_RATES) - 1, len(self.bounds) - 1)
+        return np.interp(progress, range(len(LEARNING_RATES)), LEARNING_RATES).tolist()
+
 
 @dataclass(frozen=True)
 class SubwordModel:
@@ -65,13 +100,13 @@ class SubwordModel:
 
 
 def train(
-    corpus: DataFrame, subwords: Sequence[bytes], shape: Shape, seed: int = 0
+    corpus: DataFrame, subwords: Sequence[bytes], shape: Shape, schedule: Schedule, seed: int = 0
 ) -> SubwordModel:
-    """Take one pass of gradient steps over all ``ids`` of a stored corpus, ``phase`` by phase.
+    """Take one pass of gradient steps over all ``ids`` of a stored corpus, as ``schedule`` assigned.
 
-    In a phase, every task trains a copy of the model on its own documents. Spark then sums the
-    changes, weighted by the steps behind them, so only one model's worth of numbers is collected.
-    A repeated task gives the same changes; another partitioning gives a slightly different model.
+    In a phase, each shard trains a copy of the model on its documents, in the order of their
+    draws. Spark then sums the changes, weighted by the steps behind them, so only one model's
+    worth of numbers is collected. The model depends on neither partitioning nor repeated tasks.
     """
     shares = _id_shares(corpus, len(subwords) + 1, id_type(subwords))
     classes = _spelling_classes(subwords, shares, shape.n_classes)
@@ -80,34 +115,51 @@ def train(
     weights = Network.untrained(shape, len(shares), class_shares, seed).weights
     within = np.log(shares / class_shares[classes])
     model = SubwordModel(shape, weights, classes, within, id_type(subwords))
-    for phase, learning_rate in enumerate(LEARNING_RATES):
-        documents = corpus.where(F.col("phase") == phase).select("ids")
-        model = _train_phase(documents, model, shares, learning_rate, seed)
+    with scratch_scope(corpus.sparkSession):
+        corpus = _with_repeats_redrawn(corpus.select("phase", "shard", "draw", "ids"), schedule)
+        phases = zip(np.diff(schedule.bounds).tolist(), schedule.learning_rates())
+        for phase, (n_shards, learning_rate) in enumerate(phases):
+            documents = corpus.where(F.col("phase") == phase)
+            model = _train_phase(documents, n_shards, model, shares, learning_rate, seed)
     return model
 
 
+def _with_repeats_redrawn(corpus: DataFrame, schedule: Schedule) -> DataFrame:
+    """Give each copy of a repeated row a draw of its own, so that they cannot swell one shard."""
+    repeats = materialize(corpus.groupBy("draw").count().where("count > 1"))
+    if repeats.isEmpty():
+        return corpus
+    counted = lookup_join(corpus, repeats, ["draw"], "left_semi").groupBy("draw", "ids").count()
+    copies = expand_range(counted, F.lit(0), F.col("count"), "copy")
+    redrawn = schedule.assign(copies.select(F.xxhash64("draw", "copy").alias("draw"), "ids"))
+    return lookup_join(corpus, repeats, ["draw"], "left_anti").unionByName(materialize(redrawn))
+
+
 def _train_phase(
-    documents: DataFrame, model: SubwordModel, shares: np.ndarray, learning_rate: float, seed: int
+    documents: DataFrame,
+    n_shards: int,
+    model: SubwordModel,
+    shares: np.ndarray,
+    learning_rate: float,
+    seed: int,
 ) -> SubwordModel:
-    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def learn(shard: pa.RecordBatch) -> Iterator[list]:
         network, random, n_steps = model.network(), np.random.default_rng(seed), 0
         trainer = Trainer(network, shares * _WINDOWS_PER_BATCH * model.shape.window, learning_rate)
         trees = replace(model.trees, weights=model.trees.weights.copy())
-        for batch in batches:
-            for stored_ids in text_portions(batch["ids"], 2 * PORTION_BYTES):
-                windows = model.windows(stored_ids)
-                order = random.permutation(len(windows))
-                for inputs, ids, is_real in windows.batches(order, _WINDOWS_PER_BATCH):
-                    head = partial(
-                        trees.learn, ids=ids, is_real=is_real, learning_rate=learning_rate
-                    )
-                    trainer.step(inputs, model.classes[ids], is_real, head)
-                    n_steps += 1
+        for stored_ids in text_portions(shard["ids"], 2 * PORTION_BYTES):
+            windows = model.windows(stored_ids)
+            order = random.permutation(len(windows))
+            for inputs, ids, is_real in windows.batches(order, _WINDOWS_PER_BATCH):
+                head = partial(trees.learn, ids=ids, is_real=is_real, learning_rate=learning_rate)
+                trainer.step(inputs, model.classes[ids], is_real, head)
+                n_steps += 1
         changes = np.append(network.weights - model.weights, trees.weights - model.trees.weights)
-        return np.append(np.rint(changes / _RESOLUTION).astype(np.int64), 1) * n_steps
+        yield _entries(np.append(np.rint(changes / _RESOLUTION).astype(np.int64), 1) * n_steps)
 
     forks = model.trees.weights
-    totals = _sum_over_tasks(documents, learn, len(model.weights) + forks.size + 1)
+    entries = map_groups(documents, ["shard"], ["draw"], learn, _ENTRY, n_shards)
+    totals = _sum_entries(entries, len(model.weights) + forks.size + 1)
     change = totals[:-1] * _RESOLUTION / max(totals[-1], 1)
     of_network, of_forks = np.split(change.astype(np.float32), [len(model.weights)])
     trees = replace(model.trees, weights=forks + of_forks.reshape(forks.shape))
@@ -117,15 +169,15 @@ def _train_phase(
 def _id_shares(corpus: DataFrame, n_ids: int, stored_as: str) -> np.ndarray:
     """Each id's share of the corpus, with half an occurrence added so that none is impossible."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         counts = np.zeros(n_ids, np.int64)
         for batch in batches:
             counts[-1] += len(batch)
             for stored_ids in text_portions(batch["ids"]):
                 counts += np.bincount(from_bytes(stored_ids, stored_as).values, minlength=n_ids)
-        return counts
+        yield _entries(counts)
 
-    counts = _sum_over_tasks(corpus.select("ids"), count, n_ids) + 0.5
+    counts = _sum_entries(map_batches(corpus.select("ids"), count, _ENTRY), n_ids) + 0.5
     return counts / counts.sum()
 
 
@@ -141,17 +193,14 @@ def _spelling_classes(subwords: Sequence[bytes], shares: np.ndarray, n_classes:
     return np.unique(classes, return_inverse=True)[1]
 
 
-def _sum_over_tasks(
-    df: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up one vector of integers per task. Zeros are not shuffled."""
+def _entries(vector: np.ndarray) -> list[np.ndarray]:
+    """The places and values of a vector of integers. Zeros are not shuffled."""
+    places = np.flatnonzero(vector)
+    return [places, vector[places]]
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        vector = vector_of(batches)
-        places = np.flatnonzero(vector)
-        yield [places, vector[places]]
 
-    summed = map_batches(df, entries, "place bigint, value bigint").groupBy("place").sum("value")
+def _sum_entries(entries: DataFrame, size: int) -> np.ndarray:
+    summed = entries.groupBy("place").sum("value")
     places, values = (column.to_numpy() for column in summed.toArrow().columns)
     totals = np.zeros(size, np.int64)
     totals[places] = values

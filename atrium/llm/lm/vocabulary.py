@@ -35,6 +35,7 @@ class WordCounts:
     n_documents: int
     n_tokens: int
     n_distinct: int
+    n_bytes: int
 
 
 def count_words(docs: DataFrame, text: str, max_common: int) -> WordCounts:
@@ -59,13 +60,14 @@ def count_words(docs: DataFrame, text: str, max_common: int) -> WordCounts:
     # Counts fall into at most a thousand levels. Whole levels are copied, from the top.
     levelled = table.withColumn("level", F.expr("int(16 * log2(n))"))
     figures = ("count(*) AS words", "sum(n) AS tokens", "sum(IF(length(word) = 0, n, 0)) AS ends")
+    figures += ("sum(n * (length(word) + 1)) AS bytes",)
     levels = sorted(levelled.groupBy("level").agg(*map(F.expr, figures)).collect(), reverse=True)
     n_fitting = np.searchsorted(np.cumsum([row.words for row in levels]), max_common, "right")
     common = levelled.where(
         F.col("level").isin([row.level for row in levels[:n_fitting]])
         & F.length("word").between(1, SHORT_WORD)
     )
-    totals = (sum(row[name] for row in levels) for name in ("ends", "tokens", "words"))
+    totals = (sum(row[name] for row in levels) for name in ("ends", "tokens", "words", "bytes"))
     return WordCounts(table, common.select("word", "n").toArrow(), *totals)
 
 
@@ -87,7 +89,7 @@ class Speller:
     def __init__(self, subwords: Sequence[bytes], common: pa.Table):
         ranks = {spelling: rank for rank, spelling in enumerate(subwords)}
         self._bpe = tiktoken.Encoding(
-            "words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=ranks, special_tokens={}
+            "words", pat_str=" ?[^ ]+", mergeable_ranks=ranks, special_tokens={}
         )
         self._sizes, self._id_type = lengths_of(subwords), id_type(subwords)
         self._common = WordIndex(split_words([b" ".join(common["word"].to_numpy())]))

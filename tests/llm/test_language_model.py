@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from atrium.llm import jobs
@@ -16,8 +17,9 @@ from atrium.llm.arrays import Ragged
 from atrium.llm.lm.attention import Network, Shape, Windows
 from atrium.llm.lm.members import MemberTrees
 from atrium.llm.lm.scoring import fit_and_score, score_documents
-from atrium.llm.lm.training import SubwordModel, train
+from atrium.llm.lm.training import Schedule, SubwordModel, train
 from atrium.llm.storage import tokenizer_file
+from atrium.session import run_concurrently
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import assert_same_rows, by_key
 
@@ -129,7 +131,7 @@ def test_attention_learns_a_dependency_beyond_the_previous_token(spark):
     right, crossed = ("cat and then mouse", "dog and then bone"), (
         "cat and then bone", "dog and then mouse"
     )
-    training = documents(spark, [text(right) for _ in range(200)]).coalesce(1)
+    training = documents(spark, [text(right) for _ in range(200)])
     model, _ = fit_and_score(training, F.lit(False), tokenizer_file(RANKS))
     unseen = score_documents(documents(spark, [text(right), text(crossed)]), model)
     per_phrase = by_key(unseen.withColumn("score", F.col("score") / 2000), "doc_id", "score")
@@ -143,9 +145,9 @@ def test_the_context_decides_between_subwords_of_one_class(spark):
         return np.random.default_rng(seed).choice(pairs, 3000).astype("<u2").tobytes()
 
     right, crossed = [[0, 2], [1, 3]], [[0, 3], [1, 2]]
-    rows = [(seed % 4, stored(right, seed)) for seed in range(100)]
-    corpus = spark.createDataFrame(rows, "phase int, ids binary").coalesce(1)
-    model = train(corpus, [b"a", b"b", b"c", b"d"], Shape(n_classes=2))
+    rows, schedule = [(seed, stored(right, seed)) for seed in range(100)], Schedule.for_text(0)
+    corpus = schedule.assign(spark.createDataFrame(rows, "draw bigint, ids binary"))
+    model = train(corpus, [b"a", b"b", b"c", b"d"], Shape(n_classes=2), schedule)
     assert len(set(model.classes[:4])) == 1
     per_pair = model.log10_probabilities([stored(right, 100), stored(crossed, 100)]) / 3000
     # Counts alone leave four even choices per pair; the context leaves one.
@@ -184,3 +186,58 @@ def test_a_corpus_is_scored_from_the_counts_of_its_training_fold(spark, sample_d
     assert {row.train_tokens for row in rows} == {n_tokens}
     score, size = np.sum([(row.score, row.n_subwords) for row in rows if row.held_out], axis=0)
     assert 10 ** (-score / size) < 200
+
+
+def test_the_partitioning_of_the_input_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr("atrium.llm.lm.training.SHARD_BYTES", 20_000)
+    docs = documents(spark, [prose(seed, 300) for seed in range(150)])
+    docs = docs.union(docs.where("doc_id = 1").select("*", F.explode(F.lit([0] * 50))).drop("col"))
+
+    def fitted(n_partitions: int) -> tuple[bytes, dict]:
+        dealt = docs.repartition(n_partitions)
+        model, scores = fit_and_score(dealt, F.expr("doc_id % 7 = 2"), tokenizer_file(RANKS))
+        return model.attention.weights.tobytes(), by_key(scores, "doc_id", "score")
+
+    (weights, scores), *others = run_concurrently(spark, fitted, [1, 4, 32])
+    assert others == [(weights, pytest.approx(scores, rel=1e-6))] * 2
+
+
+@pytest.mark.parametrize("n_bytes", [0, 10**8, 10**14])
+def test_phases_start_with_one_shard_and_shards_are_bounded(n_bytes):
+    bounds = Schedule.for_text(n_bytes).bounds
+    assert bounds[:2] == (0, 1) and min(np.diff(bounds)) >= 1 and len(bounds) < 20
+    assert n_bytes / bounds[-1] <= 8 << 20
+
+
+def plain_log10_probability(model: SubwordModel, ids: list[int]) -> float:
+    """One subword at a time, each seeing its window up to the subword before it."""
+    shape, trees, part = model.shape, model.trees, model.network().part
+    boundary, total = len(model.classes) - 1, 0.0
+    padded = [boundary] * (shape.overlap + 1) + ids
+
+    def softmax(scores: np.ndarray) -> np.ndarray:
+        return np.exp(scores) / np.exp(scores).sum()
+
+    for at, target in enumerate([*ids, boundary]):
+        context = padded[at - at % shape.stride : at + shape.overlap + 1]
+        seen = (part["embedding"][context] + part["position"][: len(context)]).astype(float)
+        attended = softmax(seen @ (seen[-1] @ part["query"])) @ seen
+        hidden = np.maximum(part["feed_forward"] @ np.append(seen[-1], attended), 0)
+        chance = softmax(part["output"] @ hidden + part["output_bias"][:, 0])[model.classes[target]]
+        for turn in range(trees.offsets[target], trees.offsets[target + 1]):
+            log_odds = trees.prior[trees.forks[turn]] + trees.weights[trees.forks[turn]] @ hidden
+            chance /= 1 + math.exp(-trees.sides[turn] * log_odds)
+        total += math.log10(chance)
+    return total
+
+
+def test_a_trained_model_scores_as_a_plain_loop_over_whole_words_does(spark):
+    texts = [*ODD_TEXTS, *(prose(seed, 400) for seed in range(40)), prose(50).replace(" ", "")]
+    model, scores = fit_and_score(documents(spark, texts), F.lit(False), tokenizer_file(RANKS))
+    ranks = {spelling: rank for rank, spelling in enumerate(model.subwords)}
+    bpe = tiktoken.Encoding("plain", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    assert model.attention.trees.weights.any()
+    for doc_id, score in by_key(scores.where("doc_id NOT BETWEEN 18 AND 54"), "doc_id", "score").items():
+        words = (texts[doc_id] or "").encode().lower().split()
+        ids = [one for word in words for one in bpe.encode_ordinary(" " + word.decode())]
+        assert score == pytest.approx(plain_log10_probability(model.attention, ids), rel=1e-4)
