@@ -9,7 +9,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from atrium.mix import jobs, optimizer, recommendations, rules, scenarios
+from atrium.mix import jobs, optimizer, prospects, recommendations, rules, scenarios
 from atrium.sources.tables import load_tables, small_table
 from atrium.stores import kpis
 from tests.support import assert_same_rows, by_key, rows_of
@@ -208,6 +208,29 @@ def test_an_upgrade_is_found_behind_any_number_of_retailers_that_fail(spark, tab
     }
 
 
+def test_a_huge_mall_is_upgraded_in_districts_that_read_each_entry_once(spark, table, monkeypatch):
+    advance, loads, read = prospects._advance, [], []
+
+    def recording(contenders, choose):
+        tenants = contenders.where("list IS NULL").groupBy(prospects.DISTRICT).count()
+        loads.extend(row["count"] for row in tenants.collect())
+        read.extend(rows_of(contenders.where("start < stop").selectExpr("stop - start")))
+        return advance(contenders, choose)
+
+    monkeypatch.setattr(prospects, "_advance", recording)
+    monkeypatch.setattr(prospects, "FIRST_STRETCH", 8)
+    monkeypatch.setattr("atrium.mix.upgrades.DISTRICT_TENANTS", 50)
+    stores = [
+        *(shop(at, 1, "Food", 100 + at) for at in range(200)),
+        *(shop(1000 + at, None, "Food", 900_000, gla=900.0) for at in range(100)),
+        *(shop(2000 + at, None, "Food", 50_000 + at) for at in range(100)),
+    ]
+    plan = optimize(spark, stores, [], table("mix_rules", []))
+    assert sorted(row.store_code for row in plan if row.decision == "add") == list(range(2080, 2100))
+    assert sum(row.decision == "drop" and row.store_code < 50 for row in plan) == 20
+    assert max(loads) < 70 and sum(length for (length,) in read) <= len(stores)
+
+
 def test_a_repair_passes_over_retailers_that_cannot_mend_the_rule(spark, table):
     stores = [
         # Mall 1 needs a better rating. Seventy retailers of a full category and a kiosk come first.
