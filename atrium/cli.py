@@ -38,6 +38,7 @@ OPTION_HELP = {
     "level": "category column: bl1_label, bl2_label or bl3_label",
     "mall_id": "the one mall to show",
     "max_change": "share by which a category's area may grow or shrink",
+    "max_labels": "categories above which the job stops rather than exhaust this machine's memory",
     "max_tokens": "tokens above which a document is flagged",
     "max_turnover": "changes that no rule forces, as a share of a mall's tenants",
     "n_buckets": "parts of a new result table that are rewritten apart from one another",

@@ -11,6 +11,8 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from atrium.sources.workspace import materialize
 
 TARGETS = ("sales_per_sqm", "ocr")
 
-# The normal equations hold a number for every two categories.
-MAX_CATEGORIES = 2000
+# The normal equations hold a number for every two categories: 128 MB for this many.
+MAX_LABELS = 4000
 
 _MARKET = ["mall_id", "cur_code"]
 _VARIABLES = ("outcome", *LINEAR_NUMBERS)
@@ -43,18 +45,24 @@ class _Moments(NamedTuple):
     n_markets: int
 
 
-def financial_drivers(stores: DataFrame, run: TrainingRun) -> DataFrame:
+def financial_drivers(
+    stores: DataFrame, run: TrainingRun, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """Per target and term: the coefficient, its classical standard error, and the fit's R².
 
     Category effects are relative to the commonest category. Where the data cannot tell terms
     apart, the smallest fitting coefficients are given, without standard errors.
+
+    Standard errors need the inverse of the whole system, which takes several times
+    ``8 * labels²`` bytes on this machine. More than ``max_labels`` categories are therefore an
+    error; ``models.effects`` fits any number of labels, but gives no standard errors.
     """
     trading = drop_missing(stores, *_MARKET, "bl1_label").where("gla > 0 AND sales_r12m > 0")
     trading = materialize(trading.withColumn("log_gla", F.log("gla")))
 
     def explain(target: str) -> tuple[list[tuple], dict]:
         samples = trading.where(F.col(target) > 0).withColumn("outcome", F.log(target))
-        moments = _moments(samples)
+        moments = _moments(samples, max_labels)
         if moments is None:
             return [], {"n_samples": 0, "n_features": 0, "rmse": None, "r2": None}
         coefficients, errors, figures = _solve(moments)
@@ -70,7 +78,7 @@ def financial_drivers(stores: DataFrame, run: TrainingRun) -> DataFrame:
     return small_table(run.spark, [row for rows in tables for row in rows], _TERMS)
 
 
-def _moments(samples: DataFrame) -> _Moments | None:
+def _moments(samples: DataFrame, max_labels: int) -> _Moments | None:
     # A constant's mean is taken as it is, so that its deviations are exactly 0.
     centres = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in _VARIABLES)
     means = samples.groupBy(_MARKET).agg(F.expr(f"array({', '.join(centres)}) AS means"))
@@ -83,9 +91,9 @@ def _moments(samples: DataFrame) -> _Moments | None:
         F.array(*(F.expr(f"sum({a} * {b})") for a, b in product(_VARIABLES, repeat=2)))
         .alias("both"),
     )
-    labelled = by_label.orderBy(F.desc("n"), "bl1_label").take(MAX_CATEGORIES + 1)
-    if len(labelled) > MAX_CATEGORIES:
-        raise ValueError(f"Cannot give each of over {MAX_CATEGORIES} categories a term")
+    labelled = by_label.orderBy(F.desc("n"), "bl1_label").take(max_labels + 1)
+    if len(labelled) > max_labels:
+        raise ValueError(f"There are over {max_labels} categories; raise max_labels if memory allows")
     if not labelled:
         return None
 
@@ -99,15 +107,16 @@ def _moments(samples: DataFrame) -> _Moments | None:
         .groupBy("left", "right")
         .agg(F.expr("sum(double(n_left) * n_right / size)"))
     )
-    place = {row.bl1_label: at for at, row in enumerate(labelled)}
+    labels = [row.bl1_label for row in labelled]
     flags = np.diag([float(row.n) for row in labelled])
-    for left, right, overlap in overlaps.collect():
-        flags[place[left], place[right]] -= overlap
+    *ends, overlap = overlaps.toArrow().columns
+    left, right = (pc.index_in(end, pa.array(labels)).to_numpy() for end in ends)
+    flags[left, right] -= overlap.to_numpy()
     numbers = np.sum([row.both for row in labelled], axis=0).reshape(len(_VARIABLES), -1)
     mixed = np.array([row.sums for row in labelled])[1:]
     mixed[flags.diagonal()[1:] == 0] = 0
     products = np.block([[numbers, mixed.T], [mixed, flags[1:, 1:]]])
-    return _Moments(products, list(place)[1:], sum(row.n for row in labelled), means.count())
+    return _Moments(products, labels[1:], sum(row.n for row in labelled), means.count())
 
 
 def _solve(moments: _Moments) -> tuple[list[float], list[float | None], dict[str, float | None]]:

@@ -23,12 +23,17 @@ def performance_drivers(
     return explanation.performance_drivers(samples, run)
 
 
-def financial_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def financial_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_labels: int = financial.MAX_LABELS,
+) -> DataFrame:
     """How size, category and neighbours move sales density and cost burden within a mall."""
     tables = load_tables(spark, data_dir)
     stores = features.with_network_features(stores_with_financials(tables), tables)
     run = new_run(spark, data_dir, out_dir, "financial_drivers")
-    return financial.financial_drivers(stores, run)
+    return financial.financial_drivers(stores, run, max_labels)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from atrium.mix.jobs import ideal_mix_by_profile
 from atrium.models import features, jobs
-from atrium.models.runs import run_history
+from atrium.models.financial import financial_drivers
+from atrium.models.runs import TrainingRun, run_history
 from atrium.sources.tables import load_tables, small_table
 from atrium.stores.kpis import stores_with_financials
 from tests.support import assert_same_rows, by_key
@@ -53,6 +54,21 @@ def test_financial_effects_equal_least_squares_with_a_column_per_market(
         assert [row.intercept for row in intercepts] == pytest.approx(weights[n_terms:])
 
 
+def test_thousands_of_categories_each_get_their_planted_effect(spark, tmp_path):
+    stores = spark.range(3 * 2001).selectExpr(
+        *("id % 2001 AS label", "format_string('%04d', label) AS bl1_label", "'EUR' AS cur_code"),
+        *("pmod(hash(id), 40) AS mall_id", "10D + id % 7 AS gla", "id % 5 AS degree"),
+        *("id % 11 / 10 AS anchor_share", "1D AS sales_r12m", "double(NULL) AS ocr"),
+        "exp(label / 1000 + mall_id) * sqrt(gla) AS sales_per_sqm",
+    )
+    run = TrainingRun(spark, str(tmp_path))
+    planted = {f"bl1={label:04d}": label / 1000 for label in range(1, 2001)}
+    found = by_key(financial_drivers(stores, run), "term", "coefficient")
+    assert found == pytest.approx({"log_gla": 0.5, "degree": 0, "anchor_share": 0, **planted}, abs=1e-8)
+    with pytest.raises(ValueError, match="raise max_labels"):
+        financial_drivers(stores, run, max_labels=2000)
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
 def test_a_profile_is_advised_the_mean_shares_of_its_leaders(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

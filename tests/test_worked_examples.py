@@ -19,6 +19,7 @@ BLOCK = (
     "bl2_label",
     "bl3_label",
     "gla",
+    "gla_category",
 )
 READING = ("date", "mall_id", "block_id", "store_code", "people_in", "people_window_flow")
 
@@ -28,12 +29,12 @@ PORTFOLIO = {
     "dim_blocks": [
         dict(zip(BLOCK, row))
         for row in [
-            (1, 10, 1, 1, "Home", "Decor", "Lamps", 1000.0),
-            (1, 9, 1, 1, "Home", "Decor", "Lamps", 500.0),
-            (1, 2, 2, 2, "Food", "Cafe", "Tea", 100.0),
-            (1, 2, 2, 2, "Food", "Cafe", "Tea", 100.0),
-            (1, 3, 3, 3, "Food", "Cafe", "Tea", 100.0),
-            (1, 4, 4, None, "Food", None, None, 100.0),
+            (1, 10, 1, 1, "Home", "Decor", "Lamps", 1000.0, "LARGE"),
+            (1, 9, 1, 1, "Home", "Decor", "Lamps", 500.0, "SMALL"),
+            (1, 2, 2, 2, "Food", "Cafe", "Tea", 100.0, "SMALL"),
+            (1, 2, 2, 2, "Food", "Cafe", "Tea", 100.0, "SMALL"),
+            (1, 3, 3, 3, "Food", "Cafe", "Tea", 100.0, "SMALL"),
+            (1, 4, 4, None, "Food", None, None, 100.0, "SMALL"),
             (2, 5, None, None, None, None, None, 50.0),
         ]
     ],
@@ -176,6 +177,23 @@ EXPECTED = {
             (2, 3, "substitute", 3.75, 100.0),
         ],
     ),
+    "multi_block_store_units": ("block_id, gla", "true", [(9, 500.0), (10, 1000.0)]),
+    "sustainability_leaders": (
+        "*",
+        "true",
+        [
+            (1, "Home", 100.0, 1, 100.0, 0.0, None, "middle"),
+            (2, "Food", 20.0, 2, 40.0, -20.0, 0.0, "laggard"),
+            (3, "Food", 60.0, 2, 40.0, 20.0, 1.0, "leader"),
+        ],
+    ),
+    "size_class_performance": (
+        "*",
+        "true",
+        [("EUR", "LARGE", 1, 1500.0, 2.0, 0.1), ("EUR", "SMALL", 2, 200.0, 2.0, 150 / 400)],
+    ),
+    "ocr_distribution": ("*", "true", [("Home", 1, *[0.1] * 6), ("Food", 1, *[0.25] * 6)]),
+    "sri_distribution": ("*", "true", [(1, 3, 20.0, 40.0, 60.0, 80.0, 100.0, 60.0)]),
     "sustainability_path": ("*", "true", [(1, 1, 2, 20.0, 40.0, 160_000 / 1700, None, None)]),
     "category_trends": (
         "mall_id, week_start, n_pairs, growth_factor, trend_index",
