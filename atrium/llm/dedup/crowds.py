@@ -36,9 +36,10 @@ def find_cliques(leaves: DataFrame, shingles: DataFrame, threshold: Fraction) ->
         choices = store(inside.groupBy("node").agg(F.expr("max(struct(count, path)).path AS path")))
 
         chosen = lookup_join(leaves, choices.select("path").distinct(), ["path"], "left_semi")
-        voters = top_k(chosen, ["path"], [F.xxhash64("node", "path")], _VOTERS).join(shingles, "node")
+        voters = top_k(chosen, ["path"], [F.xxhash64("node", "path")], _VOTERS)
         pivots = store(
-            voters.select("path", F.explode("shingles").alias("shingle"))
+            voters.join(shingles, "node")
+            .select("path", F.explode("shingles").alias("shingle"))
             .groupBy("path", "shingle")
             .count()
             .where(2 * F.col("count") > _VOTERS)
@@ -47,7 +48,8 @@ def find_cliques(leaves: DataFrame, shingles: DataFrame, threshold: Fraction) ->
             .withColumn("name", F.xxhash64("pivot"))
         )
 
-        measured = lookup_join(choices.join(shingles, "node"), pivots, ["path"], "inner").selectExpr(
+        facing = lookup_join(choices.join(shingles, "node"), pivots, ["path"], "inner")
+        measured = facing.selectExpr(
             *("node", "name", "bigint(size(shingles)) + size(pivot) AS both"),
             "explode(array(size(array_intersect(shingles, pivot)))) AS common",
         )
@@ -64,7 +66,7 @@ def no_cliques(sets: DataFrame) -> DataFrame:
 
 
 def clique_links(cliques: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per member of a clique, as tiles give it: the set ``reached`` and the ``n_similar`` documents."""
+    """Per member, as tiles give it: the set ``reached`` and the ``n_similar`` documents."""
     members = cliques.join(sets.select("node", "n_copies"), "node")
     totals = members.groupBy("clique").agg(F.sum("n_copies").alias("n_documents"))
     counted = lookup_join(members, totals, ["clique"]).where("n_documents > n_copies")

@@ -69,7 +69,8 @@ def find_contamination(
     digest, lists = F.unhex(F.sha2(text_bytes(text), 256)), ("hit_words", "item_ids")
 
     def hits_of(share: int) -> DataFrame:
-        searched = _search(docs.select(quoted(text)), shares.where(f"share = {share}"), window, text)
+        own = shares.where(F.col("share") == share)
+        searched = _search(docs.select(quoted(text)), own, window, text)
         hits = searched.where("size(hit_words) > 0").select(digest.alias(key), *lists)
         return materialize(hits.distinct())
 

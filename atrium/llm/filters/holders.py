@@ -50,7 +50,8 @@ def widely_held(
         dealt = holders.select(*_LINE, "signature", n_buckets.alias("n_buckets")).withColumn(
             "bucket", F.expr("pmod(xxhash64(signature), n_buckets)")
         )
-        thinned = store(map_groups(dealt.distinct(), [*_LINE, "bucket"], ["signature"], thin, returns))
+        buckets = map_groups(dealt.distinct(), [*_LINE, "bucket"], ["signature"], thin, returns)
+        thinned = store(buckets)
         found.append(thinned.where(F.size("signatures") > limit).select(_LINE).distinct())
         undecided = lookup_join(thinned.where("n_buckets > 1"), found[-1], _LINE, "left_anti")
         if undecided.isEmpty():

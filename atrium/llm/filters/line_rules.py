@@ -107,7 +107,7 @@ def _boilerplate(docs: DataFrame, limits: Limits) -> DataFrame:
     layout = "lines array<struct<line: bigint, number: int, n_words: int>>, signature binary"
     limit, line = limits.max_line_documents, ["host", "line"]
     with short_lived_tables(docs.sparkSession) as store:
-        hashed = map_texts(docs, "text", lambda texts: [_hash_lines(texts), signatures(texts)], layout)
+        hashed = map_texts(docs, "text", lambda some: [_hash_lines(some), signatures(some)], layout)
         distinct = store(hashed.drop("text").dropDuplicates(["document"]))
 
         held = distinct.selectExpr(

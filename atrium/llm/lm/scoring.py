@@ -53,7 +53,8 @@ def fit_and_score(
     subwords = read_subwords(ranks_path)
     counts = count_words(marked.where("NOT held_out"), "text", max_common_words)
     corpus = _spell(marked, subwords, counts)
-    attention = train(corpus.where("phase >= 0"), subwords, shape, Schedule.for_text(counts.n_bytes))
+    schedule = Schedule.for_text(counts.n_bytes)
+    attention = train(corpus.where("phase >= 0"), subwords, shape, schedule)
     model = LanguageModel(subwords, counts, attention)
     return model, _score(corpus, model, id_column)
 

@@ -102,7 +102,7 @@ class SubwordModel:
 def train(
     corpus: DataFrame, subwords: Sequence[bytes], shape: Shape, schedule: Schedule, seed: int = 0
 ) -> SubwordModel:
-    """Take one pass of gradient steps over all ``ids`` of a stored corpus, as ``schedule`` assigned.
+    """Take one pass of gradient steps over all ``ids`` of a stored corpus, by its ``schedule``.
 
     In a phase, each shard trains a copy of the model on its documents, in the order of their
     draws. Spark then sums the changes, weighted by the steps behind them, so only one model's

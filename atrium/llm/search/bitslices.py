@@ -59,7 +59,7 @@ class WeightedSums:
         self._tables = [_subset_sums(attributes[:, start : start + GROUP]) for start in starts]
 
     def of(self, weights: np.ndarray) -> tuple[np.ndarray, int]:
-        """The sliced sums for each row of ``weights``, and the bias that keeps them all positive."""
+        """The sliced sums for each row of ``weights``, and the bias that keeps them positive."""
         sign = int(max(weights.max(), ~weights.min(), 1)).bit_length()
         planes = weights >> np.arange(sign + 1)[:, None, None] & 1
         subsets = np.packbits(planes, axis=-1, bitorder="little")

@@ -112,7 +112,7 @@ def _windows(anchors: DataFrame, candidates: Blocks, settings: MiningSettings) -
 
 
 def _answer_windows(windows: DataFrame, kept: DataFrame, k: int) -> DataFrame:
-    """Merge each window's slot with those below it. Slots are disjoint, so they merge end to end."""
+    """Merge each window's slot with those below it. Being disjoint, they merge end to end."""
     descending = F.expr("sort_array(collect_list(struct(slot, rank_no, row_id, score))) AS kept")
     suffix = "filter(kept, one -> one.slot >= first_slot AND one.score >= positive.lower)"
     return (

@@ -102,7 +102,8 @@ def _slice_block(rows: pa.RecordBatch) -> pa.RecordBatch:
         lowest, highest = strip.min(axis=0), strip.max(axis=0)
         slices = bitslices.to_slices((strip - lowest).T.astype(np.uint64, order="C"))
         strips.append((ids[start : start + length], lowest, highest, slices.tobytes()))
-    return pa.record_batch(list(map(pa.array, zip(*strips))), ["ids", "lowest", "highest", "slices"])
+    columns = [pa.array(column) for column in zip(*strips)]
+    return pa.record_batch(columns, ["ids", "lowest", "highest", "slices"])
 
 
 def _search_tile(
@@ -110,7 +111,8 @@ def _search_tile(
 ) -> Iterator[Sequence]:
     best = np.empty((3, 0), np.int64)
     for strip in strips.to_struct_array():
-        numbers, ids, scores = found = np.hstack([best, *_search_strip(queries, strip, k, skip_own)])
+        found = np.hstack([best, *_search_strip(queries, strip, k, skip_own)])
+        numbers, ids, scores = found
         order = np.lexsort((ids, -scores, numbers))
         places = np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order])
         best = found[:, order[places < k]]

@@ -41,7 +41,7 @@ class Alignments(NamedTuple):
     b_sizes: Ragged
 
     def packed(self) -> list[bytes]:
-        """Per text: the length and item size of its four lists, then each in that narrowest size."""
+        """Per text: the length and narrowest item size of its four lists, and then the lists."""
         records = []
         for lists in zip(*(one.rows() for one in self)):
             narrow = [own.astype(np.min_scalar_type(own.max(initial=0))) for own in lists]

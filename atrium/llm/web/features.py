@@ -127,7 +127,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     share, link_density = _ratio(chars, chars[root]), _ratio(own_sum(own_links), chars)
     stops = own_sum([text.count(".") + text.count(",") for text in texts])
     cues = own_sum([0 < len(t) < 300 and bool(_SMALL_PRINT.search(t.lower())) for t in texts])
-    n_tags, n_named_content = own_sum(forest.column("n_inline") + ~is_run), own_sum(is_named_content)
+    n_tags, n_named_content = map(own_sum, (forest.column("n_inline") + ~is_run, is_named_content))
     n_headings, n_paragraphs = (own_sum(groups == _GROUP_OF_TAG[tag]) for tag in ("h2", "p"))
 
     # The body is where plain text gathers; the story is the body together with its title.
@@ -163,7 +163,8 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
             forest.path_sum((bits & ~CONTENT > 0) & is_aside)
             for bits in (outright, outright & ~hints.by_id, hints.all() & ~hints.by_id)
         ),
-        *(is_aside, is_named_content, in_aside, aside >= content, (outright & CONTENT > 0)[content]),
+        *(is_aside, is_named_content, in_aside, aside >= content),
+        (outright & CONTENT > 0)[content],
         *(np.where(suspect != root, values[suspect], -1) for values in of_suspect),
         (hints.all() & HINT_BITS["header"] > 0)[suspect],
         *(np.where(content != root, values[content], -1) for values in (share, has_title)),

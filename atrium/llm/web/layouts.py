@@ -236,7 +236,7 @@ class _Site(random.Random):
         """Classes that say what an element is about or what comes with it."""
 
         def topic() -> str:
-            return f" {self.choice(['tag-{}', 'has-{}', '{}-open']).format(self.choice(_MISLEADING))}"
+            return self.choice([" tag-{}", " has-{}", " {}-open"]).format(self.choice(_MISLEADING))
 
         return self.several(1, 3, topic) if self.chance(self.misleading_rate) else ""
 
@@ -246,7 +246,8 @@ class _Site(random.Random):
         if self.chance(0.03):
             return self.element("form", inner)
         names = ["row", "row", "page", "content", "main", "sidebar-right", "with-nav"]
-        return self.element("div", inner, self.choice(names) + self.topics() if self.naming_rate else "")
+        name = self.choice(names) + self.topics() if self.naming_rate else ""
+        return self.element("div", inner, name)
 
     def element(
         self,

@@ -183,7 +183,12 @@ def test_passages_worked_by_hand_in_one_share_or_several(spark, max_benchmark_by
 
 def test_a_benchmark_of_several_shares_stores_only_hits(spark, monkeypatch):
     stored = []
-    monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(df) or materialize(df))
+
+    def recording(df):
+        stored.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
     items = [(at, prose(at, 12)) for at in range(4)]
     docs = documents(spark, [*(text for _, text in items * 2), *map(prose, range(10, 60))])
     benchmark = small_table(spark, items, "item_id bigint, text string")

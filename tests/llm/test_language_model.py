@@ -237,7 +237,7 @@ def test_a_trained_model_scores_as_a_plain_loop_over_whole_words_does(spark):
     ranks = {spelling: rank for rank, spelling in enumerate(model.subwords)}
     bpe = tiktoken.Encoding("plain", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
     assert model.attention.trees.weights.any()
-    for doc_id, score in by_key(scores.where("doc_id NOT BETWEEN 18 AND 54"), "doc_id", "score").items():
+    for doc_id, *_, score in scores.where("doc_id NOT BETWEEN 18 AND 54").collect():
         words = (texts[doc_id] or "").encode().lower().split()
         ids = [one for word in words for one in bpe.encode_ordinary(" " + word.decode())]
         assert score == pytest.approx(plain_log10_probability(model.attention, ids), rel=1e-4)

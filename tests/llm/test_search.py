@@ -61,7 +61,8 @@ def rankings(rows, scale: float):
 def best_rows(rows, k: int, scale: float = 256, skip_own: bool = True):
     for own, _, ranked in rankings(rows, scale):
         others = [row for row in ranked if row[1] != own or not skip_own]
-        yield from ((own, at + 1, vec_id, score) for at, (score, vec_id, _) in enumerate(others[:k]))
+        for rank, (score, vec_id, _) in enumerate(others[:k], start=1):
+            yield own, rank, vec_id, score
 
 
 def triplets(rows, mining: MiningSettings):
@@ -138,7 +139,8 @@ def test_mining_equals_all_pairs(spark, size, mining):
     rows = made_up_rows(300, size)
     expected = list(triplets(rows, mining))
     assert len(expected) > 200
-    assert_same_rows(mine_negatives(table_of(spark, rows), F.expr("vec_id % 5 = 0"), mining), expected)
+    mined = mine_negatives(table_of(spark, rows), F.expr("vec_id % 5 = 0"), mining)
+    assert_same_rows(mined, expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [0.5], 1)], [(0, [], 1), (1, [], 1), (2, [], 2)]])
