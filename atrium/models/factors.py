@@ -85,10 +85,11 @@ def _refit(
             known, aims, overall = (x.flatten().to_numpy().reshape(len(ids), -1) for x in lists)
             system = np.empty((len(ids), rank, rank))
             system[:, rows, columns] = system[:, columns, rows] = overall + confidence * known
-            best = np.linalg.solve(system + penalty * np.eye(rank), (1 + confidence) * aims[..., None])
-            factors = np.rint(best.ravel() / _RESOLUTION) * _RESOLUTION
-            offsets = np.arange(len(ids) + 1, dtype=np.int32) * rank
-            yield pa.record_batch([ids, pa.ListArray.from_arrays(offsets, factors)], [side, "factors"])
+            system += penalty * np.eye(rank)
+            best = np.linalg.solve(system, (1 + confidence) * aims[..., None])
+            rounded = np.rint(best.ravel() / _RESOLUTION) * _RESOLUTION
+            factors = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * rank, rounded)
+            yield pa.record_batch({side: ids, "factors": factors})
 
     return equations.mapInArrow(solve, f"{side} {dict(pairs.dtypes)[side]}, factors array<double>")
 

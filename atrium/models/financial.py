@@ -93,7 +93,7 @@ def _moments(samples: DataFrame, max_labels: int) -> _Moments | None:
     )
     labelled = by_label.orderBy(F.desc("n"), "bl1_label").take(max_labels + 1)
     if len(labelled) > max_labels:
-        raise ValueError(f"There are over {max_labels} categories; raise max_labels if memory allows")
+        raise ValueError(f"Over {max_labels} categories: raise max_labels if memory allows")
     if not labelled:
         return None
 

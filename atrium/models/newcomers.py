@@ -22,7 +22,8 @@ _MODEL = ["kind", "target"]
 
 # Sales have a level of their own in each currency; visits have a single one.
 _TARGETS = """
-    stack(2, 'sales', cur_code, sales_r12m, 'visits', '', daily_visits) AS (target, market, amount)"""
+    stack(2, 'sales', cur_code, sales_r12m,
+             'visits', '', daily_visits) AS (target, market, amount)"""
 
 
 def new_retailer_impact(stores: DataFrame, proposals: DataFrame, run: TrainingRun) -> DataFrame:
@@ -48,17 +49,20 @@ def new_retailer_impact(stores: DataFrame, proposals: DataFrame, run: TrainingRu
     predicted = materialize(model.predict(_by_target(_newcomers(stores, proposals))))
     _record(run, samples, model, predicted)
     described = ["kind", "mall_id", "retailer_code", "store_code", "gla", "cur_code"]
-    amount = "exp(max(prediction) FILTER (WHERE target = '{}')) AS predicted_{}"
+    amount = "exp(max(prediction) FILTER (WHERE target = '{}'))"
     return (
         predicted.groupBy(*described, "mall_sales")
-        .agg(F.expr(amount.format("sales", "sales")), F.expr(amount.format("visits", "daily_visits")))
-        .withColumn("sales_uplift", F.expr("IF(mall_sales > 0, predicted_sales / mall_sales, NULL)"))
+        .agg(
+            F.expr(amount.format("sales")).alias("predicted_sales"),
+            F.expr(amount.format("visits")).alias("predicted_daily_visits"),
+        )
+        .selectExpr("*", "IF(mall_sales > 0, predicted_sales / mall_sales, NULL) AS sales_uplift")
         .drop("mall_sales")
     )
 
 
 def _newcomers(stores: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The stores to predict, in their mall's currency; a test store keeps its sales only in that."""
+    """The stores to predict, in their mall's currency. Sales in any other are set to null."""
     commonest = (F.mode(level, deterministic=True).alias(level) for level in CATEGORY_LEVELS)
     areas = quantiles(stores.where("gla > 0"), ["retailer_code"], "gla", {"gla": 0.5})
     formats = stores.groupBy("retailer_code").agg(*commonest).join(areas, "retailer_code", "left")

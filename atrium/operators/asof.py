@@ -75,7 +75,8 @@ def _hand_down(merged: DataFrame, keys: list[str], allow_exact: bool) -> DataFra
     local = sliced.withColumns(handed).where("_asks")
 
     # Each boundary between slices cuts at most one key, so there is less than a row per slice.
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group, "_slice")
         .agg(F.max("_match").alias("_match"))

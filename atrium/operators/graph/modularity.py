@@ -77,8 +77,8 @@ def _levels_in_task(edges: pa.Table) -> dict[str, np.ndarray]:
         if len(leaders) == len(names):
             break
         names, held_by, strengths = names[leaders], merged[held_by], np.bincount(merged, strengths)
-        crosses = merged[tails] != merged[heads]
-        tails, heads, weights = _summed(*(x[crosses] for x in (merged[tails], merged[heads], weights)))
+        tails, heads = merged[tails], merged[heads]
+        tails, heads, weights = _summed(*(x[tails != heads] for x in (tails, heads, weights)))
         modularity = 1 - weights.sum() / total - ((strengths / total) ** 2).sum()
         levels.append(np.broadcast_arrays(nodes, np.int32(level_no), names[held_by], modularity))
     columns = map(np.concatenate, zip(*levels))
@@ -96,14 +96,16 @@ def _settle(
     total, everyone = strengths.sum(), np.arange(len(names))
     turns = np.argsort(names % _PRIME * _GOLDEN % _PRIME, kind="stable")
     # A loop without weight makes staying one of every node's options.
-    tails, heads, weights = map(np.append, (tails, heads, weights), (everyone, everyone, 0 * everyone))
+    loops = (everyone, everyone, np.zeros(len(names)))
+    tails, heads, weights = map(np.append, (tails, heads, weights), loops)
     labels = everyone.copy()
     while True:
         node, option, tie = _summed(tails, labels[heads], weights)
         is_own = option == labels[node]
         others = np.bincount(labels, strengths)[option] - is_own * strengths[node]
         worth = tie - strengths[node] * others / total
-        tops = np.flatnonzero(worth == np.maximum.reduceat(worth, node.searchsorted(everyone))[node])
+        highest = np.maximum.reduceat(worth, node.searchsorted(everyone))
+        tops = np.flatnonzero(worth == highest[node])
         best = tops[node[tops].searchsorted(everyone)]
         gains = worth[best] - worth[is_own]
 

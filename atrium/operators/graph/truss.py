@@ -39,7 +39,8 @@ def truss_numbers(
         result = "dst bigint, weight bigint, n_triangles bigint, truss_no int"
         return apply_per_graph(graphs, keys, _peel, result).withColumnRenamed("node", "src")
 
-    ordered = edges.selectExpr(*keys, "least(src, dst) AS src", "greatest(src, dst) AS dst", "weight")
+    ends = ("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    ordered = edges.selectExpr(*keys, *ends, "weight")
     return solve_by_size(ordered, keys, in_tasks, lambda big: _lower_bounds(big, keys), max_edges)
 
 
@@ -81,7 +82,8 @@ def _peel(edges: pa.Table) -> dict[str, np.ndarray]:
             for edge, others in graph.triangles_of(wave):
                 losers = others[:, (turn[others] > turn[edge]).all(axis=0)].ravel()
                 np.subtract.at(support, losers, 1)
-                weakened.append(np.unique(losers[(truss[losers] == 0) & (support[losers] <= least)]))
+                is_next = (truss[losers] == 0) & (support[losers] <= least)
+                weakened.append(np.unique(losers[is_next]))
             wave = np.unique(np.concatenate(weakened))
         left = left[truss[left] == 0]
     ends = {"node": edges["src"], "dst": edges["dst"], "weight": edges["weight"].cast("int64")}
@@ -147,7 +149,8 @@ def _lower_bounds(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
         figures = supports.join(counts.withColumnRenamed("support", "n_triangles"), edge)
         numbered = edges.join(figures, edge, "left").fillna(0, ["n_triangles", "support"])
-        return materialize(numbered.selectExpr("* EXCEPT (support)", "int(support + 2) AS truss_no"))
+        numbered = numbered.withColumn("truss_no", F.expr("int(support + 2)"))
+        return materialize(numbered.drop("support"))
 
 
 def _total_support(supports: DataFrame) -> int:

@@ -9,6 +9,7 @@ depends on its surroundings and not on the size of the table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +65,8 @@ def nearest_neighbours(
         found = grid.search(spread_by(askers.select(place).distinct(), *place))
         others = lookup_join(askers, found, place, "inner").where("neighbour <> id")
         nearest = top_k(others, ["id"], [for_ranking("distance"), "neighbour"], k)
-        return keep(nearest.select(F.col("id").alias(id_column), "rank_no", "neighbour", "distance"))
+        reported = (F.col("id").alias(id_column), "rank_no", "neighbour", "distance")
+        return keep(nearest.select(*reported))
 
 
 class _Grid:
@@ -94,7 +96,7 @@ class _Grid:
 
     def search(self, places: DataFrame) -> DataFrame:
         """The ``k`` nearest candidates of each distinct place."""
-        first_ring = self._nearest(self._near_leaf(places).withColumn("radius", F.lit(float("inf"))))
+        first_ring = self._nearest(self._near_leaf(places).withColumn("radius", F.lit(math.inf)))
         radii = first_ring.groupBy(self._place).agg((F.max("distance") + _SLACK).alias("radius"))
         return self._nearest(self._leaves_in_reach(spread_by(materialize(radii), *self._place)))
 
@@ -111,7 +113,7 @@ class _Grid:
         )
 
     def _opened(self, cursors: DataFrame, cells: DataFrame) -> DataFrame:
-        """Each cursor once for each ``part`` of its cell, with the ``gap`` to it; null in a leaf."""
+        """Each cursor moved into every part of its cell, at some ``gap``. One in a leaf stays."""
         parts = cells.withColumnRenamed("cell", "part").withColumn(
             "cell", F.regexp_replace("part", "/[^/]*$", "")
         )

@@ -61,7 +61,9 @@ def gap_causes(fact_stores: DataFrame, fact_malls: DataFrame) -> DataFrame:
 def _mall_spans(fact_malls: DataFrame) -> DataFrame:
     """Each mall's whole time in "service", and every "outage" within it."""
     days = dated(drop_missing(fact_malls, "mall_id")).groupBy("mall_id")
-    service = days.agg(F.min("visit_date").alias("first_day"), F.max("visit_date").alias("last_day"))
+    service = days.agg(
+        F.min("visit_date").alias("first_day"), F.max("visit_date").alias("last_day")
+    )
     outages = coverage_gaps(fact_malls, ["mall_id"]).selectExpr(
         "mall_id", "gap_start AS first_day", "gap_end AS last_day"
     )

@@ -7,6 +7,7 @@ behind it. Series are spread over all tasks and reach Python as flat arrays, man
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from atrium.functions.names import quoted
 from atrium.operators.relational import drop_missing, spread_by
 
 # Series that a kernel is given in one call.
@@ -45,7 +47,7 @@ def map_series(
     The kernel yields each row's series number and then those columns, with dates as day numbers
     and NaN for null. Days without a value are left out.
     """
-    points = F.struct(F.unix_date("visit_date").alias("day"), F.col(value).cast("double").alias("y"))
+    points = F.expr(f"struct(unix_date(visit_date) AS day, double({quoted(value)}) AS y)")
     series = (
         spread_by(drop_missing(daily, "visit_date", value), *keys)
         .groupBy(*keys)
@@ -73,9 +75,9 @@ def one_by_one(compute: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]
     """A kernel from a function of one series' days and values, which may give None for no rows."""
 
     def kernel(batch: SeriesBatch) -> Iterator[Sequence[np.ndarray]]:
-        cuts, results = batch.bounds[1:-1], []
-        for number, series in enumerate(zip(np.split(batch.days, cuts), np.split(batch.values, cuts))):
-            if columns := compute(*series):
+        results = []
+        for number, (start, end) in enumerate(pairwise(batch.bounds)):
+            if columns := compute(batch.days[start:end], batch.values[start:end]):
                 results.append([np.full(len(columns[0]), number), *columns])
         if results:
             yield [np.concatenate(parts) for parts in zip(*results)]

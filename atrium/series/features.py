@@ -43,4 +43,5 @@ def _latest_figures(fact_malls: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("mall_id").orderBy("day")
     last = "last(IF({0} IS NULL, NULL, struct({0} AS value, day)), true)"
-    return days.withColumns({name: F.expr(last.format(name)).over(so_far) for name in _MALL_MEASURES})
+    latest = {name: F.expr(last.format(name)).over(so_far) for name in _MALL_MEASURES}
+    return days.withColumns(latest)

@@ -34,7 +34,9 @@ RECORDS_PER_FILE = 1_000_000
 _JAVA_ENCODINGS = {"iso8859-1": RAW_ENCODING, "ascii": "US-ASCII"}
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",", encoding: str = "latin-1") -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, sep: str = ",", encoding: str = "latin-1"
+) -> DataFrame:
     """Read any headed CSV file, or a folder of like ones, as text under the first one's names.
 
     Records are cut as in deliveries, so files are split among tasks even where fields hold line
@@ -46,7 +48,7 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", encoding: str = "la
     records = materialize(cut)
     first = records.orderBy(F.desc("unclosed"), "path", "position").first()
     if first is None or first.unclosed:
-        raise ValueError(f"{first.path} has an unclosed quote" if first else f"{path} has no header")
+        raise ValueError(f"{first.path} has an unclosed quote" if first else f"{path} is empty")
     names = next(csv.reader(io.StringIO(first.record, newline=""), delimiter=sep))
 
     headers = records.groupBy("path").agg(F.min("position").alias("header"))

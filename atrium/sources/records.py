@@ -47,10 +47,11 @@ def narrowed(scan: Scan, narrow: Callable[[DataFrame], DataFrame]) -> Scan:
 
 
 def cut_records(scan: Scan, sep: str = ",", encoding: str = RAW_ENCODING) -> DataFrame:
-    """Each non-empty ``record`` with its ``path``, a rising ``position`` and if it is ``unclosed``."""
+    """Each non-empty ``record``, maybe ``unclosed``, with its ``path`` and rising ``position``."""
     lines = _decoded(scan(), encoding).where("text <> ''")
     opens, stays = _quote_tests(sep)
-    files = lines.groupBy("path", "size").agg(F.count("*").alias("n"), F.bool_or(opens).alias("opens"))
+    figures = (F.count("*").alias("n"), F.bool_or(opens).alias("opens"))
+    files = lines.groupBy("path", "size").agg(*figures)
     spanning = materialize(files.where("opens"))
     largest = spanning.agg(F.max("size")).first()[0]
 
@@ -136,13 +137,16 @@ def _join_lines(lines: DataFrame, may_overrun: bool) -> DataFrame:
 
     record, unclosed = ["path", "record_no"], F.expr("record_no = n_records")
     if may_overrun:
-        sizes = numbered.where("is_open").groupBy(record).agg(F.expr("sum(length(text)) AS overrun"))
+        sizes = numbered.where("is_open").groupBy(record).agg(F.expr("sum(length(text)) overrun"))
         numbered = lookup_join(numbered, sizes.where(F.col("overrun") > MAX_RECORD_BYTES), record)
         unclosed |= F.col("overrun").isNotNull()
     text = "array_join(sort_array(collect_list(struct(position, text))).text, '')"
     return (
         numbered.groupBy(*record, F.when(unclosed, F.col("position")).alias("alone"))
-        .agg(F.expr("min(position) AS position"), F.expr(rf"trim(TRAILING '\r\n' FROM {text}) text"))
+        .agg(
+            F.min("position").alias("position"),
+            F.expr(rf"trim(TRAILING '\r\n' FROM {text}) AS text"),
+        )
         .where("text <> ''")
         .selectExpr("path", "position", "text", "alone IS NOT NULL AS unclosed")
     )

@@ -29,7 +29,7 @@ class DataFolder(Tables):
     """A folder's tables by name, each opened on first use with its declared schema.
 
     A table is stored as ``<name>.parquet``, as ``<name>.csv`` from the intermediate layer, or as a
-    versioned table ``<name>``. If several exist, it is the one last passed to ``make_current``, so a
+    versioned table ``<name>``. Of several, it is the one last passed to ``make_current``, so a
     job sees the latest cleaning, merge or refresh. Without any, a table is the accepted records of
     its raw files. Repeated rows are kept in every case.
     """

@@ -103,7 +103,7 @@ def follow(
 
 
 def tally_distinct(feed: DistinctFeed, tally: Tally, table: VersionedTable) -> DataFrame:
-    """Keep a tally of a feed's distinct rows, rewriting only the partitions that a batch changes."""
+    """Keep a tally of a feed's distinct rows, rewriting only the partitions a batch changes."""
     return follow([feed], table, partial(_add_to_tally, tally))
 
 

@@ -1,7 +1,7 @@
 -- uses: calendar
 WITH days AS (
     SELECT block_id, visit_date, people_in,
-           visit_date - dense_rank() OVER (PARTITION BY block_id ORDER BY visit_date)::INTEGER AS spell
+           visit_date - dense_rank() OVER (PARTITION BY block_id ORDER BY visit_date)::INT AS spell
     FROM (SELECT DISTINCT * FROM fact_stores) JOIN calendar USING (date)
     WHERE block_id IS NOT NULL
 )

@@ -64,7 +64,8 @@ def test_thousands_of_categories_each_get_their_planted_effect(spark, tmp_path):
     run = TrainingRun(spark, str(tmp_path))
     planted = {f"bl1={label:04d}": label / 1000 for label in range(1, 2001)}
     found = by_key(financial_drivers(stores, run), "term", "coefficient")
-    assert found == pytest.approx({"log_gla": 0.5, "degree": 0, "anchor_share": 0, **planted}, abs=1e-8)
+    planted |= {"log_gla": 0.5, "degree": 0, "anchor_share": 0}
+    assert found == pytest.approx(planted, abs=1e-8)
     with pytest.raises(ValueError, match="raise max_labels"):
         financial_drivers(stores, run, max_labels=2000)
 

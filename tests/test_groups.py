@@ -27,7 +27,8 @@ def edge_table(spark, graphs: dict[int, Graph]):
 def knotty(seed: int, n: int) -> Graph:
     """Sparse random edges, a hub, and cliques that may overlap."""
     pick, nodes = random.Random(seed), range(1000 * seed - 5, 1000 * seed - 5 + n)
-    edges = [(a, b) for a, b in combinations(nodes, 2) if pick.random() < (0.7 if a == nodes[0] else 0.1)]
+    pairs = combinations(nodes, 2)
+    edges = [(a, b) for a, b in pairs if pick.random() < (0.7 if a == nodes[0] else 0.1)]
     for size in (4, 4, 5, 8):
         edges += combinations(sorted(pick.sample(nodes, size)), 2)
     return {edge: pick.choice([1, 1, 2, 9]) for edge in edges}
@@ -42,8 +43,10 @@ def trusses(mall: int, graph: Graph) -> list[tuple]:
 
     rows, left, everyone = {}, set(graph), partners(graph)
     for k in count(2):
-        while (near := partners(left)) and (weak := {(a, b) for a, b in left if len(near[a] & near[b]) < k - 2}):
+        near = partners(left)
+        while weak := {(a, b) for a, b in left if len(near[a] & near[b]) < k - 2}:
             left -= weak
+            near = partners(left)
         if not left:
             return list(rows.values())
         for a, b in left:
@@ -67,7 +70,7 @@ def levels_of(rows: list[tuple], mall: int) -> list[tuple[dict[int, int], set[fl
     own = [row[1:] for row in rows if row[0] == mall]
     numbers = range(1, max(level for _, level, _, _ in own) + 1)
     return [
-        ({n: c for n, level, c, _ in own if level == at}, {q for _, level, _, q in own if level == at})
+        ({n: c for n, no, c, _ in own if no == at}, {q for _, no, _, q in own if no == at})
         for at in numbers
     ]
 
@@ -75,14 +78,16 @@ def levels_of(rows: list[tuple], mall: int) -> list[tuple[dict[int, int], set[fl
 def test_truss_numbers_and_groups_equal_their_definition(spark, monkeypatch):
     monkeypatch.setattr(truss, "_WEDGES_PER_STEP", 64)
     twins = [*combinations(range(4), 2), (3, 10), *combinations(range(10, 14), 2), (20, 21)]
-    graphs = {0: dict.fromkeys(twins, 2), **{seed: knotty(seed, 12 + 4 * seed) for seed in range(1, 12)}}
+    graphs = {seed: knotty(seed, 12 + 4 * seed) for seed in range(1, 12)}
+    graphs[0] = dict.fromkeys(twins, 2)
     expected = [row for mall, graph in graphs.items() for row in trusses(mall, graph)]
     assert (0, 10, 11, 2, 4, 10, 4, 12) in expected and (0, 3, 10, 0, 2, 0, 8, 26) in expected
     assert_same_rows(groups.dense_synergy_groups(edge_table(spark, graphs)), expected)
 
 
 def test_joins_give_the_truss_numbers_of_graphs_too_large_for_a_task(spark, as_if_large):
-    graphs = {1: knotty(1, 30), 2: knotty(2, 45), 3: {(1, 2): 1}, 4: {(0, n): 1 for n in range(1, 9)}}
+    star = {(0, leaf): 1 for leaf in range(1, 9)}
+    graphs = {1: knotty(1, 30), 2: knotty(2, 45), 3: {(1, 2): 1}, 4: star}
     found = truss.truss_numbers(materialize(edge_table(spark, graphs)), MALL, max_edges=5)
     expected = [row[:5] for mall, graph in graphs.items() for row in trusses(mall, graph)]
     assert_same_rows(found.drop("weight"), expected)
@@ -123,11 +128,13 @@ def test_levels_are_nested_locally_best_and_rightly_measured(spark):
 
 def test_planted_nested_clusters_are_found(spark):
     def weight(a: int, b: int) -> int:
-        return 20 if a // 5 == b // 5 else 2 if a // 15 == b // 15 else int(b - a == 15 and a % 15 == 0)
+        is_bridge = b - a == 15 and a % 15 == 0
+        return 20 if a // 5 == b // 5 else 2 if a // 15 == b // 15 else int(is_bridge)
 
     graph = {edge: weight(*edge) for edge in combinations(range(150), 2) if weight(*edge)}
     levels = levels_of(rows_of(nested_communities(edge_table(spark, {1: graph}), MALL)), 1)
-    assert [found for found, _ in levels] == [{n: n - n % size for n in range(150)} for size in (5, 15)]
+    planted = [{node: node - node % size for node in range(150)} for size in (5, 15)]
+    assert [found for found, _ in levels] == planted
 
 
 def test_joins_find_the_same_communities_as_tasks(spark):
@@ -141,7 +148,8 @@ def test_joins_find_the_same_communities_as_tasks(spark):
 def test_stores_and_malls_without_edges_stand_alone(spark):
     stores = [(1, 7), (2, 7), (3, 7), (4, 8), (5, None)]
     found = groups.community_hierarchy(
-        edge_table(spark, {7: {(1, 2): 5}}), small_table(spark, stores, "store_code long, mall_id long")
+        edge_table(spark, {7: {(1, 2): 5}}),
+        small_table(spark, stores, "store_code bigint, mall_id bigint"),
     )
     expected = [(1, 1, 7, 1, 0.0), (2, 1, 7, 1, 0.0), (3, 1, 7, 3, 0.0), (4, 1, 8, 4, None)]
     assert_same_rows(found, expected)

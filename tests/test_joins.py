@@ -31,7 +31,8 @@ def intervals(seed: int) -> list[tuple]:
     """Points, short, long and reversed intervals, null bounds, repeats and the whole axis."""
     pick = random.Random(seed)
     starts = [pick.randint(-300, 300) for _ in range(150)]
-    rows = [(pick.choice(KEYS), s, s + pick.choice([-1, 0, 0, 1, 15, 16, 40, 5000])) for s in starts]
+    lengths = [-1, 0, 0, 1, 15, 16, 40, 5000]
+    rows = [(pick.choice(KEYS), start, start + pick.choice(lengths)) for start in starts]
     return [*rows, *rows[:9], ("a", None, 5), ("a", 5, None), ("b", SMALLEST, GREATEST)]
 
 
@@ -58,7 +59,8 @@ def test_overlapping_intervals_pair_up_exactly_once(spark, as_if_large, how):
 
 def test_moments_join_periods_without_keys_and_bad_arguments_are_refused(spark):
     noon, minute = datetime(2024, 2, 1, 12), timedelta(minutes=1)
-    moments = small_table(spark, [(n, noon + n * minute) for n in (-1, 0, 5, 6)], "n int, at timestamp")
+    times = [(n, noon + n * minute) for n in (-1, 0, 5, 6)]
+    moments = small_table(spark, times, "n int, at timestamp")
     periods = small_table(spark, [(noon, noon + 5 * minute)], "opens timestamp, closes timestamp")
     inside = interval_join(moments, periods, [], ("at", "at"), ("opens", "closes"))
     assert_same_rows(inside.select("n"), [(0,), (5,)])
@@ -70,7 +72,12 @@ def test_moments_join_periods_without_keys_and_bad_arguments_are_refused(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"allow_exact": False, "tolerance": 9}, {"forward": True, "tolerance": 0}, {"forward": True}],
+    [
+        {},
+        {"allow_exact": False, "tolerance": 9},
+        {"forward": True, "tolerance": 0},
+        {"forward": True},
+    ],
     ids=str,
 )
 def test_each_row_gets_its_nearest_partner_through_ties_and_a_hot_key(spark, as_if_large, options):
@@ -100,7 +107,12 @@ def test_each_row_gets_its_nearest_partner_through_ties_and_a_hot_key(spark, as_
 
 def test_one_early_row_is_carried_through_every_slice_of_its_key(spark, as_if_large, monkeypatch):
     stored = []
-    monkeypatch.setattr(asof, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+
+    def recording(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(asof, "materialize", recording)
     early = small_table(spark, [(10, "first")], "at bigint, value string")
     joined = asof_join(spark.range(4000), early, [], "id", "at")
     assert_same_rows(joined.groupBy("value").count(), [(None, 10), ("first", 3990)])
@@ -131,14 +143,16 @@ def test_nearest_neighbours_equal_all_pairs_with_ties(spark, as_if_large, width,
     usable = [row for row in rows if None not in row and not math.isnan(row[2])]
     expected = []
     for own, key, *place in usable:
-        others = [(math.dist(place, at), n) for n, g, *at in usable if g == key and n != own and n % 4]
+        rivals = (row for row in usable if row[1] == key and row[0] != own and row[0] % 4)
+        others = [(math.dist(place, at), code) for code, _, *at in rivals]
         ranked = sorted(others, key=lambda other: (round(other[0], 9), other[1]))[:k]
         expected += [(own, at + 1, n, distance) for at, (distance, n) in enumerate(ranked)]
 
     schema = ", ".join(["code bigint, key string", *(f"{name} double" for name in features)])
     points = small_table(spark, rows, schema)
     with written_plans() as plans:
-        found = nearest_neighbours(points, points.where("code % 4 > 0"), "code", features, k, ["key"])
+        candidates = points.where("code % 4 > 0")
+        found = nearest_neighbours(points, candidates, "code", features, k, ["key"])
     assert_only_equi_joins(*plans)
     assert_same_rows(found, expected)
 
@@ -163,7 +177,7 @@ def test_top_inner_products_equal_all_pairs_though_few_are_scored(spark):
         expected += [(query, item, float(own[item]), at + 1) for at, item in enumerate(ranked[:5])]
 
     sides = [
-        small_table(spark, enumerate(rows.astype(float).tolist()), f"{name} int, factors array<double>")
+        small_table(spark, enumerate((1.0 * rows).tolist()), f"{name} int, factors array<double>")
         for name, rows in (("query", queries), ("item", items))
     ]
     sides.append(small_table(spark, excluded, "query int, item int"))

@@ -29,7 +29,7 @@ STORES = (
 def test_factors_solve_the_dense_equations_whatever_the_partitioning(spark):
     pick = np.random.default_rng(0)
     known = pick.random((12, 30)) < np.where(np.add.outer(range(12), range(30)) % 2, 0.9, 0.15)
-    pairs = small_table(spark, (np.argwhere(known) * 2**40).tolist(), "mall bigint, retailer bigint")
+    pairs = small_table(spark, (np.argwhere(known) * 2**40).tolist(), "mall long, retailer long")
     settings = FactorSettings(rank=3, shrinkage=0.2, sweeps=2)
 
     def fitted(n_partitions: int) -> list[list]:
@@ -50,7 +50,8 @@ def test_groups_of_malls_are_learnt_and_the_saved_model_gives_the_suggestions(sp
     pick = random.Random(0)
     leases = [(m, 100 * (m % 4) + r) for m in range(80) for r in pick.sample(range(50), 18)]
     pick.shuffle(leases)
-    rows = [(code, *lease) for code, lease in enumerate([*leases, *leases[:50], (None, 1), (1, None)])]
+    listed = [*leases, *leases[:50], (None, 1), (1, None)]
+    rows = [(code, *lease) for code, lease in enumerate(listed)]
     stores = small_table(spark, rows, "store_code bigint, mall_id bigint, retailer_code bigint")
     found = retailer_fit(stores, TrainingRun(spark, str(tmp_path))).collect()
 
@@ -59,18 +60,19 @@ def test_groups_of_malls_are_learnt_and_the_saved_model_gives_the_suggestions(sp
     known = set(leases) - held_out
     counts = Counter(retailer for _, retailer in known)
     popular = sorted(counts, key=lambda retailer: (-counts[retailer], retailer))
-    by_popularity = [(m, r) for m in range(80) for r in [r for r in popular if (m, r) not in known][:10]]
+    lacking = ([(mall, r) for r in popular if (mall, r) not in known] for mall in range(80))
+    by_popularity = [pair for pairs in lacking for pair in pairs[:10]]
     assert all(row.is_hit == ((row.mall_id, row.retailer_code) in held_out) for row in found)
     assert run["metrics"]["model_hits"] == sum(row.is_hit for row in found)
     assert run["metrics"]["popularity_hits"] == len(held_out.intersection(by_popularity))
     assert run["metrics"]["model_hits"] > 2 * run["metrics"]["popularity_hits"]
 
-    malls, retailers = (dict(rows_of(spark.read.parquet(path))) for path in run["artifacts"].values())
+    malls, retailers = (dict(rows_of(spark.read.parquet(at))) for at in run["artifacts"].values())
     expected = []
     for mall, factors in malls.items():
         absent = set(retailers) - {retailer for other, retailer in leases if other == mall}
         ranked = sorted((-float(np.dot(factors, retailers[r])), r) for r in absent)[:10]
-        expected += [("all", mall, at + 1, r, -score, False) for at, (score, r) in enumerate(ranked)]
+        expected += [("all", mall, at, r, -low, False) for at, (low, r) in enumerate(ranked, 1)]
     assert_same_rows([row for row in found if row.fit == "all"], expected)
 
 
@@ -82,15 +84,17 @@ def planted_figures(mall: int, retailer: int, gla: float) -> tuple[float, float]
 def test_newcomers_get_planted_figures_without_sight_of_the_test_stores(spark, tmp_path):
     pick, stores = random.Random(1), []
     for code in range(1500):
-        mall, retailer, gla = pick.randrange(10), pick.randrange(20), pick.choice([30.0, 90.0, 800.0])
+        mall, retailer = pick.randrange(10), pick.randrange(20)
+        gla = pick.choice([30.0, 90.0, 800.0])
         labels, currency = [f"{retailer % 2}", None, "shop"], "CZK" if mall % 2 else "EUR"
-        stores.append((code, mall, retailer, *labels, gla, currency, *planted_figures(mall, retailer, gla)))
+        figures = planted_figures(mall, retailer, gla)
+        stores.append((code, mall, retailer, *labels, gla, currency, *figures))
     stores += [
         (2000, 50, 50, "unseen", None, None, 10.0, "SEK", 5.0, None),
         (2001, 51, 51, None, None, None, None, None, None, None),
     ]
     misreported = [(*s[:8], 1.0, 1.0) if s[0] % 5 == 0 else s for s in stores]
-    proposals = small_table(spark, [(3, 7), (3, 51), (51, 7)], "mall_id bigint, retailer_code bigint")
+    proposals = small_table(spark, [(3, 7), (3, 51), (51, 7)], "mall_id long, retailer_code long")
 
     def predictions(rows: list[tuple]) -> list:
         run = TrainingRun(spark, f"{tmp_path}/{rows is stores}")
@@ -121,7 +125,8 @@ def test_newcomers_of_a_realistic_portfolio_beat_the_median_per_area(spark, samp
 
     stores = stores_with_daily_traffic(load_tables(spark, sample_dir)).where("gla > 0").toPandas()
     tested = found.where("kind = 'test'").toPandas()
-    for target, figure, market in (("sales", "sales_r12m", "cur_code"), ("visits", "daily_visits", "kind")):
+    targets = [("sales", "sales_r12m", "cur_code"), ("visits", "daily_visits", "kind")]
+    for target, figure, market in targets:
         known = stores[stores[figure] > 0].assign(kind="test")
         known["density"] = np.log(known[figure] / known.gla)
         typical = known[~known.store_code.isin(tested.store_code)].groupby(market).density.median()

@@ -226,7 +226,7 @@ def test_a_huge_mall_is_upgraded_in_districts_that_read_each_entry_once(spark, t
         *(shop(2000 + at, None, "Food", 50_000 + at) for at in range(100)),
     ]
     plan = optimize(spark, stores, [], table("mix_rules", []))
-    assert sorted(row.store_code for row in plan if row.decision == "add") == list(range(2080, 2100))
+    assert sorted(row.store_code for row in plan if row.decision == "add") == [*range(2080, 2100)]
     assert sum(row.decision == "drop" and row.store_code < 50 for row in plan) == 20
     assert max(loads) < 70 and sum(length for (length,) in read) <= len(stores)
 

@@ -62,7 +62,8 @@ def test_planted_seasons_are_recovered_and_the_parts_add_up(spark, planted):
     assert abs(found.weekly - weekly).max() < 10
     assert abs(found.yearly - yearly + yearly.mean()).max() < 70
     for part, period in (("weekly", "%a"), ("yearly", "%m%d")):
-        assert (found.groupby([f"{d:{period}}" for d in found.visit_date])[part].nunique() == 1).all()
+        periods = [visit_date.strftime(period) for visit_date in found.visit_date]
+        assert (found.groupby(periods)[part].nunique() == 1).all()
 
 
 def test_a_tenfold_value_moves_no_part_wherever_it_falls(planted):
@@ -93,11 +94,13 @@ def test_a_forecast_never_sees_its_test_period_and_its_baseline_is_the_line(spar
     is_test = days > days[-1] - 91
     series = {1: values, 2: np.where(is_test, -3, values)}
     history = {key: dict(zip(days, own)) for key, own in series.items()}
-    rows = seasonal_forecast(daily(spark, {**history, 3: dict.fromkeys(range(104), 1)}), "y", ["key"])
+    history[3] = dict.fromkeys(range(104), 1)
+    rows = seasonal_forecast(daily(spark, history), "y", ["key"])
     rows = small_table(spark, rows.collect(), rows.schema.toDDL())
     first, second = (rows.where(f"key = {key} AND data_split = 'test'") for key in series)
     assert_same_rows(first.drop("key", "actual"), second.drop("key", "actual"))
-    assert by_key(first, "forecast_date", "actual") == dict(zip(map(day, days[is_test]), values[is_test]))
+    actual = dict(zip(map(day, days[is_test]), values[is_test]))
+    assert by_key(first, "forecast_date", "actual") == actual
     assert rows.where("key = 3 OR NOT forecast BETWEEN 0 AND 1e6").isEmpty()
 
     def lines(own: dict, horizon: int) -> dict:
@@ -116,7 +119,7 @@ def test_seasons_beat_the_straight_line_on_a_realistic_portfolio(spark, sample_d
     assert run["metrics"]["forecast"]["mae"] < 0.7 * run["metrics"]["baseline"]["mae"]
     errors = spark.read.parquet(run["artifacts"]["test_errors"])
     assert errors.count() == 2 * forecasts.select("mall_id").distinct().count()
-    months = forecasts.where("data_split = 'future'").selectExpr("month(forecast_date) m", "forecast")
+    months = forecasts.where("data_split = 'future'").selectExpr("*", "month(forecast_date) AS m")
     means = by_key(months.groupBy("m").avg("forecast"), "m", "avg(forecast)")
     assert means[12] > 1.25 * means[6]
 
@@ -160,7 +163,7 @@ def shifting(pick: random.Random, n: int, noise: int, step: int = 1) -> dict[int
     return values
 
 
-@pytest.mark.parametrize(("shortest", "penalty", "longest"), [(7, 3.0, 42), (2, 0.5, 14), (1, 0, 9)])
+@pytest.mark.parametrize("shortest, penalty, longest", [(7, 3.0, 42), (2, 0.5, 14), (1, 0, 9)])
 def test_cuts_equal_trying_every_cutting_ties_included(spark, shortest, penalty, longest):
     pick = random.Random(shortest)
     series = {
