@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from atrium.dictionary import table_schema
 from atrium.operators.relational import expand_range, snapshot_diff
-from atrium.sources.files import LISTING_SCHEMA, Journal, is_folder, list_names, literal_path
+from atrium.sources.files import (
+    LISTING_SCHEMA,
+    Journal,
+    is_folder,
+    list_files,
+    list_names,
+    literal_path,
+)
 from atrium.sources.tables import DataFolder, read_table, write_table
 from atrium.sources.workspace import materialize, scratch_scope
 
@@ -99,7 +106,8 @@ def _take_new_rows(
     per_file = min(math.ceil(n_rows / (n_batches * _FILES_PER_SMALL_BATCH)), _ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", per_file).parquet(f"{staging}/rows/{name}")
     write_table(files, f"{staging}/files/{name}")
-    journal.append({"name": name, "n_files": math.ceil(n_rows / max(per_file, 1))}, len(earlier))
+    n_files = list_files(spark, [f"{staging}/rows/{name}"]).count()
+    journal.append({"name": name, "n_files": n_files}, len(earlier))
 
 
 def _file_stream(
