@@ -196,7 +196,8 @@ def _crowded_leaves(sets: DataFrame, shortest: int) -> DataFrame:
 def _tiles(leaves: DataFrame, depth: int) -> DataFrame:
     """Each set's ``side`` in the tiles at a depth, which ``prefix`` and ``cell`` name.
 
-    A node's largest clique is its core. That has blocks of its own, which meet only the others.
+    A node's largest clique is its core. Wherever that sends fewer sets, the core gets blocks of
+    its own, which meet only the others.
     """
     below = leaves.where(F.col("depth") >= depth).select(
         F.shiftright("path", 8 * (DEPTH - depth)).alias("prefix"), "node", "n_shingles", "clique"
@@ -210,9 +211,14 @@ def _tiles(leaves: DataFrame, depth: int) -> DataFrame:
         .agg(F.expr("sum(n) AS n"), F.expr("sum(size) AS size"), F.expr(core))
         .where("n > greatest(core.n, 1)")
         .selectExpr(
-            *("prefix", "core.clique AS core_clique"),
-            f"{blocks('n - core.n', 'size - core.size')} AS n_outer",
-            f"n_outer + {blocks('core.n', 'core.size')} AS n_blocks",
+            "prefix",
+            f"{blocks('n', 'size')} AS of_all",
+            f"{blocks('core.n', 'core.size')} AS of_core",
+            f"{blocks('n - core.n', 'size - core.size')} AS of_rest",
+            "n * of_rest + (n - core.n) * of_core < n * of_all AS pays",
+            "IF(pays, core.clique, NULL) AS core_clique",
+            "IF(pays, of_rest, of_all) AS n_outer",
+            "IF(pays, of_rest + of_core, of_all) AS n_blocks",
         )
     )
     in_core, draw = "clique = core_clique", "pmod(xxhash64(node), {})".format

@@ -75,6 +75,7 @@ def test_doubling_a_crowd_about_doubles_the_comparisons_and_loses_no_link(spark,
         return tiles
 
     monkeypatch.setattr(jaccard, "_tiles", counting_pairs)
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 50)
     base = prose(0, 300)
     stragglers = [edited(base, -seed, 5) for seed in range(1, 4)]
     for size in (1000, 2000):
