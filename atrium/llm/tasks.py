@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -98,7 +99,7 @@ def map_groups(
     """Run ``compute`` on each group's ordered rows. Groups must be of bounded size.
 
     Unlike ``applyInArrow``, this sends many small groups to Python in one batch. If the one key
-    numbers ``n_groups`` groups from 0, they are dealt out in turn, where a hash would pile some up.
+    numbers ``n_groups`` groups in a row, they are dealt out in turn; a hash would pile some up.
     """
 
     def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -138,12 +139,13 @@ def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[],
     Whatever ``build`` refers to is broadcast, so it must be of bounded size. A worker lets go of
     the result when it turns to other work.
     """
-    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+    # Every executor keeps several copies of a broadcast on its disk.
+    shared = spark.sparkContext.broadcast({"recipe": zlib.compress(cloudpickle.dumps(build), 1)})
 
     def built() -> Built:
         state = shared.value
         if "built" not in state:
-            state["built"] = pickle.loads(state["recipe"])()
+            state["built"] = pickle.loads(zlib.decompress(state["recipe"]))()
             del state["recipe"]
         return state["built"]
 
