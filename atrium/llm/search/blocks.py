@@ -1,14 +1,17 @@
 """Quantised vectors in blocks of bounded size, and work on every pair of two sets of blocks.
 
 A search sets each block of queries against each block of rows. Both sets grow with the table, so
-neither is broadcast or collected: a block is one compressed row, and a shuffle brings the two
-blocks of each tile together.
+neither is broadcast or collected, and neither is copied for its partners: a block is one compressed
+file in the shared folder, and a tile is only the names of two files. So the disk that a search
+needs grows with the vectors, and not with queries times rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
-from atrium.llm.tasks import map_groups
-from atrium.sources.workspace import materialize
+from atrium.llm.storage import create_file, open_file, unique_name
+from atrium.llm.tasks import map_batches, map_groups, python_rows
+from atrium.sources.files import qualified
+from atrium.sources.workspace import materialize, scratch_folder
 
 # Components in a block: 32 MB when unpacked. Smaller blocks are made only to occupy idle cores.
 MAX_BLOCK_VALUES = 1 << 22
@@ -27,10 +32,11 @@ MIN_BLOCK_VALUES = 1 << 17
 
 
 class Blocks(NamedTuple):
-    """A table of ``block`` numbers below ``count`` and their packed ``content``."""
+    """A stored table of ``block`` numbers below ``count``, each with its ``file`` in ``folder``."""
 
     table: DataFrame
     count: int
+    folder: str
 
 
 def quantise(
@@ -61,20 +67,23 @@ def cut_into_blocks(
     """Deal stored ``quantise`` rows out to blocks of about ``block_values`` components, by hash.
 
     Each block is ordered by id and stored as ``convert`` leaves it. The rows are distinct, so no
-    label, id or repeated vector can crowd a block.
+    label, id or repeated vector can crowd a block. The files last as long as the application, and
+    one that a lost task leaves behind is never listed.
     """
+    spark = vectors.sparkSession
+    folder = qualified(spark, scratch_folder(spark))
     n_values = vectors.select(F.sum(F.size("codes") + 1)).first()[0] or 1
     count = math.ceil(n_values / block_values)
     if fill_cluster:
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         count = max(count, min(cores, n_values // MIN_BLOCK_VALUES))
 
     def pack(rows: pa.RecordBatch) -> Iterator[Sequence]:
-        yield rows["block"][:1], [_serialise(convert(rows.drop_columns("block")))]
+        yield rows["block"][:1], [_write_block(folder, convert(rows.drop_columns("block")))]
 
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(count)).cast("int"))
-    packed = map_groups(dealt, ["block"], ["id"], pack, "block int, content binary", count)
-    return Blocks(materialize(packed), count)
+    packed = map_groups(dealt, ["block"], ["id"], pack, "block int, file string", count)
+    return Blocks(materialize(packed), count, folder)
 
 
 def map_tiles(
@@ -83,20 +92,31 @@ def map_tiles(
     compute: Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Sequence]],
     returns: str,
 ) -> DataFrame:
-    """Run ``compute`` on every block of queries together with every block of rows."""
+    """Run ``compute`` on every block of queries together with every block of rows.
 
-    def copies(blocks: Blocks, side: int, others: Blocks, tile: str) -> DataFrame:
-        partnered = blocks.table.selectExpr("*", f"explode(sequence(0L, {others.count - 1})) other")
-        return partnered.selectExpr(f"{tile} AS tile", f"{side} AS side", "content")
+    A task gets a run of tiles that mostly share their queries. A top-k per query can thus trim the
+    whole run before its shuffle, which then does not grow with the number of row blocks.
+    """
+    query_folder, row_folder = queries.folder, rows.folder
 
-    def per_tile(tile: pa.RecordBatch) -> Iterable[Sequence]:
-        contents = [_deserialise(content.as_buffer()) for content in tile["content"]]
-        return compute(*contents) if len(contents) == 2 else ()
+    def per_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for query_file, tiles in groupby(python_rows(batches), itemgetter(0)):
+            asking = _read_block(query_folder, query_file)
+            for _, row_file in tiles:
+                yield from compute(asking, _read_block(row_folder, row_file))
+
+    def places(blocks: Blocks, side: str, others: Blocks, tile: str) -> DataFrame:
+        partnered = blocks.table.selectExpr("*", f"explode(sequence(0L, {others.count - 1})) other")
+        return partnered.selectExpr(f"{tile} AS tile", f"file AS {side}")
 
-    tiles = copies(queries, 0, rows, f"block * {rows.count}L + other").union(
-        copies(rows, 1, queries, f"other * {rows.count} + block")
+    halves = places(queries, "queries", rows, f"block * {rows.count}L + other").unionByName(
+        places(rows, "rows", queries, f"other * {rows.count} + block"), allowMissingColumns=True
     )
-    return map_groups(tiles, ["tile"], ["side"], per_tile, returns, queries.count * rows.count)
+    tiles = halves.groupBy("tile").agg(*(F.max(side).alias(side) for side in ("queries", "rows")))
+    n_tiles = queries.count * rows.count
+    n_tasks = min(n_tiles, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = tiles.repartitionById(n_tasks, F.expr(f"int(tile * {n_tasks} DIV {n_tiles})"))
+    return map_batches(dealt.sortWithinPartitions("tile").drop("tile"), per_tile, returns)
 
 
 def as_matrix(lists: pa.ListArray, width: int | None = None, fill: int = 0) -> np.ndarray:
@@ -117,12 +137,14 @@ def score_bound(queries: np.ndarray, rows: np.ndarray) -> float:
     return bound
 
 
-def _serialise(batch: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _write_block(folder: str, batch: pa.RecordBatch) -> str:
+    name, options = unique_name("arrows"), pa.ipc.IpcWriteOptions(compression="zstd")
+    with create_file(folder, name) as file:
+        with pa.ipc.new_stream(file, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+    return name
 
 
-def _deserialise(content: pa.Buffer) -> pa.RecordBatch:
-    return pa.ipc.open_stream(content).read_next_batch()
+def _read_block(folder: str, name: str) -> pa.RecordBatch:
+    with open_file(folder, name) as file:
+        return pa.ipc.open_stream(file).read_next_batch()
