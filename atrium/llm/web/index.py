@@ -15,6 +15,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from atrium.llm.storage import (
     create_file,
@@ -25,11 +26,17 @@ from atrium.llm.storage import (
     write_manifest,
 )
 from atrium.llm.tasks import map_batches, python_rows
-from atrium.operators.relational import spread_by
+from atrium.operators.ordering import positions
+from atrium.operators.relational import lookup_join, spread_by
+
+# Ranges of lines that may be collected and sent to all tasks.
+MAX_ROUTES = 1 << 14
 
 # Sorts after every character that a searched prefix can be followed by.
 _BEYOND = "\x7f"
 
+_ENDS = ("first_line", "last_line")
+
 
 def write_index(lines: DataFrame, folder: str, block_lines: int, shard_lines: int) -> None:
     """Index a column of ASCII lines. Ranges of whole lines keep even a hot key from one task."""
@@ -52,21 +59,10 @@ def search_index(
 ) -> DataFrame:
     """Every ``line`` that starts with a prefix of any request row, once.
 
-    Only the manifest, one row per shard, is sent to all tasks. Requests are routed to the shards
-    they concern and sorted, so a task reads a directory and each needed block a single time.
+    Requests are routed to the shards they concern and sorted, so a task reads a directory and each
+    needed block a single time. A manifest of up to ``MAX_ROUTES`` shards is sent to all tasks. Of a
+    longer one, only the ends of that many runs of shards are sent, and a join does the rest.
     """
-    manifest = read_manifest(requests.sparkSession, folder).toArrow()
-    shards = manifest.sort_by([("first_line", "ascending"), ("last_line", "ascending")]).to_pydict()
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            routed = [
-                (name, prefix)
-                for request in python_rows([batch])
-                for prefix in prefixes_of(*request)
-                for name in shards["file"][_shard_span(shards, prefix)]
-            ]
-            yield [[name for name, _ in routed], [prefix for _, prefix in routed]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for name, rows in groupby(python_rows(batches), itemgetter(0)):
@@ -74,7 +70,20 @@ def search_index(
             while found := list(islice(lines, 4096)):
                 yield [found]
 
-    routed = map_batches(requests.distinct(), route, "file string, prefix string")
+    shards = read_manifest(requests.sparkSession, folder)
+    if shards.count() <= MAX_ROUTES:
+        routed = _route(requests, prefixes_of, shards, "file")
+    else:
+        run = F.expr(f"string(position * {MAX_ROUTES} DIV group_size)")
+        shards = positions(shards, [], [*_ENDS, "file"]).withColumn("run", run)
+        runs = shards.groupBy("run").agg(F.min("first_line"), F.max("last_line"))
+        near = _route(requests, prefixes_of, runs.toDF("run", *_ENDS), "run")
+        routed = (
+            lookup_join(near, shards, ["run"], "inner")
+            .where(F.col("last_line") >= F.col("prefix"))
+            .where(F.col("first_line") < F.concat("prefix", F.lit(_BEYOND)))
+            .select("file", "prefix")
+        )
     ordered = spread_by(routed, "file").sortWithinPartitions("file", "prefix")
     return map_batches(ordered, search, "line string")
 
@@ -99,9 +108,24 @@ def search_shard(folder: str, name: str, sorted_prefixes: Iterable[str]) -> Iter
                 yield from lines[bisect_left(lines, prefix) : bisect_left(lines, beyond)]
 
 
-def _shard_span(shards: dict[str, list[str]], prefix: str) -> slice:
-    first = bisect_left(shards["last_line"], prefix)
-    return slice(first, bisect_left(shards["first_line"], prefix + _BEYOND))
+def _route(
+    requests: DataFrame, prefixes_of: Callable[..., list[str]], ranges: DataFrame, name: str
+) -> DataFrame:
+    """Each ``prefix`` with the ``name`` of all those of a few ``ranges`` that can hold a match."""
+    ordered = ranges.toArrow().sort_by([(end, "ascending") for end in _ENDS])
+    names, firsts, lasts = (ordered[column].to_pylist() for column in (name, *_ENDS))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            routed = [
+                (one, prefix)
+                for request in python_rows([batch])
+                for prefix in prefixes_of(*request)
+                for one in names[bisect_left(lasts, prefix) : bisect_left(firsts, prefix + _BEYOND)]
+            ]
+            yield [[one for one, _ in routed], [prefix for _, prefix in routed]]
+
+    return map_batches(requests.distinct(), route, f"{name} string, prefix string")
 
 
 def _write_shard(folder: str, name: str, lines: Iterator[str], block_lines: int) -> tuple[str, str]:
