@@ -1,20 +1,26 @@
 """Settling a crowd of near copies without comparing its members with one another.
 
-A trie node that many sets share gets a pivot: the shingles that most of a few of them have.
-Jaccard distance is a metric, so any two sets within half the allowed distance of one pivot are
-linked. Such a clique costs one comparison per member, and its links are counted, not found. The
-sample only shapes the pivot; whatever is not close enough to it is compared as usual.
+A trie node that many sets share gets a pivot: the shingles that most of a few of them have. Each
+set around a pivot is then measured alone, and exact arguments decide whole ranges of pairs.
+
+- Jaccard distance is a metric, so any two sets within half the allowed distance of the pivot are
+  linked. Their links are counted, not found.
+- Where only classes are wanted, it is enough to be linked to the hub, the set nearest the pivot.
+- A shingle that no other member has is in no intersection. A set with too many of those is a
+  loner, linked to no member.
+
+The sample only shapes the pivot; a set that no argument settles is compared as usual.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.ordering import top_k
-from atrium.operators.relational import lookup_join
+from atrium.operators.relational import lookup_join, with_column_once
 from atrium.sources.workspace import materialize, short_lived_tables
 
 # Sets in one node that make a crowd, and how many of them vote on its pivot.
@@ -22,52 +28,129 @@ MIN_CROWD = 48
 _VOTERS = 21
 
 
-def find_cliques(leaves: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` that belongs to a ``clique``, which is named by its least node.
+def settle_crowds(
+    leaves: DataFrame, shingles: DataFrame, threshold: Fraction, count_links: bool
+) -> DataFrame:
+    """Each ``node`` that need not meet the others of its ``crowd``, named by their least node.
+
+    The members that are ``linked`` form one class, and the others have no link within the crowd.
+    With ``count_links``, every two linked members are linked directly.
 
-    A set tries the pivot of its most crowded node. The nodes of one crowd vote alike, so their
-    members end up in one clique.
+    ``leaves`` has the shortest ``prefix`` at which sets can meet in each tree. A set tries the
+    pivot of its most crowded one. Those of one group of near copies vote alike, so their sets end
+    up in one crowd.
     """
     with short_lived_tables(leaves.sparkSession) as store:
-        crowds = store(leaves.groupBy("path").count().where(F.col("count") >= MIN_CROWD))
+        crowds = store(leaves.groupBy("prefix").count().where(F.col("count") >= MIN_CROWD))
         if crowds.isEmpty():
-            return no_cliques(leaves)
-        inside = lookup_join(leaves, crowds, ["path"], "inner")
-        choices = store(inside.groupBy("node").agg(F.expr("max(struct(count, path)).path AS path")))
-
-        chosen = lookup_join(leaves, choices.select("path").distinct(), ["path"], "left_semi")
-        voters = top_k(chosen, ["path"], [F.xxhash64("node", "path")], _VOTERS)
-        pivots = store(
-            voters.join(shingles, "node")
-            .select("path", F.explode("shingles").alias("shingle"))
-            .groupBy("path", "shingle")
-            .count()
-            .where(2 * F.col("count") > _VOTERS)
-            .groupBy("path")
-            .agg(F.sort_array(F.collect_list("shingle")).alias("pivot"))
-            .withColumn("name", F.xxhash64("pivot"))
-        )
+            return no_crowds(leaves)
+        inside = lookup_join(leaves, crowds, ["prefix"], "inner")
+        fullest = F.expr("max(struct(count, prefix)).prefix AS prefix")
+        choices = store(inside.groupBy("node").agg(fullest))
+        chosen = lookup_join(leaves, choices.select("prefix").distinct(), ["prefix"], "left_semi")
+        pivots = store(_pivots(chosen, shingles))
 
-        facing = lookup_join(choices.join(shingles, "node"), pivots, ["path"], "inner")
-        measured = facing.selectExpr(
-            *("node", "name", "bigint(size(shingles)) + size(pivot) AS both"),
-            "explode(array(size(array_intersect(shingles, pivot)))) AS common",
+        facing = lookup_join(choices.join(shingles, "node"), pivots, ["prefix"], "inner")
+        members = store(_measured(facing))
+        if count_links:
+            linked = members.where(_reaches("common", "either", (1 + threshold) / 2))
+        else:
+            linked = _facing_hubs(members, shingles).where(_reaches("common", "either", threshold))
+        loners = _loners(store(_with_largest_partner(members, threshold)))
+        claims = linked.selectExpr("node", "name", "true AS linked").unionByName(
+            loners.selectExpr("node", "name", "false AS linked")
         )
-        reach, union = (1 - threshold) / 2, F.col("both") - F.col("common")
-        is_close = (union - F.col("common")) * reach.denominator <= union * reach.numerator
-        members = store(measured.where(is_close).select("node", "name"))
-        least = members.groupBy("name").agg(F.min("node").alias("clique"))
-        return materialize(lookup_join(members, least, ["name"]).drop("name"))
+        # A hub without any partner is claimed twice.
+        settled = store(claims.groupBy("node", "name").agg(F.max("linked").alias("linked")))
+        least = settled.groupBy("name").agg(F.min("node").alias("crowd"))
+        return materialize(lookup_join(settled, least, ["name"]).drop("name"))
+
+
+def no_crowds(sets: DataFrame) -> DataFrame:
+    """The table of ``settle_crowds`` without a row."""
+    return sets.selectExpr("node", "true AS linked", "node AS crowd").limit(0)
+
+
+def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per linked member, as tiles give it: the set ``reached`` and the ``n_similar`` documents."""
+    members = crowds.where("linked").join(sets.select("node", "n_copies"), "node")
+    totals = members.groupBy("crowd").agg(
+        F.sum("n_copies").alias("n_documents"), F.min("node").alias("reached")
+    )
+    counted = lookup_join(members, totals, ["crowd"]).where("n_documents > n_copies")
+    return counted.selectExpr("node", "reached", "n_documents - n_copies AS n_similar")
+
+
+def _pivots(leaves: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each ``prefix`` with its ``pivot``, and a ``name`` that equal pivots share."""
+    return (
+        top_k(leaves, ["prefix"], [F.xxhash64("node", "prefix")], _VOTERS)
+        .join(shingles, "node")
+        .select("prefix", F.explode("shingles").alias("shingle"))
+        .groupBy("prefix", "shingle")
+        .count()
+        .where(2 * F.col("count") > _VOTERS)
+        .groupBy("prefix")
+        .agg(F.sort_array(F.collect_list("shingle")).alias("pivot"))
+        .withColumn("name", F.xxhash64("pivot"))
+    )
 
 
-def no_cliques(sets: DataFrame) -> DataFrame:
-    """The table of ``find_cliques`` without a row."""
-    return sets.selectExpr("node", "node AS clique").limit(0)
+def _measured(facing: DataFrame) -> DataFrame:
+    """Each set's ``extras`` beyond its pivot, and how many are ``common`` or in ``either``."""
+    return with_column_once(facing, "extras", F.array_except("shingles", "pivot")).selectExpr(
+        *("node", "name", "extras", "bigint(size(shingles)) AS n_shingles"),
+        "bigint(size(shingles)) - size(extras) AS common",
+        "bigint(size(pivot)) + size(extras) AS either",
+    )
+
+
+def _facing_hubs(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The members measured anew, against the one among them that is nearest their pivot."""
+    nearest = F.expr("max(struct(common / either, node)).node AS node")
+    hubs = members.groupBy("name").agg(nearest).join(shingles, "node")
+    sets = members.select("node", "name").join(shingles, "node")
+    return _measured(lookup_join(sets, hubs.selectExpr("name", "shingles AS pivot"), ["name"]))
+
+
+def _with_largest_partner(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member's size, and the ``largest`` that a linked member can have.
+
+    That partner would hold every shingle of it that is not private.
+    """
+    private = (
+        members.select("name", "node", F.explode("extras").alias("shingle"))
+        .groupBy("name", "shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+        .where("n_holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    shared = "(n_shingles - coalesce(n_private, 0))"
+    both = f"{shared} * {threshold.numerator + threshold.denominator} DIV {threshold.numerator}"
+    return members.join(private, "node", "left").selectExpr(
+        "node", "name", "n_shingles", f"{both} - n_shingles AS largest"
+    )
+
+
+def _loners(members: DataFrame) -> DataFrame:
+    """The members for which every other is too large, or which are too large for it.
+
+    A crowd is summed up in ``steps``: the sizes that allow a larger partner than all below them.
+    There are no more of these than its longest text has words.
+    """
+    smaller = "PARTITION BY name ORDER BY size ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    steps = (
+        members.groupBy("name", F.col("n_shingles").alias("size"))
+        .agg(F.max("largest").alias("allows"))
+        .withColumn("rises", F.expr(f"allows > max(allows) OVER ({smaller})"))
+        .where("rises IS NOT FALSE")
+        .groupBy("name")
+        .agg(F.expr("collect_list(struct(size, allows)) AS steps"))
+    )
+    may_link = "exists(steps, step -> step.size <= largest AND n_shingles <= step.allows)"
+    return lookup_join(members, steps, ["name"]).where(f"NOT {may_link}")
 
 
-def clique_links(cliques: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per member, as tiles give it: the set ``reached`` and the ``n_similar`` documents."""
-    members = cliques.join(sets.select("node", "n_copies"), "node")
-    totals = members.groupBy("clique").agg(F.sum("n_copies").alias("n_documents"))
-    counted = lookup_join(members, totals, ["clique"]).where("n_documents > n_copies")
-    return counted.selectExpr("node", "clique AS reached", "n_documents - n_copies AS n_similar")
+def _reaches(part: str, whole: str, share: Fraction) -> Column:
+    return F.expr(part) * share.denominator >= F.expr(whole) * share.numerator

@@ -7,7 +7,8 @@ else. Shingles are compared by 64-bit hashes. Ids may be null or repeated: every
 1. Documents with the same shingles collapse into one set before anything is paired.
 2. Every set gets a path in each tree. One sort lays out all tries, and leaves that share no
    usable prefix with a neighbour are dropped.
-3. In a crowd of near copies, those close to its pivot are linked without being compared.
+3. In a crowd of near copies, those close to its pivot are linked, and those with too much of
+   their own are ruled out, without being compared with one another.
 4. Sets that share a whole path are compared. The prefix is then shortened until the recall,
    estimated from the similarities of the links found, reaches the target.
 5. Candidates are screened on their signatures and verified on their shingles. A crowded node is
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
 from atrium.llm.arrays import Ragged
-from atrium.llm.dedup.crowds import clique_links, find_cliques, no_cliques
+from atrium.llm.dedup.crowds import crowd_links, no_crowds, settle_crowds
 from atrium.llm.dedup.sketches import (
     DEPTH,
     ForestSettings,
@@ -76,7 +77,7 @@ def similarity_classes(
     those of them with the very same shingles. A class is the documents that links connect, and it
     is named by their smallest non-null id.
     """
-    search = _search(docs, settings, id_column, text, list_partners=False)
+    search = _search(docs, settings, id_column, text, "counts")
     return lookup_join(search.rows, _classes(search), ["fingerprint"]).selectExpr(
         f"row.id AS {quoted(id_column)}",
         "leader.id AS class_id",
@@ -96,7 +97,7 @@ def similar_pairs(
     Copies are represented by their smallest id. A group of n near copies has about n²/2 links, so
     prefer ``similarity_classes`` unless the pairs themselves are needed.
     """
-    search = _search(docs, settings, id_column, text, list_partners=True)
+    search = _search(docs, settings, id_column, text, "pairs")
     pairs = search.links.select("node", F.inline(F.arrays_zip("partners", "similarities")))
     for end, name in (("node", "left"), ("partners", "right")):
         pairs = lookup_join(pairs, search.sets.select("node", "first").toDF(end, name), [end])
@@ -111,8 +112,11 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each class, with all its columns: the one with the smallest id."""
-    search = _search(docs, settings, id_column, text, list_partners=False)
+    """Exactly one row of each class, with all its columns: the one with the smallest id.
+
+    Links are not counted, so sets that a crowd's hub has already joined are never compared.
+    """
+    search = _search(docs, settings, id_column, text, "classes")
     key = unused_name(docs, "_row")
     leaders = _classes(search).where("first = leader").select(F.col("leader").alias(key))
     distinct = docs.withColumn(key, _row_key(id_column, text)).dropDuplicates([key])
@@ -120,8 +124,14 @@ def drop_near_duplicates(
 
 
 def _search(
-    docs: DataFrame, settings: ForestSettings, id_column: str, text: str, list_partners: bool
+    docs: DataFrame,
+    settings: ForestSettings,
+    id_column: str,
+    text: str,
+    detail: Literal["classes", "counts", "pairs"],
 ) -> _Search:
+    """Find enough links to give the classes, or count all links too, or list them all."""
+
     def sketch(portion: list[bytes]) -> list:
         sets = shingle_sets(portion, settings.shingle_words)
         paths = forest_paths(sets, settings.n_trees)
@@ -146,7 +156,8 @@ def _search(
     sets = materialize(collapsed.withColumn("node", F.monotonically_increasing_id()))
 
     with short_lived_tables(docs.sparkSession) as store:
-        leaves = store(_crowded_leaves(sets, settings.depth_needed({}, DEPTH)))
+        shortest = settings.depth_needed({}, DEPTH)
+        leaves = store(_crowded_leaves(sets, shortest))
         crowded = store(sets.join(leaves.select("node").distinct(), "node", "left_semi"))
         wanted = join_by_size(texts, F.col("row"), crowded.select("first", "node"), "inner")
         distinct = wanted.select("node", "text").dropDuplicates(["node"])
@@ -154,12 +165,13 @@ def _search(
             map_texts(distinct, "text", shingle, "shingles array<bigint>").drop("text")
         )
 
-        cliques = no_cliques(sets)
+        crowds, list_partners = no_crowds(sets), detail == "pairs"
         if not list_partners:
-            cliques = find_cliques(leaves, shingles, settings.exact_threshold())
-        leaves = leaves.join(cliques, "node", "left")
-        crowded = crowded.join(cliques, "node", "left").withColumn(
-            "clique", F.coalesce("clique", "node")
+            widest = _below_nodes(leaves, shortest).select("prefix", "node")
+            crowds = settle_crowds(widest, shingles, settings.exact_threshold(), detail == "counts")
+        leaves = leaves.join(crowds, "node", "left")
+        crowded = crowded.join(crowds, "node", "left").withColumn(
+            "crowd", F.coalesce("crowd", "node")
         )
 
         found: list[DataFrame] = []
@@ -169,7 +181,7 @@ def _search(
             found.append(_compare(tiles, shingles, settings, depth, searched, list_partners))
             depth, searched = settings.depth_needed(_weakest_links(found), depth), depth
             log.info("Searched prefixes of %d labels; the target recall needs %d", searched, depth)
-    links = union_all(found).unionByName(clique_links(cliques, sets), allowMissingColumns=True)
+    links = union_all(found).unionByName(crowd_links(crowds, sets), allowMissingColumns=True)
     return _Search(rows.select("row", "fingerprint"), sets, links)
 
 
@@ -193,19 +205,23 @@ def _crowded_leaves(sets: DataFrame, shortest: int) -> DataFrame:
     return map_batches(forest, walk, "path bigint, node bigint, n_shingles int, depth tinyint")
 
 
+def _below_nodes(leaves: DataFrame, depth: int) -> DataFrame:
+    """The leaves that share a trie node at a depth, with that node's ``prefix``."""
+    prefix = F.shiftright("path", 8 * (DEPTH - depth))
+    return leaves.where(F.col("depth") >= depth).withColumn("prefix", prefix)
+
+
 def _tiles(leaves: DataFrame, depth: int) -> DataFrame:
     """Each set's ``side`` in the tiles at a depth, which ``prefix`` and ``cell`` name.
 
-    A node's largest clique is its core. Wherever that sends fewer sets, the core gets blocks of
-    its own, which meet only the others.
+    A node's largest settled crowd is its core. Wherever that sends fewer sets, the core gets blocks
+    of its own, which meet only the others.
     """
-    below = leaves.where(F.col("depth") >= depth).select(
-        F.shiftright("path", 8 * (DEPTH - depth)).alias("prefix"), "node", "n_shingles", "clique"
-    )
+    below = _below_nodes(leaves, depth).select("prefix", "node", "n_shingles", "crowd")
     blocks = f"ceil(greatest(({{}}) / {BLOCK_SETS}, ({{}}) / {BLOCK_SHINGLES}))".format
-    core = "max(IF(clique IS NULL, (0L AS n, 0L AS size, clique), (n, size, clique))) AS core"
+    core = "max(IF(crowd IS NULL, (0L AS n, 0L AS size, crowd), (n, size, crowd))) AS core"
     sized = (
-        below.groupBy("prefix", "clique")
+        below.groupBy("prefix", "crowd")
         .agg(F.expr("count(*) AS n"), F.expr("sum(n_shingles) AS size"))
         .groupBy("prefix")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(size) AS size"), F.expr(core))
@@ -216,12 +232,12 @@ def _tiles(leaves: DataFrame, depth: int) -> DataFrame:
             f"{blocks('core.n', 'core.size')} AS of_core",
             f"{blocks('n - core.n', 'size - core.size')} AS of_rest",
             "n * of_rest + (n - core.n) * of_core < n * of_all AS pays",
-            "IF(pays, core.clique, NULL) AS core_clique",
+            "IF(pays, core.crowd, NULL) AS core_crowd",
             "IF(pays, of_rest, of_all) AS n_outer",
             "IF(pays, of_rest + of_core, of_all) AS n_blocks",
         )
     )
-    in_core, draw = "clique = core_clique", "pmod(xxhash64(node), {})".format
+    in_core, draw = "crowd = core_crowd", "pmod(xxhash64(node), {})".format
     placed = lookup_join(below, sized, ["prefix"], "inner").selectExpr(
         "*",
         f"IF({in_core}, n_outer + {draw('n_blocks - n_outer')}, {draw('n_outer')}) AS own",
@@ -252,7 +268,7 @@ def _compare(
 
         return map_groups(members, ["prefix", "cell"], ["side", "node"], run, returns)
 
-    described = ("node", "clique", "n_copies", "n_shingles", "paths")
+    described = ("node", "crowd", "n_copies", "n_shingles", "paths")
     members = tiles.select("prefix", "cell", "side", *described)
     promising = per_tile(
         members,

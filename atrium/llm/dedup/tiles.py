@@ -3,7 +3,7 @@
 A tile sets one block of the node's sets against another (``side`` -1 and 1, in that order) or
 against itself (``side`` 0). Two sets may meet in many trees. The pair belongs to the first of them,
 and to no tree at all if a longer prefix has been searched and matched, so it is judged once.
-Two sets of one ``clique`` are already known to be linked.
+A pair within one ``crowd`` is already settled.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ class Tile:
         if searched:
             elsewhere = np.vstack([elsewhere, prefixes(self.paths.T, searched)])
 
-        cliques = rows["clique"].to_numpy()
+        crowds = rows["crowd"].to_numpy()
         is_open = self.upper[:, None] < self.lower
-        is_open &= cliques[self.upper, None] != cliques[self.lower]
+        is_open &= crowds[self.upper, None] != crowds[self.lower]
         for trees in portions(np.full(len(elsewhere), is_open.size), _CELLS_AT_ONCE):
             if is_open.any():
                 nodes = elsewhere[trees]

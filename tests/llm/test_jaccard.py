@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +66,9 @@ def test_classes_and_link_counts_with_crowded_nodes_cut_into_tiles(
     )
 
 
-def test_doubling_a_crowd_about_doubles_the_comparisons_and_loses_no_link(spark, monkeypatch):
+@pytest.fixture
+def n_pairs(monkeypatch) -> list[int]:
+    """A list to whose last item the pairs in all tiles are added."""
     cut_tiles, n_pairs = jaccard._tiles, []
 
     def counting_pairs(leaves, depth):
@@ -76,6 +80,10 @@ def test_doubling_a_crowd_about_doubles_the_comparisons_and_loses_no_link(spark,
 
     monkeypatch.setattr(jaccard, "_tiles", counting_pairs)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 50)
+    return n_pairs
+
+
+def test_doubling_a_crowd_about_doubles_the_comparisons_and_loses_no_link(spark, n_pairs):
     base = prose(0, 300)
     stragglers = [edited(base, -seed, 5) for seed in range(1, 4)]
     for size in (1000, 2000):
@@ -90,6 +98,42 @@ def test_doubling_a_crowd_about_doubles_the_comparisons_and_loses_no_link(spark,
     assert 0 < n_pairs[1] < 2.2 * n_pairs[0] < 1000 * 999 / 2
 
 
+@pytest.mark.parametrize("line_words", [200, 25], ids=["equal lengths", "unequal lengths"])
+def test_a_crowd_on_both_sides_of_the_threshold_is_thinned_without_pairing_it(
+    spark, n_pairs, line_words
+):
+    base = prose(0, 200, line_words)
+    texts = [base, *(edited(base, seed, 1 + seed % 8) for seed in range(1, 500))]
+    expected = {(leader,) for _, leader, *_ in classes(dict(enumerate(texts)))}
+    n_pairs.append(0)
+    kept = jaccard.drop_near_duplicates(documents(spark, texts))
+    assert_same_rows(kept.select("doc_id"), expected)
+    assert 100 < len(expected) < 400
+
+    # Where lengths differ, a set that just misses the hub may still match a shorter one.
+    sets, settings = shingle_sets([text.encode() for text in texts], 5), ForestSettings()
+    nodes = prefixes(forest_paths(sets, settings.n_trees), settings.depth_needed({}, DEPTH))
+    n_meetings = sum(comb(size, 2) for size in Counter(nodes.ravel().tolist()).values())
+    assert n_pairs[0] < (len(texts) if len(set(sets.lengths)) == 1 else n_meetings / 20)
+
+
+def test_a_set_far_from_the_hub_keeps_its_links_to_kin_and_to_excerpts(spark):
+    base = prose(0, 200, 200)
+    words, far = base.split(), edited(base, -1, 7)
+    texts = [
+        *(edited(base, seed, seed % 8) for seed in range(100)),
+        # Two that share their changes, and a new ending that only an excerpt ties to the rest.
+        *(far, edited(far, -2, 1)),
+        *(" ".join(words[:170]), " ".join([*words[:170], prose(3, 35)])),
+    ]
+    expected = classes(dict(enumerate(texts)))
+    assert [leader for _, leader, *_ in expected[100:]] == [100, 100, 0, 0]
+    docs = documents(spark, texts)
+    assert_same_rows(jaccard.similarity_classes(docs), expected)
+    kept = jaccard.drop_near_duplicates(docs).select("doc_id")
+    assert_same_rows(kept, {(leader,) for _, leader, *_ in expected})
+
+
 def test_shortening_the_prefix_recovers_every_link_once(spark, planted, caplog):
     distinct = dict(enumerate({shingles(text): text for text in planted.values()}.values()))
     with caplog.at_level(logging.INFO, jaccard.log.name):
