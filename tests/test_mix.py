@@ -9,10 +9,10 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from atrium.mix import jobs, optimizer, prospects, recommendations, rules, scenarios
+from atrium.mix import jobs, optimizer, prospects, recommendations, rules, scenarios, signing
 from atrium.sources.tables import load_tables, small_table
 from atrium.stores import kpis
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, final_plan, rows_of, written_plans
 
 STORE_COLUMNS = {
     "store_code": "bigint",
@@ -292,3 +292,26 @@ def test_optimised_mixes_do_better_on_the_goals_in_the_typical_mall(spark, sampl
     assert set(impact.mall_id[impact.effect == "worse"]) <= mended
     assert set(impact.effect[~changed]) == {"same"}
     assert len(impact) == 6 * stores.select("mall_id").dropna().distinct().count()
+
+
+def test_no_table_is_broadcast_on_the_strength_of_an_estimate(spark, table):
+    stores = [*(shop(at, 1, "Food", 100 + at) for at in range(10)), shop(50, None, "Toys", 900)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with written_plans() as plans:
+        plan = optimize(
+            spark, stores, [(1, 1100.0)], table("mix_rules", [(1, 1, "min_stores", "Toys", 1.0)])
+        )
+    assert [row.store_code for row in plan if row.decision == "add"] == [50]
+    assert not [text for text in plans if "BroadcastHashJoin" in text]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+@pytest.mark.parametrize(
+    ("capacity", "max_stores", "settled"),
+    [(5.0, None, {"toys"}), (500.0, 0, {"toys"}), (20.0, None, set())],
+)
+def test_a_repair_reads_on_only_if_a_later_retailer_could_be_signed(capacity, max_stores, settled):
+    rule = {"plan": 0, "sought_for": "min_stores", "n_missing": 1, "max_stores": max_stores}
+    store = {"store_code": 1, "bl1_label": "Toys", "area": 100.0, "smallest": 10.0, "lead": None}
+    lists = {"toys": [{**rule, **store, "capacity": capacity}]}
+    assert signing.choose_repairs([], lists) == ([], settled)
