@@ -315,3 +315,10 @@ def test_a_repair_reads_on_only_if_a_later_retailer_could_be_signed(capacity, ma
     store = {"store_code": 1, "bl1_label": "Toys", "area": 100.0, "smallest": 10.0, "lead": None}
     lists = {"toys": [{**rule, **store, "capacity": capacity}]}
     assert signing.choose_repairs([], lists) == ([], settled)
+
+
+def test_the_impact_of_a_mix_is_measured_without_estimated_broadcasts(spark, messy_dir):
+    with written_plans() as plans:
+        impact = jobs.optimized_mix_impact(spark, messy_dir)
+    assert not impact.isEmpty()
+    assert not [text for text in (*plans, final_plan(impact)) if "BroadcastHashJoin" in text]
