@@ -7,21 +7,22 @@ per day before they meet, so restated mall rows never multiply a store's entries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atrium.operators.relational import drop_missing, lookup_join
 from atrium.series.daily import dated, mall_days
-from atrium.sources.versioned import VersionedTable
-from atrium.sources.workspace import materialize
+from atrium.sources.versioned import PLACE, VersionedTable
 from atrium.streaming.weeks import by_week, week_of
 
 _STORE_DAY = ["mall_id", "store_code", "visit_date"]
+_MALL_DAY = ["mall_id", "visit_date"]
+_SHARE = "IF(mall_people_in > 0, store_people_in / mall_people_in, NULL)"
 
 
 def share_table(spark: SparkSession, path: str, n_buckets: int = 1) -> VersionedTable:
     """All the shares that one mall reading bears on lie in a single partition."""
-    return VersionedTable(spark, path, by_week("visit_date", "mall_id", n_buckets))
+    return VersionedTable(spark, path, by_week("visit_date", "mall_id", n_buckets), hashed=False)
 
 
 def footfall_shares(fact_stores: DataFrame, fact_malls: DataFrame) -> DataFrame:
@@ -36,30 +37,48 @@ def join_new_readings(
 
     ``seen_malls`` is a traffic table that already holds the new ``malls`` readings. A store row is
     stored at once, without a share if its mall has not reported, and is revised whenever it does.
+    New and stored rows meet by mall and day, in the one shuffle that also lays out the files.
     """
-    entries, touched = materialize(_store_entries(stores)), set()
+    entries, touched = _store_readings(stores), set()
     if table.partitions():
         touched = table.partitions() & table.partitions_of(dated(malls))
     touched |= table.partitions_of(entries)
-    if table.version():
-        entries = (
-            entries.unionByName(table.read(partitions=touched).select(entries.columns))
-            .groupBy(_STORE_DAY)
-            .agg(F.sum("store_people_in").alias("store_people_in"))
-        )
     if seen_malls.version():
         malls = seen_malls.read(partitions=set(map(week_of, touched)))
-    return _with_shares(entries, malls), touched
+    n_rows = stores.count() + malls.count()
+    if table.version():
+        stored = table.read(partitions=touched).select(entries.columns)
+        entries, n_rows = entries.unionByName(stored), n_rows + stored.count()
+
+    footfall = dated(drop_missing(malls, "mall_id", "people_in")).selectExpr(
+        "mall_id", "visit_date", "people_in AS mall_people_in"
+    )
+    # A mall's own readings form the group without a store.
+    both = entries.unionByName(footfall, allowMissingColumns=True)
+    of_mall = F.max("mall_people_in").over(Window.partitionBy(*_MALL_DAY, "part"))
+    shares = (
+        table.arrange(both, n_rows, *_MALL_DAY)
+        .groupBy(*_STORE_DAY, *PLACE)
+        .agg(
+            F.sum("store_people_in").alias("store_people_in"),
+            F.avg("mall_people_in").alias("mall_people_in"),
+        )
+        .withColumn("mall_people_in", of_mall)
+        .withColumn("footfall_share", F.expr(_SHARE))
+    )
+    return drop_missing(shares, "store_code"), touched
+
+
+def _store_readings(readings: DataFrame) -> DataFrame:
+    usable = dated(drop_missing(readings, "mall_id", "store_code", "people_in"))
+    return usable.selectExpr(*_STORE_DAY, "people_in AS store_people_in")
 
 
 def _store_entries(readings: DataFrame) -> DataFrame:
-    days = dated(drop_missing(readings, "mall_id", "store_code", "people_in")).groupBy(_STORE_DAY)
-    return days.agg(F.sum("people_in").alias("store_people_in"))
+    days = _store_readings(readings).groupBy(_STORE_DAY)
+    return days.agg(F.sum("store_people_in").alias("store_people_in"))
 
 
 def _with_shares(entries: DataFrame, mall_readings: DataFrame) -> DataFrame:
     footfall = mall_days(mall_readings).withColumnRenamed("people_in", "mall_people_in")
-    share = F.expr("IF(mall_people_in > 0, store_people_in / mall_people_in, NULL)")
-    return lookup_join(entries, footfall, ["mall_id", "visit_date"]).withColumn(
-        "footfall_share", share
-    )
+    return lookup_join(entries, footfall, _MALL_DAY).withColumn("footfall_share", F.expr(_SHARE))

@@ -19,8 +19,8 @@ class DistinctFeed(NamedTuple):
     """A stream, and the table that holds each of its rows once.
 
     A copy may come any time later, so every row has to be remembered. That memory is the table
-    ``seen`` rather than a state store: it costs executors nothing between batches, the copies in a
-    batch collapse before the shuffle, and all results that follow the feed can share it.
+    ``seen`` rather than a state store: it costs executors nothing between batches, a batch is
+    shuffled once, and all results that follow the feed can share it.
     """
 
     stream: DataFrame

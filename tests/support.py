@@ -94,6 +94,20 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def written_shuffles() -> Iterator[list[tuple[str, int]]]:
+    """The path of all that is written as Parquet within a block, and the shuffles that it takes."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, *args, **kwargs) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        shuffles.append((path, plan.count("- Exchange ")))
+        write(writer, path, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield shuffles
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the former ones back."""

@@ -30,6 +30,7 @@ from tests.support import (
     run_sql,
     session_settings,
     stop_at,
+    written_shuffles,
 )
 
 
@@ -254,3 +255,22 @@ def test_a_table_of_any_form_is_replayed_without_loss_or_doubling(spark, table,
         feed = replay(load_tables(spark, data_dir), "fact_sri_scores", f"{tmp_path}/feed")
         drain(feed, lambda rows, _: arrived.extend(rows_of(rows)), f"{tmp_path}/progress")
         assert sorted(arrived) == scores
+
+
+def overlapping_deliveries(data_dir: Path) -> str:
+    """Twenty days of one store in two files, the second of which sends five of them again."""
+    reading = {"mall_id": 7, "block_id": 1, "store_code": 1}
+    for days in (range(1, 11), range(6, 21)):
+        for name, entries in (("fact_stores", 10), ("fact_malls", 40)):
+            rows = [{**reading, "date": f"{day}/1/2024", "people_in": entries} for day in days]
+            add_file(data_dir, name, rows)
+    add_file(data_dir, "dim_blocks", [])
+    return str(data_dir)
+
+
+def test_a_batch_revises_the_shares_in_one_shuffle(spark, as_if_large, tmp_path):
+    with written_shuffles() as shuffles:
+        shares = jobs.stream_footfall_share(spark, overlapping_deliveries(tmp_path))
+    assert [row.footfall_share for row in shares.collect()] == [0.25] * 20
+    assert {n for path, n in shuffles if "/footfall_share/" in path} <= {0, 1}
+    assert [n for path, n in shuffles if "/seen_" in path] == [1] * 4
