@@ -29,11 +29,13 @@ def extend_spells(table: VersionedTable, readings: DataFrame) -> tuple[DataFrame
 
     Only a spell that ends no earlier than the eve of a reading can hold it, grow by it or be
     joined to the next. So the weeks before the batch's earliest day are not even read.
+    The batch's days are merged among themselves first, so only spells are stored and joined.
     """
+    fresh = _merge(_single_days(readings))
     if not table.version():
-        return _merge(_single_days(readings)), set()
-    days = materialize(_single_days(readings))
-    eves = table.partitions_of(days.withColumn("spell_end", F.date_sub("spell_end", 1)))
+        return fresh, set()
+    fresh = materialize(fresh)
+    eves = table.partitions_of(fresh.withColumn("spell_end", F.date_sub("spell_start", 1)))
     first_weeks = {bucket_of(name): week_of(name) for name in sorted(eves, reverse=True)}
     in_reach = {
         name
@@ -41,16 +43,16 @@ def extend_spells(table: VersionedTable, readings: DataFrame) -> tuple[DataFrame
         if bucket_of(name) in first_weeks and week_of(name) >= first_weeks[bucket_of(name)]
     }
 
-    reach = days.groupBy("block_id").agg(
+    reach = fresh.groupBy("block_id").agg(
         F.expr("min(spell_start) - 1 AS eve"), F.expr("max(spell_end) + 1 AS morrow")
     )
     reopened = materialize(
         table.read(partitions=in_reach)
         .join(reach, "block_id")
         .where("spell_end >= eve AND spell_start <= morrow")
-        .select(days.columns)
+        .select(fresh.columns)
     )
-    merged = materialize(_merge(reopened.unionByName(days)))
+    merged = materialize(_merge(reopened.unionByName(fresh)))
     touched = table.partitions_of(reopened.unionByName(merged))
     untouched = table.read(partitions=touched).join(reopened, _SPELL, "left_anti")
     return untouched.unionByName(merged), touched

@@ -274,3 +274,16 @@ def test_a_batch_revises_the_shares_in_one_shuffle(spark, as_if_large, tmp_path)
     assert [row.footfall_share for row in shares.collect()] == [0.25] * 20
     assert {n for path, n in shuffles if "/footfall_share/" in path} <= {0, 1}
     assert [n for path, n in shuffles if "/seen_" in path] == [1] * 4
+
+
+def test_a_batch_is_stored_as_spells_and_not_as_days(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counting(df):
+        sizes.append(df.count())
+        return df
+
+    monkeypatch.setattr("atrium.streaming.spells.materialize", counting)
+    spells = jobs.stream_reporting_spells(spark, overlapping_deliveries(tmp_path))
+    assert [row[3:] for row in spells.collect()] == [(20, 20, 200)]
+    assert set(sizes) == {1}
