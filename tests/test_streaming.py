@@ -287,3 +287,10 @@ def test_a_batch_is_stored_as_spells_and_not_as_days(spark, tmp_path, monkeypatc
     spells = jobs.stream_reporting_spells(spark, overlapping_deliveries(tmp_path))
     assert [row[3:] for row in spells.collect()] == [(20, 20, 200)]
     assert set(sizes) == {1}
+
+
+def test_store_totals_shuffle_whole_readings_once(spark, as_if_large, tmp_path):
+    with written_shuffles() as shuffles:
+        stores = jobs.stream_store_kpis(spark, overlapping_deliveries(tmp_path))
+    assert by_key(stores, "store_code", "visits") == {1: 200}
+    assert [n for path, n in shuffles if "/seen_" in path] == [1, 1]
