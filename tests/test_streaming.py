@@ -294,3 +294,13 @@ def test_store_totals_shuffle_whole_readings_once(spark, as_if_large, tmp_path):
         stores = jobs.stream_store_kpis(spark, overlapping_deliveries(tmp_path))
     assert by_key(stores, "store_code", "visits") == {1: 200}
     assert [n for path, n in shuffles if "/seen_" in path] == [1, 1]
+
+
+def test_weekly_totals_shuffle_whole_readings_once_however_many_are_resent(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("atrium.sources.versioned.MAX_BROADCAST_DIGESTS", 0)
+    with written_shuffles() as shuffles:
+        weeks = jobs.stream_category_traffic(spark, overlapping_deliveries(tmp_path))
+    assert sorted(row.visits for row in weeks.collect()) == [60, 70, 70]
+    assert [n for path, n in shuffles if "/seen_" in path] == [1, 1]
