@@ -27,6 +27,7 @@ from tests.support import (
     rows_of,
     stop_at,
     write_folder,
+    written_shuffles,
 )
 
 SUMMARY_SOURCES = ["dim_blocks", "fact_malls"]
@@ -313,3 +314,24 @@ def test_a_refresh_leaves_most_unchanged_malls_in_their_files(spark, table, tmp_
     updates.publish_blocks(stored, old)
     updates.refresh_blocks(stored, new)
     assert stored.added_since(1).where("gla = 1").count() < 15
+
+
+def test_loading_and_merging_shuffle_the_stored_readings_once_each(
+    spark, as_if_large, table, tmp_path
+):
+    stays = [("2/1/2024", 7, 1, 2, 1, 5), ("2/1/2024", 7, None, 1, 1, 5), ("x", 7, 1, 1, 1, 5)]
+    wrong = [("2/1/2024", 7, 1, 1, 1, entries) for entries in (5, 5, 6)]
+    corrected = [("02/01/2024", 7, 1, 1, 1, entries) for entries in (8, 9)]
+    stored = updates.traffic_table(spark, str(tmp_path))
+    with written_shuffles() as shuffles:
+        updates.load_base_readings(stored, table("fact_stores", stays + wrong))
+        updates.merge_readings(stored, table("fact_stores", corrected))
+    assert_same_rows(stored.read(), table("fact_stores", stays + corrected))
+    assert [n for path, n in shuffles if path.startswith(stored.path)] == [1, 1]
+
+
+def test_an_upsert_matches_null_keys(spark, table, tmp_path):
+    stored = VersionedTable(spark, tmp_path)
+    for scores in ([(None, 1.0), (None, 2.0), (1, 3.0)], [(None, 4.0)]):
+        stored.upsert(table("fact_sri_scores", scores), ["store_code"])
+    assert_same_rows(stored.read(), [(None, 4.0), (1, 3.0)])
