@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from atrium.functions.names import quoted
 from atrium.operators.ordering import QUARTILES, quantile, quantiles, running_totals
-from atrium.operators.relational import count_copies, drop_missing, lookup_join, sort_rows, stack
+from atrium.operators.relational import (
+    count_copies,
+    count_rare_copies,
+    drop_missing,
+    lookup_join,
+    sort_rows,
+    stack,
+)
 from atrium.sources.tables import Tables, small_table
 from atrium.sources.workspace import materialize
 
@@ -51,7 +58,7 @@ def table_overview(df: DataFrame) -> DataFrame:
         f"coalesce(sum(n_copies) FILTER (WHERE {quoted(name)} IS NOT NULL), 0)"
         for name in df.columns
     )
-    totals = count_copies(df).selectExpr(
+    totals = count_rare_copies(df).selectExpr(
         f"array({filled}) AS filled",
         "coalesce(sum(n_copies), 0) AS n_rows",
         f"{len(df.columns)} AS n_columns",

@@ -11,7 +11,7 @@ import pytest
 from atrium.dictionary import SOURCE_TABLES
 from atrium.quality import jobs, profiles
 from atrium.sources.tables import load_tables, small_table
-from tests.support import assert_same_rows, rows_of, write_folder
+from tests.support import assert_same_rows, final_plan, rows_of, write_folder
 
 
 def test_shape_info_and_head_of_a_small_table(spark):
@@ -99,3 +99,11 @@ def test_faulty_fields_are_written_with_their_file_and_record(spark, tmp_path):
             ("sri_score", "x.csv", 3, "101", "out_of_range"),
         ],
     )
+
+
+def test_an_overview_holds_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr("atrium.operators.relational.ROWS_PER_TASK", 100)
+    overview = profiles.table_overview(spark.range(0, 2000, 1, 1).selectExpr("id % 1990 AS code"))
+    assert [(row.n_rows, row.n_surplus_rows) for row in overview.collect()] == [(2000, 10)]
+    _, dealt, reading = final_plan(overview).partition(", 20), REPARTITION_BY_NUM")
+    assert dealt and "Aggregate" not in reading
