@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atrium.llm.tasks import join_by_size
 from atrium.operators.ordering import top_k
 from atrium.operators.relational import lookup_join, with_column_once
 from atrium.sources.workspace import materialize, short_lived_tables
@@ -48,14 +49,17 @@ def settle_crowds(
         fullest = F.expr("max(struct(count, prefix)).prefix AS prefix")
         choices = store(inside.groupBy("node").agg(fullest))
         chosen = lookup_join(leaves, choices.select("prefix").distinct(), ["prefix"], "left_semi")
-        pivots = store(_pivots(chosen, shingles))
+        voters = top_k(chosen, ["prefix"], [F.xxhash64("node", "prefix")], _VOTERS)
+        pivots = store(_pivots(_with_shingles(store(voters), "prefix", shingles)))
 
-        facing = lookup_join(choices.join(shingles, "node"), pivots, ["prefix"], "inner")
+        choosers = _with_shingles(choices, "prefix", shingles)
+        facing = lookup_join(choosers, pivots, ["prefix"], "inner")
         members = store(_measured(facing))
         if count_links:
             linked = members.where(_reaches("common", "either", (1 + threshold) / 2))
         else:
-            linked = _facing_hubs(members, shingles).where(_reaches("common", "either", threshold))
+            measured = _facing_hubs(members, store(_hubs(members)), shingles)
+            linked = measured.where(_reaches("common", "either", threshold))
         loners = _loners(store(_with_largest_partner(members, threshold)))
         claims = linked.selectExpr("node", "name", "true AS linked").unionByName(
             loners.selectExpr("node", "name", "false AS linked")
@@ -81,12 +85,15 @@ def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.selectExpr("node", "reached", "n_documents - n_copies AS n_similar")
 
 
-def _pivots(leaves: DataFrame, shingles: DataFrame) -> DataFrame:
+def _with_shingles(sets: DataFrame, column: str, shingles: DataFrame) -> DataFrame:
+    """The shingles of some stored ``sets``, with one of their columns."""
+    return join_by_size(shingles, F.col("node"), sets.select("node", column), "inner")
+
+
+def _pivots(voters: DataFrame) -> DataFrame:
     """Each ``prefix`` with its ``pivot``, and a ``name`` that equal pivots share."""
     return (
-        top_k(leaves, ["prefix"], [F.xxhash64("node", "prefix")], _VOTERS)
-        .join(shingles, "node")
-        .select("prefix", F.explode("shingles").alias("shingle"))
+        voters.select("prefix", F.explode("shingles").alias("shingle"))
         .groupBy("prefix", "shingle")
         .count()
         .where(2 * F.col("count") > _VOTERS)
@@ -105,12 +112,15 @@ def _measured(facing: DataFrame) -> DataFrame:
     )
 
 
-def _facing_hubs(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The members measured anew, against the one among them that is nearest their pivot."""
-    nearest = F.expr("max(struct(common / either, node)).node AS node")
-    hubs = members.groupBy("name").agg(nearest).join(shingles, "node")
-    sets = members.select("node", "name").join(shingles, "node")
-    return _measured(lookup_join(sets, hubs.selectExpr("name", "shingles AS pivot"), ["name"]))
+def _hubs(members: DataFrame) -> DataFrame:
+    """The member of each crowd that is nearest its pivot."""
+    return members.groupBy("name").agg(F.expr("max(struct(common / either, node)).node AS node"))
+
+
+def _facing_hubs(members: DataFrame, hubs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The members measured anew, against their hub."""
+    pivots = _with_shingles(hubs, "name", shingles).selectExpr("name", "shingles AS pivot")
+    return _measured(lookup_join(_with_shingles(members, "name", shingles), pivots, ["name"]))
 
 
 def _with_largest_partner(members: DataFrame, threshold: Fraction) -> DataFrame:

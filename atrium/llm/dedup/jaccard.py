@@ -115,12 +115,20 @@ def drop_near_duplicates(
     """Exactly one row of each class, with all its columns: the one with the smallest id.
 
     Links are not counted, so sets that a crowd's hub has already joined are never compared.
+    The rows to drop are found on their keys. Only a leader that is repeated is grouped whole.
     """
     search = _search(docs, settings, id_column, text, "classes")
-    key = unused_name(docs, "_row")
-    leaders = _classes(search).where("first = leader").select(F.col("leader").alias(key))
-    distinct = docs.withColumn(key, _row_key(id_column, text)).dropDuplicates([key])
-    return distinct.join(leaders, key, "left_semi").drop(key)
+    leaders = _classes(search).where("first = leader").selectExpr("leader AS row", "true AS leads")
+    judged = search.rows.groupBy("row").count().join(leaders, "row", "left")
+    surplus = materialize(judged.where("leads IS NULL OR count > 1").select("row", "leads"))
+
+    key, name = _row_key(id_column, text), unused_name(docs, "_row")
+    alone = join_by_size(docs, key, surplus.select("row"), "left_anti")
+    repeated = surplus.where("leads").select("row")
+    if repeated.isEmpty():
+        return alone
+    twins = join_by_size(docs, key, repeated, "left_semi")
+    return alone.union(twins.withColumn(name, key).dropDuplicates([name]).drop(name))
 
 
 def _search(

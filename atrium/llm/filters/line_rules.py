@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atrium.functions.names import quoted
 from atrium.llm.arrays import Ragged, offsets_of, sums
 from atrium.llm.filters.holders import signatures, widely_held
-from atrium.llm.tasks import map_texts, text_bytes, unused_name
+from atrium.llm.tasks import join_by_size, map_texts, text_bytes, unused_name
 from atrium.llm.words import in_repeated_window, split_words
 from atrium.operators.relational import lookup_join
 from atrium.sources.workspace import materialize, short_lived_tables
@@ -21,6 +21,9 @@ from atrium.sources.workspace import materialize, short_lived_tables
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
+# This many line numbers take about the room of one row in a broadcast table.
+_NUMBERS_PER_KEY = 16
+
 _SPACES_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
@@ -68,7 +71,8 @@ def apply_quality_rules(
     lines = f"split({quoted(text)}, '\\n')"
     others = f"array_except(sequence(0, size(lines) - 1), {numbers})"
     rest = f"transform(array({lines}), lines -> transform({others}, number -> lines[number]))[0]"
-    cleaned = lookup_join(measured, removals, [key]).withColumns(
+    weight = f"1 + size({numbers}) / {_NUMBERS_PER_KEY}"
+    cleaned = join_by_size(measured, F.col(key), removals, "left", weight).withColumns(
         {
             "n_removed_lines": F.expr(f"bigint(coalesce(array_size({numbers}), 0))"),
             "n_removed_words": F.expr("coalesce(n_removed_words, 0)"),

@@ -160,15 +160,17 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def join_by_size(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> DataFrame:
+def join_by_size(
+    rows: DataFrame, key: Column, lookup: DataFrame, how: str, weight: str = "1"
+) -> DataFrame:
     """Join wide rows to a stored table of narrow ones, whose first column matches ``key``.
 
     Up to ``MAX_BROADCAST_KEYS`` rows the lookup is broadcast and the wide rows stay where they
-    are. Beyond that both sides are shuffled.
+    are. Beyond that both sides are shuffled. A row that holds a list counts as ``weight`` rows.
     """
     name = unused_name(rows, "_key")
     lookup = lookup.withColumnRenamed(lookup.columns[0], name)
-    if lookup.count() <= MAX_BROADCAST_KEYS:
+    if lookup.selectExpr(f"coalesce(sum({weight}), 0)").first()[0] <= MAX_BROADCAST_KEYS:
         lookup = F.broadcast(lookup)
     return lookup_join(rows.withColumn(name, key), lookup, [name], how).drop(name)
 

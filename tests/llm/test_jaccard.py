@@ -16,7 +16,7 @@ from atrium.llm.dedup.sketches import DEPTH, ForestSettings, forest_paths, prefi
 from atrium.sources.tables import small_table
 from atrium.sources.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, edited, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 def shingles(text: str | None) -> frozenset:
@@ -177,3 +177,10 @@ def test_the_prefix_stays_longer_when_links_are_far_above_the_threshold():
     assert settings.chance_to_meet(0.8, marginal) >= settings.target_recall
     with pytest.raises(ValueError, match="cannot reach"):
         ForestSettings(n_trees=2)
+
+
+def test_copies_are_dropped_without_shuffling_the_documents(spark, as_if_large):
+    rows = [(1, prose(1)), (2, prose(1)), (3, prose(2))]
+    kept = jaccard.drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string"))
+    assert "- Exchange " not in final_plan(kept)
+    assert_same_rows(kept, [rows[0], rows[2]])
