@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from atrium.functions import measures
 from atrium.models.features import FOREST_ROWS, encoder, fit_trees, in_fixed_layout
+from atrium.models.forests import predict_at_depths
 from atrium.models.runs import TrainingRun
 from atrium.session import run_concurrently
 from atrium.sources.tables import small_table
+from atrium.sources.workspace import checkpoint
 
 TARGET = "capture_rate"
 NUMBERS = ("gla",)
@@ -94,16 +96,17 @@ def tune_forest(
     """Score a random forest of every size and depth on fold 0, and mark the best.
 
     The trees of a forest are independent, so a larger forest is a smaller one plus more trees.
-    Each depth therefore grows only as many trees as its largest forest has.
+    They grow level by level, so a shallow tree is the top of a deep one. Only the trees of the
+    largest and deepest forest are therefore grown, and each held-out store walks them once.
     """
     spark = samples.sparkSession
     samples, n_samples = in_fixed_layout(samples.select(_COLUMNS), "store_code", FOREST_ROWS)
     n_test = samples.where("fold = 0").count()
     n_train = n_samples - n_test
-    sizes = sorted(set(tree_counts))
-    settings = list(product(sizes, sorted(set(depths))))
+    sizes, depths = sorted(set(tree_counts)), sorted(set(depths))
+    settings = list(product(sizes, depths))
     if n_train and n_test:
-        found = _score_nested_forests(samples, sizes, settings)
+        found = _score_nested_forests(samples, sizes, depths)
     else:
         found = dict.fromkeys(settings, _UNDEFINED)
 
@@ -154,36 +157,37 @@ def _cross_validate(
 
 
 def _score_nested_forests(
-    samples: DataFrame, sizes: list[int], settings: list[tuple[int, int]]
+    samples: DataFrame, sizes: list[int], depths: list[int]
 ) -> dict[tuple[int, int], dict]:
     spark = samples.sparkSession
     train, test = samples.where("fold <> 0"), samples.where("fold = 0")
     added = {size: size - smaller for size, smaller in zip(sizes, [0, *sizes])}
 
-    def grow(setting: tuple[int, int]) -> PipelineModel:
-        size, depth = setting
+    def grow(size: int) -> PipelineModel:
         forest = RandomForestRegressor(
             labelCol=TARGET,
-            predictionCol=f"trees_{size}",
             numTrees=added[size],
-            maxDepth=depth,
+            maxDepth=max(depths),
             seed=SEED + size,
             **FOREST_SETTINGS,
         )
         return fit_trees(forest, NUMBERS, LABELS, train)
 
-    largest_first = settings[::-1]
+    largest_first = sizes[::-1]
     groves = dict(zip(largest_first, run_concurrently(spark, grow, largest_first)))
     # All were fitted on the same rows, so they encode alike.
-    encoded = PipelineModel(groves[settings[0]].stages[:-1]).transform(test)
+    predicted = PipelineModel(groves[sizes[0]].stages[:-1]).transform(test)
+    for size, grove in groves.items():
+        predicted = predict_at_depths(grove.stages[-1], predicted, depths, f"trees_{size}")
+    predicted = checkpoint(predicted.select(TARGET, *(f"trees_{size}" for size in sizes)))
 
     def score(setting: tuple[int, int]) -> dict:
-        size, depth = setting
+        size, level = setting[0], depths.index(setting[1])
         parts = [part for part in sizes if part <= size]
-        forest = PipelineModel([groves[part, depth].stages[-1] for part in parts])
-        mean = " + ".join(f"trees_{part} * {added[part]} / {size}" for part in parts)
-        return scores(forest.transform(encoded).withColumn("prediction", F.expr(mean)))
+        mean = " + ".join(f"trees_{part}[{level}] * {added[part]} / {size}" for part in parts)
+        return scores(predicted.withColumn("prediction", F.expr(mean)))
 
+    settings = list(product(sizes, depths))
     return dict(zip(settings, run_concurrently(spark, score, settings)))
 
 

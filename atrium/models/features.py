@@ -25,9 +25,13 @@ N_FOLDS = 5
 LIGHT_MODEL_ROWS = 10_000
 FOREST_ROWS = 1_500
 
-# Once a training table has this many partitions, they grow by this factor before it gets more.
+# A training table gets more than a few partitions only when each holds this many times the rows
+# of a light model's task. Every partition sends a histogram for every node of every tree.
 _FEW_PARTITIONS, _PARTITION_GROWTH = 8, 20
 
+# In deeper trees a row remembers its node, rather than walk down from the root for every level.
+_SHALLOW_DEPTH = 6
+
 
 def capture_samples(tables: Tables) -> DataFrame:
     """The stores with an area and a capture rate, each in a ``fold`` given by its code."""
@@ -98,7 +102,8 @@ def in_fixed_layout(
     stored = materialize(df)
     n_rows = stored.count()
     n_tasks = max(1, math.ceil(n_rows / rows_per_task))
-    n_partitions = max(min(n_tasks, _FEW_PARTITIONS), n_tasks // _PARTITION_GROWTH)
+    n_full = math.ceil(n_rows / LIGHT_MODEL_ROWS) // _PARTITION_GROWTH
+    n_partitions = max(min(n_tasks, _FEW_PARTITIONS), n_full)
     return checkpoint(stored.repartition(n_partitions, key).sortWithinPartitions(key)), n_rows
 
 
@@ -135,6 +140,7 @@ def fit_trees(
     fitted = encoder(numbers, labels, one_hot=False).fit(rows)
     indexer = fitted.stages[1].setHandleInvalid("error")
     n_labels = max(map(len, indexer.labelsArray))
+    trees.setCacheNodeIds(trees.getMaxDepth() > _SHALLOW_DEPTH)
     model = trees.setMaxBins(max(n_labels, trees.getMaxBins())).fit(fitted.transform(rows))
     indexer.setHandleInvalid("keep")
     return PipelineModel([*fitted.stages, model])

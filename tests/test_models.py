@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 
 from atrium.models import evaluation, explanation, features, jobs, sales
 from atrium.models.runs import TrainingRun, run_history
@@ -123,6 +124,40 @@ def test_the_best_forest_explains_held_out_stores(spark, sample_dir, tmp_path):
     assert len(run_history(spark, f"{tmp_path}/models/tune_forest")[0]["metrics"]["trials"]) == 9
 
 
+def test_one_deep_forest_scores_like_a_forest_of_each_depth(spark, run, monkeypatch):
+    draw = random.Random(3)
+    rows = [
+        (code, draw.uniform(20, 900), 0, 0.0, draw.choice("ABC"), f"{code % 15}", draw.random())
+        for code in range(400)
+    ]
+    samples, _ = features.in_fixed_layout(samples_of(spark, rows), "store_code")
+    grown = []
+
+    def recording(forest, *args):
+        grown.append(forest)
+        return features.fit_trees(forest, *args)
+
+    monkeypatch.setattr(evaluation, "fit_trees", recording)
+    found = by_key(evaluation.tune_forest(samples, run, [4], [1, 3, 9]), "max_depth", "rmse")
+    (deep,) = grown
+    assert (deep.getNumTrees(), deep.getMaxDepth(), deep.getCacheNodeIds()) == (4, 9, True)
+    assert len(set(found.values())) == 3
+    for depth, rmse in found.items():
+        settings = {**evaluation.FOREST_SETTINGS, "seed": deep.getSeed(), "maxDepth": depth}
+        forest = RandomForestRegressor(labelCol=evaluation.TARGET, numTrees=4, **settings)
+        train, test = samples.where("fold <> 0"), samples.where("fold = 0")
+        alone = features.fit_trees(forest, evaluation.NUMBERS, evaluation.LABELS, train)
+        assert rmse == pytest.approx(evaluation.scores(alone.transform(test))["rmse"], rel=1e-12)
+
+
+def test_a_forest_s_partitions_fill_up_before_there_are_more(spark):
+    def n_partitions(n_rows: int) -> int:
+        rows, _ = features.in_fixed_layout(spark.range(n_rows), "id", features.FOREST_ROWS)
+        return rows.rdd.getNumPartitions()
+
+    assert [n_partitions(n) for n in (3_000, 600_000, 2_000_000)] == [2, 8, 10]
+
+
 def test_a_lone_store_leaves_the_scores_undefined(spark, run):
     lone = samples_of(spark, [(5, 10.0, 0, 0.0, "A", None, 0.2)])
     compared = evaluation.compare_models(lone, run).drop("model")
