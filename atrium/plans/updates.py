@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ MAX_MALL_BUCKETS = 4096
 _FINGERPRINT_SCHEMA = "mall_id bigint, fingerprint string"
 
 
-def traffic_table(spark: SparkSession, path: str) -> VersionedTable:
+def traffic_table(spark: SparkSession, path: str, cluster_by: Sequence[str] = ()) -> VersionedTable:
     """The stored table of cleaned counter readings."""
-    return VersionedTable(spark, path, BY_WEEK, BY_DAY)
+    return VersionedTable(spark, path, BY_WEEK, BY_DAY, cluster_by=cluster_by)
 
 
 def block_table(spark: SparkSession, path: str, delivery: DataFrame) -> VersionedTable:

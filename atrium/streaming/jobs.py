@@ -26,6 +26,9 @@ DAILY_STATE_PARTITIONS = 2
 # Unless told otherwise, a new table gets one bucket for this many of the session's partitions.
 PARTITIONS_PER_BUCKET = 100
 
+# A week's readings of one place are stored together, so they add up before they are shuffled.
+_COUNTED_PLACES = {"fact_stores": ["mall_id", "store_code"], "fact_malls": ["mall_id"]}
+
 
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 2
@@ -121,7 +124,8 @@ def _distinct_feed(outputs: Outputs, name: str) -> DistinctFeed:
     stream, source = feed_in_place(tables, name), "folder"
     if stream is None:
         stream, source = replay(tables, name, outputs.path("feeds", name)), "copy"
-    seen = traffic_table(outputs.spark, outputs.path("intermediate", f"seen_{name}"))
+    path = outputs.path("intermediate", f"seen_{name}")
+    seen = traffic_table(outputs.spark, path, _COUNTED_PLACES[name])
     return DistinctFeed(stream, seen, outputs.path("progress", f"{name}_from_{source}"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,6 +31,7 @@ from tests.support import (
     run_sql,
     session_settings,
     stop_at,
+    written_plans,
     written_shuffles,
 )
 
@@ -304,3 +306,41 @@ def test_weekly_totals_shuffle_whole_readings_once_however_many_are_resent(
         weeks = jobs.stream_category_traffic(spark, overlapping_deliveries(tmp_path))
     assert sorted(row.visits for row in weeks.collect()) == [60, 70, 70]
     assert [n for path, n in shuffles if "/seen_" in path] == [1, 1]
+
+
+def week_of_readings(codes: range) -> list[dict]:
+    return [
+        {"date": f"{day}/1/2024", "mall_id": 7, "store_code": code, "people_in": 1}
+        for day in range(1, 8)
+        for code in codes
+    ]
+
+
+def test_a_large_week_is_filed_by_store_and_probed_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("atrium.operators.relational.ROWS_PER_TASK", 100)
+    for codes in (range(100), range(100, 200)):
+        add_file(tmp_path / "data", "fact_stores", week_of_readings(codes))
+    with written_plans() as plans:
+        stores = jobs.stream_store_kpis(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    assert by_key(stores, "store_code", "visits") == dict.fromkeys(range(200), 7)
+
+    files = list(tmp_path.glob("out/intermediate/seen_fact_stores/data/*/*/*.parquet"))
+    n_totals = sum(len(pq.read_table(file)["store_code"].unique()) for file in files)
+    assert len(files) == 14 and n_totals < 200 + len(files)
+    assert "14" in re.findall(r"hashpartitioning\(_digest#\w+, (\d+)\)", "".join(plans))
+
+
+def test_many_resent_rows_leave_other_stored_rows_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    sizes, arrange = [], VersionedTable.arrange
+
+    def counting(table, rows, *args):
+        sizes.append(rows.count())
+        return arrange(table, rows, *args)
+
+    monkeypatch.setattr(VersionedTable, "arrange", counting)
+    monkeypatch.setattr("atrium.sources.versioned.MAX_BROADCAST_DIGESTS", 30)
+    for codes in (range(100), range(90, 190)):
+        add_file(tmp_path, "fact_stores", week_of_readings(codes))
+    stores = jobs.stream_store_kpis(spark, str(tmp_path))
+    assert by_key(stores, "store_code", "visits") == dict.fromkeys(range(190), 7)
+    assert sizes[0] == 700 and 770 <= sizes[1] < 800
