@@ -76,17 +76,22 @@ def store_kpis() -> Tally:
 def category_traffic(dim_blocks: DataFrame) -> Tally:
     """Readings and entries per mall, top-level category and week.
 
-    Readings of unknown or unlabelled stores form a group with a null category.
+    Readings of unknown or unlabelled stores form a group with a null category. A store's week is
+    added up before its label is looked up, as the labels may be too many to broadcast.
     """
     keys = ["mall_id", "bl1_label", "week_start"]
     labels = materialize(store_attributes(dim_blocks).select("store_code", "bl1_label"))
 
     def sums(readings: DataFrame) -> DataFrame:
+        store_weeks = (
+            dated(drop_missing(readings, "mall_id"))
+            .groupBy("mall_id", "store_code", F.trunc("visit_date", "week").alias("week_start"))
+            .agg(F.count("*").alias("n_rows"), F.sum("people_in").alias("visits"))
+        )
         return (
-            lookup_join(dated(drop_missing(readings, "mall_id")), labels, ["store_code"])
-            .withColumn("week_start", F.trunc("visit_date", "week"))
+            lookup_join(store_weeks, labels, ["store_code"])
             .groupBy(keys)
-            .agg(F.count("*").alias("n_rows"), F.sum("people_in").alias("visits"))
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("visits").alias("visits"))
         )
 
     return Tally(keys, sums, period="trunc(week_start, 'MM')")

@@ -344,3 +344,17 @@ def test_many_resent_rows_leave_other_stored_rows_out_of_the_shuffle(spark, tmp_
     stores = jobs.stream_store_kpis(spark, str(tmp_path))
     assert by_key(stores, "store_code", "visits") == dict.fromkeys(range(190), 7)
     assert sizes[0] == 700 and 770 <= sizes[1] < 800
+
+
+def test_labels_are_looked_up_once_per_store_and_week(table, monkeypatch):
+    sizes, lookup_join = [], totals.lookup_join
+
+    def counting(rows, *args):
+        sizes.append(rows.count())
+        return lookup_join(rows, *args)
+
+    monkeypatch.setattr(totals, "lookup_join", counting)
+    weeks = totals.category_traffic(table("dim_blocks", [{"store_code": 0, "bl1_label": "Food"}]))
+    sums = weeks.sums(table("fact_stores", week_of_readings(range(3))))
+    assert_same_rows(sums.select("bl1_label", "n_rows", "visits"), [("Food", 7, 7), (None, 14, 14)])
+    assert sizes == [3]
